@@ -2,7 +2,8 @@
 
 Each package keeps them in its ``sql`` folder, in DuckDB's dialect. They state a result as directly
 as possible, with no thought for scale, and the tests hold the Spark jobs to them. A statement may
-build on others by naming them in a ``-- uses:`` line.
+build on others by naming them in a ``-- uses:`` line. It may also hold ``{name}``, which stands for
+the whole query of that name, so that it can be run over a redefined input table.
 """
 
 import re
@@ -10,6 +11,7 @@ from functools import cache
 from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_EMBEDS = re.compile(r"\{([a-z_]+)\}")
 
 
 @cache
@@ -27,7 +29,8 @@ def definition(name: str) -> str:
     """One self-contained query over the input tables that returns the rows of ``name``."""
     steps = dict.fromkeys(_with_prerequisites(name))
     clauses = ",\n".join(f"{step} AS (\n{_statements()[step]})" for step in steps)
-    return f"WITH {clauses}\nSELECT * FROM {name}"
+    expanded = _EMBEDS.sub(lambda found: definition(found[1]), clauses)
+    return f"WITH {expanded}\nSELECT * FROM {name}"
 
 
 def _with_prerequisites(name: str) -> list[str]:

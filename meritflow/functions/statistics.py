@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A quantile sketch misplaces a value by at most the group's size over this.
+SKETCH_ACCURACY = 10_000
+
 # A variance below this share of the mean square has lost too many digits to cancellation.
 _WELL_CONDITIONED = 1e-5
 

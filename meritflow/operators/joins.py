@@ -26,13 +26,14 @@ def lookup_join(
     how: str = "inner",
     *,
     nulls_match: bool = False,
-    broadcast_bytes: int = BROADCAST_BYTES,
+    known_bytes: int | None = None,
 ) -> DataFrame:
     """Join to a table that is usually small: broadcast if measured to be so, else salted.
 
-    ``lookup`` is read twice, so it should be a stored or materialized table.
+    Measuring reads ``lookup`` once more, so it should be a stored or materialized table, unless the
+    caller has an upper bound on its size to give as ``known_bytes``.
     """
-    if measured_bytes(lookup) <= broadcast_bytes:
+    if (measured_bytes(lookup) if known_bytes is None else known_bytes) <= BROADCAST_BYTES:
         return _join(facts, F.broadcast(lookup), keys, how, nulls_match)
     return salted_join(facts, lookup, keys, how, nulls_match=nulls_match)
 

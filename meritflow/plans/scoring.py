@@ -177,11 +177,10 @@ class Scoring:
             total_rows=None if self.cohort else self._most_rankable(),
         )
 
-    @cached_property
-    def results(self) -> DataFrame:
-        """Every candidate with a result: composite, labels, grades and, if they have them, ranks."""
+    def results(self, ranks: Sequence[str] = tuple(RANK_GROUPS)) -> DataFrame:
+        """Every candidate with a result: composite, labels, grades and ranks, null if unranked."""
         unranked = self.composites.where(~is_rankable(self.scheme.curriculum))
-        everyone = self.ranked(*RANK_GROUPS).unionByName(unranked, allowMissingColumns=True)
+        everyone = self.ranked(*ranks).unionByName(unranked, allowMissingColumns=True)
         return with_slot_grades(everyone, self.scheme)
 
     def _most_rankable(self) -> int:

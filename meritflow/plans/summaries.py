@@ -1,4 +1,4 @@
-"""Building blocks of per-subject summaries."""
+"""Summaries and comparisons that several jobs share."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meritflow.functions.constants import constant_table
+from meritflow.schemas import GRADE_COLUMNS, RANK_COLUMNS
 from meritflow.scheme import GRADES, Scheme
 
 GRADE_COUNTS = tuple(f"grade_{grade.lower()}" for grade in GRADES)
@@ -40,3 +41,22 @@ def total_tally(subject_marks: DataFrame) -> DataFrame:
         .groupBy("subject", "total")
         .agg(F.expr("count(1) AS candidates"))
     )
+
+
+def result_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The candidates whose grades or ranks differ between two results tables, with both states."""
+
+    def published(results: DataFrame, age: str) -> DataFrame:
+        return results.selectExpr(
+            "index_no",
+            f"concat_ws(',', {', '.join(GRADE_COLUMNS)}) AS {age}_results",
+            *(f"{rank} AS {age}_{rank}" for rank in RANK_COLUMNS),
+        )
+
+    compared = ("results", *RANK_COLUMNS)
+    return (
+        published(old, "old")
+        .join(published(new, "new"), "index_no", "full")
+        .where(" OR ".join(f"NOT old_{name} <=> new_{name}" for name in compared))
+        .select("index_no", *(f"{age}_{name}" for name in compared for age in ("old", "new")))
+    )

@@ -23,6 +23,7 @@ from meritflow.exam import Exam, ExamSource
 from meritflow.functions.marks import DIVISIONS
 from meritflow.plans.marks import candidate_marks, conflicting_rows
 from meritflow.plans.scoring import Scoring
+from meritflow.plans.summaries import result_changes
 from meritflow.schemas import (
     LABELLED_GRADES,
     MARK_COLUMNS,
@@ -31,12 +32,14 @@ from meritflow.schemas import (
     TOTAL_COLUMNS,
 )
 from meritflow.scheme import Scheme
-from meritflow.storage.files import Folder, timestamp
+from meritflow.sinks.documents import write_log
+from meritflow.storage.files import timestamp
 from meritflow.storage.scratch import output_folder
 from meritflow.storage.versions import Version, Versions
 
 # Roster columns that are stored with the results.
 ATTRIBUTES = ("name", "medium", "district_id_ranking", "district_ranking")
+_STORED_COLUMNS = (*RESULT_COLUMNS, "stream", *ATTRIBUTES, *TOTAL_COLUMNS, *MARK_COLUMNS)
 
 STAGE_COLUMNS = {
     "final_marks": ("index_no", *TOTAL_COLUMNS, *MARK_COLUMNS),
@@ -83,7 +86,7 @@ class Ranking:
         return self.table("final_results")
 
     def table(self, name: str) -> DataFrame:
-        """One of the run's three stored tables."""
+        """One of the run's stored tables."""
         require_known("table", [name], self.record["tables"])
         reader = self.spark.read.schema(self.record["tables"][name])
         return reader.parquet(f"{self.version.path}/{name}")
@@ -107,32 +110,36 @@ class Ranking:
 
 
 def rank_exam(
-    exam: Exam, output: str, division: str = "real", marks: DataFrame | None = None
+    exam: Exam,
+    output: str,
+    division: str = "real",
+    marks: DataFrame | None = None,
+    replacing: Ranking | None = None,
 ) -> Ranking:
-    """Rank an exam, optionally with other ``marks``, and store the run as the current one."""
+    """Rank an exam, optionally with other ``marks``, and store the run as the current one.
+
+    Given the ranking that it is ``replacing``, the run also stores a table of ``changes``.
+    """
     require_known("division", [division], DIVISIONS)
     spark, started_at = exam.spark, timestamp()
     scheme = exam.scheme
     marks = exam.table("marks") if marks is None else marks
     versions = _versions(spark, output)
     version = versions.begin()
-    tables = {}
-
-    def store(name: str, rows: DataFrame) -> DataFrame:
-        path = f"{version.path}/{name}"
-        rows.write.parquet(path)
-        tables[name] = ", ".join(f"{column} {kind}" for column, kind in rows.dtypes)
-        return spark.read.schema(tables[name]).parquet(path)
-
-    stored = store("candidate_marks", candidate_marks(exam.roster, marks, ATTRIBUTES, orphans=True))
-    scoring = Scoring(stored, scheme, division)
-    kept = (*RESULT_COLUMNS, "stream", *ATTRIBUTES, *TOTAL_COLUMNS, *MARK_COLUMNS)
-    *_, counts = run_together(
+
+    joined = candidate_marks(exam.roster, marks, ATTRIBUTES, orphans=True)
+    candidates = version.store("candidate_marks", joined)
+    scoring = Scoring(candidates, scheme, division)
+    results, conflicts, counts = run_together(
         spark,
-        lambda: store("final_results", scoring.results.selectExpr(*kept)),
-        lambda: store("conflicting_marks", conflicting_rows(marks, stored)),
-        lambda: _count_candidates(stored),
+        lambda: version.store("final_results", scoring.results().selectExpr(*_STORED_COLUMNS)),
+        lambda: version.store("conflicting_marks", conflicting_rows(marks, candidates)),
+        lambda: _count_candidates(candidates),
     )
+    tables = {"candidate_marks": candidates, "final_results": results, "conflicting_marks": conflicts}
+    if replacing:
+        tables["changes"] = version.store("changes", result_changes(replacing.results, results))
+
     record = {
         "started_at": started_at,
         "finished_at": timestamp(),
@@ -141,10 +148,10 @@ def rank_exam(
         "counts": counts,
         "subject_norms": scoring.norms,
         "rules": scheme.to_record(),
-        "tables": tables,
+        "tables": {name: ", ".join(map(" ".join, rows.dtypes)) for name, rows in tables.items()},
     }
     versions.commit(version, record)
-    Folder(spark, output).write_json(f"logs/ranking-{started_at}.json", record)
+    write_log(spark, output, "ranking", record)
     return Ranking(spark, version, record)
 
 

@@ -56,7 +56,7 @@ def stream_scores(spark: SparkSession, source: ExamSource) -> DataFrame:
 def stream_ranks(spark: SparkSession, source: ExamSource) -> DataFrame:
     """Each candidate's national and district rank within their stream; null if unranked."""
     scoring = Scoring.of(Exam.open(spark, source), "district_id_ranking")
-    return scoring.results.selectExpr(*STAGE_COLUMNS["stream_ranks"])
+    return scoring.results().selectExpr(*STAGE_COLUMNS["stream_ranks"])
 
 
 def merit_list_order(spark: SparkSession, source: ExamSource) -> DataFrame:
@@ -65,10 +65,9 @@ def merit_list_order(spark: SparkSession, source: ExamSource) -> DataFrame:
     ``list_no`` counts through the list and ``stream_no`` within the stream. Unranked candidates
     close their stream, with a dash as ``rank_text``.
     """
-    scoring = Scoring.of(Exam.open(spark, source), "district_id_ranking")
-    results = materialize(scoring.results.select("index_no", "stream", "island_rank"))
+    results = Scoring.of(Exam.open(spark, source)).results(["island_rank"])
     numbered = with_ranks(
-        results,
+        materialize(results.select("index_no", "stream", "island_rank")),
         {"list_no": [], "stream_no": ["stream"]},
         group=[],
         order=["stream", "island_rank IS NULL", "island_rank", "index_no"],

@@ -30,6 +30,9 @@ LABELLED_GRADES = tuple(f"subject{slot}{suffix}" for slot in SLOTS for suffix in
 RANK_COLUMNS = ("island_rank", "district_rank")
 RESULT_COLUMNS = ("index_no", "zscore", *LABELLED_GRADES, *RANK_COLUMNS)
 
+# In the exam office's database, and so in its dumps, table names carry this prefix.
+DATABASE_PREFIX = "tbl_"
+
 TABLES = {
     "students": {
         "index_no": "bigint",

@@ -1,8 +1,8 @@
-"""Saving any stage as JSON, one document per row."""
+"""JSON output: any stage with one document per row, and the logs of runs."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meritflow.storage.files import unique_name
+from meritflow.storage.files import Folder, unique_name
 
 
 def write_documents(rows: DataFrame, output: str, label: str) -> str:
@@ -19,3 +19,8 @@ def write_documents(rows: DataFrame, output: str, label: str) -> str:
 def read_documents(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read documents under a declared schema; one that does not fit it fails the read."""
     return spark.read.json(path, schema=schema, mode="FAILFAST")
+
+
+def write_log(spark: SparkSession, output: str, label: str, record: dict) -> None:
+    """Leave a small record of a run as a timestamped JSON file in ``<output>/logs``."""
+    Folder(spark, output).write_json(f"logs/{unique_name(label)}.json", record)

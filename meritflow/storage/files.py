@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from datetime import UTC, datetime
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def timestamp() -> str:
@@ -19,6 +20,15 @@ def unique_name(label: str) -> str:
     return f"{label}-{timestamp()}-{uuid4().hex[:8]}"
 
 
+def write_and_read(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), spark: SparkSession | None = None
+) -> DataFrame:
+    """Write a new Parquet table and return a frame, in session ``spark`` if given, that reads it."""
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    stored = (spark or rows.sparkSession).read.schema(rows.schema).parquet(path)
+    return stored.select(*rows.columns) if partition_by else stored
+
+
 class Folder:
     """A local, HDFS or object-store folder. Names passed to its methods are relative to it."""
 

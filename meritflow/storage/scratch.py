@@ -16,7 +16,7 @@ from os import PathLike
 from pyspark.sql import DataFrame, SparkSession
 
 from meritflow.errors import InputError
-from meritflow.storage.files import Folder, unique_name
+from meritflow.storage.files import Folder, unique_name, write_and_read
 
 _open_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -46,9 +46,7 @@ def materialize(
     """Compute ``rows`` now and return a frame, in ``session`` if given, that reads them back."""
     spark = session or rows.sparkSession
     parent = _open_scope.get() or f"{shared_folder(spark)}/meritflow"
-    path = f"{parent}/{unique_name('table')}"
-    rows.write.parquet(path, partitionBy=list(partition_by) or None)
-    return spark.read.schema(rows.schema).parquet(path)
+    return write_and_read(rows, f"{parent}/{unique_name('table')}", partition_by, spark)
 
 
 @contextmanager

@@ -7,12 +7,13 @@ version in service. Nothing is renamed, which matters on object stores.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from meritflow.errors import InputError
-from meritflow.storage.files import Folder
+from meritflow.storage.files import Folder, write_and_read
 
 _COMMITS = "_commits"
 
@@ -25,6 +26,10 @@ class Version:
     name: str
     path: str
 
+    def store(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Write one of the version's tables and return it as stored."""
+        return write_and_read(rows, f"{self.path}/{table}", partition_by)
+
 
 class Versions:
     """The numbered versions of one output. It expects one writer at a time."""
