@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from meritflow.errors import InputError
 from meritflow.exam import Exam, ExamSource
 from meritflow.functions.constants import constant_table, lookup
-from meritflow.plans.marks import candidate_marks, slot_subjects, with_totals
-from meritflow.plans.scoring import exam_subject_marks
+from meritflow.plans.marks import slot_subjects, with_totals
+from meritflow.plans.scoring import exam_candidates, exam_subject_marks
 from meritflow.plans.summaries import total_tally
 from meritflow.schemas import TOTAL_COLUMNS
 from meritflow.storage.scratch import materialize, scratch_scope
@@ -58,7 +58,7 @@ def subject_difficulty(spark: SparkSession, source: ExamSource) -> DataFrame:
     exam = Exam.open(spark, source)
     sat = ", ".join(f"nvl2({total}, taken[{i}], NULL)" for i, total in enumerate(TOTAL_COLUMNS))
     combinations = (
-        with_totals(candidate_marks(exam.roster, exam.table("marks")))
+        with_totals(exam_candidates(exam))
         .withColumn("taken", slot_subjects(exam.curriculum))
         .groupBy(F.expr(f"array({sat}) AS subjects"))
         .agg(F.expr("count(1) AS students"), F.array(*map(F.sum, TOTAL_COLUMNS)).alias("sums"))

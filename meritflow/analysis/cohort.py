@@ -12,8 +12,8 @@ from meritflow.functions.statistics import SKETCH_ACCURACY, repeatable_mean
 from meritflow.functions.text import school_key
 from meritflow.operators.ranks import with_ranks
 from meritflow.operators.search import with_position
-from meritflow.plans.marks import candidate_marks, with_totals
-from meritflow.plans.scoring import Scoring, with_slot_grades
+from meritflow.plans.marks import with_totals
+from meritflow.plans.scoring import Scoring, exam_candidates, with_slot_grades
 from meritflow.scheme import ABSENT, FAIL, GRADES
 from meritflow.storage.scratch import materialize
 
@@ -76,7 +76,7 @@ def pass_rate_cube(spark: SparkSession, source: ExamSource) -> DataFrame:
     """
     exam = Exam.open(spark, source)
     attributes = ["district_id_ranking", "medium"]
-    totals = with_totals(candidate_marks(exam.roster, exam.table("marks"), attributes))
+    totals = with_totals(exam_candidates(exam, *attributes))
     counts = {
         "candidates": F.count(F.lit(1)),
         "sat_all": F.count_if(~has_grade(ABSENT)),

@@ -14,8 +14,8 @@ from meritflow.functions.marks import in_range
 from meritflow.functions.statistics import deviation
 from meritflow.operators.joins import lookup_join
 from meritflow.operators.ranks import with_ranks
-from meritflow.plans.marks import candidate_marks, valid_papers
-from meritflow.plans.scoring import exam_subject_marks
+from meritflow.plans.marks import valid_papers
+from meritflow.plans.scoring import exam_candidates, exam_subject_marks
 from meritflow.schemas import MARK_COLUMNS, SLOT_PAPERS
 from meritflow.scheme import Stream
 from meritflow.storage.scratch import materialize
@@ -31,7 +31,7 @@ def paper_correlations(spark: SparkSession, source: ExamSource) -> DataFrame:
     pair_type = "array<struct<paper_a string, paper_b string, place_a int, place_b int>>"
     correlation = F.try_divide(F.covar_pop("a", "b"), deviation("a") * deviation("b"))
     return (
-        candidate_marks(exam.roster, exam.table("marks"))
+        exam_candidates(exam)
         .select(F.array(*MARK_COLUMNS).alias("marks"), "stream")
         .select("marks", F.inline(lookup("stream", pairs, pair_type)))
         .selectExpr("paper_a", "paper_b", "marks[place_a] AS a", "marks[place_b] AS b")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,17 +46,15 @@ def borderline_candidates(spark: SparkSession, source: ExamSource, *, margin: fl
     """The scripts whose total misses the next better grade by at most ``margin``, for re-marking."""
     exam = Exam.open(spark, source)
     graded = with_subject_grade(exam_subject_marks(exam, "centre_id"), exam.scheme)
-    one_better = f"int(array_position(array{GRADES}, result)) - 2"
+    one_better = " ".join(
+        f"WHEN '{worse}' THEN ('{better}' AS next_result, cutoffs.{better} - total AS shortfall)"
+        for better, worse in pairwise(GRADES)
+    )
     return (
         graded.withColumn("cutoffs", subject_cutoffs(exam.scheme))
         .selectExpr(
-            "index_no",
-            "subject",
-            "centre_id",
-            "total",
-            "result",
-            f"get(array{GRADES}, {one_better}) AS next_result",
-            f"get(cutoffs, {one_better}) - total AS shortfall",
+            *("index_no", "subject", "centre_id", "total", "result"),
+            f"inline(array(CASE result {one_better} END))",
         )
         .where(F.col("shortfall") <= margin)
     )

@@ -35,7 +35,7 @@ def results_as_of(
         for mark, time in zip(MARK_COLUMNS, TIME_COLUMNS)
     }
     marks = exam.table("marks").withColumns(known_then)
-    scoring = Scoring.of(exam, "district_id_ranking", marks=marks)
+    scoring = Scoring.of(exam.with_table("marks", marks), "district_id_ranking")
     return scoring.results().selectExpr(*RESULT_COLUMNS)
 
 

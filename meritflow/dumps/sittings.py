@@ -17,7 +17,7 @@ from meritflow.dumps.tuples import checked_tuples, quarantined, surviving_tuples
 from meritflow.exam import Exam, ExamSource, as_roster
 from meritflow.functions.constants import lookup
 from meritflow.plans.marks import candidate_marks
-from meritflow.plans.scoring import Scoring
+from meritflow.plans.scoring import results_by_cohort
 from meritflow.schemas import DATABASE_PREFIX, RESULT_COLUMNS, TABLES
 from meritflow.storage.scratch import materialize, output_folder, scratch_scope
 from meritflow.storage.versions import Versions, replace_table
@@ -70,8 +70,8 @@ def results_from_dump(
         )
         cohort = ["dump_file"]
         candidates = candidate_marks(as_roster(students), marks, ["district_id_ranking"], cohort=cohort)
-        scoring = Scoring(materialize(candidates), scheme, cohort=cohort)
-        results = store("final_results", scoring.results().select(*cohort, *RESULT_COLUMNS))
+        scored = results_by_cohort(materialize(candidates), scheme, cohort)
+        results = store("final_results", scored.select(*cohort, *RESULT_COLUMNS))
     versions.commit(version, {"rules": scheme.to_record()})
     return results
 

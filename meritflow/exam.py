@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import cached_property
+from functools import cached_property, partial
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meritflow.scheme import Curriculum, Scheme
-from meritflow.sources.tables import Source, as_source, conform
+from meritflow.concurrency import run_together
+from meritflow.scheme import Curriculum, Scheme, read_curriculum, read_subjects
+from meritflow.sources.tables import FrameSource, Source, as_source, conform
 
 
 class Exam:
@@ -42,6 +43,14 @@ class Exam:
             self._tables[name] = conform(self.source.read(self.spark, name), name)
         return self._tables[name]
 
+    def with_table(self, name: str, rows: DataFrame) -> Exam:
+        """The same exam with other rows in one table."""
+        return Exam(self.spark, FrameSource({name: rows}, self.source), self._given_scheme)
+
+    def prefetch(self, *tables: str) -> None:
+        """Open several tables side by side, as listing each one's files takes a while."""
+        run_together(self.spark, *(partial(self.table, name) for name in tables))
+
     @cached_property
     def roster(self) -> DataFrame:
         """The students table, with ``subject_group_id`` under its plainer name ``stream``."""
@@ -51,11 +60,16 @@ class Exam:
     def curriculum(self) -> Curriculum:
         if self._given_scheme:
             return self._given_scheme.curriculum
-        return Curriculum.from_table(self.table("stream_rules"))
+        return read_curriculum(self.table("stream_rules"))
 
     @cached_property
     def scheme(self) -> Scheme:
-        return self._given_scheme or Scheme.from_table(self.curriculum, self.table("subject_rules"))
+        if self._given_scheme:
+            return self._given_scheme
+        parts = run_together(
+            self.spark, lambda: self.curriculum, lambda: read_subjects(self.table("subject_rules"))
+        )
+        return Scheme(*parts)
 
 
 def as_roster(students: DataFrame) -> DataFrame:

@@ -44,14 +44,14 @@ def names_a_paper() -> Column:
 
 
 def grade_by_cutoff(total_mark: str, cutoffs: str) -> Column:
-    """The best grade whose cut-off, in the array ``cutoffs``, the total reaches; else AB."""
-    cases = (f"WHEN {total_mark} >= {cutoffs}[{i}] THEN '{name}'" for i, name in enumerate(GRADES))
+    """The best grade whose cut-off, a field of the struct ``cutoffs``, is reached; else AB."""
+    cases = (f"WHEN {total_mark} >= {cutoffs}.{grade} THEN '{grade}'" for grade in GRADES)
     return F.expr(f"CASE {' '.join(cases)} ELSE '{ABSENT}' END")
 
 
 def grade_by_share(tile: str, shares: str) -> Column:
-    """The best grade whose cumulative share, in the array ``shares``, covers the percentile."""
-    cases = (f"WHEN {tile} <= {shares}[{i}] THEN '{name}'" for i, name in enumerate(PASS_GRADES))
+    """The best grade whose cumulative share, a field of the struct ``shares``, covers the tile."""
+    cases = (f"WHEN {tile} <= {shares}.{grade} THEN '{grade}'" for grade in PASS_GRADES)
     return F.expr(f"CASE WHEN {tile} IS NULL THEN '{ABSENT}' {' '.join(cases)} ELSE '{FAIL}' END")
 
 

@@ -12,7 +12,8 @@ from meritflow.exam import Exam, ExamSource
 from meritflow.functions.constants import lookup
 from meritflow.functions.marks import HIGHEST_MARK, LOWEST_MARK, in_range
 from meritflow.models.folds import student_fold
-from meritflow.plans.marks import candidate_marks, slot_subjects
+from meritflow.plans.marks import slot_subjects
+from meritflow.plans.scoring import exam_candidates
 from meritflow.schemas import MARK_COLUMNS, PAPERS, SLOT_PAPERS, mark_column
 from meritflow.sinks.documents import write_log
 from meritflow.storage.scratch import materialize, output_folder
@@ -61,7 +62,7 @@ def estimate_missing_paper(
 def _examples(exam: Exam) -> DataFrame:
     """One row per paper to estimate, with its ``actual`` mark if valid, and the model's terms."""
     valid = {mark: F.when(in_range(mark), F.col(mark)) for mark in MARK_COLUMNS}
-    candidates = materialize(candidate_marks(exam.roster, exam.table("marks")).withColumns(valid))
+    candidates = materialize(exam_candidates(exam).withColumns(valid))
     papers = []
     for slot, paper in SLOT_PAPERS:
         rest = [

@@ -10,8 +10,7 @@ from pyspark.sql import types as T
 
 from meritflow.errors import require_known
 from meritflow.operators.skew import SALT, Salting
-
-BROADCAST_BYTES = 32 * 2**20
+from meritflow.settings import BROADCAST_BYTES
 
 # Join types in which the lookup's own unmatched rows play no part, so they may be replicated.
 _JOIN_TYPES = ("inner", "left", "semi", "anti")
@@ -33,7 +32,8 @@ def lookup_join(
     Measuring reads ``lookup`` once more, so it should be a stored or materialized table, unless the
     caller has an upper bound on its size to give as ``known_bytes``.
     """
-    if (measured_bytes(lookup) if known_bytes is None else known_bytes) <= BROADCAST_BYTES:
+    size = measured_bytes(lookup) if known_bytes is None else known_bytes
+    if size <= BROADCAST_BYTES.of(facts.sparkSession):
         return _join(facts, F.broadcast(lookup), keys, how, nulls_match)
     return salted_join(facts, lookup, keys, how, nulls_match=nulls_match)
 

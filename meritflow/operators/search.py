@@ -15,7 +15,8 @@ def with_position(rows: DataFrame, key: str, boundaries: Sequence, name: str) ->
     halves the range, so the cost per row is logarithmic and stays inside generated code.
     """
     key_type = rows.schema[key].dataType.simpleString()
-    placed = rows.withColumn(name, F.lit(0))
+    # The cast gives the key the boundaries' nullable fields once, and not in every comparison.
+    placed = rows.withColumns({key: F.col(key).cast(key_type), name: F.lit(0)})
     for level in reversed(range(len(boundaries).bit_length())):
         step = 2**level
         middles = constant(boundaries[step - 1 :: 2 * step], f"array<{key_type}>")

@@ -16,15 +16,13 @@ from pyspark.sql import functions as F
 
 from meritflow.functions.constants import constant
 from meritflow.operators.search import with_position
+from meritflow.settings import MAX_TASK_ROWS, MIN_TASK_ROWS
 
 # Columns that ``Slicing.apply`` adds.
 SLICE = "_slice"
 SALT = "_salt"
 IS_CUT = "_is_cut"
 
-MIN_TASK_ROWS = 1_000
-MAX_TASK_ROWS = 4_000_000
-
 # Together these bound the sample at about half a million keys, whatever the size of the table.
 MAX_PIECES = 16_384
 SAMPLES_PER_PIECE = 32
@@ -34,7 +32,7 @@ def task_share(spark: SparkSession, total_rows: int) -> int:
     """How many of ``total_rows`` one piece should hold: half of an even shuffle partition."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     tasks = max(partitions, spark.sparkContext.defaultParallelism)
-    return min(max(total_rows // (2 * tasks), MIN_TASK_ROWS), MAX_TASK_ROWS)
+    return min(max(total_rows // (2 * tasks), MIN_TASK_ROWS.of(spark)), MAX_TASK_ROWS.of(spark))
 
 
 @dataclass(frozen=True)

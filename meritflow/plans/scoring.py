@@ -9,25 +9,38 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meritflow.concurrency import run_together
 from meritflow.exam import Exam
 from meritflow.functions.constants import constant, lookup
 from meritflow.functions.marks import grade_by_cutoff
 from meritflow.functions.statistics import deviation, zscore
 from meritflow.operators.joins import lookup_join
 from meritflow.operators.ranks import with_ranks
-from meritflow.plans.marks import by_subject, candidate_marks, slot_subjects, with_totals
-from meritflow.schemas import SLOTS
-from meritflow.scheme import Curriculum, Scheme
+from meritflow.plans.marks import by_subject, candidate_marks, with_totals
+from meritflow.schemas import SLOTS, TOTAL_COLUMNS
+from meritflow.scheme import GRADES, PASS_GRADES, Scheme
 from meritflow.storage.scratch import materialize
 
 # What each rank is taken within, besides the stream.
 RANK_GROUPS = {"island_rank": [], "district_rank": ["district_id_ranking"]}
 
+_CUTOFF_FIELDS = ", ".join(f"{grade} double" for grade in GRADES)
+_SHARE_FIELDS = ", ".join(f"{grade} double" for grade in PASS_GRADES)
+_NORM_TYPE = "struct<mean double, sd double>"
+
+
+def exam_candidates(exam: Exam, *attributes: str) -> DataFrame:
+    """An exam's students with their marks and the given roster attributes."""
+    exam.prefetch("students", "marks")
+    return candidate_marks(exam.roster, exam.table("marks"), attributes)
+
 
 def exam_subject_marks(exam: Exam, *attributes: str) -> DataFrame:
     """An exam's marks per candidate and subject, unstored, for a job that reads them just once."""
-    candidates = candidate_marks(exam.roster, exam.table("marks"), attributes)
-    return by_subject(with_totals(candidates), exam.curriculum)
+    candidates, curriculum = run_together(
+        exam.spark, lambda: exam_candidates(exam, *attributes), lambda: exam.curriculum
+    )
+    return by_subject(with_totals(candidates), curriculum)
 
 
 def subject_norms(subject_marks: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -40,16 +53,30 @@ def subject_norms(subject_marks: DataFrame, within: Sequence[str] = ()) -> DataF
     )
 
 
+def compute_norms(subject_marks: DataFrame) -> dict[str, dict]:
+    """The figures of :func:`subject_norms` by subject. The rules bound their number."""
+    return {row.subject: row.asDict() for row in subject_norms(subject_marks).collect()}
+
+
+def with_subject_zscore(subject_marks: DataFrame, norms: dict[str, dict]) -> DataFrame:
+    """Add each total's ``zscore`` under the given norms."""
+    return (
+        subject_marks.withColumn("_norm", lookup("subject", norms, _NORM_TYPE))
+        .withColumn("zscore", zscore("total", "_norm.mean", "_norm.sd"))
+        .drop("_norm")
+    )
+
+
 def subject_cutoffs(scheme: Scheme) -> Column:
-    """The cut-offs of a row's ``subject``, from A to W."""
-    cutoffs = {subject.code: subject.cutoffs for subject in scheme.subjects}
-    return lookup("subject", cutoffs, "array<double>")
+    """The cut-offs of a row's ``subject``, as a struct with a field for each grade."""
+    cutoffs = {subject.code: dict(zip(GRADES, subject.cutoffs)) for subject in scheme.subjects}
+    return lookup("subject", cutoffs, f"struct<{_CUTOFF_FIELDS}>")
 
 
 def subject_shares(scheme: Scheme) -> Column:
-    """The cumulative quotas of a row's ``subject``, from A to S."""
-    shares = {subject.code: subject.shares for subject in scheme.subjects}
-    return lookup("subject", shares, "array<double>")
+    """The cumulative quotas of a row's ``subject``, as a struct with a field per pass grade."""
+    shares = {subject.code: dict(zip(PASS_GRADES, subject.shares)) for subject in scheme.subjects}
+    return lookup("subject", shares, f"struct<{_SHARE_FIELDS}>")
 
 
 def with_subject_grade(subject_marks: DataFrame, scheme: Scheme) -> DataFrame:
@@ -66,52 +93,44 @@ def with_slot_grades(totals: DataFrame, scheme: Scheme) -> DataFrame:
 
     Both are null for a slot that the stream does not use.
     """
-    rules = {s.code: {"label": s.label, "cutoffs": s.cutoffs} for s in scheme.subjects}
-    by_stream = {s.name: [rules.get(code) for code in s.slots] for s in scheme.curriculum.streams}
-    slot_rules = lookup("stream", by_stream, "array<struct<label string, cutoffs array<double>>>")
-    columns = {}
-    for slot in SLOTS:
-        rule = f"_rules[{slot - 1}]"
-        grade = grade_by_cutoff(f"subject{slot}_total", f"{rule}.cutoffs")
-        columns[f"subject{slot}"] = F.expr(f"{rule}.label")
-        columns[f"subject{slot}_result"] = F.when(F.expr(f"{rule} IS NOT NULL"), grade)
+    by_code = {s.code: dict(zip(GRADES, s.cutoffs), label=s.label) for s in scheme.subjects}
+    rules, graded = {}, {}
+    for slot, total in zip(SLOTS, TOTAL_COLUMNS):
+        rule = f"_rule{slot}"
+        by_stream = {s.name: by_code.get(s.slots[slot - 1]) for s in scheme.curriculum.streams}
+        rules[rule] = lookup("stream", by_stream, f"struct<label string, {_CUTOFF_FIELDS}>")
+        graded[f"subject{slot}"] = F.expr(f"{rule}.label")
+        graded[f"subject{slot}_result"] = F.when(F.isnotnull(rule), grade_by_cutoff(total, rule))
     return (
         totals.where(F.col("stream").isin(scheme.curriculum.with_result))
-        .withColumn("_rules", slot_rules)
-        .withColumns(columns)
-        .drop("_rules")
+        .withColumns(rules)
+        .withColumns(graded)
+        .drop(*rules)
     )
 
 
-def is_rankable(curriculum: Curriculum) -> Column:
-    """Whether a candidate gets ranks: in a ranked stream, with a composite score."""
-    return F.col("stream").isin(curriculum.ranked) & F.expr("zscore IS NOT NULL")
-
-
 @dataclass
 class Scoring:
-    """The scoring stages of a stored table of candidates, as made by ``candidate_marks``.
+    """The scoring stages of one exam's stored candidates, as made by ``candidate_marks``.
 
     Subject norms need a pass over the whole cohort before any z-score is known, and ranks need
     another, which is why ``candidates`` should be stored and not recomputed. Its other columns are
-    passed through to every stage.
-
-    ``cohort`` names columns that separate several exams, each standardised and ranked on its own.
-    ``known_norms`` spares the first pass when an earlier run has recorded :attr:`norms`.
+    passed through to every stage. ``known_norms`` spares the first pass when an earlier run has
+    recorded :attr:`norms`.
     """
 
     candidates: DataFrame
     scheme: Scheme
     division: str = "real"
-    cohort: Sequence[str] = ()
     known_norms: dict[str, dict] | None = None
 
     @classmethod
-    def of(cls, exam: Exam, *attributes: str, marks: DataFrame | None = None) -> Scoring:
-        """Score an exam, optionally with other ``marks``, keeping the given roster attributes."""
-        scheme = exam.scheme
-        marks = exam.table("marks") if marks is None else marks
-        return cls(materialize(candidate_marks(exam.roster, marks, attributes)), scheme)
+    def of(cls, exam: Exam, *attributes: str) -> Scoring:
+        """Score an exam, keeping the given roster attributes."""
+        candidates, scheme = run_together(
+            exam.spark, lambda: exam_candidates(exam, *attributes), lambda: exam.scheme
+        )
+        return cls(materialize(candidates), scheme)
 
     @cached_property
     def totals(self) -> DataFrame:
@@ -123,77 +142,94 @@ class Scoring:
 
     @cached_property
     def norms(self) -> dict[str, dict]:
-        """The figures of ``subject_norms`` by subject, for a single cohort."""
-        if self.known_norms is not None:
-            return self.known_norms
-        return {row.subject: row.asDict() for row in subject_norms(self.subject_marks).collect()}
+        return compute_norms(self.subject_marks) if self.known_norms is None else self.known_norms
 
     @cached_property
     def subject_scores(self) -> DataFrame:
         """:attr:`subject_marks` with each total's ``zscore`` and ``result``."""
-        graded = with_subject_grade(self.subject_marks, self.scheme)
-        score = zscore("total", "_norms[subject].mean", "_norms[subject].sd")
-        return self._with_norms(graded).withColumn("zscore", score).drop("_norms")
+        return with_subject_grade(with_subject_zscore(self.subject_marks, self.norms), self.scheme)
 
     @cached_property
     def composites(self) -> DataFrame:
-        """:attr:`totals` with the slots' ``z1`` to ``z3`` and their mean, ``zscore``.
-
-        One absent subject leaves a candidate without a composite. The scores are added in slot
-        order, so equal totals give the very same composite and tie.
-        """
-        scores, terms, used = {}, [], []
+        """:attr:`totals` with the slots' ``z1`` to ``z3`` and their mean, ``zscore``."""
+        slot_norms = {}
         for slot in SLOTS:
-            subject = f"_subjects[{slot - 1}]"
-            norm = f"_norms[{subject}]"
-            scores[f"z{slot}"] = zscore(f"subject{slot}_total", f"{norm}.mean", f"{norm}.sd")
-            terms.append(f"if({subject} IS NULL, 0, z{slot})")
-            used.append(f"int({subject} IS NOT NULL)")
-        composites = (
-            self._with_norms(self.totals)
-            .withColumn("_subjects", slot_subjects(self.scheme.curriculum))
-            .withColumns(scores)
-            .selectExpr(
-                "* EXCEPT (_norms, _subjects)",
-                f"try_divide({' + '.join(terms)}, {' + '.join(used)}) AS zscore",
-            )
-        )
-        return materialize(composites) if self.cohort else composites
+            subjects = {s.name: s.slots[slot - 1] for s in self.scheme.curriculum.streams}
+            by_stream = {name: self.norms.get(code, {}) for name, code in subjects.items() if code}
+            slot_norms[f"_norm{slot}"] = lookup("stream", by_stream, _NORM_TYPE)
+        return _with_composite(self.totals.withColumns(slot_norms))
 
     @cached_property
     def rankable(self) -> DataFrame:
         """The rows of :attr:`composites` that get ranks."""
-        return self.composites.where(is_rankable(self.scheme.curriculum))
+        return self.composites.where(self._is_rankable())
 
     def ranked(self, *ranks: str, sizes: dict[str, str] | None = None) -> DataFrame:
         """:attr:`rankable` with the named ranks out of ``RANK_GROUPS``. Ties leave a gap."""
-        return with_ranks(
-            self.rankable,
-            {name: RANK_GROUPS[name] for name in ranks},
-            group=[*self.cohort, "stream"],
-            order=["-zscore"],
-            spread="index_no",
-            sizes=sizes,
-            total_rows=None if self.cohort else self._most_rankable(),
-        )
+        at_most = sum(norm["sat"] for norm in self.norms.values()) // len(SLOTS)
+        return _rank(self.rankable, ["stream"], ranks, sizes=sizes, total_rows=at_most)
 
     def results(self, ranks: Sequence[str] = tuple(RANK_GROUPS)) -> DataFrame:
         """Every candidate with a result: composite, labels, grades and ranks, null if unranked."""
-        unranked = self.composites.where(~is_rankable(self.scheme.curriculum))
+        unranked = self.composites.where(~self._is_rankable())
         everyone = self.ranked(*ranks).unionByName(unranked, allowMissingColumns=True)
         return with_slot_grades(everyone, self.scheme)
 
-    def _most_rankable(self) -> int:
-        return sum(norm["sat"] for norm in self.norms.values()) // len(SLOTS)
-
-    def _with_norms(self, rows: DataFrame) -> DataFrame:
-        """Add ``_norms``, a map from subject to mean and deviation in the row's cohort."""
-        if not self.cohort:
-            norms = constant(self.norms, "map<string, struct<mean double, sd double>>")
-            return rows.withColumn("_norms", norms)
-        by_cohort = (
-            subject_norms(self.subject_marks, self.cohort)
-            .groupBy(*self.cohort)
-            .agg(F.expr("map_from_entries(collect_list((subject, (mean, sd)))) AS _norms"))
-        )
-        return lookup_join(rows, materialize(by_cohort), self.cohort)
+    def _is_rankable(self) -> Column:
+        """Whether a candidate is in a ranked stream and has a composite.
+
+        It asks after the totals and not after ``zscore``. Catalyst would push that test down to the
+        scan with the whole formula inside it, making a method too long for the JIT compiler.
+        """
+        with_spread = {code for code, norm in self.norms.items() if norm["sd"]}
+        streams = self.scheme.curriculum.streams
+        scorable = [s.name for s in streams if s.ranked and with_spread.issuperset(s.subjects)]
+        sat_all = " AND ".join(f"{total} IS NOT NULL" for total in TOTAL_COLUMNS)
+        return F.col("stream").isin(scorable) & F.expr(sat_all)
+
+
+def results_by_cohort(candidates: DataFrame, scheme: Scheme, cohort: Sequence[str]) -> DataFrame:
+    """:meth:`Scoring.results` for several exams at once, told apart by the ``cohort`` columns.
+
+    Each is standardised and ranked on its own. There may be any number of them, so their norms stay
+    a table that is joined, where a single exam's become constants.
+    """
+    totals = with_totals(candidates)
+    streams = [{"stream": s.name, "subjects": s.slots} for s in scheme.curriculum.streams]
+    slot_norms = (
+        subject_norms(by_subject(totals, scheme.curriculum), cohort)
+        .groupBy(*cohort)
+        .agg(F.expr("map_from_entries(collect_list((subject, (mean, sd)))) AS norms"))
+        .select("*", F.inline(constant(streams, "array<struct<stream string, subjects array<string>>>")))
+        .selectExpr(*cohort, "stream", *(f"norms[subjects[{s - 1}]] AS _norm{s}" for s in SLOTS))
+    )
+    group = [*cohort, "stream"]
+    composites = materialize(_with_composite(lookup_join(totals, materialize(slot_norms), group)))
+    is_rankable = F.col("stream").isin(scheme.curriculum.ranked) & F.isnotnull("zscore")
+    ranked = _rank(composites.where(is_rankable), group, list(RANK_GROUPS))
+    everyone = ranked.unionByName(composites.where(~is_rankable), allowMissingColumns=True)
+    return with_slot_grades(everyone, scheme)
+
+
+def _with_composite(totals: DataFrame) -> DataFrame:
+    """Turn ``_norm1`` to ``_norm3``, null for an unused slot, into z-scores and their mean.
+
+    One absent subject leaves a candidate without a composite. The scores are added in slot order,
+    so equal totals give the very same composite and tie.
+    """
+    scores = {
+        f"z{slot}": zscore(total, f"_norm{slot}.mean", f"_norm{slot}.sd")
+        for slot, total in zip(SLOTS, TOTAL_COLUMNS)
+    }
+    added = " + ".join(f"if(_norm{slot} IS NULL, 0, z{slot})" for slot in SLOTS)
+    counted = " + ".join(f"int(_norm{slot} IS NOT NULL)" for slot in SLOTS)
+    return (
+        totals.withColumns(scores)
+        .selectExpr("*", f"try_divide({added}, {counted}) AS zscore")
+        .drop(*(f"_norm{slot}" for slot in SLOTS))
+    )
+
+
+def _rank(composites: DataFrame, group: Sequence[str], ranks: Sequence[str], **options) -> DataFrame:
+    within = {name: RANK_GROUPS[name] for name in ranks}
+    return with_ranks(composites, within, group=group, order=["-zscore"], spread="index_no", **options)

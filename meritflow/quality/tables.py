@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meritflow.concurrency import run_together
 from meritflow.exam import Exam, ExamSource
 
 INPUT_TABLES = ("students", "marks", "exam_centres", "exam_districts")
@@ -28,8 +27,8 @@ def scan_tables(spark: SparkSession, source: ExamSource) -> DataFrame:
     missing or has an unfit type.
     """
     exam = Exam.open(spark, source)
-    tables = run_together(spark, *(partial(exam.table, name) for name in INPUT_TABLES))
-    return _stack({name: profile(table) for name, table in zip(INPUT_TABLES, tables)})
+    exam.prefetch(*INPUT_TABLES)
+    return _stack({name: profile(exam.table(name)) for name in INPUT_TABLES})
 
 
 def check_unique_keys(spark: SparkSession, source: ExamSource) -> DataFrame:
@@ -38,11 +37,11 @@ def check_unique_keys(spark: SparkSession, source: ExamSource) -> DataFrame:
     ``n_versions`` is 1 where the rows are plain copies, and higher where they disagree.
     """
     exam = Exam.open(spark, source)
-    tables = run_together(spark, *(partial(exam.table, name) for name in TABLE_KEYS))
+    exam.prefetch(*TABLE_KEYS)
     return _stack(
         {
-            name: repeated_keys(table, [key]).withColumnRenamed(key, "key_value")
-            for (name, key), table in zip(TABLE_KEYS.items(), tables)
+            name: repeated_keys(exam.table(name), [key]).withColumnRenamed(key, "key_value")
+            for name, key in TABLE_KEYS.items()
         }
     )
 

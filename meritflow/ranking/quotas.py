@@ -43,7 +43,7 @@ def cutoffs_from_quotas(spark: SparkSession, source: ExamSource) -> DataFrame:
     """
     exam = Exam.open(spark, source)
     tally = _running_tally(total_tally(exam_subject_marks(exam)))
-    grades = ", ".join(f"'{grade}', _shares[{i}]" for i, grade in enumerate(PASS_GRADES))
+    grades = ", ".join(f"'{grade}', _shares.{grade}" for grade in PASS_GRADES)
     return (
         tally.withColumn("_shares", subject_shares(exam.scheme))
         .selectExpr("*", f"stack({len(PASS_GRADES)}, {grades}) AS (grade, share)")

@@ -110,24 +110,21 @@ class Ranking:
 
 
 def rank_exam(
-    exam: Exam,
-    output: str,
-    division: str = "real",
-    marks: DataFrame | None = None,
-    replacing: Ranking | None = None,
+    exam: Exam, output: str, division: str = "real", replacing: Ranking | None = None
 ) -> Ranking:
-    """Rank an exam, optionally with other ``marks``, and store the run as the current one.
+    """Rank an exam and store the run as the current one.
 
     Given the ranking that it is ``replacing``, the run also stores a table of ``changes``.
     """
     require_known("division", [division], DIVISIONS)
     spark, started_at = exam.spark, timestamp()
-    scheme = exam.scheme
-    marks = exam.table("marks") if marks is None else marks
+    scheme, roster, marks = run_together(
+        spark, lambda: exam.scheme, lambda: exam.roster, lambda: exam.table("marks")
+    )
     versions = _versions(spark, output)
     version = versions.begin()
 
-    joined = candidate_marks(exam.roster, marks, ATTRIBUTES, orphans=True)
+    joined = candidate_marks(roster, marks, ATTRIBUTES, orphans=True)
     candidates = version.store("candidate_marks", joined)
     scoring = Scoring(candidates, scheme, division)
     results, conflicts, counts = run_together(

@@ -6,14 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meritflow.concurrency import run_together
 from meritflow.exam import Exam, ExamSource
-from meritflow.functions.constants import lookup
 from meritflow.functions.marks import total
 from meritflow.functions.statistics import zscore
 from meritflow.functions.text import school_key
 from meritflow.operators.joins import lookup_join
 from meritflow.operators.ranks import with_ranks
 from meritflow.plans.marks import settle_marks, with_totals
-from meritflow.plans.scoring import Scoring, exam_subject_marks, subject_norms
+from meritflow.plans.scoring import (
+    Scoring,
+    compute_norms,
+    exam_subject_marks,
+    subject_norms,
+    with_subject_zscore,
+)
 from meritflow.schemas import SLOTS, TOTAL_COLUMNS, mark_column
 from meritflow.storage.scratch import materialize
 
@@ -72,12 +77,7 @@ def strict_subject_scores(spark: SparkSession, source: ExamSource) -> DataFrame:
         .where("part1 IS NOT NULL AND part2 IS NOT NULL")
         .select("index_no", "subject", "total")
     )
-    norms = {row.subject: row.asDict() for row in subject_norms(complete).collect()}
-    return (
-        complete.withColumn("_norm", lookup("subject", norms, "struct<mean double, sd double>"))
-        .withColumn("zscore", zscore("total", "_norm.mean", "_norm.sd"))
-        .drop("_norm")
-    )
+    return with_subject_zscore(complete, compute_norms(complete))
 
 
 def zscore_within_school(spark: SparkSession, source: ExamSource) -> DataFrame:

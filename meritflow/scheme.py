@@ -100,14 +100,6 @@ class Curriculum:
         """Codes of the subjects that some stream takes."""
         return sorted({code for stream in self.streams for code in stream.subjects})
 
-    @classmethod
-    def from_table(cls, stream_rules: DataFrame) -> Curriculum:
-        streams = (
-            Stream(row.stream, _fields(row, "subject", SLOTS), row.has_result, row.ranked)
-            for row in _rule_rows(stream_rules)
-        )
-        return cls(tuple(sorted(streams, key=lambda stream: stream.name)))
-
 
 @dataclass(frozen=True)
 class Scheme:
@@ -124,19 +116,6 @@ class Scheme:
     def codes(self) -> list[str]:
         return [subject.code for subject in self.subjects]
 
-    @classmethod
-    def from_table(cls, curriculum: Curriculum, subject_rules: DataFrame) -> Scheme:
-        subjects = (
-            Subject(
-                row.subject,
-                row.label,
-                _fields(row, "cutoff_", GRADES),
-                _fields(row, "quota_", PASS_GRADES),
-            )
-            for row in _rule_rows(subject_rules)
-        )
-        return cls(curriculum, tuple(sorted(subjects, key=lambda subject: subject.code)))
-
     def to_record(self) -> dict:
         """The rules as plain values, ready for JSON."""
         return {
@@ -152,6 +131,29 @@ class Scheme:
         return cls(Curriculum(streams), subjects)
 
 
+def read_curriculum(stream_rules: DataFrame) -> Curriculum:
+    """The streams of a ``stream_rules`` table."""
+    streams = (
+        Stream(row.stream, _fields(row, "subject", SLOTS), row.has_result, row.ranked)
+        for row in _rule_rows(stream_rules)
+    )
+    return Curriculum(tuple(sorted(streams, key=lambda stream: stream.name)))
+
+
+def read_subjects(subject_rules: DataFrame) -> tuple[Subject, ...]:
+    """The subjects of a ``subject_rules`` table."""
+    subjects = (
+        Subject(
+            code=row.subject,
+            label=row.label,
+            cutoffs=_fields(row, "cutoff_", GRADES),
+            quotas=_fields(row, "quota_", PASS_GRADES),
+        )
+        for row in _rule_rows(subject_rules)
+    )
+    return tuple(sorted(subjects, key=lambda subject: subject.code))
+
+
 def _rule_rows(rules: DataFrame) -> list[Row]:
     rows = rules.take(MAX_RULES + 1)
     if len(rows) > MAX_RULES:

@@ -8,6 +8,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
+    # A release compiles a few hundred classes; the default cache of 100 would evict them in turn.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of each expression triples the time taken to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from meritflow.exam import Exam, ExamSource
 from meritflow.functions.clock import hour_start
 from meritflow.operators.sessions import merge_spans, short_spans
-from meritflow.plans.marks import candidate_marks, slot_subjects
+from meritflow.plans.marks import slot_subjects
+from meritflow.plans.scoring import exam_candidates
 from meritflow.schemas import SLOT_PAPERS, mark_column
 from meritflow.storage.scratch import materialize
 from meritflow.streaming.feed import Feed, Pace
@@ -116,7 +117,7 @@ def _outstanding_papers(exam: Exam) -> DataFrame:
         for slot, paper in SLOT_PAPERS
     )
     return (
-        candidate_marks(exam.roster, exam.table("marks"))
+        exam_candidates(exam)
         .withColumn("taken", slot_subjects(exam.curriculum))
         .selectExpr(
             "index_no",

@@ -1,11 +1,15 @@
-"""The Spark session and the sample exams that all tests share."""
+"""The Spark session and the exams that all tests share."""
 
 import os
 from pathlib import Path
 
 import pytest
 
+from meritflow import settings
 from meritflow.session import build_session
+from tests.exams import awkward_tables, golden_tables, write_exam
+
+pytest.register_assert_rewrite("tests.compare")
 
 
 @pytest.fixture(scope="session")
@@ -16,9 +20,8 @@ def spark(tmp_path_factory):
         {
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": 8,
-            "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
-            # This zone skips an hour on 9 March 2025, in the middle of the samples' mark entry.
+            # This zone skips an hour on 9 March 2025, in the middle of the exams' mark entry.
             "spark.sql.session.timeZone": "America/New_York",
         },
     )
@@ -27,13 +30,43 @@ def spark(tmp_path_factory):
     session.stop()
 
 
-@pytest.fixture(scope="session")
-def small_exam() -> str:
-    """A folder with an exam of 700 candidates."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+@pytest.fixture
+def as_if_large(spark):
+    """Make a few hundred rows take the paths meant for billions: cut, salted, never broadcast."""
+    changed = {
+        settings.MIN_TASK_ROWS.key: 20,
+        settings.SINGLE_FILE_ROWS.key: 100,
+        settings.BROADCAST_BYTES.key: 0,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+    }
+    for key, value in changed.items():
+        spark.conf.set(key, value)
+    yield
+    for key in changed:
+        spark.conf.unset(key)
+
+
+@pytest.fixture
+def output(tmp_path) -> str:
+    return str(tmp_path / "output")
 
 
 @pytest.fixture(scope="session")
 def sample_exam() -> str:
-    """A folder with an exam of 7,000 candidates."""
+    """A folder with a realistic exam of 7,000 candidates."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def golden_exam(tmp_path_factory) -> str:
+    return write_exam(tmp_path_factory.mktemp("golden"), **golden_tables())
+
+
+@pytest.fixture(scope="session")
+def awkward_exam(tmp_path_factory) -> str:
+    return write_exam(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_exam(tmp_path_factory) -> str:
+    return write_exam(tmp_path_factory.mktemp("empty"))
