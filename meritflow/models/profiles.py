@@ -39,7 +39,7 @@ def candidate_profile_clusters(
     """
     candidates = Scoring.of(Exam.open(spark, source)).rankable
     points = materialize(candidates.select("index_no", "stream", *_AXES, "zscore"))
-    clustered = _with_cluster(points, _learn_centres(points), "cluster")
+    clustered = _cluster(points)
     profiles = clustered.groupBy("stream", "cluster").agg(
         F.expr("count(1) AS size"), *(F.avg(axis).alias(axis) for axis in _AXES)
     )
@@ -67,17 +67,17 @@ class _Pass:
         return cls(centres, all(excess <= 0 for excess in excess_moves.values()))
 
 
-def _learn_centres(points: DataFrame) -> Centres:
-    quarters = points.withColumns({"cluster": _quarter(points), "previous": F.lit(0)})
-    previous, current = None, _fill_empty(points, _Pass.over(quarters).centres)
+def _cluster(points: DataFrame) -> DataFrame:
+    """Add ``cluster``, reassigning points to the nearest mean until hardly any would move."""
+    clustered = points.withColumn("cluster", _quarter(points))
+    means = _Pass.over(clustered.selectExpr("*", "cluster AS previous")).centres
     for _ in range(MAX_PASSES):
-        before = _with_cluster(points, previous or current, "previous")
-        outcome = _Pass.over(_with_cluster(before, current, "cluster"))
-        following = _fill_empty(points, outcome.centres)
-        if previous is not None and outcome.settled and following == outcome.centres:
+        centres = _fill_empty(points, means)
+        outcome = _Pass.over(_with_nearest(clustered.withColumnRenamed("cluster", "previous"), centres))
+        if outcome.settled and centres == means:
             break
-        previous, current = current, following
-    return current
+        clustered, means = _with_nearest(points, centres), outcome.centres
+    return clustered
 
 
 def _quarter(points: DataFrame) -> Column:
@@ -88,8 +88,8 @@ def _quarter(points: DataFrame) -> Column:
     return F.size(F.filter(limits, lambda limit: limit > F.col("zscore")))
 
 
-def _with_cluster(points: DataFrame, centres: Centres, name: str) -> DataFrame:
-    """Add the nearest centre's number as ``name``, and the squared ``distance`` to it."""
+def _with_nearest(points: DataFrame, centres: Centres) -> DataFrame:
+    """Add the nearest centre's number as ``cluster``, and the squared ``distance`` to it."""
     distances = ", ".join(
         " + ".join(f"pow({axis} - centres[{cluster}][{i}], 2)" for i, axis in enumerate(_AXES))
         for cluster in range(CLUSTERS)
@@ -98,7 +98,7 @@ def _with_cluster(points: DataFrame, centres: Centres, name: str) -> DataFrame:
         points.withColumn("centres", lookup("stream", centres, "array<array<double>>"))
         .withColumn("distances", F.expr(f"array({distances})"))
         .withColumn("distance", F.expr("array_min(distances)"))
-        .withColumn(name, F.expr("int(array_position(distances, distance)) - 1"))
+        .withColumn("cluster", F.expr("int(array_position(distances, distance)) - 1"))
     )
 
 
@@ -107,7 +107,7 @@ def _fill_empty(points: DataFrame, centres: Centres) -> Centres:
     centres = {stream: list(own) for stream, own in centres.items()}
     while lacking := {stream: own for stream, own in centres.items() if None in own}:
         farthest = (
-            _with_cluster(points, lacking, "cluster")
+            _with_nearest(points, lacking)
             .where(F.col("distance") > _SAME_POINT)
             .groupBy("stream")
             .agg(F.expr(f"max((distance, array({', '.join(_AXES)}) AS point)).point"))

@@ -28,7 +28,7 @@ MAX_EDITS = 2
 BLOCK_PROBES = 128
 
 _BLOCK = ("block", "exact_block")
-_PROBE = ("text", "weight", "size", "width", "hole1", "hole2", "growth1", "growth2")
+_PROBE = ("text", "weight", "size", "width", "hole1", "hole2", "growth1", "growth2", "seeking")
 _IS_TARGET = "growth1 = 0 AND growth2 = 0"
 
 
@@ -51,7 +51,7 @@ def heaviest_neighbours(texts: DataFrame, block_probes: int = BLOCK_PROBES) -> D
             break
         tried = materialize(_with_distance(lookup_join(filed, crowded, _BLOCK, known_bytes=size)))
         found.append(tried)
-        probes = _halve_cells(_unsettled(tried))
+        probes = _halve_cells(_still_in_play(tried, size))
 
     matches = reduce(DataFrame.union, (rows.select(*found[0].columns) for rows in found))
     return (
@@ -65,7 +65,7 @@ def heaviest_neighbours(texts: DataFrame, block_probes: int = BLOCK_PROBES) -> D
 def _first_probes(texts: DataFrame) -> DataFrame:
     """Probes for three or four cells, whose ``width`` in sites is a power of two."""
     return (
-        texts.selectExpr("*", "explode(array(-1, 0, 1)) AS growth1")
+        texts.selectExpr("*", "true AS seeking", "explode(array(-1, 0, 1)) AS growth1")
         .selectExpr("*", "explode(array(-1, 0, 1)) AS growth2")
         .selectExpr("*", "length(text) - growth1 - growth2 AS size")
         .where("size >= 0")
@@ -109,16 +109,23 @@ def _compare_within(filed: DataFrame) -> DataFrame:
 
 
 def _with_distance(pairs: DataFrame) -> DataFrame:
-    """Keep the pairs with a heavier match, and add their ``distance``, or -1 if it is too great."""
-    return pairs.where("match_weight > weight").selectExpr(
-        "*", f"levenshtein(text, match, {MAX_EDITS}) AS distance"
-    )
+    """Add the ``distance`` to the match: -1 if it is too great, null if the match is of no use."""
+    distance = f"if(seeking AND match_weight > weight, levenshtein(text, match, {MAX_EDITS}), NULL)"
+    return pairs.withColumn("distance", F.expr(distance))
+
 
+def _still_in_play(tried: DataFrame, blocks_bytes: int) -> DataFrame:
+    """The probes that keep ``seeking``, and the heavier targets that share a block with one.
 
-def _unsettled(tried: DataFrame) -> DataFrame:
-    """Probes that missed the heaviest target, or that may find an equal one a single edit away."""
-    return tried.where(
-        f"width > 1 AND (distance < 0 OR distance = {MAX_EDITS} AND hole1 = hole2 AND growth2 = 0)"
+    A probe goes on if it missed the heaviest target, or if it matched at two edits and stands for
+    a single edit, at which an equally heavy target would win.
+    """
+    single_edit = "hole1 = hole2 AND growth2 = 0"
+    unsettled = f"width > 1 AND (distance < 0 OR distance = {MAX_EDITS} AND {single_edit})"
+    probes = tried.withColumn("seeking", F.expr(f"({unsettled}) IS TRUE"))
+    open_blocks = probes.where("seeking").groupBy(*_BLOCK).agg(F.expr("min(weight) AS lightest"))
+    return lookup_join(probes, open_blocks, _BLOCK, known_bytes=blocks_bytes).where(
+        f"seeking OR {_IS_TARGET} AND weight > lightest"
     )
 
 

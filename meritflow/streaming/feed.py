@@ -49,12 +49,7 @@ class Feed:
         """Each entry once, in the first batch that delivers it."""
         return self.entries().dropDuplicates(["entry_id"])
 
-    def run(
-        self,
-        stream: DataFrame,
-        store: Callable[[DataFrame, int], object],
-        checkpoint: str = "checkpoint",
-    ) -> None:
+    def run(self, stream: DataFrame, store: Callable[[DataFrame, int], object]) -> None:
         """Hand the new or changed rows of each batch to ``store``, together with the batch's id.
 
         After a failure Spark repeats the unfinished batch under the same id, so ``store`` must
@@ -69,7 +64,7 @@ class Feed:
         query = (
             stream.writeStream.outputMode("update")
             .foreachBatch(store_and_tidy)
-            .option("checkpointLocation", f"{self.folder}/{checkpoint}")
+            .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
             .start()
         )

@@ -90,5 +90,5 @@ class UpsertTable:
 
 def _read(spark: SparkSession, versions: Sequence[Version], schema: str) -> DataFrame:
     if not versions:
-        return constant_table(spark, [], schema).limit(0)
+        return constant_table(spark, [], schema)
     return spark.read.schema(schema).parquet(*(version.path for version in versions))
