@@ -48,7 +48,7 @@ def dump_rows(spark: SparkSession, source: ExamSource, output: str | None = None
 def dump_unescape(spark: SparkSession, source: ExamSource) -> DataFrame:
     """The decoded text of every dumped string that holds an escape or a quote."""
     lines = Exam.open(spark, source).table("dump_lines")
-    escaped = lines.where(F.col("line").contains("\\") | F.col("line").contains("''"))
+    escaped = lines.where(mysql.may_hold_escape(F.col("line")))
     return (
         _sound_tuples(escaped, materialize(outline(lines)))
         .selectExpr("dump_file", "line_no", "tuple_no", "posexplode(fields) AS (i, literal)")
@@ -58,7 +58,7 @@ def dump_unescape(spark: SparkSession, source: ExamSource) -> DataFrame:
             "line_no",
             "tuple_no",
             F.expr("i + 1 AS field_no"),
-            mysql.unquoted("literal").alias("decoded"),
+            mysql.unquoted(F.col("literal")).alias("decoded"),
         )
     )
 
@@ -67,25 +67,34 @@ def dump_literals(spark: SparkSession, source: ExamSource) -> DataFrame:
     """The hex values and bit defaults of the dumps as 64-bit integers, flagging those cut short."""
     lines = Exam.open(spark, source).table("dump_lines")
     structure = materialize(outline(lines))
-    on_line = "OVER (PARTITION BY dump_file, line_no ORDER BY tuple_no, i)"
+    literal = F.col("literal")
     hexes = (
         _sound_tuples(lines.where("contains(line, '0x')"), structure)
         .selectExpr("dump_file", "line_no", "tuple_no", "posexplode(fields) AS (i, literal)")
-        .where(mysql.is_hex("literal"))
-        .selectExpr("dump_file", "line_no", f"row_number() {on_line} ordinal", "'hex' kind", "literal")
-        .withColumns(
-            {"int_value": mysql.hex_value("literal"), "shortened": mysql.is_long_hex("literal")}
+        .where(mysql.is_hex(literal))
+        .select(
+            "dump_file",
+            "line_no",
+            F.expr("row_number() OVER (PARTITION BY dump_file, line_no ORDER BY tuple_no, i)"),
+            F.lit("hex"),
+            literal,
+            mysql.hex_value(literal).cast("bigint"),
+            mysql.is_long_hex(literal),
         )
     )
-    bits = (
-        column_lines(structure)
-        .where("bit_default != ''")
-        .selectExpr("dump_file", "line_no", "1 AS ordinal", "'bit' AS kind", "bit_default AS literal")
-        .withColumns(
-            {"int_value": mysql.bit_value("literal"), "shortened": mysql.is_long_bits("literal")}
-        )
+    default = F.col("bit_default")
+    bits = column_lines(structure).where(default != "").select(
+        "dump_file",
+        "line_no",
+        F.lit(1),
+        F.lit("bit"),
+        default,
+        mysql.bit_value(default).cast("bigint"),
+        mysql.is_long_bits(default),
+    )
+    return hexes.union(bits).toDF(
+        "dump_file", "line_no", "ordinal", "kind", "literal", "int_value", "shortened"
     )
-    return hexes.unionByName(bits)
 
 
 def _sound_tuples(lines: DataFrame, structure: DataFrame) -> DataFrame:

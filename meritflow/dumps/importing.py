@@ -158,7 +158,7 @@ def _report_shortened(kept: DataFrame, definitions: DataFrame, version: Version)
     """List the loaded hex values that lost digits. Binary columns take theirs whole."""
     long_values = kept.selectExpr(
         *TABLE_KEY, "line_no", "posexplode(literals) AS (i, literal)"
-    ).where(is_long_hex("literal") & is_hex("literal"))
+    ).where(is_long_hex(F.col("literal")) & is_hex(F.col("literal")))
     shortened = (
         lookup_join(long_values, definitions.select(*TABLE_KEY, "by_name"), TABLE_KEY)
         .where("by_name[i].type != 'binary'")

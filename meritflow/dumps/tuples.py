@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meritflow.dumps.outline import STATEMENT_HEADER, TABLE_KEY, TUPLE_LINE, statements
-from meritflow.functions.mysql import ends_inside_tuple, fields_of, folded, tuples_of, typed_value
+from meritflow.functions.mysql import fields_of, folded, literal_text, tuples_of, typed_value
 from meritflow.operators.fill import fill_forward
 from meritflow.operators.joins import lookup_join
 
@@ -34,21 +34,24 @@ def split_tuples(lines: DataFrame, structure: DataFrame, headers: DataFrame) ->
     starts = headers.select("dump_file", "line_no", F.struct(*described).alias("statement"))
     events = starts.unionByName(states, allowMissingColumns=True)
     merged = data.unionByName(events, allowMissingColumns=True)
-    fault = F.when(F.isnull("statement"), NO_STATEMENT).when(ends_inside_tuple("values"), CUT_LINE)
+    fault = f"""CASE WHEN statement IS NULL THEN '{NO_STATEMENT}'
+                     WHEN try_element_at(tuples, -1) = '' THEN '{CUT_LINE}' END"""
     return (
         fill_forward(merged, ["dump_file"], "line_no", ["statement", "hidden"])
         .where("line IS NOT NULL AND hidden IS NOT TRUE")
-        .withColumn("values", F.regexp_replace(line, STATEMENT_HEADER, ""))
-        .withColumn("fault", fault)
-        .withColumn("texts", F.when(F.isnull("fault"), tuples_of("values")).otherwise(F.array(line)))
-        .selectExpr("dump_file", "line_no", "statement.*", "fault", "posexplode(texts) AS (i, text)")
-        .withColumns(
-            {
-                "tuple_no": F.expr("if(fault IS NULL, i + 1, NULL)"),
-                "fields": F.when(F.isnull("fault"), fields_of("text")),
-            }
+        .withColumn("tuples", tuples_of(F.regexp_replace(line, STATEMENT_HEADER, "")))
+        # Coming out of a generator, the fault can be filtered on without the line being split again.
+        .selectExpr("*", f"explode(array({fault})) AS fault")
+        .selectExpr("*", "posexplode(if(fault IS NULL, tuples, array(line))) AS (i, text)")
+        .select(
+            "dump_file",
+            "line_no",
+            "statement.*",
+            "fault",
+            "text",
+            F.expr("if(fault IS NULL, i + 1, NULL) AS tuple_no"),
+            F.when(F.isnull("fault"), fields_of("text")).alias("fields"),
         )
-        .drop("i")
     )
 
 
@@ -92,7 +95,7 @@ def checked_tuples(
             f"""CASE WHEN fault IS NOT NULL THEN fault
                      WHEN width IS NULL THEN '{UNKNOWN_TABLE}'
                      WHEN size(fields) != width THEN '{FIELD_COUNT}' END AS fault""",
-            "if(size(fields) = width, NULL, text) AS text",
+            "if(size(fields) = width, NULL, if(fault IS NULL, '(' || text, text)) AS text",
             "transform(places, place -> get(fields, place)) AS literals",
             # 7 and 007 are one key.
             """transform(key_places, place -> coalesce(
@@ -131,7 +134,9 @@ def surviving_tuples(checked: DataFrame, table_columns: Sequence[str] = ()) -> D
 
 def typed_rows(tuples: DataFrame, columns: Mapping[str, str], keep: Sequence[str]) -> DataFrame:
     """Turn ``literals`` into ``columns``, which maps names to types in the same order."""
-    fields = [f"_field{i}" for i in range(len(columns))]
-    apart = tuples.selectExpr(*keep, *(f"literals[{i}] AS {name}" for i, name in enumerate(fields)))
-    typed = map(typed_value, fields, columns.values())
-    return apart.select(*keep, *typed).toDF(*keep, *columns)
+    typed = (
+        typed_value(f"get(literals, {i})", f"get(_texts, {i})", target)
+        for i, target in enumerate(columns.values())
+    )
+    decoded = tuples.withColumn("_texts", F.transform("literals", literal_text))
+    return decoded.select(*keep, *typed).toDF(*keep, *columns)

@@ -13,27 +13,28 @@ def rank_text(rank: str) -> Column:
 
 
 def plain_number(number: str) -> Column:
-    """A fractional number in its shortest form without exponent: 65, 66.5, 0.0001, 20000000."""
+    """A floating number in its shortest form without exponent: 65, 66.5, 0.0001, 20000000."""
     text = f"CAST({number} AS string)"
     exponent = f"CAST(substring_index({text}, 'E', -1) AS int)"
     digits = f"translate(substring_index({text}, 'E', 1), '-.', '')"
-    expanded = f"""concat(
-        if({number} < 0, '-', ''),
-        if({exponent} < 0,
-           concat('0.', repeat('0', -1 - {exponent}), {digits}),
-           concat(rpad({digits}, {exponent} + 1, '0'), '.', substring({digits}, {exponent} + 2))))"""
+    tiny = f"concat('0.', repeat('0', -1 - {exponent}), {digits})"
+    huge = f"concat(rpad({digits}, {exponent} + 1, '0'), '.', substring({digits}, {exponent} + 2))"
+    expanded = f"concat(if({number} < 0, '-', ''), if({exponent} < 0, {tiny}, {huge}))"
     return F.expr(
-        f"""CASE WHEN {number} = 0 THEN '0'
-                 WHEN contains({text}, 'E') THEN {_without_trailing_zeros(expanded)}
-                 WHEN contains({text}, '.') THEN {_without_trailing_zeros(text)}
-                 ELSE {text} END"""
+        f"""CASE WHEN {number} = rint({number}) AND abs({number}) < 1e15
+                 THEN CAST(CAST({number} AS bigint) AS string)
+                 WHEN abs({number}) >= 1e-3 AND abs({number}) < 1e7 OR NOT contains({text}, 'E')
+                 THEN {text}
+                 ELSE {_without_trailing_zeros(expanded)} END"""
     )
 
 
 def cell_text(value: str, kind: T.DataType) -> Column:
     """A value of any type as the text of one cell. Line feeds go, so a record is one line."""
-    if isinstance(kind, T.FractionalType):
+    if isinstance(kind, (T.DoubleType, T.FloatType)):
         return plain_number(value)
+    if isinstance(kind, T.DecimalType) and kind.scale > 0:
+        return F.expr(_without_trailing_zeros(f"CAST({value} AS string)"))
     if isinstance(kind, T.StringType):
         return F.expr(f"replace({value}, char(10))")
     if isinstance(kind, T.BinaryType):

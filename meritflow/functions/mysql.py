@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 QUOTED = r"'(?:[^'\\]++|\\(?s:.))*+'"
 NAME = r"`((?:[^`]++|``)*+)`"
 
-_TUPLE = rf"[\s,]*+\(((?:[^')]++|{QUOTED})*+)\)"
-_FIELD = rf"\s*+((?:[^',\s]++|{QUOTED}|\s++(?!,))*+)\s*+,"
+_TUPLE = rf"\G[\s,]*+\((?:((?:[^')]++|{QUOTED})*+\))|(?s:.*+))"
+_FIELD = rf"\G(?!\A\s*+\))\s*+((?:[^',)\s]++|{QUOTED}|\s++(?![,)]))*+)\s*+[,)]"
 _HEX = r"\A0x[0-9A-Fa-f]++\z"
-_NUMBER = r"\A'?\s*+([+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?)\s*+'?\z"
-_DATE_TIME = r"\A'((?!0000)\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d(?::\d\d(?:\.\d++)?)?)?)'\z"
+
+# Spark's casts are more generous: they also take NaN, 1f, or a bare year.
+_NUMBER = r"\A[\s\d.eE+-]++\z"
+_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d(?:[ T][\d:.]++)?\z"
 
 # The most that a 64-bit integer holds.
 MAX_HEX_DIGITS = 16
@@ -35,20 +37,17 @@ _DECIMAL_TYPES = ("decimal", "numeric", "dec", "fixed")
 _MAX_DECIMAL_DIGITS = 38
 
 
-def tuples_of(values: str) -> Column:
-    """The text inside each complete tuple at the start of ``(..),(..)``."""
-    return F.regexp_extract_all(values, F.lit(rf"\G{_TUPLE}"))
-
+def tuples_of(values: Column) -> Column:
+    """The tuples at the start of ``(..),(..)``, each without its opening parenthesis.
 
-def ends_inside_tuple(values: str) -> Column:
-    """Whether the text breaks off after opening a tuple."""
-    return F.col(values).rlike(rf"\A(?:{_TUPLE})*+[\s,]*+\(")
+    If the text breaks off inside a tuple, the last element is empty.
+    """
+    return F.regexp_extract_all(values, F.lit(_TUPLE))
 
 
 def fields_of(tuple_text: str) -> Column:
-    """The literals of a tuple exactly as written, without the spaces around them."""
-    terminated = F.expr(f"if(trim({tuple_text}) = '', '', concat({tuple_text}, ','))")
-    return F.regexp_extract_all(terminated, F.lit(rf"\G{_FIELD}"))
+    """The literals of an element of :func:`tuples_of` as written, less the spaces around them."""
+    return F.regexp_extract_all(tuple_text, F.lit(_FIELD))
 
 
 def names_in(text: Column) -> Column:
@@ -61,57 +60,68 @@ def folded(word: Column) -> Column:
     return F.translate(word, ascii_uppercase, ascii_lowercase)
 
 
-def is_hex(literal: str) -> Column:
-    return F.col(literal).rlike(_HEX)
+def is_hex(literal: Column) -> Column:
+    return literal.startswith("0x") & literal.rlike(_HEX)
 
 
-def hex_value(literal: str) -> Column:
-    """The first 16 digits of ``0x..`` as a signed 64-bit integer."""
-    return F.expr(f"bigint(conv(substring({literal}, 3, {MAX_HEX_DIGITS}), 16, -10))")
+def hex_value(literal: Column) -> Column:
+    """The first 16 digits of ``0x..`` as a signed 64-bit integer, in decimal text."""
+    return F.conv(F.substring(literal, 3, MAX_HEX_DIGITS), 16, -10)
 
 
-def is_long_hex(literal: str) -> Column:
+def is_long_hex(literal: Column) -> Column:
     """Whether :func:`hex_value` has to drop digits."""
-    return F.expr(f"length({literal}) - 2 > {MAX_HEX_DIGITS}")
+    return F.octet_length(literal) > len("0x") + MAX_HEX_DIGITS
 
 
-def bit_value(literal: str) -> Column:
-    """The last 64 digits of ``b'..'`` as a signed 64-bit integer."""
-    bits = f"substring({literal}, 3, length({literal}) - 3)"
-    return F.expr(f"bigint(conv(right({bits}, {MAX_BITS}), 2, -10))")
+def bit_value(literal: Column) -> Column:
+    """The last 64 digits of ``b'..'`` as a signed 64-bit integer, in decimal text."""
+    return F.conv(F.right(F.translate(literal, "bB'", ""), F.lit(MAX_BITS)), 2, -10)
 
 
-def is_long_bits(literal: str) -> Column:
+def is_long_bits(literal: Column) -> Column:
     """Whether :func:`bit_value` has to drop digits."""
-    return F.expr(f"length({literal}) - 3 > {MAX_BITS}")
+    return F.octet_length(literal) > len("b''") + MAX_BITS
 
 
-def unquoted(literal: str) -> Column:
+def unquoted(literal: Column) -> Column:
     """The text of a quoted string, with its escapes decoded exactly once.
 
     ``\\n`` and ``\\r`` go first, and only behind an even run of backslashes. Neither adds a quote or
     a backslash, so the last step still sees the original pairs. Other pairs stay as written.
     """
-    inner = F.expr(f"substring({literal}, 2, length({literal}) - 2)")
-    decoded = inner
+    inner = decoded = F.substring(literal, 2, F.length(literal) - 2)
     for letter, character in (("n", "\n"), ("r", "\r")):
         decoded = F.regexp_replace(decoded, rf"(?<!\\)((?:\\\\)*+)\\{letter}", f"$1{character}")
-    return F.regexp_replace(decoded, r"""\\([\\'"])|'(')""", "$1$2")
+    decoded = F.regexp_replace(decoded, r"""\\([\\'"])|'(')""", "$1$2")
+    return F.when(may_hold_escape(literal), decoded).otherwise(inner)
+
+
+def may_hold_escape(text: Column) -> Column:
+    """A quick test that most strings, and most lines, fail."""
+    return text.contains("\\") | text.contains("''")
 
 
-def typed_value(literal: str, target_type: str) -> Column:
-    """The literal in a column as ``target_type``; null for ``NULL`` and for what does not fit."""
-    quoted = F.col(literal).startswith("'")
-    if target_type in ("date", "timestamp_ntz"):
-        return F.regexp_extract(literal, _DATE_TIME, 1).try_cast(target_type)
-    if target_type == "binary":
-        as_text = typed_value(literal, "string").cast("binary")
-        return F.when(is_hex(literal), F.expr(f"unhex(substring({literal}, 3))")).otherwise(as_text)
-    from_hex = F.when(is_hex(literal), hex_value(literal).cast("string"))
-    if target_type == "string":
-        bare = F.expr(f"if({literal} IN ('NULL', 'null'), NULL, {literal})")
-        return from_hex.when(quoted, unquoted(literal)).otherwise(bare)
-    return _as_number(from_hex.otherwise(F.regexp_extract(literal, _NUMBER, 1)), target_type)
+def literal_text(literal: Column) -> Column:
+    """What a literal stands for, as text: a string decoded, hex as a number, ``NULL`` as null."""
+    return (
+        F.when(literal.startswith("'"), unquoted(literal))
+        .when(is_hex(literal), hex_value(literal))
+        .when(~literal.isin("NULL", "null"), literal)
+    )
+
+
+def typed_value(literal: str, text: str, target: str) -> Column:
+    """A literal, given with its :func:`literal_text`, as type ``target``; null if it does not fit."""
+    cast = f"try_cast({text} AS {target})"
+    exact = f"try_cast({text} AS decimal(38, 18))"
+    forms = {
+        "bigint": f"coalesce({cast}, if({exact} % 1 = 0, try_cast({exact} AS bigint), NULL))",
+        "double": f"if({text} RLIKE r'{_NUMBER}' AND abs({cast}) < double('inf'), {cast}, NULL)",
+        "binary": f"if({literal} RLIKE r'{_HEX}', unhex(substring({literal}, 3)), {cast})",
+        **dict.fromkeys(("date", "timestamp_ntz"), f"if({text} RLIKE r'{_DATE}', {cast}, NULL)"),
+    }
+    return F.expr(forms.get(target, cast))
 
 
 def target_type(declared: str, digits: str) -> Column:
@@ -129,11 +139,3 @@ def storable_type(target: str) -> str:
     """``target``, unless it is a decimal too wide for Spark, whose digits are then kept as text."""
     precision = target.removeprefix("decimal(").partition(",")[0]
     return "string" if precision.isdigit() and int(precision) > _MAX_DECIMAL_DIGITS else target
-
-
-def _as_number(text: Column, target: str) -> Column:
-    if target == "bigint":
-        exact = text.try_cast("decimal(38, 18)")
-        return F.coalesce(text.try_cast(target), F.when(exact % 1 == 0, exact.try_cast(target)))
-    number = text.try_cast(target)
-    return F.when(F.abs(number) < float("inf"), number) if target == "double" else number

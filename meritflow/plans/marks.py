@@ -52,6 +52,18 @@ def settle_marks(marks: DataFrame, cohort: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def sole_versions(marks: DataFrame) -> DataFrame:
+    """One row per candidate, which is their marks row unless the flag ``varies`` is set.
+
+    It is set if their rows differ in anything at all, an entry time included.
+    """
+    columns = MARK_COLUMNS + TIME_COLUMNS
+    differs = (f"min({c}) != max({c}) OR count({c}) NOT IN (0, count(1))" for c in columns)
+    values = (f"min({column}) AS {column}" for column in columns)
+    varies = f"({' OR '.join(differs)}) IS TRUE AS varies"
+    return marks.groupBy("index_no").agg(*map(F.expr, [*values, varies]))
+
+
 def conflicting_rows(marks: DataFrame, settled: DataFrame) -> DataFrame:
     """Every stored row of the candidates whom the materialized ``settled`` flags as conflicting."""
     flagged = settled.where("conflicting").select("index_no")
@@ -61,7 +73,7 @@ def conflicting_rows(marks: DataFrame, settled: DataFrame) -> DataFrame:
 def candidate_marks(
     roster: DataFrame,
     marks: DataFrame,
-    attributes: Sequence[str] = (),
+    attributes: Sequence[str | Column] = (),
     *,
     cohort: Sequence[str] = (),
     orphans: bool = False,
@@ -72,10 +84,12 @@ def candidate_marks(
     ``conflicting`` tell the cases apart. ``cohort`` names columns that separate several exams.
     """
     keys = [*cohort, "index_no"]
-    students = roster.selectExpr(*keys, "stream", *attributes, "true AS registered")
-    joined = students.join(settle_marks(marks, cohort), keys, "full" if orphans else "left")
+    students = roster.select(*keys, "stream", *attributes)
+    joined = students.selectExpr("*", "true AS registered").join(
+        settle_marks(marks, cohort), keys, "full" if orphans else "left"
+    )
     flags = [f"{flag} IS TRUE AS {flag}" for flag in ("registered", "conflicting") if orphans]
-    return joined.selectExpr(*keys, "stream", *attributes, *MARK_COLUMNS, *flags)
+    return joined.selectExpr(*students.columns, *MARK_COLUMNS, *flags)
 
 
 def with_totals(candidates: DataFrame, division: str = "real") -> DataFrame:

@@ -29,13 +29,13 @@ _SHARE_FIELDS = ", ".join(f"{grade} double" for grade in PASS_GRADES)
 _NORM_TYPE = "struct<mean double, sd double>"
 
 
-def exam_candidates(exam: Exam, *attributes: str) -> DataFrame:
+def exam_candidates(exam: Exam, *attributes: str | Column) -> DataFrame:
     """An exam's students with their marks and the given roster attributes."""
     exam.prefetch("students", "marks")
     return candidate_marks(exam.roster, exam.table("marks"), attributes)
 
 
-def exam_subject_marks(exam: Exam, *attributes: str) -> DataFrame:
+def exam_subject_marks(exam: Exam, *attributes: str | Column) -> DataFrame:
     """An exam's marks per candidate and subject, unstored, for a job that reads them just once."""
     candidates, curriculum = run_together(
         exam.spark, lambda: exam_candidates(exam, *attributes), lambda: exam.curriculum
@@ -125,7 +125,7 @@ class Scoring:
     known_norms: dict[str, dict] | None = None
 
     @classmethod
-    def of(cls, exam: Exam, *attributes: str) -> Scoring:
+    def of(cls, exam: Exam, *attributes: str | Column) -> Scoring:
         """Score an exam, keeping the given roster attributes."""
         candidates, scheme = run_together(
             exam.spark, lambda: exam_candidates(exam, *attributes), lambda: exam.scheme
@@ -173,7 +173,8 @@ class Scoring:
         """Every candidate with a result: composite, labels, grades and ranks, null if unranked."""
         unranked = self.composites.where(~self._is_rankable())
         everyone = self.ranked(*ranks).unionByName(unranked, allowMissingColumns=True)
-        return with_slot_grades(everyone, self.scheme)
+        # Totalling again is cheaper than taking the totals through the shuffle beside the marks.
+        return with_slot_grades(with_totals(everyone, self.division), self.scheme)
 
     def _is_rankable(self) -> Column:
         """Whether a candidate is in a ranked stream and has a composite.

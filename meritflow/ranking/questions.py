@@ -68,7 +68,11 @@ def sql_over_stages(
     headers = {f"column{i}": name for i, name in enumerate(answer.columns)}
     stored = materialize(answer.toDF(*headers).withColumn("place", F.monotonically_increasing_id()))
     export.write(
-        stored, path=["questions", label], columns=list(headers), order=["place"], headers=headers
+        stored.withColumn("label", F.lit(label)),
+        "questions/{label}",
+        columns=list(headers),
+        order=["place"],
+        headers=headers,
     )
     return stored.drop("place").toDF(*answer.columns)
 

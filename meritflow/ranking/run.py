@@ -21,7 +21,7 @@ from meritflow.concurrency import run_together
 from meritflow.errors import InputError, require_known
 from meritflow.exam import Exam, ExamSource
 from meritflow.functions.marks import DIVISIONS
-from meritflow.plans.marks import candidate_marks, conflicting_rows
+from meritflow.plans.marks import candidate_marks, conflicting_rows, with_totals
 from meritflow.plans.scoring import Scoring
 from meritflow.plans.summaries import result_changes
 from meritflow.schemas import (
@@ -39,7 +39,7 @@ from meritflow.storage.versions import Version, Versions
 
 # Roster columns that are stored with the results.
 ATTRIBUTES = ("name", "medium", "district_id_ranking", "district_ranking")
-_STORED_COLUMNS = (*RESULT_COLUMNS, "stream", *ATTRIBUTES, *TOTAL_COLUMNS, *MARK_COLUMNS)
+_STORED_COLUMNS = (*RESULT_COLUMNS, "stream", *ATTRIBUTES, *MARK_COLUMNS)
 
 STAGE_COLUMNS = {
     "final_marks": ("index_no", *TOTAL_COLUMNS, *MARK_COLUMNS),
@@ -83,7 +83,8 @@ class Ranking:
 
     @cached_property
     def results(self) -> DataFrame:
-        return self.table("final_results")
+        """The stored results, with each candidate's totals."""
+        return with_totals(self.table("final_results"), self.record["division"])
 
     def table(self, name: str) -> DataFrame:
         """One of the run's stored tables."""

@@ -86,11 +86,8 @@ def zscore_within_school(spark: SparkSession, source: ExamSource) -> DataFrame:
     Schools are told apart by spelling but not by case or spacing. Candidates who name no school
     are left out.
     """
-    totals = materialize(
-        exam_subject_marks(Exam.open(spark, source), "school")
-        .select("index_no", "subject", school_key("school").alias("school_key"), "total")
-        .where("school_key IS NOT NULL AND total IS NOT NULL")
-    )
+    marks = exam_subject_marks(Exam.open(spark, source), school_key("school").alias("school_key"))
+    totals = materialize(marks.select("index_no", "subject", "school_key", "total")).dropna()
     group = ["subject", "school_key"]
     norms = materialize(subject_norms(totals, ["school_key"]).drop("enrolled"))
     scored = lookup_join(totals, norms, group).select(

@@ -44,7 +44,7 @@ def export_results_csv(
     export = Export(spark, output, run_id)
     results = stored_ranking(spark, source, export.output).results
     sheets = export.write(
-        results, path=["results"], columns=columns, order=["index_no"], formats=printed_ranks()
+        results, "results", columns=columns, order=["index_no"], formats=printed_ranks()
     )
     key = F.lit(None)
     if "index_no" in columns:

@@ -125,9 +125,9 @@ def test_faulty_lines_and_tuples_are_quarantined_with_their_place(spark, importe
     cut = line_no("INSERT INTO `notes` VALUES (9")
     assert sorted(found) == [
         (2, "no_statement", DUMP[1]),
-        (line_no("('one field"), "field_count", "'one field too few'"),
+        (line_no("('one field"), "field_count", "('one field too few')"),
         (cut, "cut_line", DUMP[cut - 1]),
-        (line_no("INSERT INTO `missing`"), "unknown_table", "1"),
+        (line_no("INSERT INTO `missing`"), "unknown_table", "(1)"),
     ]
 
 

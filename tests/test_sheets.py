@@ -26,7 +26,7 @@ def test_cells_are_quoted_only_for_commas_quotes_and_carriage_returns(spark, out
         None: "",
     }
     rows = spark.range(1).select(F.posexplode(F.lit(list(printed))).alias("place", "text"))
-    Export(spark, output, "r").write(rows, path=["cells"], columns=["text", "place"], order=["place"])
+    Export(spark, output, "r").write(rows, "cells", columns=["text", "place"], order=["place"])
     records = [f"{cell},{place}" for place, cell in enumerate(printed.values())]
     assert Path(output, "r/cells.csv").read_bytes().decode().split("\n") == ["text,place", *records, ""]
 
@@ -42,7 +42,7 @@ def test_other_types_print_plainly(spark, output):
         """SELECT TIMESTAMP_NTZ '2025-03-09 02:30:00' AS a, 88.50BD AS b, true AS c,
                   array('x', 'y') AS d, X'0aff' AS e"""
     )
-    Export(spark, output, "r").write(row, path=["types"], columns=row.columns, order=["a"])
+    Export(spark, output, "r").write(row, "types", columns=row.columns, order=["a"])
     with open(f"{output}/r/types.csv", newline="") as file:
         assert list(csv.reader(file))[1] == ["2025-03-09 02:30:00", "88.5", "true", '["x","y"]', "0AFF"]
 
@@ -51,7 +51,7 @@ def test_labels_from_the_data_stay_inside_the_run_and_apart(spark, output):
     labels = ["..", "../up", "", "%", "_hidden", "a:b", "a*", "x\ny", "é" * 300, "é" * 301, "Lúmen (N)"]
     rows = spark.range(1).select(F.posexplode(F.lit(labels)).alias("place", "label"))
     export = Export(spark, output, "2025-03-09T10:00")
-    sheets = export.write(rows, path=[F.col("label")] * 2, columns=["place"], order=["place"])
+    sheets = export.write(rows, "{label}/{label}", columns=["place"], order=["place"])
     assert [path.name for path in Path(output).iterdir()] == ["2025-03-09T10%3A00"]
     assert sheet_names(export.folder.root) == [sheet.name for sheet in sheets]
     assert export.read_lines(sheets).where("line != 'place'").distinct().count() == len(labels)
@@ -65,7 +65,7 @@ def test_ordinary_labels_are_their_own_file_names():
 
 def test_only_a_large_sheet_is_split_and_its_parts_are_in_order(spark, output, as_if_large):
     rows = spark.range(3000).selectExpr("id", "if(id % 40 = 0, 'small', 'large') AS size")
-    sheets = Export(spark, output, "r").write(rows, path=[F.col("size")], columns=["id"], order=["-id"])
+    sheets = Export(spark, output, "r").write(rows, "{size}", columns=["id"], order=["-id"])
     assert sheets == [Sheet("large.csv", 2925), Sheet("small.csv", 75)]
     assert Path(output, "r/small.csv").is_file()
     assert len(list(Path(output, "r/large.csv").glob("part-*.csv"))) > 5
@@ -75,7 +75,7 @@ def test_only_a_large_sheet_is_split_and_its_parts_are_in_order(spark, output, a
 
 def test_a_restart_adds_the_missing_sheets_and_touches_no_other(spark, output):
     rows = spark.range(9).selectExpr("id", "string(id % 3) AS lot")
-    layout = {"path": [F.col("lot")], "columns": ["id"], "order": ["id"]}
+    layout = {"path": "{lot}", "columns": ["id"], "order": ["id"]}
     Export(spark, output, "r").write(rows.where("lot = '1'"), **layout)
     written = Path(output, "r/1.csv").stat().st_mtime_ns
     Export(spark, output, "r").write(rows, **layout)
@@ -86,5 +86,5 @@ def test_a_restart_adds_the_missing_sheets_and_touches_no_other(spark, output):
 def test_a_failed_write_raises_and_leaves_nothing(spark, output):
     rows = spark.range(9).selectExpr("id", "if(id = 8, raise_error('made to fail'), id) AS value")
     with pytest.raises(Exception, match="made to fail"):
-        Export(spark, output, "r").write(rows, path=["all"], columns=["value"], order=["id"])
+        Export(spark, output, "r").write(rows, "all", columns=["value"], order=["id"])
     assert not [path for path in Path(output).rglob("*") if path.is_file()]
