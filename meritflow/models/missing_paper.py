@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meritflow.exam import Exam, ExamSource
-from meritflow.functions.constants import lookup
+from meritflow.functions.constants import constant, lookup
 from meritflow.functions.marks import HIGHEST_MARK, LOWEST_MARK, in_range
 from meritflow.models.folds import student_fold
 from meritflow.plans.marks import slot_subjects
 from meritflow.plans.scoring import exam_candidates
-from meritflow.schemas import MARK_COLUMNS, PAPERS, SLOT_PAPERS, mark_column
+from meritflow.schemas import MARK_COLUMNS, PAPERS, SLOT_PAPERS, companion_column, mark_column
 from meritflow.sinks.documents import write_log
 from meritflow.storage.scratch import materialize, output_folder
 
@@ -30,7 +28,7 @@ _TERMS = {
 }
 
 # With nothing to learn from, the estimate is the other paper's mark. That counts as one script.
-_PRIOR = np.array([50.0, 10.0, 0.0, 0.0])
+_PRIOR = np.array([[50.0], [10.0], [0.0], [0.0]])
 
 
 def estimate_missing_paper(
@@ -42,69 +40,83 @@ def estimate_missing_paper(
     from a model trained on the other folds, so a mistyped mark cannot vouch for itself. One
     aggregate trains all the models. Their held-out error is written to ``<output>/logs``.
     """
-    examples = _examples(Exam.open(spark, source))
-    weights = lookup("model", _fit(examples), "array<array<double>>")[F.col("fold")]
-    linear = " + ".join(f"weights[{i}] * {term}" for i, term in enumerate(_TERMS))
-    estimated = examples.withColumn("weights", weights).selectExpr(
-        "*", f"least(greatest({linear}, {LOWEST_MARK}), {HIGHEST_MARK}) AS estimate"
-    )
-    errors = estimated.rollup("model").agg(
-        F.expr("count(actual) AS scripts"),
-        F.expr("avg(estimate - actual) AS mean_error"),
-        F.expr("sqrt(avg(pow(estimate - actual, 2))) AS rmse"),
-        F.expr("sqrt(avg(pow(other - actual, 2))) AS rmse_of_copying_other_paper"),
-    )
-    held_out = {row.pop("model") or "all": row for row in (row.asDict() for row in errors.collect())}
-    write_log(spark, output_folder(spark, output), "missing-paper", {"held_out_error": held_out})
+    exam = Exam.open(spark, source)
+    papers = [f"{subject}-{paper}" for subject in exam.curriculum.subjects for paper in PAPERS]
+    examples = _examples(exam)
+    weights_type = f"array<struct<{', '.join(f'{term} double' for term in _TERMS)}>>"
+    all_weights = constant(_fit(examples, len(papers)), weights_type)
+    linear = " + ".join(f"weights.{term} * {term}" for term in _TERMS)
+    estimated = examples.withColumn(
+        "weights", F.element_at(all_weights, F.expr(f"model * {FOLDS} + fold + 1"))
+    ).selectExpr("*", f"least(greatest({linear}, {LOWEST_MARK}), {HIGHEST_MARK}) AS estimate")
+    errors = {"held_out_error": _errors(estimated, papers)}
+    write_log(spark, output_folder(spark, output), "missing-paper", errors)
     return estimated.select("index_no", "subject", "paper", "actual", "estimate")
 
 
 def _examples(exam: Exam) -> DataFrame:
-    """One row per paper to estimate, with its ``actual`` mark if valid, and the model's terms."""
-    valid = {mark: F.when(in_range(mark), F.col(mark)) for mark in MARK_COLUMNS}
-    candidates = materialize(exam_candidates(exam).withColumns(valid))
-    papers = []
-    for slot, paper in SLOT_PAPERS:
-        rest = [
-            f"if(taken[{other_slot - 1}] IS NULL, NULL, {mark_column(other_slot, other_paper)})"
-            for other_slot, other_paper in SLOT_PAPERS
-            if other_slot != slot
-        ]
-        added = " + ".join(f"coalesce({mark}, 0)" for mark in rest)
-        counted = " + ".join(f"int({mark} IS NOT NULL)" for mark in rest)
-        own, other = mark_column(slot, paper), mark_column(slot, sum(PAPERS) - paper)
-        papers.append(f"taken[{slot - 1}], {paper}, {own}, {other}, try_divide({added}, {counted})")
-    return (
-        candidates.withColumns({"taken": slot_subjects(exam.curriculum), "fold": student_fold(FOLDS)})
+    """One row per paper to estimate: its ``model``, its ``actual`` mark if valid, and the terms."""
+    subjects = exam.curriculum.subjects
+    numbers = {
+        stream.name: [None if code is None else subjects.index(code) for code in stream.slots]
+        for stream in exam.curriculum.streams
+    }
+    usable = {
+        mark: F.when(in_range(mark) & F.expr(f"taken[{slot - 1}] IS NOT NULL"), F.col(mark))
+        for mark, (slot, _) in zip(MARK_COLUMNS, SLOT_PAPERS)
+    }
+    candidates = materialize(
+        exam_candidates(exam)
+        .withColumn("taken", lookup("stream", numbers, "array<int>"))
+        .withColumns({**usable, "fold": student_fold(FOLDS)})
         .selectExpr(
-            "index_no",
-            "fold",
-            f"stack({len(papers)}, {', '.join(papers)}) AS (subject, paper, actual, other, elsewhere)",
+            "*",
+            f"{' + '.join(f'coalesce({mark}, 0)' for mark in MARK_COLUMNS)} AS marks_sum",
+            f"{' + '.join(f'int({mark} IS NOT NULL)' for mark in MARK_COLUMNS)} AS marks_count",
         )
-        .where("subject IS NOT NULL AND other IS NOT NULL")
+    )
+    papers = ", ".join(
+        f"taken[{slot - 1}], {paper}, {mark_column(slot, paper)}, {companion_column(slot, paper)}"
+        for slot, paper in SLOT_PAPERS
+    )
+    return (
+        candidates.selectExpr("*", f"stack({len(SLOT_PAPERS)}, {papers}) (number, paper, actual, other)")
+        .where("other IS NOT NULL")
+        .withColumn("subject", F.get(constant(subjects, "array<string>"), "number"))
         .selectExpr(
             "*",
-            "concat(subject, '-', paper) AS model",
-            *(f"{formula} AS {term}" for term, formula in _TERMS.items()),
+            f"number * {len(PAPERS)} + paper - 1 AS model",
+            """try_divide(marks_sum - other - coalesce(actual, 0),
+                          marks_count - 1 - int(actual IS NOT NULL)) AS elsewhere""",
         )
+        .selectExpr("*", *(f"{formula} AS {term}" for term, formula in _TERMS.items()))
     )
 
 
-def _fit(examples: DataFrame) -> dict[str, list[list[float]]]:
-    """Each model's weights for each fold, from the sums of products of all the other folds."""
-    products = ", ".join(
-        f"coalesce(sum({a} * {b}) FILTER (WHERE actual IS NOT NULL), 0)"
-        for a in _TERMS
-        for b in (*_TERMS, "actual")
+def _fit(examples: DataFrame, models: int) -> list[dict[str, float]]:
+    """The weights of each model and, within it, each fold: least squares over the other folds."""
+    products = ", ".join(f"sum({a} * {b})" for a in _TERMS for b in (*_TERMS, "actual"))
+    known = examples.where("actual IS NOT NULL")
+    sums = np.zeros((models, FOLDS, len(_TERMS), len(_TERMS) + 1))
+    for row in known.groupBy("model", "fold").agg(F.expr(f"array({products}) AS sums")).collect():
+        sums[row.model, row.fold].flat = row.sums
+    others = sums.sum(axis=1, keepdims=True) - sums
+    weights = np.linalg.solve(others[..., :-1] + np.eye(len(_TERMS)), others[..., -1:] + _PRIOR)
+    return [dict(zip(_TERMS, row)) for row in weights.reshape(-1, len(_TERMS)).tolist()]
+
+
+def _errors(estimated: DataFrame, papers: list[str]) -> dict[str, dict]:
+    """The error of the estimates for each paper and for all together."""
+    sums = (
+        estimated.where("actual IS NOT NULL")
+        .selectExpr("model", "estimate - actual AS error")
+        .groupBy("model")
+        .agg(F.expr("array(count(1), sum(error), sum(error * error))"))
     )
-    sums = defaultdict(lambda: np.zeros((FOLDS, len(_TERMS), len(_TERMS) + 1)))
-    by_fold = examples.groupBy("model", "fold").agg(F.expr(f"array({products})"))
-    for model, fold, values in by_fold.collect():
-        sums[model][fold].flat = values
+    totals = {papers[model]: figures for model, figures in sorted(sums.collect())}
+    if totals:
+        totals["all"] = np.sum(list(totals.values()), axis=0).tolist()
     return {
-        model: [_solve(folds.sum(axis=0) - own) for own in folds] for model, folds in sums.items()
+        paper: {"scripts": int(count), "mean_error": added / count, "rmse": (squares / count) ** 0.5}
+        for paper, (count, added, squares) in totals.items()
     }
-
-
-def _solve(sums: np.ndarray) -> list[float]:
-    return np.linalg.solve(sums[:, :-1] + np.eye(len(_TERMS)), sums[:, -1] + _PRIOR).tolist()

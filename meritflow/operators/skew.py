@@ -28,11 +28,25 @@ MAX_PIECES = 16_384
 SAMPLES_PER_PIECE = 32
 
 
+def task_count(spark: SparkSession) -> int:
+    """Over how many tasks the session spreads a large shuffle."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, spark.sparkContext.defaultParallelism)
+
+
 def task_share(spark: SparkSession, total_rows: int) -> int:
     """How many of ``total_rows`` one piece should hold: half of an even shuffle partition."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(partitions, spark.sparkContext.defaultParallelism)
-    return min(max(total_rows // (2 * tasks), MIN_TASK_ROWS.of(spark)), MAX_TASK_ROWS.of(spark))
+    even = total_rows // (2 * task_count(spark))
+    return min(max(even, MIN_TASK_ROWS.of(spark)), MAX_TASK_ROWS.of(spark))
+
+
+def spread_for_growth(rows: DataFrame, factor: int, key: str) -> DataFrame:
+    """Repartition stored rows that are each about to become ``factor`` rows.
+
+    Spark sizes tasks by the bytes that they read, which says nothing of such growth.
+    """
+    grown = rows.count() * factor
+    return rows.repartition(1 + grown // task_share(rows.sparkSession, grown), key)
 
 
 @dataclass(frozen=True)

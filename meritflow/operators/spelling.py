@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meritflow.operators.joins import lookup_join, measured_bytes
+from meritflow.operators.skew import spread_for_growth
 from meritflow.storage.scratch import materialize
 
 MAX_EDITS = 2
@@ -27,6 +28,9 @@ MAX_EDITS = 2
 # A block with more probes than this is crowded.
 BLOCK_PROBES = 128
 
+# At first: ten pairs of four cells, times three lengths for each of the two holes.
+_PROBES_PER_TEXT = 90
+
 _BLOCK = ("block", "exact_block")
 _PROBE = ("text", "weight", "size", "width", "hole1", "hole2", "growth1", "growth2", "seeking")
 _IS_TARGET = "growth1 = 0 AND growth2 = 0"
@@ -41,7 +45,7 @@ def heaviest_neighbours(texts: DataFrame, block_probes: int = BLOCK_PROBES) -> D
     """
     texts = materialize(texts.select("text", "weight")).where("text IS NOT NULL")
     found = [texts.selectExpr("*", "text AS match", "weight AS match_weight", "0 AS distance")]
-    probes = _first_probes(texts)
+    probes = _first_probes(spread_for_growth(texts, _PROBES_PER_TEXT, "text"))
     while True:
         filed = _with_block(probes)
         crowded = materialize(_crowded_blocks(filed, block_probes))

@@ -9,7 +9,7 @@ from meritflow.exam import Exam, ExamSource
 from meritflow.functions.marks import HIGHEST_MARK, LOWEST_MARK
 from meritflow.operators.joins import lookup_join, salted_join
 from meritflow.plans.marks import settle_marks, slot_subjects
-from meritflow.schemas import MEDIUMS, PAPERS, SLOT_PAPERS, mark_column, time_column
+from meritflow.schemas import MEDIUMS, SLOT_PAPERS, companion_column, mark_column, time_column
 from meritflow.storage.scratch import output_folder
 from meritflow.storage.versions import replace_table
 
@@ -79,11 +79,10 @@ def _mark_problems() -> dict[str, str]:
     problems = {"index_no:orphan": "registered IS NULL", "index_no:conflict": "conflicting"}
     for slot, paper in SLOT_PAPERS:
         mark = mark_column(slot, paper)
-        other_mark = mark_column(slot, sum(PAPERS) - paper)
         tests = {
             "out_of_range": f"({mark} < {LOWEST_MARK} OR {mark} > {HIGHEST_MARK})",
             "no_entry_time": f"{time_column(slot, paper)} IS NULL",
-            "lone_paper": f"{other_mark} IS NULL",
+            "lone_paper": f"{companion_column(slot, paper)} IS NULL",
             "unused_slot": f"subjects IS NOT NULL AND subjects[{slot - 1}] IS NULL",
         }
         for problem, test in tests.items():

@@ -17,6 +17,11 @@ def mark_column(slot: int, paper: int) -> str:
     return f"subject{slot}_part{paper}"
 
 
+def companion_column(slot: int, paper: int) -> str:
+    """The column that holds the mark of the same subject's other paper."""
+    return mark_column(slot, sum(PAPERS) - paper)
+
+
 def time_column(slot: int, paper: int) -> str:
     """The column of the marks table that says when one paper's mark was entered."""
     return f"sub{slot}_p{paper}_datetime"

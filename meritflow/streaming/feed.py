@@ -6,6 +6,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meritflow.exam import Exam, ExamSource
 from meritflow.storage.scratch import output_folder, scratch_scope
@@ -45,9 +46,22 @@ class Feed:
         options = {"maxFilesPerTrigger": limit} if limit else {}
         return self.exam.source.read_stream(self.spark, "mark_entries", options)
 
-    def distinct_entries(self) -> DataFrame:
-        """Each entry once, in the first batch that delivers it."""
-        return self.entries().dropDuplicates(["entry_id"])
+    def distinct_entries(self, *columns: str) -> DataFrame:
+        """Each entry once, in the first batch that delivers it; with ``columns``, only those.
+
+        ``dropDuplicates`` would send all copies of an entry to one task, whereas an aggregate
+        merges them before the shuffle. In a stream, the current time is that of the batch and is
+        kept for replays, so an entry is new exactly if all its deliveries bear the same time.
+        """
+        entries = self.entries()
+        kept = list(columns or entries.columns)
+        return (
+            entries.withColumn("_batch_time", F.current_timestamp())
+            .groupBy(*dict.fromkeys(["entry_id", *kept]))
+            .agg(F.expr("min(_batch_time) = max(_batch_time) AS _is_new"))
+            .where("_is_new")
+            .select(*kept)
+        )
 
     def run(self, stream: DataFrame, store: Callable[[DataFrame, int], object]) -> None:
         """Hand the new or changed rows of each batch to ``store``, together with the batch's id.

@@ -123,8 +123,8 @@ def streaming_correction_alerts(
         )
         alerts.append(_as_alerts(pairs), batch_id)
 
-    marked = feed.distinct_entries().where(names_a_paper() & F.isnotnull("mark"))
-    feed.run(marked.select(*_KEYED_COLUMNS), store)
+    entries = feed.distinct_entries(*_KEYED_COLUMNS)
+    feed.run(entries.where(names_a_paper() & F.isnotnull("mark")), store)
     return alerts.read()
 
 

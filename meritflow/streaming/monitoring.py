@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from meritflow.exam import Exam, ExamSource
 from meritflow.functions.clock import hour_start
+from meritflow.operators.joins import lookup_join
 from meritflow.operators.sessions import merge_spans, short_spans
 from meritflow.plans.marks import slot_subjects
 from meritflow.plans.scoring import exam_candidates
@@ -30,17 +31,23 @@ def streaming_entry_rate(
     ``cleared`` counts marks taken back, and ``late`` entries that took over an hour to arrive.
     """
     feed = Feed(spark, source, output, "entry_rate", pace)
-    hourly = UpsertTable(spark, f"{feed.folder}/hourly", _RATE_SCHEMA, ["centre_id", "hour_start"])
-    counts = (
-        feed.distinct_entries()
-        .groupBy("centre_id", hour_start("entered_at").alias("hour_start"))
-        .agg(
-            F.expr("count(1) AS entries"),
-            F.expr("count_if(mark IS NULL) AS cleared"),
-            F.expr("count_if(received_at > entered_at + INTERVAL 1 HOUR) AS late"),
-        )
-    )
-    feed.run(counts, hourly.upsert)
+    key = ["centre_id", "hour_start"]
+    hourly = UpsertTable(spark, f"{feed.folder}/hourly", _RATE_SCHEMA, key)
+    counts = {
+        "entries": "count(1)",
+        "cleared": "count_if(mark IS NULL)",
+        "late": "count_if(received_at > entered_at + INTERVAL 1 HOUR)",
+    }
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        by_hour = batch.groupBy("centre_id", hour_start("entered_at").alias("hour_start"))
+        counted = by_hour.agg(*(F.expr(f"{count} AS {name}") for name, count in counts.items()))
+        new = materialize(counted, session=spark)
+        so_far = lookup_join(hourly.read(before=batch_id), new, key, "semi", nulls_match=True)
+        added = new.union(so_far).groupBy(*key).agg(*(F.sum(name).alias(name) for name in counts))
+        hourly.upsert(added, batch_id)
+
+    feed.run(feed.distinct_entries("centre_id", "mark", "entered_at", "received_at"), store)
     return hourly.read()
 
 
@@ -70,7 +77,7 @@ def streaming_clerk_sessions(
         absorbed = stored.join(merged, key, "anti").selectExpr("*", f"true AS {REMOVED}")
         sessions.upsert(changed.unionByName(absorbed, allowMissingColumns=True), batch_id)
 
-    feed.run(feed.distinct_entries().select("clerk_id", "entered_at").dropna(), store)
+    feed.run(feed.distinct_entries("clerk_id", "entered_at").dropna(), store)
     return sessions.read()
 
 
