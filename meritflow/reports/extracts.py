@@ -43,14 +43,12 @@ def export_results_csv(
         raise InputError("an extract needs at least two columns")
     export = Export(spark, output, run_id)
     results = stored_ranking(spark, source, export.output).results
-    sheets = export.write(
-        results, "results", columns=columns, order=["index_no"], formats=printed_ranks()
-    )
+    export.write(results, "results", columns=columns, order=["index_no"], formats=printed_ranks())
     key = F.lit(None)
     if "index_no" in columns:
         # Only the name, which comes first, can hold a comma, so cells are counted from the end.
         key = F.expr(f"split_part(line, ',', {columns.index('index_no') - len(columns)})")
-    records = export.read_lines(sheets).where(F.col("line") != ",".join(columns))
+    records = export.read_lines("results.csv").where(F.col("line") != ",".join(columns))
     return records.select(key.cast("bigint").alias("index_no"), "line")
 
 

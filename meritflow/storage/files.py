@@ -35,7 +35,7 @@ class Folder:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.root = str(root).rstrip("/")
         self._jvm = spark.sparkContext._jvm
-        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
         configuration = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._hadoop_path(self.root).getFileSystem(configuration)
         self._made: set[str] = set()
@@ -43,6 +43,10 @@ class Folder:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def absolute_path(self) -> str:
+        """The folder's path within its file system, without scheme or host."""
+        return self._files.makeQualified(self._hadoop_path(self.root)).toUri().getPath()
+
     def exists(self, name: str) -> bool:
         return self._files.exists(self._locate(name))
 
@@ -91,10 +95,14 @@ class Folder:
             self._files.delete(self._locate(name), True)
             self._made.remove(name)
 
+    def is_local(self) -> bool:
+        """Whether the folder is on a local disk or a network mount."""
+        return self._files.getUri().getScheme() == "file"
+
     def takes_unicode_names(self) -> bool:
-        """False only for a local disk reached from a JVM with a non-UTF-8 locale."""
-        encoding = getattr(self._jvm, "java.lang.System").getProperty("sun.jnu.encoding")
-        return self._files.getUri().getScheme() != "file" or encoding == "UTF-8"
+        """False only for a local folder reached from a JVM with a non-UTF-8 locale."""
+        encoding = self._jvm.java.lang.System.getProperty("sun.jnu.encoding")
+        return encoding == "UTF-8" or not self.is_local()
 
     def _locate(self, name: str):
         return self._hadoop_path(self.path(name))

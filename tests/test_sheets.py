@@ -54,7 +54,8 @@ def test_labels_from_the_data_stay_inside_the_run_and_apart(spark, output):
     sheets = export.write(rows, "{label}/{label}", columns=["place"], order=["place"])
     assert [path.name for path in Path(output).iterdir()] == ["2025-03-09T10%3A00"]
     assert sheet_names(export.folder.root) == [sheet.name for sheet in sheets]
-    assert export.read_lines(sheets).where("line != 'place'").distinct().count() == len(labels)
+    assert export.count_rows() == {sheet.name: [1] for sheet in sheets}
+    assert len(sheets) == len(labels)
 
 
 def test_ordinary_labels_are_their_own_file_names():
