@@ -25,8 +25,8 @@ def clipped_subject_stats(
     is. ``rounds`` counts the passes that removed something. The cohort is read once; the passes run
     on the tally of totals.
     """
-    if width < 1:
-        raise InputError("a width below 1 could remove every total")
+    if width <= 1:
+        raise InputError("a width of 1 or less could remove every total")
     with scratch_scope(spark):
         tally = materialize(total_tally(exam_subject_marks(Exam.open(spark, source))))
         first = _moments(tally.selectExpr("*", "0D AS pivot"))
@@ -42,9 +42,8 @@ def clipped_subject_stats(
             for subject, row in _moments(inside).items():
                 figures[subject] = {**row, "rounds": figures[subject]["rounds"] + 1}
     rows = [{**row, "removed": first[code]["kept"] - row["kept"]} for code, row in figures.items()]
-    return constant_table(
-        spark, rows, "subject string, rounds int, kept bigint, removed bigint, mean double, sd double"
-    )
+    schema = "subject string, rounds int, kept bigint, removed bigint, mean double, sd double"
+    return constant_table(spark, rows, schema)
 
 
 def subject_difficulty(spark: SparkSession, source: ExamSource) -> DataFrame:

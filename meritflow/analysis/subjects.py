@@ -29,21 +29,25 @@ def mark_distribution(spark: SparkSession, source: ExamSource) -> DataFrame:
     sat = exam_subject_marks(exam).where("total IS NOT NULL")
     subjects = constant_table(spark, [{"subject": c} for c in exam.scheme.codes], "subject string")
     scale = subjects.selectExpr("subject", f"explode(sequence({LOWEST_MARK}, {HIGHEST_MARK}))", "0")
+    at_or_above = "sum(candidates) OVER (PARTITION BY subject ORDER BY mark DESC)"
+    overall = "sum(candidates) OVER (PARTITION BY subject)"
     return (
         sat.selectExpr("subject", f"{whole_mark} AS mark", "1 AS candidates")
         .union(scale)
         .groupBy("subject", "mark")
         .agg(F.expr("sum(candidates) AS candidates"))
-        .selectExpr("*", "sum(candidates) OVER (PARTITION BY subject ORDER BY mark DESC) at_or_above")
-        .withColumn(
-            "percent_at_or_above",
-            F.expr("try_divide(100D * at_or_above, sum(candidates) OVER (PARTITION BY subject))"),
+        .selectExpr(
+            "*",
+            f"{at_or_above} AS at_or_above",
+            f"try_divide(100D * {at_or_above}, {overall}) AS percent_at_or_above",
         )
     )
 
 
-def borderline_candidates(spark: SparkSession, source: ExamSource, *, margin: float = 1) -> DataFrame:
-    """The scripts whose total misses the next better grade by at most ``margin``, for re-marking."""
+def borderline_candidates(
+    spark: SparkSession, source: ExamSource, *, margin: float = 1
+) -> DataFrame:
+    """The scripts that miss the next better grade by at most ``margin``, for a second marking."""
     exam = Exam.open(spark, source)
     graded = with_subject_grade(exam_subject_marks(exam, "centre_id"), exam.scheme)
     one_better = " ".join(
@@ -65,7 +69,7 @@ def subject_prize_winners(spark: SparkSession, source: ExamSource, *, places: in
     group = ["subject", "district_id_ranking", "medium"]
     contenders = (
         exam_subject_marks(Exam.open(spark, source), "district_id_ranking", "medium")
-        .where(f"medium IN {MEDIUMS}")
+        .where(f"total IS NOT NULL AND medium IN {MEDIUMS}")
         .select(*group, "index_no", "total")
     )
     return top_with_ties(materialize(contenders), group, "total", places, "prize_rank")

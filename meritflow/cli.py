@@ -16,6 +16,7 @@ from typing import get_args, get_origin, get_type_hints
 from pyspark.sql import SparkSession
 
 from meritflow import jobs
+from meritflow.dumps.importing import ImportedDump
 from meritflow.errors import InputError
 from meritflow.exam import Exam
 from meritflow.scheme import STANDARD_SCHEME
@@ -73,8 +74,9 @@ def _add_common_options(command: argparse.ArgumentParser) -> None:
     source.add_argument("--input", help="a folder of Parquet tables, or catalog:<database>")
     source.add_argument("--dump-files", help="MySQL dump files: a file, a folder or a glob")
     source.add_argument("--database", help="the JDBC URL of a database with the exam's tables")
+    source.add_argument("--database-options", type=Path, help="a JSON file of JDBC options")
     source.add_argument(
-        "--database-options", type=Path, help="a JSON file of JDBC options such as user and password"
+        "--imported", nargs=2, metavar=("FOLDER", "DUMP"), help="a dump that import_sql_dump loaded"
     )
     source.add_argument(
         "--standard-rules", action="store_true", help="score by the built-in rules, not rule tables"
@@ -118,14 +120,16 @@ def _job_arguments(job: Callable, arguments: argparse.Namespace) -> dict[str, ob
 
 
 def _source(arguments: argparse.Namespace) -> Source:
-    """Combine the input options. Dump files and a database supply only the tables they hold."""
+    """Combine the input options. Tables that the others do not hold come from ``--input``."""
     source = as_source(arguments.input) if arguments.input else None
     if arguments.database:
         options_file = arguments.database_options
         options = json.loads(options_file.read_text(encoding="utf-8")) if options_file else {}
         source = Database(arguments.database, options, otherwise=source)
+    if arguments.imported:
+        source = ImportedDump(*arguments.imported, otherwise=source)
     if arguments.dump_files:
         source = TextDumpSource(arguments.dump_files, otherwise=source)
     if source is None:
-        raise InputError("give --input, --database or --dump-files")
+        raise InputError("give --input, --database, --imported or --dump-files")
     return source

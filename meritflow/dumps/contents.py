@@ -1,14 +1,22 @@
-"""Looking into dumps without loading them: their tuples, strings, literals and schemas."""
+"""Looking into dumps without loading them: their tuples, strings, literals, schemas and keys."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meritflow.dumps.outline import TABLE_KEY, column_lines, outline, statements, table_definitions
-from meritflow.dumps.tuples import quarantined, split_tuples
+from meritflow.dumps.outline import (
+    TABLE_KEY,
+    column_lines,
+    key_lines,
+    outline,
+    statements,
+    table_definitions,
+)
+from meritflow.dumps.tuples import checked_tuples, quarantined, split_tuples
 from meritflow.exam import Exam, ExamSource
 from meritflow.functions import mysql
+from meritflow.operators.joins import lookup_join
 from meritflow.storage.scratch import materialize, output_folder
 from meritflow.storage.versions import replace_table
 
@@ -16,7 +24,8 @@ from meritflow.storage.versions import replace_table
 def dump_schema(spark: SparkSession, source: ExamSource) -> DataFrame:
     """The columns of every dumped table, with the type each loads as and its part in the key."""
     structure = materialize(outline(Exam.open(spark, source).table("dump_lines")))
-    key_names = F.transform("primary_key", mysql.folded)
+    own_name = mysql.folded(F.col("declared.name"))
+    in_key = F.array_contains(F.transform("primary_key", mysql.folded), own_name)
     return (
         table_definitions(structure)
         .selectExpr("*", "posexplode(columns) AS (i, declared)")
@@ -25,7 +34,7 @@ def dump_schema(spark: SparkSession, source: ExamSource) -> DataFrame:
             F.expr("i + 1 AS column_no"),
             F.expr("declared.name AS column_name"),
             F.expr("declared.type AS target_type"),
-            F.array_contains(key_names, mysql.folded(F.col("declared.name"))).alias("in_primary_key"),
+            in_key.alias("in_primary_key"),
         )
     )
 
@@ -97,6 +106,40 @@ def dump_literals(spark: SparkSession, source: ExamSource) -> DataFrame:
     )
 
 
+def dump_key_violations(spark: SparkSession, source: ExamSource) -> DataFrame:
+    """The values of a declared primary or unique key that a dump inserts more than once.
+
+    A database would refuse all but the first such tuple, so they show a damaged or hand-edited
+    dump. Replacing a key is no violation, and a key that holds a null equals no other.
+    """
+    lines = Exam.open(spark, source).table("dump_lines")
+    structure = materialize(outline(lines))
+    definitions = materialize(table_definitions(structure))
+    declared = F.transform("columns.name", mysql.folded)
+    places = F.transform("key_columns", lambda name: F.array_position(declared, mysql.folded(name)))
+    keys = (
+        key_lines(structure)
+        .join(definitions, list(TABLE_KEY))
+        .select(*TABLE_KEY, "is_primary", "key_columns", places.alias("places"))
+        .distinct()
+    )
+    tuples = checked_tuples(lines, structure, definitions, F.col("columns.name"))
+    inserts = materialize(tuples.drop("key", "text")).where("fault IS NULL AND verb = 'INSERT'")
+    key_literals = F.expr("transform(places, place -> get(literals, int(place) - 1))")
+    return (
+        lookup_join(inserts, materialize(keys), TABLE_KEY)
+        .withColumn("key_values", F.transform(key_literals, mysql.literal_text))
+        .where("NOT exists(key_values, part -> part IS NULL)")
+        .groupBy(*TABLE_KEY, "is_primary", "key_columns", "key_values")
+        .agg(
+            F.expr("count(1) AS n_inserts"),
+            F.expr("min(line_no) AS first_line_no"),
+            F.expr("max(line_no) AS last_line_no"),
+        )
+        .where("n_inserts > 1")
+    )
+
+
 def _sound_tuples(lines: DataFrame, structure: DataFrame) -> DataFrame:
     """The tuples of some lines. Their context is in the outline, so the others need no reading."""
     return split_tuples(lines, structure, statements(structure)).where("fault IS NULL")

@@ -2,7 +2,7 @@
 
 Each run adds a version under ``<output>/imports`` for the dumps that no earlier run has loaded:
 
-* ``tables/<layout>/dump_file=../table_name=..``: one Parquet table per dump and table;
+* ``tables/<layout>/dumped_file=../dumped_table=..``: one Parquet table per dump and table;
 * ``quarantine``: cut lines and rejected tuples, with file and line;
 * ``shortened_literals``: hex values that had to be cut to 64 bits;
 * ``ledger``: the counts of each table, and its columns.
@@ -13,6 +13,7 @@ A run that stops short commits nothing, so the next one loads the same dumps afr
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -30,8 +31,11 @@ from meritflow.dumps.tuples import (
 )
 from meritflow.errors import MissingTableError
 from meritflow.exam import Exam, ExamSource
+from meritflow.functions.constants import constant_table
 from meritflow.functions.mysql import is_hex, is_long_hex, storable_type
 from meritflow.operators.joins import lookup_join
+from meritflow.schemas import DATABASE_PREFIX
+from meritflow.sources.tables import Source
 from meritflow.storage.scratch import materialize, output_folder, scratch_scope
 from meritflow.storage.versions import Version, Versions
 
@@ -43,7 +47,9 @@ _COUNTS = ("tuples", "cut_lines", "rejected", "superseded", "loaded")
 _FOLDER_KEY = ("dumped_file", "dumped_table")
 
 
-def import_sql_dump(spark: SparkSession, source: ExamSource, output: str | None = None) -> DataFrame:
+def import_sql_dump(
+    spark: SparkSession, source: ExamSource, output: str | None = None
+) -> DataFrame:
     """Load the dumps that ``output`` does not hold yet, and return the ledger of all given dumps.
 
     For each table, ``tuples = rejected + superseded + loaded``: a tuple is rejected for its number
@@ -72,15 +78,33 @@ def imported_table(spark: SparkSession, output: str, dump_file: str, table: str)
     entry = None if ledger is None else ledger.where(is_wanted).first()
     if entry is None:
         raise MissingTableError(f"no table {table!r} of dump {dump_file!r} in {output}")
-    columns = {_backticked(column.name): storable_type(column.type) for column in entry["columns"]}
+    schema = ", ".join(f"{_backticked(c.name)} {storable_type(c.type)}" for c in entry["columns"])
     if not entry.loaded:
-        return spark.range(0).selectExpr(*(f"CAST(NULL AS {columns[c]}) AS {c}" for c in columns))
-    schema = {**columns, **dict.fromkeys(_FOLDER_KEY, "string")}
-    stored = spark.read.schema(", ".join(map(" ".join, schema.items()))).parquet(
-        f"{output}/imports/{entry.version}/tables/{entry.layout}"
+        return constant_table(spark, [], schema)
+    file_key, table_key = _FOLDER_KEY
+    return (
+        spark.read.schema(f"{schema}, {file_key} string, {table_key} string")
+        .parquet(f"{output}/imports/{entry.version}/tables/{entry.layout}")
+        .where((F.col(file_key) == dump_file) & (F.col(table_key) == table))
+        .drop(*_FOLDER_KEY)
     )
-    folders = map(F.col, _FOLDER_KEY)
-    return stored.where((next(folders) == dump_file) & (next(folders) == table)).drop(*_FOLDER_KEY)
+
+
+@dataclass(frozen=True)
+class ImportedDump(Source):
+    """One imported dump as the source of an exam. Tables that it lacks come from ``otherwise``."""
+
+    output: str
+    dump_file: str
+    otherwise: Source | None = None
+
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        try:
+            return imported_table(spark, self.output, self.dump_file, DATABASE_PREFIX + table)
+        except MissingTableError:
+            if self.otherwise is None:
+                raise
+            return self.otherwise.read(spark, table)
 
 
 def _imports(spark: SparkSession, output: str) -> Versions:

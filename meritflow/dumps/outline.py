@@ -44,6 +44,7 @@ def outline(lines: DataFrame) -> DataFrame:
         names_in(F.regexp_extract(line, STATEMENT_HEADER, 3)).alias("listed"),
     )
     ends_trigger = line.contains(";;") & line.rlike(_TRIGGER_END)
+    ends_block = line.startswith(")")
     marked = lines.select(
         "dump_file",
         "line_no",
@@ -51,13 +52,11 @@ def outline(lines: DataFrame) -> DataFrame:
         F.when(line.rlike(r"\A\s++[^(]"), line).alias("definition"),
         F.when(line.rlike(_TABLE_START), F.regexp_extract(line, _TABLE_START, 1)).alias("opens"),
         F.when(ends_trigger, False).when(line.rlike(_TRIGGER_START), True).alias("in_trigger"),
-        F.when(line.startswith(")"), False).when(line.rlike(_VIEW_STUB_START), True).alias("in_stub"),
-    )
-    structural = marked.dropna(how="all", subset=marked.columns[2:]).selectExpr(
-        # Any structural line but an indented one ends a table's block; '' stands for no table.
-        "*",
-        "coalesce(opens, if(definition IS NULL, '', NULL)) AS block",
+        F.when(ends_block, False).when(line.rlike(_VIEW_STUB_START), True).alias("in_stub"),
     )
+    # Any structural line but an indented one ends a table's block; '' stands for no table.
+    block = "coalesce(opens, if(definition IS NULL, '', NULL)) AS block"
+    structural = marked.dropna(how="all", subset=marked.columns[2:]).selectExpr("*", block)
     states = fill_forward(structural, ["dump_file"], "line_no", ["in_trigger", "in_stub", "block"])
     return states.selectExpr(
         "* EXCEPT (in_trigger, in_stub, block)",

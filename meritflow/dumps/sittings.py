@@ -18,12 +18,14 @@ from meritflow.exam import Exam, ExamSource, as_roster
 from meritflow.functions.constants import lookup
 from meritflow.plans.marks import candidate_marks
 from meritflow.plans.scoring import results_by_cohort
-from meritflow.schemas import DATABASE_PREFIX, RESULT_COLUMNS, TABLES
+from meritflow.schemas import DATABASE_PREFIX, INPUT_TABLES, RESULT_COLUMNS, TABLES
 from meritflow.storage.scratch import materialize, output_folder, scratch_scope
 from meritflow.storage.versions import Versions, replace_table
 
 
-def dump_typed_table(spark: SparkSession, source: ExamSource, output: str | None = None) -> DataFrame:
+def dump_typed_table(
+    spark: SparkSession, source: ExamSource, output: str | None = None
+) -> DataFrame:
     """The roster of every dump as typed columns, whatever order the dump gives them in.
 
     A value that does not fit its column is null. Cut lines, and tuples with the wrong number of
@@ -51,27 +53,29 @@ def results_from_dump(
 ) -> DataFrame:
     """Go from dumps to final results, standardising and ranking each sitting on its own.
 
-    All sittings go through one plan. The run becomes a new version under ``<output>/sittings``, with
-    ``students``, ``marks`` and ``final_results`` in a folder per dump, and a ``quarantine``.
+    All sittings go through one plan. The run becomes a new version under ``<output>/sittings``. It
+    holds the four input tables and ``final_results``, each with a folder per dump, and a
+    ``quarantine``.
     """
-    exam = Exam.open(spark, source)
+    exam, cohort = Exam.open(spark, source), ["dump_file"]
     versions = Versions(spark, f"{output_folder(spark, output)}/sittings")
     version = versions.begin()
-    store = partial(version.store, partition_by=["dump_file"])
     with scratch_scope(spark):
         checked, scheme = run_together(
-            spark, lambda: _exam_tuples(exam, ["students", "marks"]), lambda: exam.scheme
+            spark, lambda: _exam_tuples(exam, INPUT_TABLES), lambda: exam.scheme
         )
-        students, marks, _ = run_together(
+
+        def store_input(table: str) -> DataFrame:
+            return version.store(table, _exam_table(checked, table), cohort)
+
+        students, marks, *_ = run_together(
             spark,
-            lambda: store("students", _exam_table(checked, "students")),
-            lambda: store("marks", _exam_table(checked, "marks")),
+            *(partial(store_input, table) for table in INPUT_TABLES),
             lambda: version.store("quarantine", quarantined(checked)),
         )
-        cohort = ["dump_file"]
-        candidates = candidate_marks(as_roster(students), marks, ["district_id_ranking"], cohort=cohort)
-        scored = results_by_cohort(materialize(candidates), scheme, cohort)
-        results = store("final_results", scored.select(*cohort, *RESULT_COLUMNS))
+        joined = candidate_marks(as_roster(students), marks, ["district_id_ranking"], cohort=cohort)
+        scored = results_by_cohort(materialize(joined), scheme, cohort)
+        results = version.store("final_results", scored.select(*cohort, *RESULT_COLUMNS), cohort)
     versions.commit(version, {"rules": scheme.to_record()})
     return results
 

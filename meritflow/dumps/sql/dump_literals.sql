@@ -5,7 +5,8 @@ SELECT dump_file, line_no, ordinal::INTEGER AS ordinal, kind, literal,
        shortened
 FROM (
     SELECT dump_file, line_no, 'hex' AS kind, literal,
-           row_number() OVER (PARTITION BY dump_file, line_no ORDER BY tuple_no, field_no) AS ordinal,
+           row_number() OVER (PARTITION BY dump_file, line_no
+                              ORDER BY tuple_no, field_no) AS ordinal,
            literal[:18]::UBIGINT::HUGEINT AS magnitude,
            length(literal) > 18 AS shortened
     FROM dump_fields

@@ -13,7 +13,8 @@ WITH declared AS (
     WHERE trim(line) ILIKE 'PRIMARY KEY%'
 )
 SELECT dump_file, table_name,
-       row_number() OVER (PARTITION BY dump_file, table_name ORDER BY line_no)::INTEGER AS column_no,
+       row_number() OVER (PARTITION BY dump_file, table_name
+                          ORDER BY line_no)::INTEGER AS column_no,
        column_name,
        CASE WHEN kind SIMILAR TO '(tiny|small|medium|big)?int|integer|bit' THEN 'bigint'
             WHEN kind IN ('float', 'double', 'real') THEN 'double'

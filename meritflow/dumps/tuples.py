@@ -40,7 +40,7 @@ def split_tuples(lines: DataFrame, structure: DataFrame, headers: DataFrame) ->
         fill_forward(merged, ["dump_file"], "line_no", ["statement", "hidden"])
         .where("line IS NOT NULL AND hidden IS NOT TRUE")
         .withColumn("tuples", tuples_of(F.regexp_replace(line, STATEMENT_HEADER, "")))
-        # Coming out of a generator, the fault can be filtered on without the line being split again.
+        # Filters stop at a generator. One on the fault would otherwise split each line again.
         .selectExpr("*", f"explode(array({fault})) AS fault")
         .selectExpr("*", "posexplode(if(fault IS NULL, tuples, array(line))) AS (i, text)")
         .select(

@@ -24,4 +24,5 @@ def lookup(key: str, table: Mapping[str, object], value_ddl: str) -> Column:
 def constant_table(spark: SparkSession, rows: Sequence[Mapping], ddl: str) -> DataFrame:
     """A few rows as a DataFrame that needs no Python worker to be read."""
     values = constant(list(rows), f"array<struct<{ddl}>>")
-    return spark.sql("SELECT 1").limit(len(rows)).select(F.inline(values))
+    # Starting from no row at all lets Catalyst see that an empty table is empty.
+    return spark.range(1, numPartitions=1).where(F.lit(bool(rows))).select(F.inline(values))

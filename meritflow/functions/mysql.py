@@ -87,8 +87,8 @@ def is_long_bits(literal: Column) -> Column:
 def unquoted(literal: Column) -> Column:
     """The text of a quoted string, with its escapes decoded exactly once.
 
-    ``\\n`` and ``\\r`` go first, and only behind an even run of backslashes. Neither adds a quote or
-    a backslash, so the last step still sees the original pairs. Other pairs stay as written.
+    ``\\n`` and ``\\r`` go first, and only behind an even run of backslashes. Neither adds a quote
+    or a backslash, so the last step still sees the original pairs. Other pairs stay as written.
     """
     inner = decoded = F.substring(literal, 2, F.length(literal) - 2)
     for letter, character in (("n", "\n"), ("r", "\r")):
@@ -112,7 +112,7 @@ def literal_text(literal: Column) -> Column:
 
 
 def typed_value(literal: str, text: str, target: str) -> Column:
-    """A literal, given with its :func:`literal_text`, as type ``target``; null if it does not fit."""
+    """A literal, given with its :func:`literal_text`, as type ``target``; null if it is unfit."""
     cast = f"try_cast({text} AS {target})"
     exact = f"try_cast({text} AS decimal(38, 18))"
     forms = {

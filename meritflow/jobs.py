@@ -23,7 +23,13 @@ from meritflow.analysis.subjects import (
 )
 from meritflow.corrections.audit import mark_history, rekeying_mismatches, results_as_of
 from meritflow.corrections.merging import merge_mark_entries, rerank_after_corrections
-from meritflow.dumps.contents import dump_literals, dump_rows, dump_schema, dump_unescape
+from meritflow.dumps.contents import (
+    dump_key_violations,
+    dump_literals,
+    dump_rows,
+    dump_schema,
+    dump_unescape,
+)
 from meritflow.dumps.importing import import_sql_dump
 from meritflow.dumps.sittings import dump_replace_latest, dump_typed_table, results_from_dump
 from meritflow.models.fail_risk import predict_fail_risk
@@ -104,6 +110,7 @@ __all__ = [
     "cutoffs_from_quotas",
     "directory_with_sitting_district",
     "district_zscore_quantiles",
+    "dump_key_violations",
     "dump_literals",
     "dump_replace_latest",
     "dump_rows",

@@ -28,7 +28,9 @@ FOLDS = 3
 _REGULARISATION = 1e-4
 
 
-def predict_fail_risk(spark: SparkSession, source: ExamSource, output: str | None = None) -> DataFrame:
+def predict_fail_risk(
+    spark: SparkSession, source: ExamSource, output: str | None = None
+) -> DataFrame:
     """The chance that a ranked candidate fails a subject, judged by their three first papers.
 
     A logistic regression weighs how far each first paper lies above its subject's pass mark, and
@@ -52,7 +54,7 @@ def predict_fail_risk(spark: SparkSession, source: ExamSource, output: str | Non
 def _examples(scoring: Scoring) -> DataFrame:
     scheme, first_papers = scoring.scheme, [mark_column(slot, 1) for slot in SLOTS]
     pass_mark = {s.code: s.cutoffs[len(PASS_GRADES) - 1] for s in scheme.subjects}
-    by_stream = {s.name: [pass_mark.get(code) for code in s.slots] for s in scheme.curriculum.streams}
+    by_stream = {s.name: list(map(pass_mark.get, s.slots)) for s in scheme.curriculum.streams}
     pass_marks = lookup("stream", by_stream, "array<double>")
     margins = [F.col(mark) - pass_marks[i] for i, mark in enumerate(first_papers)]
     streams = [(F.col("stream") == name).cast("double") for name in scheme.curriculum.ranked[1:]]
@@ -69,7 +71,7 @@ def _examples(scoring: Scoring) -> DataFrame:
 
 
 def _fit(examples: DataFrame, counts: list, held_out: int) -> dict:
-    """The model for one fold. If the other folds lack an outcome, it is just their smoothed odds."""
+    """The model for one fold. If the other folds lack an outcome, it is their smoothed odds."""
     failed, passed = (
         sum(count for fold, label, count in counts if fold != held_out and label == outcome)
         for outcome in (True, False)

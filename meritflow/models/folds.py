@@ -5,5 +5,5 @@ from pyspark.sql import functions as F
 
 
 def student_fold(folds: int) -> Column:
-    """Which of ``folds`` a row's student belongs to: the same in every run and for all their rows."""
+    """Which of ``folds`` a row's student is in: the same in every run and for all their rows."""
     return F.expr(f"int(pmod(xxhash64(index_no), {folds}))")

@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meritflow.exam import Exam, ExamSource
 from meritflow.functions.constants import constant, lookup
 from meritflow.functions.marks import HIGHEST_MARK, LOWEST_MARK, in_range
 from meritflow.models.folds import student_fold
-from meritflow.plans.marks import slot_subjects
 from meritflow.plans.scoring import exam_candidates
-from meritflow.schemas import MARK_COLUMNS, PAPERS, SLOT_PAPERS, companion_column, mark_column
+from meritflow.schemas import (
+    MARK_COLUMNS,
+    PAPERS,
+    SLOT_PAPERS,
+    SLOTS,
+    companion_column,
+    mark_column,
+)
 from meritflow.sinks.documents import write_log
 from meritflow.storage.scratch import materialize, output_folder
 
@@ -69,30 +75,34 @@ def _examples(exam: Exam) -> DataFrame:
         exam_candidates(exam)
         .withColumn("taken", lookup("stream", numbers, "array<int>"))
         .withColumns({**usable, "fold": student_fold(FOLDS)})
-        .selectExpr(
-            "*",
-            f"{' + '.join(f'coalesce({mark}, 0)' for mark in MARK_COLUMNS)} AS marks_sum",
-            f"{' + '.join(f'int({mark} IS NOT NULL)' for mark in MARK_COLUMNS)} AS marks_count",
-        )
+        .withColumns({f"outside{slot}": _mean_outside(slot) for slot in SLOTS})
     )
     papers = ", ".join(
-        f"taken[{slot - 1}], {paper}, {mark_column(slot, paper)}, {companion_column(slot, paper)}"
+        f"taken[{slot - 1}], {paper}, {mark_column(slot, paper)}, "
+        f"{companion_column(slot, paper)}, outside{slot}"
         for slot, paper in SLOT_PAPERS
     )
+    per_paper = f"stack({len(SLOT_PAPERS)}, {papers}) AS (number, paper, actual, other, elsewhere)"
     return (
-        candidates.selectExpr("*", f"stack({len(SLOT_PAPERS)}, {papers}) (number, paper, actual, other)")
+        candidates.selectExpr("index_no", "fold", per_paper)
         .where("other IS NOT NULL")
         .withColumn("subject", F.get(constant(subjects, "array<string>"), "number"))
         .selectExpr(
             "*",
             f"number * {len(PAPERS)} + paper - 1 AS model",
-            """try_divide(marks_sum - other - coalesce(actual, 0),
-                          marks_count - 1 - int(actual IS NOT NULL)) AS elsewhere""",
+            *(f"{formula} AS {term}" for term, formula in _TERMS.items()),
         )
-        .selectExpr("*", *(f"{formula} AS {term}" for term, formula in _TERMS.items()))
     )
 
 
+def _mean_outside(slot: int) -> Column:
+    """The mean of the marks in the other slots; null if there are none."""
+    marks = [mark_column(other, paper) for other, paper in SLOT_PAPERS if other != slot]
+    added = " + ".join(f"coalesce({mark}, 0)" for mark in marks)
+    counted = " + ".join(f"int({mark} IS NOT NULL)" for mark in marks)
+    return F.expr(f"try_divide({added}, {counted})")
+
+
 def _fit(examples: DataFrame, models: int) -> list[dict[str, float]]:
     """The weights of each model and, within it, each fold: least squares over the other folds."""
     products = ", ".join(f"sum({a} * {b})" for a in _TERMS for b in (*_TERMS, "actual"))
@@ -117,6 +127,6 @@ def _errors(estimated: DataFrame, papers: list[str]) -> dict[str, dict]:
     if totals:
         totals["all"] = np.sum(list(totals.values()), axis=0).tolist()
     return {
-        paper: {"scripts": int(count), "mean_error": added / count, "rmse": (squares / count) ** 0.5}
-        for paper, (count, added, squares) in totals.items()
+        paper: {"scripts": int(n), "mean_error": added / n, "rmse": (squares / n) ** 0.5}
+        for paper, (n, added, squares) in totals.items()
     }

@@ -73,7 +73,8 @@ def _cluster(points: DataFrame) -> DataFrame:
     means = _Pass.over(clustered.selectExpr("*", "cluster AS previous")).centres
     for _ in range(MAX_PASSES):
         centres = _fill_empty(points, means)
-        outcome = _Pass.over(_with_nearest(clustered.withColumnRenamed("cluster", "previous"), centres))
+        before = clustered.withColumnRenamed("cluster", "previous")
+        outcome = _Pass.over(_with_nearest(before, centres))
         if outcome.settled and centres == means:
             break
         clustered, means = _with_nearest(points, centres), outcome.centres
@@ -83,8 +84,8 @@ def _cluster(points: DataFrame) -> DataFrame:
 def _quarter(points: DataFrame) -> Column:
     """Which quarter of their stream a candidate is in, from 0 for the best."""
     fractions = [step / CLUSTERS for step in range(1, CLUSTERS)]
-    quartiles = dict(points.groupBy("stream").agg(F.percentile_approx("zscore", fractions)).collect())
-    limits = lookup("stream", quartiles, "array<double>")
+    quartiles = points.groupBy("stream").agg(F.percentile_approx("zscore", fractions))
+    limits = lookup("stream", dict(quartiles.collect()), "array<double>")
     return F.size(F.filter(limits, lambda limit: limit > F.col("zscore")))
 
 

@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meritflow.operators.skew import IS_CUT, SALT, SLICE, Slicing
+from meritflow.operators.joins import lookup_join
+from meritflow.operators.skew import SLICE, TASK, Slicing
+from meritflow.storage.scratch import materialize
 
 
 def value_history(
@@ -27,36 +29,43 @@ def value_history(
     A key with too many rows for one task is cut into slices of time. Each slice finds its own
     changes, and a summary of one row per slice then mends the seams.
     """
-    order = [time, tiebreak]
-    slicing = Slicing.plan(rows, key, order, piece_rows=piece_rows)
-    # Copies never count as a change. They are removed only where they could overload a slice.
-    thinned = rows.where(~slicing.is_cut()).union(rows.where(slicing.is_cut()).distinct())
-    in_slice = f"OVER (PARTITION BY {', '.join([*key, SLICE])} ORDER BY {', '.join(order)})"
-    changes = (
-        slicing.apply(thinned)
-        .selectExpr("*", f"NOT lag(struct({value})) {in_slice} <=> struct({value}) AS _changes")
-        .where("_changes")
-        .selectExpr(
-            f"* EXCEPT (_changes, {SALT})",
-            f"row_number() {in_slice} AS version",
-            f"lead({time}) {in_slice} AS valid_to",
-        )
-    )
+    slicing = Slicing.plan(rows, key, [time, tiebreak], piece_rows=piece_rows)
+    history = _changes(rows.where(~slicing.is_cut()), key, slicing.order, value)
     if slicing.cuts:
-        # One row per slice of a cut key, so the number of cuts bounds its size.
-        seams = F.broadcast(_seams(changes.where(IS_CUT), key, value, time))
-        changes = (
-            changes.join(seams, [*key, SLICE], "left")
-            .where("version > 1 OR _continues IS NOT TRUE")
-            .withColumn("version", F.expr("int(version + coalesce(_shift, 0))"))
+        # Copies never count as a change. They are removed only here, lest they overload a slice.
+        sliced = slicing.shuffle(slicing.apply(rows.where(slicing.is_cut()).distinct()))
+        changes = materialize(_changes(sliced, [SLICE, TASK, *key], slicing.order, value))
+        mended = (
+            lookup_join(changes, materialize(_seams(changes, key, value, time)), [*key, SLICE])
+            .where("version > 1 OR NOT _continues")
+            .withColumn("version", F.expr("int(version + _shift)"))
             .withColumn("valid_to", F.coalesce("valid_to", "_next_change"))
         )
-    return changes.select(*rows.columns, "version", "valid_to")
+        history = history.union(mended.select(*history.columns))
+    return history
+
+
+def _changes(rows: DataFrame, group: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
+    in_order = f"OVER (PARTITION BY {', '.join(group)} ORDER BY {', '.join(order)})"
+    # Wrapped in a struct, a null value differs from the absence of a previous row.
+    repeats = f"lag(struct({value})) {in_order} <=> struct({value})"
+    return (
+        rows.withColumn("_repeats", F.expr(repeats))
+        .where("NOT _repeats")
+        .selectExpr(
+            "* EXCEPT (_repeats)",
+            f"row_number() {in_order} AS version",
+            f"lead({order[0]}) {in_order} AS valid_to",
+        )
+    )
 
 
 def _seams(changes: DataFrame, key: Sequence[str], value: str, time: str) -> DataFrame:
-    """Per slice: whether it ``_continues`` the value before it, by how much to ``_shift`` its
-    version numbers, and when the ``_next_change`` after it happens."""
+    """What each slice needs to know of the others.
+
+    That is whether it ``_continues`` the value before it, by how much to ``_shift`` its version
+    numbers, and when the ``_next_change`` after it happens.
+    """
     slices = f"PARTITION BY {', '.join(key)} ORDER BY {SLICE}"
     preceding = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     return (

@@ -8,7 +8,7 @@ from meritflow.storage.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label each ``node`` of the edges ``(a, b)`` with a ``component``, which is one of its members.
+    """Label each ``node`` of the edges ``(a, b)`` with its ``component``, named by a member.
 
     In each pass every node joins the first, in a pseudo-random order, of itself and its neighbours.
     Edges inside a merged node vanish, so finished components drop out and the rest shrinks by a

@@ -19,9 +19,8 @@ def fill_forward(
     keys = ", ".join(group)
     chunked = rows.selectExpr("*", f"floor(sqrt({position})) AS _chunk")
     last_values = (f"max_by({c}, if({c} IS NULL, NULL, {position})) AS {c}" for c in columns)
-    earlier_chunks = (
-        f"OVER (PARTITION BY {keys} ORDER BY _chunk ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    )
+    preceding = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    earlier_chunks = f"OVER (PARTITION BY {keys} ORDER BY _chunk {preceding})"
     inherited = (
         chunked.groupBy(*group, "_chunk")
         .agg(*map(F.expr, last_values))

@@ -45,7 +45,6 @@ def salted_join(
     how: str = "inner",
     *,
     nulls_match: bool = False,
-    total_rows: int | None = None,
     piece_rows: int | None = None,
 ) -> DataFrame:
     """Join two large tables, sharing each oversized key of ``facts`` among several tasks.
@@ -53,7 +52,7 @@ def salted_join(
     Only the lookup rows of those keys are replicated. ``facts`` is sampled first, so it should be
     cheap to scan, and it should hold only the columns that the caller needs.
     """
-    salting = Salting.plan(facts, keys, total_rows=total_rows, piece_rows=piece_rows)
+    salting = Salting.plan(facts, keys, piece_rows)
     if not salting.pieces:
         return _join(facts, lookup, keys, how, nulls_match)
     # The partition id separates identical copies. Unlike a random number, it does not depend on

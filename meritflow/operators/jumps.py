@@ -25,8 +25,9 @@ def jump_pairs(
     window_minutes: int,
     piece_rows: int | None = None,
 ) -> DataFrame:
-    """All pairs of a key's rows, as structs ``low`` and ``high``, that lie within the window, differ
-    by at least ``jump``, and include a row for which the column ``is_new`` is true.
+    """All pairs of a key's rows that lie within the window and differ by at least ``jump``.
+
+    They come as structs ``low`` and ``high``. The column ``is_new`` must hold for one of the two.
 
     A self-join on the key would compare every two rows of a busy key, though few pairs may qualify.
     Instead rows are put in a grid of periods and value bands. Cells are paired by their extremes,

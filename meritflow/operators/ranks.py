@@ -16,9 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meritflow.operators.joins import lookup_join
-from meritflow.operators.skew import IS_CUT, SALT, SLICE, Slicing
+from meritflow.operators.skew import IS_CUT, SLICE, TASK, Slicing
 from meritflow.storage.scratch import materialize
 
+_ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+
 
 def with_ranks(
     rows: DataFrame,
@@ -45,13 +47,14 @@ def with_ranks(
     slicing = Slicing.plan(rows, group, order, total_rows=total_rows, piece_rows=piece_rows)
     columns = []
     for level, (name, within) in enumerate(ranks.items()):
-        whole = _slice_window([*group, *within], order, _WHOLE_SLICE)
+        in_slice = _slice_window(slicing, within)
+        whole = f"OVER ({in_slice} {_ALL_ROWS})"
         before = f"coalesce(max(if(_level = {level}, _before, NULL)) {whole}, 0)"
-        columns.append(f"{before} + rank() {_slice_window([*group, *within], order)} AS {name}")
+        columns.append(f"{before} + rank() OVER ({in_slice}) AS {name}")
         if sizes and name in sizes:
             carried = f"max(if(_level = {level}, _overall, NULL)) {whole}"
             columns.append(f"coalesce({carried}, count(1) {whole}) AS {sizes[name]}")
-    sliced = _with_carry_rows(slicing.apply(rows, spread), group, list(ranks.values()), "1")
+    sliced = _with_carry_rows(slicing.apply(rows, spread), slicing, list(ranks.values()), "1")
     return _without_carry_rows(sliced.selectExpr("*", *columns))
 
 
@@ -63,78 +66,82 @@ def with_running_count(
     order: Sequence[str],
     piece_rows: int | None = None,
 ) -> DataFrame:
-    """Add ``running``, the sum of ``count`` up to and including each row, and its group's ``overall``.
+    """Add ``running``, the sum of ``count`` through each row, and its group's sum, ``overall``.
 
     ``tally`` has one row per group and value of ``order``.
     """
     slicing = Slicing.plan(tally, group, order, piece_rows=piece_rows)
-    whole = _slice_window(group, order, _WHOLE_SLICE)
-    counted = _with_carry_rows(slicing.apply(tally), group, [[]], count).selectExpr(
+    in_slice = _slice_window(slicing, [])
+    whole = f"OVER ({in_slice} {_ALL_ROWS})"
+    counted = _with_carry_rows(slicing.apply(tally), slicing, [[]], count).selectExpr(
         "*",
-        f"coalesce(max(_before) {whole}, 0) + sum({count}) {_slice_window(group, order)} AS running",
+        f"coalesce(max(_before) {whole}, 0) + sum({count}) OVER ({in_slice}) AS running",
         f"coalesce(max(_overall) {whole}, sum({count}) {whole}) AS overall",
     )
     return _without_carry_rows(counted)
 
 
-def top_with_ties(rows: DataFrame, group: Sequence[str], score: str, limit: int, name: str) -> DataFrame:
+def top_with_ties(
+    rows: DataFrame, group: Sequence[str], score: str, limit: int, name: str
+) -> DataFrame:
     """Keep the rows whose rank by descending ``score`` is at most ``limit``, with that rank.
 
     Only distinct scores are ranked, and each task passes on just its best ``limit`` per group. The
-    winners are then picked out of a second scan, so even a huge tie is never gathered.
+    winners are then picked out of a second scan, so even a huge tie is never gathered. Null scores
+    rank last.
     """
-    scored = rows.where(f"{score} IS NOT NULL")
     best_first = f"OVER (PARTITION BY {', '.join(group)} ORDER BY {score} DESC)"
     winning_scores = (
-        scored.groupBy(*group, score)
+        rows.groupBy(*group, score)
         .agg(F.expr("count(1) AS _holders"))
         .selectExpr("*", f"row_number() {best_first} AS _place")
         .where(F.col("_place") <= limit)
         .selectExpr(*group, score, f"1 + sum(_holders) {best_first} - _holders AS {name}")
         .where(F.col(name) <= limit)
     )
-    return lookup_join(scored, materialize(winning_scores), [*group, score], nulls_match=True)
-
-
-_WHOLE_SLICE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    return lookup_join(rows, materialize(winning_scores), [*group, score], nulls_match=True)
 
 
-def _slice_window(group: Sequence[str], order: Sequence[str], frame: str = "") -> str:
+def _slice_window(slicing: Slicing, within: Sequence[str]) -> str:
     """A window over one slice of a group, in which carry rows sort last and so affect no rank."""
-    partition = ", ".join([*group, SLICE, SALT])
-    return f"OVER (PARTITION BY {partition} ORDER BY _level NULLS FIRST, {', '.join(order)} {frame})"
+    partition = ", ".join([SLICE, TASK, *slicing.group, *within])
+    return f"PARTITION BY {partition} ORDER BY _level NULLS FIRST, {', '.join(slicing.order)}"
 
 
 def _with_carry_rows(
-    sliced: DataFrame, group: Sequence[str], levels: Sequence[Sequence[str]], weight: str
+    sliced: DataFrame, slicing: Slicing, levels: Sequence[Sequence[str]], weight: str
 ) -> DataFrame:
-    """Add a row for each slice and subgroup with the weight ``_before`` it and ``_overall``.
+    """Shuffle, adding for each slice and subgroup a row with the weight before it and overall.
 
     Carry rows hold their place in ``levels`` as ``_level``; real rows have null there.
     """
-    finer = list(dict.fromkeys(column for level in levels for column in level))
-    subgroups = ", ".join(
-        "struct({})".format(
-            ", ".join([f"{i} AS _level", *(f"if({c in level}, {c}, NULL) AS {c}" for c in finer)])
-        )
-        for i, level in enumerate(levels)
-    )
-    keys = ["_level", *group, *finer]
+    finer = list(dict.fromkeys(column for within in levels for column in within))
+    subgroups = []
+    for level, within in enumerate(levels):
+        values = (f"{column if column in within else 'NULL'} AS {column}" for column in finer)
+        subgroups.append(f"struct({', '.join([f'{level} AS _level', *values])})")
+    keys = ["_level", *slicing.group, *finer]
     in_order = f"PARTITION BY {', '.join(keys)} ORDER BY {SLICE}"
     earlier = "RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     carry = (
         sliced.where(IS_CUT)
-        .selectExpr(*group, SLICE, SALT, f"{weight} AS _weight", f"inline(array({subgroups}))")
-        .groupBy(*keys, SLICE, SALT)
+        .selectExpr(
+            *slicing.group,
+            SLICE,
+            TASK,
+            f"{weight} AS _weight",
+            f"inline(array({', '.join(subgroups)}))",
+        )
+        .groupBy(*keys, SLICE, TASK)
         .agg(F.expr("sum(_weight) AS _weight"))
         .selectExpr(
             "* EXCEPT (_weight)",
             f"sum(_weight) OVER ({in_order} {earlier}) AS _before",
-            f"sum(_weight) OVER ({in_order} {_WHOLE_SLICE}) AS _overall",
+            f"sum(_weight) OVER ({in_order} {_ALL_ROWS}) AS _overall",
         )
     )
-    return sliced.unionByName(carry, allowMissingColumns=True).repartition(*group, SLICE, SALT)
+    return slicing.shuffle(sliced.unionByName(carry, allowMissingColumns=True))
 
 
 def _without_carry_rows(rows: DataFrame) -> DataFrame:
-    return rows.where("_level IS NULL").drop(SLICE, SALT, IS_CUT, "_level", "_before", "_overall")
+    return rows.where("_level IS NULL").drop(SLICE, TASK, IS_CUT, "_level", "_before", "_overall")

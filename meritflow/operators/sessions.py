@@ -29,8 +29,9 @@ def merge_spans(spans: DataFrame, key: str, pause_minutes: int) -> DataFrame:
     """Unite the spans of a key that overlap or lie no more than the pause apart."""
     in_order = f"PARTITION BY {key} ORDER BY started_at"
     reached = f"max(ended_at) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    pause = f"INTERVAL {pause_minutes} MINUTES"
     return (
-        spans.selectExpr("*", f"started_at > {reached} + INTERVAL {pause_minutes} MINUTES AS _opens")
+        spans.selectExpr("*", f"started_at > {reached} + {pause} AS _opens")
         .selectExpr("*", f"count_if(_opens) OVER ({in_order}) AS _session")
         .groupBy(key, "_session")
         .agg(

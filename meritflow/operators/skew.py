@@ -9,35 +9,35 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import accumulate, groupby
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from meritflow.functions.constants import constant
 from meritflow.operators.search import with_position
-from meritflow.settings import MAX_TASK_ROWS, MIN_TASK_ROWS
+from meritflow.settings import MAX_TASK_ROWS, SMALL_TABLE_ROWS
 
-# Columns that ``Slicing.apply`` adds.
+# Columns that slicing and salting add.
 SLICE = "_slice"
-SALT = "_salt"
+TASK = "_task"
 IS_CUT = "_is_cut"
+SALT = "_salt"
 
 # Together these bound the sample at about half a million keys, whatever the size of the table.
 MAX_PIECES = 16_384
 SAMPLES_PER_PIECE = 32
 
-
-def task_count(spark: SparkSession) -> int:
-    """Over how many tasks the session spreads a large shuffle."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(partitions, spark.sparkContext.defaultParallelism)
+# A table just too large to be called small is cut into at most this many pieces.
+_FEWEST_PIECES = 8
 
 
 def task_share(spark: SparkSession, total_rows: int) -> int:
     """How many of ``total_rows`` one piece should hold: half of an even shuffle partition."""
-    even = total_rows // (2 * task_count(spark))
-    return min(max(even, MIN_TASK_ROWS.of(spark)), MAX_TASK_ROWS.of(spark))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    even = total_rows // (2 * max(partitions, spark.sparkContext.defaultParallelism))
+    smallest = 1 + SMALL_TABLE_ROWS.of(spark) // _FEWEST_PIECES
+    return min(max(even, smallest), MAX_TASK_ROWS.of(spark))
 
 
 def spread_for_growth(rows: DataFrame, factor: int, key: str) -> DataFrame:
@@ -53,12 +53,14 @@ def spread_for_growth(rows: DataFrame, factor: int, key: str) -> DataFrame:
 class Slicing:
     """Where to cut the oversized groups of a table along an ascending sort order.
 
-    ``cuts`` holds sort keys in order, each with the number of pieces that its own rows fill.
+    ``cuts`` holds sort keys in order, each with the number of tasks that the rows up to and
+    including it fill. ``other_tasks`` is the number filled by the groups that stay whole.
     """
 
     group: Sequence[str]
     order: Sequence[str]
     cuts: dict[Row, int]
+    other_tasks: int
 
     @classmethod
     def plan(
@@ -72,39 +74,53 @@ class Slicing:
     ) -> Slicing:
         """Sample ``rows``. An upper bound in ``total_rows`` saves counting them first."""
         keys = rows.select(_sort_key(group, order).alias("key")).select("key.*")
-        return cls(group, order, _sample_cuts(keys, total_rows, piece_rows))
+        return cls(group, order, *_sample_cuts(keys, total_rows, piece_rows))
 
     def is_cut(self) -> Column:
         """Whether a row's group may span several slices."""
         return _is_among(_group_hash(self.group), sorted({cut.group_hash for cut in self.cuts}))
 
     def apply(self, rows: DataFrame, spread: str = "0") -> DataFrame:
-        """Add ``SLICE``, ``SALT`` and ``IS_CUT``.
+        """Add ``SLICE``, ``TASK`` and ``IS_CUT``.
 
-        Within a group ``SLICE`` rises with the order, and equal keys share a slice. A key too
-        frequent for one task has a slice to itself, dealt out over values of ``SALT`` by the
-        expression ``spread``. Rows of groups that fit one task get 0 for both.
+        Within a group ``SLICE`` rises with the order, and equal keys share a slice. A slice goes to
+        one ``TASK``, except that a key too frequent for that has a slice to itself, which is dealt
+        out over several tasks by the expression ``spread``.
         """
         if not self.cuts:
-            return rows.selectExpr("*", f"0 AS {SLICE}", f"0L AS {SALT}", f"false AS {IS_CUT}")
-        cuts = [cut.asDict() for cut in self.cuts]
+            return rows.selectExpr("*", f"0 AS {SLICE}", f"0 AS {TASK}", f"false AS {IS_CUT}")
         keyed = rows.withColumns({"_key": _sort_key(self.group, self.order), IS_CUT: self.is_cut()})
-        frequent = [
-            {"key": key, "pieces": pieces} if pieces > 1 else None
-            for key, pieces in zip(cuts, self.cuts.values())
-        ]
         key_type = keyed.schema["_key"].dataType.simpleString()
-        next_cut = F.get(constant(frequent, f"array<struct<key {key_type}, pieces int>>"), "_below")
+        *first_tasks, last_task = accumulate(self.cuts.values(), initial=0)
+        spans = [
+            {"task": task, "tasks": tasks, "frequent_key": cut.asDict() if tasks > 1 else None}
+            for task, (cut, tasks) in zip(first_tasks, self.cuts.items())
+        ]
+        span_type = f"array<struct<task int, tasks int, frequent_key {key_type}>>"
+        is_frequent = "_key <=> _span.frequent_key"
+        task = f"""CASE
+            WHEN NOT {IS_CUT} THEN {last_task + 1} + pmod(_key.group_hash, {self.other_tasks})
+            WHEN {is_frequent} THEN _span.task + pmod(xxhash64({spread}), _span.tasks)
+            ELSE coalesce(_span.task, {last_task}) END"""
         return (
-            with_position(keyed, "_key", cuts, "_below")
-            .withColumn("_next", next_cut)
+            with_position(keyed, "_key", [cut.asDict() for cut in self.cuts], "_below")
+            .withColumn("_span", F.get(constant(spans, span_type), "_below"))
             .selectExpr(
-                "* EXCEPT (_key, _below, _next)",
-                f"if({IS_CUT}, 2 * _below + int(_key <=> _next.key), 0) AS {SLICE}",
-                f"if(_key <=> _next.key, pmod(xxhash64({spread}), _next.pieces), 0) AS {SALT}",
+                "* EXCEPT (_key, _below, _span)",
+                f"if({IS_CUT}, 2 * _below + int({is_frequent}), 0) AS {SLICE}",
+                f"int({task}) AS {TASK}",
             )
         )
 
+    def shuffle(self, sliced: DataFrame) -> DataFrame:
+        """Send each row to its ``TASK``. A window by group and task then needs no other shuffle.
+
+        Hashing the slices instead would pile several onto some tasks and leave others idle.
+        """
+        if not self.cuts:
+            return sliced.repartition(*self.group, TASK)
+        return sliced.repartitionById(sum(self.cuts.values()) + 1 + self.other_tasks, TASK)
+
 
 @dataclass(frozen=True)
 class Salting:
@@ -114,17 +130,10 @@ class Salting:
     pieces: dict[int, int]
 
     @classmethod
-    def plan(
-        cls,
-        rows: DataFrame,
-        group: Sequence[str],
-        *,
-        total_rows: int | None = None,
-        piece_rows: int | None = None,
-    ) -> Salting:
-        """Sample ``rows``. An upper bound in ``total_rows`` saves counting them first."""
+    def plan(cls, rows: DataFrame, group: Sequence[str], piece_rows: int | None = None) -> Salting:
+        """Count and sample ``rows``."""
         keys = rows.select(_group_hash(group).alias("group_hash"))
-        cuts = _sample_cuts(keys, total_rows, piece_rows)
+        cuts, _ = _sample_cuts(keys, None, piece_rows)
         return cls(group, {cut.group_hash: count + 1 for cut, count in cuts.items()})
 
     def deal(self, rows: DataFrame, spread: Column) -> DataFrame:
@@ -144,18 +153,25 @@ class Salting:
         return rows.withColumn(SALT, pieces)
 
 
-def _sample_cuts(keys: DataFrame, total_rows: int | None, piece_rows: int | None) -> dict[Row, int]:
-    """Every ``piece_rows``-th key of each group, in order, with how often it was picked."""
+def _sample_cuts(
+    keys: DataFrame, total_rows: int | None, piece_rows: int | None
+) -> tuple[dict[Row, int], int]:
+    """Pick about every ``piece_rows``-th key of each group.
+
+    Returns the picked keys in order, each with how often it was picked, and the number of pieces
+    that the remaining rows fill.
+    """
+    spark = keys.sparkSession
     total_rows = keys.count() if total_rows is None else total_rows
-    wanted = piece_rows or task_share(keys.sparkSession, total_rows)
-    piece_rows = max(wanted, total_rows // MAX_PIECES)
-    if total_rows <= piece_rows:
-        return {}
+    if total_rows <= (piece_rows or SMALL_TABLE_ROWS.of(spark)):
+        return {}, 1
+    piece_rows = max(piece_rows or task_share(spark, total_rows), 1 + total_rows // MAX_PIECES)
     stride = min(SAMPLES_PER_PIECE, piece_rows)
     sample = keys.sample(stride / piece_rows, seed=0).collect()
     sample.sort(key=lambda key: [(value is not None, value) for value in key])
     groups = (list(members) for _, members in groupby(sample, lambda key: key.group_hash))
-    return Counter(cut for members in groups for cut in members[stride - 1 : -1 : stride])
+    cuts = Counter(cut for members in groups for cut in members[stride - 1 : -1 : stride])
+    return cuts, 1 + len(sample) // stride - cuts.total()
 
 
 def _group_hash(group: Sequence[str]) -> Column:

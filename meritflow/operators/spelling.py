@@ -1,10 +1,10 @@
 """For each text, the heaviest text within two edits: exactly, and without comparing all pairs.
 
-A target of length ``n`` has ``2n + 1`` *sites* where an edit can happen: its characters and the gaps
-around them. The sites are divided into *cells*. Two edits touch at most two cells, so a text within
-two edits equals the target everywhere outside those two *holes*. Each text therefore files a *probe*
-for every pair of holes, and for each hole being one character shorter, as long, or one longer than
-the target's. Probes with the same text outside the holes form a *block*.
+A target of length ``n`` has ``2n + 1`` *sites* where an edit can happen: its characters and the
+gaps around them. The sites are divided into *cells*. Two edits touch at most two cells, so a text
+within two edits equals the target everywhere outside those two *holes*. Each text therefore files a
+*probe* for every pair of holes, and for each hole being one character shorter, as long, or one
+longer than the target's. Probes with the same text outside the holes form a *block*.
 
 Small blocks are compared directly. Names that share a long part, such as "Central College", make
 crowded blocks, in which each probe is compared only with the heaviest target. A probe that this
@@ -83,10 +83,11 @@ def _with_block(probes: DataFrame) -> DataFrame:
     def start(cell: str) -> str:
         return f"least(shiftright(({cell}) * width, 1), size)"
 
-    outside = f"""concat_ws(' ', size, width, hole1, hole2,
-        left(text, {start("hole1")}),
-        substring(text, {start("hole1 + 1")} + growth1 + 1, {start("hole2")} - {start("hole1 + 1")}),
-        right(text, size - {start("hole2 + 1")}))"""
+    resumes = start("hole1 + 1")
+    before = f"left(text, {start('hole1')})"
+    between = f"substring(text, {resumes} + growth1 + 1, {start('hole2')} - {resumes})"
+    after = f"right(text, size - {start('hole2 + 1')})"
+    outside = f"concat_ws(' ', size, width, hole1, hole2, {before}, {between}, {after})"
     # A hash collision only merges two blocks, which is harmless while probes can still try again.
     return probes.selectExpr(*_PROBE, f"{outside} AS outside").selectExpr(
         *_PROBE, "xxhash64(outside) AS block", "if(width = 1, outside, '') AS exact_block"

@@ -197,11 +197,12 @@ def results_by_cohort(candidates: DataFrame, scheme: Scheme, cohort: Sequence[st
     """
     totals = with_totals(candidates)
     streams = [{"stream": s.name, "subjects": s.slots} for s in scheme.curriculum.streams]
+    every_stream = constant(streams, "array<struct<stream string, subjects array<string>>>")
     slot_norms = (
         subject_norms(by_subject(totals, scheme.curriculum), cohort)
         .groupBy(*cohort)
         .agg(F.expr("map_from_entries(collect_list((subject, (mean, sd)))) AS norms"))
-        .select("*", F.inline(constant(streams, "array<struct<stream string, subjects array<string>>>")))
+        .select("*", F.inline(every_stream))
         .selectExpr(*cohort, "stream", *(f"norms[subjects[{s - 1}]] AS _norm{s}" for s in SLOTS))
     )
     group = [*cohort, "stream"]
@@ -231,6 +232,6 @@ def _with_composite(totals: DataFrame) -> DataFrame:
     )
 
 
-def _rank(composites: DataFrame, group: Sequence[str], ranks: Sequence[str], **options) -> DataFrame:
+def _rank(scores: DataFrame, group: Sequence[str], ranks: Sequence[str], **options) -> DataFrame:
     within = {name: RANK_GROUPS[name] for name in ranks}
-    return with_ranks(composites, within, group=group, order=["-zscore"], spread="index_no", **options)
+    return with_ranks(scores, within, group=group, order=["-zscore"], spread="index_no", **options)

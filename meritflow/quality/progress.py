@@ -15,7 +15,8 @@ def students_without_marks(spark: SparkSession, source: ExamSource) -> DataFrame
     """The students for whom no marks row exists at all, not even an empty or conflicting one."""
     exam = Exam.open(spark, source)
     marked = exam.table("marks").select("index_no").distinct()
-    return exam.roster.select("index_no", "name", "stream", "centre_id").join(marked, "index_no", "anti")
+    students = exam.roster.select("index_no", "name", "stream", "centre_id")
+    return students.join(marked, "index_no", "anti")
 
 
 def centre_entry_progress(spark: SparkSession, source: ExamSource) -> DataFrame:

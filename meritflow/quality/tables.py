@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meritflow.exam import Exam, ExamSource
+from meritflow.schemas import INPUT_TABLES
 
-INPUT_TABLES = ("students", "marks", "exam_centres", "exam_districts")
 TABLE_KEYS = {
     "students": "index_no",
     "marks": "index_no",

@@ -14,7 +14,9 @@ from meritflow.storage.scratch import output_folder
 from meritflow.storage.versions import replace_table
 
 
-def validate_roster(spark: SparkSession, source: ExamSource, output: str | None = None) -> DataFrame:
+def validate_roster(
+    spark: SparkSession, source: ExamSource, output: str | None = None
+) -> DataFrame:
     """The roster faults that would drop a candidate from results or reports, or misplace them.
 
     Text must match exactly, as it must there. The findings are written, each with the student's
@@ -61,7 +63,8 @@ def validate_marks(spark: SparkSession, source: ExamSource, output: str | None =
     exam = Exam.open(spark, source)
     marks = exam.table("marks")
     students = exam.roster.selectExpr("index_no", "stream", "true AS registered")
-    candidates = settle_marks(marks).select("index_no", "conflicting").join(students, "index_no", "left")
+    conflicts = settle_marks(marks).select("index_no", "conflicting")
+    candidates = conflicts.join(students, "index_no", "left")
     described = salted_join(marks, candidates, ["index_no"]).withColumn(
         "subjects", slot_subjects(exam.curriculum)
     )

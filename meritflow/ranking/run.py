@@ -134,7 +134,11 @@ def rank_exam(
         lambda: version.store("conflicting_marks", conflicting_rows(marks, candidates)),
         lambda: _count_candidates(candidates),
     )
-    tables = {"candidate_marks": candidates, "final_results": results, "conflicting_marks": conflicts}
+    tables = {
+        "candidate_marks": candidates,
+        "final_results": results,
+        "conflicting_marks": conflicts,
+    }
     if replacing:
         tables["changes"] = version.store("changes", result_changes(replacing.results, results))
 

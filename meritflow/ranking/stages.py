@@ -1,26 +1,31 @@
 """Each stage of the ranking run on its own, computed without storing a run."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from meritflow.exam import Exam, ExamSource
 from meritflow.functions.cells import rank_text
 from meritflow.operators.ranks import with_ranks
-from meritflow.plans.marks import candidate_marks, with_totals
+from meritflow.plans.marks import candidate_marks, conflicting_rows, with_totals
 from meritflow.plans.scoring import Scoring, exam_subject_marks, subject_norms, with_slot_grades
 from meritflow.plans.summaries import for_every_subject
 from meritflow.ranking.run import STAGE_COLUMNS
-from meritflow.storage.scratch import materialize
+from meritflow.storage.scratch import materialize, output_folder
+from meritflow.storage.versions import replace_table
 
 
-def final_marks(spark: SparkSession, source: ExamSource) -> DataFrame:
+def final_marks(spark: SparkSession, source: ExamSource, output: str | None = None) -> DataFrame:
     """Three slot totals beside the six marks, for every student and for marks without a student.
 
     Nothing is rounded, and marks out of range count as they stand. A candidate with no marks row,
-    or with rows that disagree, has nulls throughout.
+    or with rows that disagree, has nulls throughout. The rows that disagree are written to
+    ``<output>/conflicting_marks``.
     """
     exam = Exam.open(spark, source)
-    everyone = candidate_marks(exam.roster, exam.table("marks"), orphans=True)
+    exam.prefetch("students", "marks")
+    marks = exam.table("marks")
+    everyone = materialize(candidate_marks(exam.roster, marks, orphans=True))
+    quarantine = f"{output_folder(spark, output)}/conflicting_marks"
+    replace_table(conflicting_rows(marks, everyone), quarantine)
     return with_totals(everyone).selectExpr(*STAGE_COLUMNS["final_marks"])
 
 

@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meritflow.concurrency import run_together
 from meritflow.exam import Exam, ExamSource
@@ -91,12 +92,8 @@ def zscore_within_school(spark: SparkSession, source: ExamSource) -> DataFrame:
     group = ["subject", "school_key"]
     norms = materialize(subject_norms(totals, ["school_key"]).drop("enrolled"))
     scored = lookup_join(totals, norms, group).select(
-        *totals.columns, "sat", zscore("total", "mean", "sd").alias("zscore")
+        *totals.columns, F.expr("sat AS group_size"), zscore("total", "mean", "sd").alias("zscore")
     )
     return with_ranks(
-        scored.withColumnRenamed("sat", "group_size"),
-        {"school_rank": []},
-        group=group,
-        order=["-total"],
-        spread="index_no",
+        materialize(scored), {"school_rank": []}, group=group, order=["-total"], spread="index_no"
     )

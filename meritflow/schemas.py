@@ -35,7 +35,8 @@ LABELLED_GRADES = tuple(f"subject{slot}{suffix}" for slot in SLOTS for suffix in
 RANK_COLUMNS = ("island_rank", "district_rank")
 RESULT_COLUMNS = ("index_no", "zscore", *LABELLED_GRADES, *RANK_COLUMNS)
 
-# In the exam office's database, and so in its dumps, table names carry this prefix.
+# The tables of the exam office's database, and of its dumps, and the prefix of their names there.
+INPUT_TABLES = ("students", "marks", "exam_centres", "exam_districts")
 DATABASE_PREFIX = "tbl_"
 
 TABLES = {

@@ -16,8 +16,9 @@ class Setting:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# A group of up to this many rows is never split: the extra stages would cost more than they save.
-MIN_TASK_ROWS = Setting("spark.meritflow.minTaskRows", 100_000)
+# No group is split in a table of up to this many rows: the extra stages would cost more than they
+# save.
+SMALL_TABLE_ROWS = Setting("spark.meritflow.smallTableRows", 100_000)
 
 # A group of more than this many rows is split however few shuffle partitions there are.
 MAX_TASK_ROWS = Setting("spark.meritflow.maxTaskRows", 4_000_000)

@@ -23,7 +23,7 @@ def unique_name(label: str) -> str:
 def write_and_read(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), spark: SparkSession | None = None
 ) -> DataFrame:
-    """Write a new Parquet table and return a frame, in session ``spark`` if given, that reads it."""
+    """Write a new Parquet table and open it again, in the session ``spark`` if one is given."""
     rows.write.parquet(path, partitionBy=list(partition_by) or None)
     stored = (spark or rows.sparkSession).read.schema(rows.schema).parquet(path)
     return stored.select(*rows.columns) if partition_by else stored

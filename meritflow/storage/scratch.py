@@ -6,11 +6,13 @@ outlives any executor, and lets each reader scan only the columns it needs.
 
 from __future__ import annotations
 
+import atexit
 import re
 import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +21,7 @@ from meritflow.errors import InputError
 from meritflow.storage.files import Folder, unique_name, write_and_read
 
 _open_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_lasting: dict[str, str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,7 +48,7 @@ def materialize(
 ) -> DataFrame:
     """Compute ``rows`` now and return a frame, in ``session`` if given, that reads them back."""
     spark = session or rows.sparkSession
-    parent = _open_scope.get() or f"{shared_folder(spark)}/meritflow"
+    parent = _open_scope.get() or _lasting_scratch(spark)
     return write_and_read(rows, f"{parent}/{unique_name('table')}", partition_by, spark)
 
 
@@ -55,11 +58,25 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
     Frames that read those tables must not be used afterwards. Outputs of jobs are never removed.
     """
-    parent = Folder(spark, f"{shared_folder(spark)}/meritflow")
-    name = parent.reserve("scratch")
-    token = _open_scope.set(parent.path(name))
+    path, remove = _new_scratch(spark)
+    token = _open_scope.set(path)
     try:
         yield
     finally:
         _open_scope.reset(token)
-        parent.discard(name)
+        remove()
+
+
+def _lasting_scratch(spark: SparkSession) -> str:
+    """The folder for tables made outside any scope. It goes when the program ends."""
+    shared = shared_folder(spark)
+    if shared not in _lasting:
+        _lasting[shared], remove = _new_scratch(spark)
+        atexit.register(remove)
+    return _lasting[shared]
+
+
+def _new_scratch(spark: SparkSession) -> tuple[str, Callable[[], None]]:
+    parent = Folder(spark, f"{shared_folder(spark)}/meritflow")
+    name = parent.reserve("scratch")
+    return parent.path(name), partial(parent.discard, name)

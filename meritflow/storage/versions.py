@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meritflow.errors import InputError
+from meritflow.errors import MissingTableError
 from meritflow.storage.files import Folder, write_and_read
 
 _COMMITS = "_commits"
@@ -67,10 +67,12 @@ class Versions:
         self.commit(version)
         return version
 
-    def discard(self, version: Version) -> None:
-        """Remove a version if this object wrote it; those of earlier runs always stay."""
-        self._folder.discard(self._commit_file(version))
-        self._folder.discard(version.name)
+    def discard_before(self, number: int) -> None:
+        """Remove the older versions that this object wrote. Those of earlier runs always stay."""
+        for version in self.committed():
+            if version.number < number:
+                self._folder.discard(self._commit_file(version))
+                self._folder.discard(version.name)
 
     def _version(self, name: str) -> Version:
         return Version(int(name.partition("-")[0]), name, self._folder.path(name))
@@ -90,5 +92,5 @@ def current_table(spark: SparkSession, root: str) -> DataFrame:
     """The current version of a table written by :func:`replace_table`."""
     version = Versions(spark, root).latest()
     if version is None:
-        raise InputError(f"no table has been written to {root}")
+        raise MissingTableError(f"no table has been written to {root}")
     return spark.read.parquet(version.path)

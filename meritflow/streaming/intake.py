@@ -40,7 +40,7 @@ def streaming_marks_upsert(
     entries = feed.entries()
     # Each stray entry is a group of its own, so it reaches the sink whole, in the same query.
     stray = F.when(~names_a_paper(), F.struct(*entries.columns)).alias("stray")
-    latest = entries.groupBy(*PAPER_KEY, stray).agg(F.expr("max((entered_at, entry_id, mark)) last"))
+    last_keyed = F.expr("max((entered_at, entry_id, mark)) AS last")
 
     def store(batch: DataFrame, batch_id: int) -> None:
         changed = materialize(batch, session=spark)
@@ -48,7 +48,7 @@ def streaming_marks_upsert(
         current.upsert(marks, batch_id)
         quarantine.upsert(changed.where("stray IS NOT NULL").select("stray.*"), batch_id)
 
-    feed.run(latest, store)
+    feed.run(entries.groupBy(*PAPER_KEY, stray).agg(last_keyed), store)
     return current.read()
 
 
@@ -57,9 +57,9 @@ def streaming_entry_validation(
 ) -> DataFrame:
     """Check each entry against the roster, and file it as accepted or quarantined.
 
-    ``status`` names the first fault: no such paper, no such student, a subject that the student does
-    not take, a mark out of range, or another centre than the student's. Taking a mark back is no
-    fault. The entries are kept in ``entry_validation/accepted`` and ``entry_validation/quarantine``.
+    ``status`` names the first fault: no such paper, no such student, a subject that the student
+    does not take, a mark out of range, or another centre than the student's. Taking a mark back is
+    no fault. Entries are kept in ``entry_validation/accepted`` and ``entry_validation/quarantine``.
     """
     feed = Feed(spark, source, output, "entry_validation", pace)
     schema = f"{ddl('mark_entries')}, subject string, status string"
@@ -79,8 +79,11 @@ def streaming_entry_validation(
     )
 
     def store(batch: DataFrame, batch_id: int) -> None:
+        entries = materialize(batch, session=spark)
+        # Picking out the batch's students first keeps a small batch from shuffling the roster.
+        concerned = lookup_join(students, entries.select("index_no").distinct(), ["index_no"])
         checked = materialize(
-            salted_join(materialize(batch, session=spark), students, ["index_no"], "left")
+            salted_join(entries, concerned, ["index_no"], "left")
             .withColumn("subject", subject)
             .select(*batch.columns, "subject", status.alias("status"))
         )
@@ -88,7 +91,8 @@ def streaming_entry_validation(
         quarantine.append(checked.where(F.col("status") != ACCEPTED), batch_id)
 
     feed.run(feed.distinct_entries(), store)
-    return accepted.read().union(quarantine.read()).select("entry_id", "index_no", "subject", "status")
+    filed = accepted.read().union(quarantine.read())
+    return filed.select("entry_id", "index_no", "subject", "status")
 
 
 def streaming_correction_alerts(
@@ -131,7 +135,7 @@ def streaming_correction_alerts(
 def _suspect_entries(
     new: DataFrame, earlier: DataFrame, min_change: float, within_hours: int
 ) -> DataFrame:
-    """The entries, near enough in time, of the papers with a new entry and a wide range of marks."""
+    """The entries, near enough in time, of papers with a new entry and a wide range of marks."""
     window = f"INTERVAL {within_hours} HOURS"
     reach = new.selectExpr(
         f"string(min(entered_at) - {window})", f"string(max(entered_at) + {window})"
@@ -151,7 +155,8 @@ def _suspect_entries(
 
 def _as_alerts(pairs: DataFrame) -> DataFrame:
     rising = "(low.entered_at, low.entry_id) < (high.entered_at, high.entry_id)"
-    return pairs.selectExpr(f"if({rising}, low, high) AS a", f"if({rising}, high, low) AS b").selectExpr(
+    in_order = pairs.selectExpr(f"if({rising}, low, high) AS a", f"if({rising}, high, low) AS b")
+    return in_order.selectExpr(
         "a.entry_id AS first_entry_id",
         "b.entry_id AS second_entry_id",
         *(f"a.{column}" for column in PAPER_KEY),

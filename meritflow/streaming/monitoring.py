@@ -16,8 +16,12 @@ from meritflow.storage.scratch import materialize
 from meritflow.streaming.feed import Feed, Pace
 from meritflow.streaming.tables import REMOVED, UpsertTable
 
-_RATE_SCHEMA = "centre_id bigint, hour_start timestamp_ntz, entries bigint, cleared bigint, late bigint"
-_SESSION_SCHEMA = "clerk_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, entries bigint"
+_RATE_SCHEMA = """
+    centre_id bigint, hour_start timestamp_ntz, entries bigint, cleared bigint, late bigint
+"""
+_SESSION_SCHEMA = """
+    clerk_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, entries bigint
+"""
 
 # For each of the six papers: whether it was missing at the start, and when it was supplied.
 _PROGRESS_SCHEMA = "index_no bigint, was_missing array<boolean>, supplied_at array<timestamp_ntz>"
@@ -70,7 +74,8 @@ def streaming_clerk_sessions(
     sessions = UpsertTable(spark, f"{feed.folder}/sessions", _SESSION_SCHEMA, key)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        new = materialize(short_spans(batch, "clerk_id", "entered_at", pause_minutes), session=spark)
+        spans = short_spans(batch, "clerk_id", "entered_at", pause_minutes)
+        new = materialize(spans, session=spark)
         stored = sessions.read(before=batch_id).join(new, "clerk_id", "semi")
         merged = merge_spans(new.unionByName(stored), "clerk_id", pause_minutes)
         changed = merged.join(stored, merged.columns, "anti")
@@ -97,7 +102,8 @@ def streaming_candidate_completion(
         f"min(received_at) FILTER (WHERE slot = {slot} AND paper = {paper})"
         for slot, paper in SLOT_PAPERS
     )
-    earliest = "transform(was_missing, (was, i) -> if(was, least(supplied_at[i], arrived[i]), NULL))"
+    earliest = """transform(was_missing, (missing, i) ->
+                            if(missing, least(supplied_at[i], arrived[i]), NULL))"""
 
     def store(batch: DataFrame, batch_id: int) -> None:
         arrivals = batch.groupBy("index_no").agg(F.expr(f"array({first_arrivals}) AS arrived"))

@@ -5,7 +5,8 @@ FROM (
                   OVER (PARTITION BY clerk_id ORDER BY entered_at) AS session_no
     FROM (
         SELECT clerk_id, entered_at,
-               entered_at - lag(entered_at) OVER (PARTITION BY clerk_id ORDER BY entered_at) AS pause
+               entered_at
+               - lag(entered_at) OVER (PARTITION BY clerk_id ORDER BY entered_at) AS pause
         FROM (SELECT DISTINCT * FROM mark_entries)
         WHERE clerk_id IS NOT NULL
     )

@@ -27,6 +27,9 @@ from meritflow.storage.versions import Versions, current_table
 from meritflow.streaming.feed import Feed, Pace
 from meritflow.streaming.tables import UpsertTable
 
+# How many replaced editions of the published figures are kept, for readers who are under way.
+_EARLIER_EDITIONS = 16
+
 _CELLS = ", ".join(f"{cell} {entries.CELL_TYPE}" for cell in entries.CELL_COLUMNS)
 _LIVE_MARKS_SCHEMA = f"index_no bigint, stream string, {_CELLS}"
 
@@ -89,7 +92,8 @@ def _publish_after_each_batch(feed: Feed, compute: Callable[[DataFrame], DataFra
 
     def publish() -> None:
         candidates = entries.as_marks(live.read()).select("index_no", "stream", *MARK_COLUMNS)
-        published.write(compute(candidates))
+        version = published.write(compute(candidates))
+        published.discard_before(version.number - _EARLIER_EDITIONS)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         latest = materialize(entries.latest_entries(batch), session=spark)

@@ -1,6 +1,7 @@
 """Parquet tables that a stream writes batch by batch, exactly once.
 
-Each batch is a version numbered after its id, so a repeated batch replaces itself.
+Each batch is a version numbered after its id, so a repeated batch replaces itself. Other programs
+can read such a table at any time with :func:`read_stream_table`.
 """
 
 from __future__ import annotations
@@ -10,7 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meritflow.errors import MissingTableError
 from meritflow.functions.constants import constant_table
+from meritflow.storage.files import Folder
 from meritflow.storage.versions import Version, Versions
 
 # A change with this column set to true removes its key from the table.
@@ -18,6 +21,8 @@ REMOVED = "removed"
 
 COMPACT_EVERY = 16
 
+_DESCRIPTION = "_table.json"
+
 
 class AppendTable:
     """A table to which each batch adds rows."""
@@ -25,6 +30,7 @@ class AppendTable:
     def __init__(self, spark: SparkSession, root: str, schema: str) -> None:
         self._spark, self._schema = spark, schema
         self._batches = Versions(spark, root)
+        _describe(Folder(spark, root), schema=schema)
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's rows and return them as stored."""
@@ -48,6 +54,7 @@ class UpsertTable:
         # Snapshot n holds the table as it was before batch n.
         self._snapshots = Versions(spark, f"{root}/snapshots")
         self._changes = Versions(spark, f"{root}/changes")
+        _describe(Folder(spark, root), schema=schema, key=key)
 
     def is_seeded(self) -> bool:
         return self._snapshots.latest() is not None
@@ -76,16 +83,30 @@ class UpsertTable:
             last = F.expr("max_by(struct(*), batch_id) AS last")
             changes = changes.groupBy(*self._key).agg(last).select("last.*")
         key = F.struct(*self._key)
-        untouched = base.join(changes.select(key.alias("_changed")), key == F.col("_changed"), "anti")
+        changed_keys = changes.select(key.alias("_changed"))
+        untouched = base.join(changed_keys, key == F.col("_changed"), "anti")
         return untouched.union(changes.where(f"{REMOVED} IS NOT TRUE").select(*base.columns))
 
     def _compact(self, batch_id: int) -> None:
         """Take a snapshot. The previous one and its changes stay, for readers who are under way."""
         self._snapshots.write(self.read(before=batch_id), batch_id)
-        for versions in (self._snapshots, self._changes):
-            for version in versions.committed():
-                if version.number < batch_id - COMPACT_EVERY:
-                    versions.discard(version)
+        self._snapshots.discard_before(batch_id - COMPACT_EVERY)
+        self._changes.discard_before(batch_id - COMPACT_EVERY)
+
+
+def read_stream_table(spark: SparkSession, root: str) -> DataFrame:
+    """The rows, as of its last complete batch, of the table that a stream keeps at ``root``."""
+    folder = Folder(spark, root)
+    if not folder.exists(_DESCRIPTION):
+        raise MissingTableError(f"no stream keeps a table at {root}")
+    description = folder.read_json(_DESCRIPTION)
+    kind = UpsertTable if "key" in description else AppendTable
+    return kind(spark, root, **description).read()
+
+
+def _describe(folder: Folder, **description: object) -> None:
+    if not folder.exists(_DESCRIPTION):
+        folder.write_json(_DESCRIPTION, description)
 
 
 def _read(spark: SparkSession, versions: Sequence[Version], schema: str) -> DataFrame:

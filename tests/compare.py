@@ -55,7 +55,8 @@ def assert_same_rows(actual, expected) -> None:
 
 
 def _order(row) -> list:
-    return [(value is None, round(value, 6) if isinstance(value, float) else value) for value in row]
+    values = (round(value, 6) if isinstance(value, float) else value for value in row)
+    return [(value is None, value) for value in values]
 
 
 def _same_value(found, wanted) -> bool:

@@ -34,7 +34,7 @@ def spark(tmp_path_factory):
 def as_if_large(spark):
     """Make a few hundred rows take the paths meant for billions: cut, salted, never broadcast."""
     changed = {
-        settings.MIN_TASK_ROWS.key: 20,
+        settings.SMALL_TABLE_ROWS.key: 20,
         settings.SINGLE_FILE_ROWS.key: 100,
         settings.BROADCAST_BYTES.key: 0,
         "spark.sql.autoBroadcastJoinThreshold": -1,

@@ -35,7 +35,9 @@ def write_exam(folder: Path, **tables: list[dict]) -> str:
         "stream_rules": [
             (s.name, *s.slots, s.has_result, s.ranked) for s in STANDARD_SCHEME.curriculum.streams
         ],
-        "subject_rules": [(s.code, s.label, *s.cutoffs, *s.quotas) for s in STANDARD_SCHEME.subjects],
+        "subject_rules": [
+            (s.code, s.label, *s.cutoffs, *s.quotas) for s in STANDARD_SCHEME.subjects
+        ],
     }
     for table in TABLES:
         rows = tables.get(table, rows_of(table, *rules.get(table, [])))
@@ -74,7 +76,10 @@ def golden_tables() -> dict[str, list[dict]]:
     return {
         "students": rows_of(
             "students",
-            *((i, f"Pupil {i}", stream, d, district[d], d, d, medium) for i, stream, d, medium in roster),
+            *(
+                (i, f"Pupil {i}", stream, place, district[place], place, place, medium)
+                for i, stream, place, medium in roster
+            ),
         ),
         "marks": rows_of(
             "marks",
@@ -138,7 +143,7 @@ def awkward_tables(students: int = 600, seed: int = 7) -> dict[str, list[dict]]:
 
 def _awkward_student(rng: random.Random, number: int) -> dict:
     streams = [*STANDARD_SCHEME.curriculum.names, "maths", "BIO ", "", None]
-    schools = ["Hill School", " hill\tSCHOOL ", "Hil School", "Hlil School", "Vale Academy", " ", None]
+    schools = ["Hill School", " hill\tSCHOOL ", "Hil School", "Hlil School", "Vale", " ", None]
     names = ["Plain", "Last, First", 'Nick "N" Name', " padded ", "two\r\nlines", "a\\", "", "NULL"]
     return {
         "index_no": number,
@@ -161,12 +166,16 @@ def _awkward_mark(rng: random.Random) -> float | None:
 
 def _awkward_marks(rng: random.Random, numbers: list[int]) -> list[dict]:
     def row(number: int, marks: list | None = None) -> dict:
-        times = (rng.choice([None, START + timedelta(hours=rng.randrange(99))]) for _ in TIME_COLUMNS)
+        times = (
+            rng.choice([None, START + timedelta(hours=rng.randrange(99))]) for _ in TIME_COLUMNS
+        )
         marks = marks or [_awkward_mark(rng) for _ in MARK_COLUMNS]
-        return {"index_no": number, **dict(zip(MARK_COLUMNS, marks)), **dict(zip(TIME_COLUMNS, times))}
+        return dict(zip(TABLES["marks"], [number, *marks, *times]))
 
     tied = [71, 70, 64.5, 66, 58, 61]
-    rows = [row(n, tied if rng.random() < 0.35 else None) for n in numbers[5:] if rng.random() < 0.95]
+    rows = [
+        row(n, tied if rng.random() < 0.35 else None) for n in numbers[5:] if rng.random() < 0.95
+    ]
     rows += [row(numbers[0]) for _ in range(len(numbers) // 2)]
     rows += [row(numbers[1], tied) for _ in range(len(numbers) // 4)]
     rows += [row(numbers[2], [None] * 6), row(numbers[3], tied), row(numbers[3], [None, *tied[1:]])]
@@ -174,8 +183,10 @@ def _awkward_marks(rng: random.Random, numbers: list[int]) -> list[dict]:
 
 
 def _awkward_entries(rng: random.Random, numbers: list[int]) -> list[dict]:
+    busy_marks = [50, 50, 50, 59.5, 60, None]
+
     def entry(entry_id: int) -> dict:
-        anywhere = (rng.choice([1, *numbers[:150]]), rng.choice([1, 2, 3] * 9 + [4]), rng.choice([1, 2]))
+        anywhere = tuple(map(rng.choice, ([1, *numbers[:150]], [1, 2, 3] * 9 + [4], [1, 2])))
         on_busy_paper = rng.random() < 0.35
         index_no, slot, paper = (numbers[7], 1, 2) if on_busy_paper else anywhere
         entered_at = START + timedelta(minutes=15 * rng.randrange(400))
@@ -184,7 +195,7 @@ def _awkward_entries(rng: random.Random, numbers: list[int]) -> list[dict]:
             "index_no": index_no,
             "slot": slot,
             "paper": 0 if rng.random() < 0.02 else paper,
-            "mark": rng.choice([50, 50, 50, 59.5, 60, None]) if on_busy_paper else _awkward_mark(rng),
+            "mark": rng.choice(busy_marks) if on_busy_paper else _awkward_mark(rng),
             "centre_id": rng.choice([1, 1, 2, None]),
             "clerk_id": rng.choice([7, 7, 8, 9, None]),
             "entered_at": entered_at,

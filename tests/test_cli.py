@@ -26,7 +26,8 @@ def test_rank_then_report_with_options(spark, golden_exam, output, capsys):
     choice = ["--run-id", "r", "--district-id", "9", "--streams", "BIO", "MATHS", "--limit", "1"]
     assert main(["report_top_district", *places, *choice]) == 0
     assert "Pupil 7" in capsys.readouterr().out
-    assert [row["index_no"] for row in read_sheet(Path(output, "r/top-district-9/MATHS.csv"))] == ["3"]
+    (best,) = read_sheet(Path(output, "r/top-district-9/MATHS.csv"))
+    assert best["index_no"] == "3"
 
 
 def test_bad_input_ends_with_a_message_and_a_status(spark, tmp_path, capsys):

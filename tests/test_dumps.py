@@ -8,8 +8,10 @@ import pytest
 
 from meritflow import InputError, jobs
 from meritflow.dumps import importing
-from meritflow.dumps.importing import imported_table
+from meritflow.dumps.importing import ImportedDump, imported_table
+from meritflow.sources.tables import FolderSource
 from meritflow.sources.text_dumps import TextDumpSource, numbered_lines
+from tests.compare import assert_same_rows, defined_rows
 from tests.exams import rows_of, write_exam
 
 # A dump made up for the test, with deliberately cut and malformed lines.
@@ -137,8 +139,8 @@ def test_only_hex_values_that_lost_digits_are_reported(spark, imported):
 
 
 def test_literals_leave_out_lookalikes_in_strings_and_comments(spark, dump):
-    literals = jobs.dump_literals(spark, dump).orderBy("line_no", "ordinal").drop("dump_file", "line_no")
-    assert literals.collect() == [
+    literals = jobs.dump_literals(spark, dump).orderBy("line_no", "ordinal")
+    assert literals.drop("dump_file", "line_no").collect() == [
         (1, "bit", "b'101'", 5, False),
         (1, "hex", "0x1F", 31, False),
         (1, "hex", "0xFFFFFFFFFFFFFFFFA", -1, True),
@@ -150,11 +152,13 @@ def test_a_line_of_megabytes_is_read_whole(spark, tmp_path):
     line = "INSERT INTO `t` VALUES ('" + r"x\'y''\\n" * 200_000 + "')" + ",(1,'z')" * 100_000 + ";"
     exam = write_exam(tmp_path, dump_lines=rows_of("dump_lines", ("big.sql", 1, line)))
     assert jobs.dump_rows(spark, exam).count() == 100_001
-    assert [row.decoded for row in jobs.dump_unescape(spark, exam).collect()] == ["x'y'\\n" * 200_000]
+    (string,) = jobs.dump_unescape(spark, exam).collect()
+    assert string.decoded == "x'y'\\n" * 200_000
 
 
 def test_text_files_are_numbered_across_many_blocks(spark, tmp_path):
-    files = {"a b+c.sql": [f"line {i}" * (i % 4) for i in range(3000)], "d.sql": ["in\rside", "last"]}
+    many = [f"line {i}" * (i % 4) for i in range(3000)]
+    files = {"a b+c.sql": many, "d.sql": ["in\rside", "last"]}
     for name, lines in files.items():
         (tmp_path / name).write_bytes("\r\n".join(lines).encode())
     session = spark.newSession()
@@ -177,8 +181,8 @@ def test_each_dump_is_loaded_once_across_runs_and_a_failure(spark, tmp_path, out
     (inbox / "a.sql").write_text("\n".join(DUMP))
     jobs.import_sql_dump(spark, TextDumpSource(str(inbox)), output)
 
-    swapped = "CREATE TABLE `notes` (\n  `Text` text,\n  `id` int\n);\nINSERT INTO `notes` VALUES ('b',1);"
-    (inbox / "b.sql").write_text(swapped)
+    swapped = "CREATE TABLE `notes` (\n  `Text` text,\n  `id` int\n);"
+    (inbox / "b.sql").write_text(f"{swapped}\nINSERT INTO `notes` VALUES ('b',1);")
     (inbox / "c.sql").write_text("\n".join(DUMP[:11]))
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(importing, "quarantined", lambda _: 1 / 0)
@@ -190,5 +194,19 @@ def test_each_dump_is_loaded_once_across_runs_and_a_failure(spark, tmp_path, out
         ledger = jobs.import_sql_dump(spark, TextDumpSource(str(inbox)), output)
     loaded = sorted(ledger.where("table_name = 'notes'").select("dump_file", "loaded").collect())
     assert loaded == [("a.sql", 9), ("b.sql", 1), ("c.sql", 0)]
-    assert [(name, imported_table(spark, output, name, "notes").count()) for name, _ in loaded] == loaded
-    assert imported_table(spark, output, "b.sql", "notes").first().asDict() == {"Text": "b", "id": 1}
+    notes = {name: imported_table(spark, output, name, "notes") for name, _ in loaded}
+    assert [(name, table.count()) for name, table in notes.items()] == loaded
+    assert notes["b.sql"].first().asDict() == {"Text": "b", "id": 1}
+
+
+def test_keys_that_are_inserted_twice_are_reported(spark, dump):
+    found = jobs.dump_key_violations(spark, dump).select("is_primary", "key_columns", "key_values")
+    assert sorted(found.collect()) == [(False, ["Text"], ["a),(b"]), (True, ["id"], ["1"])]
+
+
+def test_an_imported_sitting_can_be_ranked_like_any_exam(spark, sample_exam, output):
+    sitting = jobs.import_sql_dump(spark, sample_exam, output).first().dump_file
+    source = ImportedDump(output, sitting, otherwise=FolderSource(sample_exam))
+    results = [list(row.values()) for row in defined_rows(sample_exam, "results_from_dump")]
+    expected = [result for dump_file, *result in results if dump_file == sitting]
+    assert_same_rows(jobs.final_results(spark, source).collect(), expected)

@@ -33,7 +33,8 @@ def test_clipping_equals_removing_outliers_one_pass_at_a_time(spark, exam, width
         kept, passes = np.array(totals), 0
         while (outlying := abs(kept - kept.mean()) > width * kept.std()).any():
             kept, passes = kept[~outlying], passes + 1
-        expected.append((subject, passes, len(kept), len(totals) - len(kept), kept.mean(), kept.std()))
+        removed = len(totals) - len(kept)
+        expected.append((subject, passes, len(kept), removed, kept.mean(), kept.std()))
     assert_same_rows(jobs.clipped_subject_stats(spark, exam, width=width).collect(), expected)
 
 
@@ -55,19 +56,16 @@ def test_leniency_equals_alternating_least_squares(spark, exam):
 
 
 def test_unlinked_sets_of_subjects_are_centred_apart(spark, tmp_path):
-    exam = write_exam(
-        tmp_path,
-        students=rows_of("students", (1, "", "Agri (BIO)"), (2, "", "ICT (MATHS)"), (3, "", "ICT ONLY")),
-        marks=rows_of(
-            "marks", (1, 90, 90, 1, 1, 70, 70), (2, 10, 10, 16, 16), (3, None, None, None, None, 5, 5)
-        ),
-    )
+    students = rows_of("students", (1, "", "Agri (BIO)"), (2, "", "ICT (MATHS)"), (3, "", "BIO"))
+    marks = rows_of("marks", (1, 90, 90, 1, 1, 70, 70), (2, 10, 10, 16, 16), (3, 5, 5))
+    exam = write_exam(tmp_path, students=students, marks=marks)
     leniency = dict(jobs.subject_difficulty(spark, exam).select("subject", "leniency").collect())
     assert leniency == pytest.approx({"bio": 10, "chemistry": -10, "maths": -3, "physics": 3})
 
 
 def test_estimated_cutoffs_stand_near_the_exact_place(spark, exam):
-    district = dict(connect(exam).sql("SELECT index_no, district_id_ranking FROM students").fetchall())
+    roster = connect(exam).sql("SELECT index_no, district_id_ranking FROM students")
+    district = dict(roster.fetchall())
     totals = totals_by(exam, lambda row: (row["subject"], district[row["index_no"]]))
     share = dict(zip(PASS_GRADES, STANDARD_SCHEME.subjects[0].shares))
     found = jobs.approx_quota_cutoffs(spark, exam).collect()
@@ -76,7 +74,8 @@ def test_estimated_cutoffs_stand_near_the_exact_place(spark, exam):
         group = np.array(totals[subject, district_id])
         place, slack = sat * share[grade] / 100, 0.001 * sat + 1
         assert sat == len(group) and cutoff in group
-        assert (group > cutoff).sum() + 1 <= place + slack and (group >= cutoff).sum() >= place - slack
+        assert (group > cutoff).sum() + 1 <= place + slack
+        assert (group >= cutoff).sum() >= place - slack
 
 
 def test_estimated_standing_is_within_half_a_point_and_monotone(spark, exam):
@@ -89,7 +88,8 @@ def test_estimated_standing_is_within_half_a_point_and_monotone(spark, exam):
         scores, percents = zip(*sorted(standings))
         assert list(percents) == sorted(percents) and len(set(standings)) == len(set(scores))
         for score, percent in standings:
-            low, high = (100 * side(scores, score) / len(scores) for side in (bisect_left, bisect_right))
+            low = 100 * bisect_left(scores, score) / len(scores)
+            high = 100 * bisect_right(scores, score) / len(scores)
             assert max(low - 0.5, 0) <= percent <= min(high + 0.5, 100)
 
 
@@ -103,5 +103,6 @@ def test_distinct_candidates_are_within_five_percent(spark, tmp_path):
     ]
     exam = write_exam(tmp_path, mark_entries=rows_of("mark_entries", *entries))
     found = jobs.approx_candidates_entered(spark, exam).orderBy("centre_id", "entry_day").collect()
-    assert [row.candidates_on_day for row in found] == pytest.approx([1, 60_000, 40_000, 30] * 2, 0.05)
-    assert [row.candidates_to_date for row in found] == pytest.approx([1, 60_000, 90_000, 90_000] * 2, 0.05)
+    _, _, on_day, to_date = zip(*found)
+    assert on_day == pytest.approx((1, 60_000, 40_000, 30) * 2, rel=0.05)
+    assert to_date == pytest.approx((1, 60_000, 90_000, 90_000) * 2, rel=0.05)

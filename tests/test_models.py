@@ -42,7 +42,8 @@ def test_estimates_beat_the_best_line_on_the_other_paper(spark, sample_exam, out
     known = [row for row in found if row.actual is not None]
     errors, line_errors = np.array([row.estimate - row.actual for row in known]), []
     for paper in {row[1:3] for row in known}:
-        x, y = np.array([(other_paper[row[:3]], row.actual) for row in known if row[1:3] == paper]).T
+        scripts = (row for row in known if row[1:3] == paper)
+        x, y = np.array([(other_paper[row[:3]], row.actual) for row in scripts]).T
         line_errors.extend(np.polyval(np.polyfit(x, y, 1), x) - y)
     rmse = np.sqrt(np.mean(errors**2))
     assert abs(errors.mean()) < 0.2
@@ -57,7 +58,8 @@ def test_a_mark_has_no_part_in_its_own_estimate_or_its_students_risk(spark, awkw
     altered = exam.with_table("marks", exam.table("marks").withColumn("subject1_part2", mistyped))
     second_paper = is_student & F.expr("subject IN ('maths', 'bio') AND paper = 2")
     before, after = (
-        jobs.estimate_missing_paper(spark, source).where(second_paper).first() for source in (exam, altered)
+        jobs.estimate_missing_paper(spark, source).where(second_paper).first()
+        for source in (exam, altered)
     )
     assert (before.actual, after.actual) == (70, 0)
     assert after.estimate == pytest.approx(before.estimate, abs=1e-9)
@@ -65,7 +67,8 @@ def test_a_mark_has_no_part_in_its_own_estimate_or_its_students_risk(spark, awkw
     failing = F.when(is_student, -40.0).otherwise(F.col("subject1_part2"))
     altered = exam.with_table("marks", exam.table("marks").withColumn("subject1_part2", failing))
     before, after = (
-        jobs.predict_fail_risk(spark, source).where(is_student).first() for source in (exam, altered)
+        jobs.predict_fail_risk(spark, source).where(is_student).first()
+        for source in (exam, altered)
     )
     assert (before.failed, after.failed) == (False, True)
     assert after.risk == pytest.approx(before.risk, abs=1e-6)
@@ -89,13 +92,15 @@ def test_risk_is_calibrated_and_ranks_better_than_the_sum_of_marks(spark, sample
     area = area_under_roc(risk, failed)
     assert risk.mean() == pytest.approx(failed.mean(), abs=0.01)
     assert area > area_under_roc(weakness, failed)
-    assert logged(output, "fail-risk")["held_out"]["area_under_roc"] == pytest.approx(area, abs=0.002)
+    reported = logged(output, "fail-risk")["held_out"]
+    assert reported["area_under_roc"] == pytest.approx(area, abs=0.002)
 
 
 @pytest.mark.parametrize("exam", ["sample_exam", "awkward_exam"])
 def test_clusters_are_settled_and_tighter_than_quarters_by_rank(spark, request, exam, output):
     found = jobs.candidate_profile_clusters(spark, request.getfixturevalue(exam), output).collect()
-    written = {row[:2]: row[2:] for row in current_table(spark, f"{output}/profile_clusters").collect()}
+    profiles = current_table(spark, f"{output}/profile_clusters")
+    written = {row[:2]: row[2:] for row in profiles.collect()}
     for stream in ("MATHS", "BIO"):
         points = np.array([row[2:5] for row in found if row.stream == stream])
         cluster = np.array([row.cluster for row in found if row.stream == stream])
@@ -104,14 +109,17 @@ def test_clusters_are_settled_and_tighter_than_quarters_by_rank(spark, request,
         distances = ((points[:, None] - centres) ** 2).sum(axis=2)
         quarters = np.array_split(points[np.argsort(points.sum(axis=1))], 4)
         assert (distances.argmin(axis=1) == cluster).mean() >= 0.98
-        assert np.choose(cluster, distances.T).sum() < sum(len(q) * q.var(axis=0).sum() for q in quarters)
+        spread_of_quarters = sum(len(quarter) * quarter.var(axis=0).sum() for quarter in quarters)
+        assert np.choose(cluster, distances.T).sum() < spread_of_quarters
         assert written[stream, 0] == pytest.approx(((cluster == 0).sum(), *centres[0]))
 
 
 def test_a_tie_that_spans_the_quarters_still_leaves_four_clusters(spark, tmp_path):
     marks = [(i, *[50 if i > 3 else 10 * i] * 6) for i in range(40)]
     students = [(i, "", "MATHS") for i in range(40)]
-    exam = write_exam(tmp_path, students=rows_of("students", *students), marks=rows_of("marks", *marks))
+    exam = write_exam(
+        tmp_path, students=rows_of("students", *students), marks=rows_of("marks", *marks)
+    )
     clusters = jobs.candidate_profile_clusters(spark, exam)
     assert clusters.select("cluster").distinct().count() == 4
     assert clusters.where("index_no > 3").select("cluster").distinct().count() == 1

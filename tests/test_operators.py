@@ -15,7 +15,7 @@ from meritflow.operators.joins import measured_bytes, salted_join
 from meritflow.operators.jumps import jump_pairs
 from meritflow.operators.ranks import top_with_ties, with_ranks, with_running_count
 from meritflow.operators.search import with_position
-from meritflow.operators.skew import SALT, SLICE, Salting, Slicing
+from meritflow.operators.skew import SALT, SLICE, TASK, Salting, Slicing
 from meritflow.operators.spelling import heaviest_neighbours
 from tests.compare import assert_same_rows
 from tests.exams import START
@@ -38,8 +38,9 @@ def frame(spark, **columns):
 
 def test_slices_are_even_although_one_group_and_one_value_dominate(skewed):
     slicing = Slicing.plan(skewed, ["lot"], ["-score"], piece_rows=200)
-    sizes = slicing.apply(skewed, "id").groupBy("lot", SLICE, SALT).count()
-    assert sizes.agg(F.max("count")).first()[0] < 2 * 200
+    sliced = slicing.shuffle(slicing.apply(skewed, "id"))
+    assert sliced.groupBy("lot", SLICE, TASK).count().agg(F.max("count")).first()[0] < 2 * 200
+    assert sliced.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 3 * 200
 
 
 def test_salt_spreads_only_the_hot_key(skewed):
@@ -105,11 +106,11 @@ def test_position_counts_the_smaller_boundaries(spark, count):
 
 
 def test_filling_forward_equals_a_window(spark):
-    rows = spark.range(1, 3000).selectExpr(
-        "explode(array('a', 'b')) AS file",
-        "id",
-    ).selectExpr(
-        "*", "if(xxhash64(id, file) % 400 = 0, id, NULL) AS rare", "if(id % 7 = 0, -id, NULL) AS often"
+    lines = spark.range(1, 3000).selectExpr("explode(array('a', 'b')) AS file", "id")
+    rows = lines.selectExpr(
+        "*",
+        "if(xxhash64(id, file) % 400 = 0, id, NULL) AS rare",
+        "if(id % 7 = 0, -id, NULL) AS often",
     )
     so_far = "IGNORE NULLS OVER (PARTITION BY file ORDER BY id)"
     expected = rows.selectExpr("file", "id", f"last(rare) {so_far}", f"last(often) {so_far}")
@@ -126,15 +127,16 @@ def test_history_is_the_same_however_finely_it_is_sliced(spark):
     )
     copied = rows.union(rows.where("serial % 10 = 0"))
     whole, sliced = (
-        value_history(table, ["key"], value="value", time="time", tiebreak="serial", piece_rows=size)
-        for table, size in ((rows, 10_000), (copied, 5))
+        value_history(part, ["key"], value="value", time="time", tiebreak="serial", piece_rows=size)
+        for part, size in ((rows, 10_000), (copied, 5))
     )
     assert sorted(sliced.collect()) == sorted(whole.collect())
 
 
 def test_components_of_a_long_shuffled_chain_a_star_and_a_ring(spark):
     chain = random.Random(1).sample(range(1000), 1000)
-    edges = [*pairwise(chain), *((2500, leaf) for leaf in range(2000, 2500)), (-1, -2), (-2, -3), (-3, -1)]
+    star = [(2500, leaf) for leaf in range(2000, 2500)]
+    edges = [*pairwise(chain), *star, (-1, -2), (-2, -3), (-3, -1)]
     a, b = zip(*edges)
     members = connected_components(frame(spark, a=a, b=b)).groupBy("component")
     found = members.agg(F.min("node"), F.max("node"), F.count("node")).drop("component").collect()
@@ -153,7 +155,8 @@ def edit_distance(a: str, b: str) -> int:
 def misspelt(rng: random.Random, text: str, edits: int) -> str:
     for _ in range(edits):
         place = rng.randrange(len(text) + 1)
-        text = text[:place] + rng.choice(["", "a", "b", " ", "🎓"]) + text[place + rng.randrange(2) :]
+        typed = rng.choice(["", "a", "b", " ", "🎓"])
+        text = text[:place] + typed + text[place + rng.randrange(2) :]
     return text
 
 
@@ -181,9 +184,9 @@ def test_two_edits_are_found_at_the_far_ends_of_a_very_long_text(spark):
 
 
 def test_jump_pairs_equal_brute_force(spark):
-    rng = random.Random(9)
+    rng, marks = random.Random(9), [0.5, 10, 10.5, -9.5, 50]
     rows = [
-        (i, rng.choice("aab"), rng.choice([0.5, 10, 10.5, -9.5, 50]), rng.randrange(90), rng.random() < 0.3)
+        (i, rng.choice("aab"), rng.choice(marks), rng.randrange(90), rng.random() < 0.3)
         for i in range(240)
     ]
     expected = [
@@ -199,6 +202,13 @@ def test_jump_pairs_equal_brute_force(spark):
         "serial bigint, paper string, mark double, at timestamp_ntz, fresh boolean",
     )
     pairs = jump_pairs(
-        table, ["paper"], value="mark", time="at", is_new="fresh", jump=10, window_minutes=1440, piece_rows=2
+        table,
+        ["paper"],
+        value="mark",
+        time="at",
+        is_new="fresh",
+        jump=10,
+        window_minutes=24 * 60,
+        piece_rows=2,
     )
     assert sorted(pairs.select("low.serial", "high.serial").collect()) == expected

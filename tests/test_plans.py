@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from meritflow import Exam, jobs
+from meritflow import STANDARD_SCHEME, Exam, jobs
 from meritflow.operators.joins import lookup_join
 from meritflow.plans.scoring import Scoring
 from meritflow.settings import BROADCAST_BYTES
@@ -20,12 +20,14 @@ def plan_of(capsys):
     return explained
 
 
-def test_both_ranks_come_from_one_shuffle_of_sliced_candidates(spark, awkward_exam, as_if_large, plan_of):
+def test_both_ranks_come_from_one_shuffle_of_sliced_candidates(
+    spark, awkward_exam, as_if_large, plan_of
+):
     plan = plan_of(Scoring.of(Exam(spark, awkward_exam), "district_id_ranking").results())
     ranking_windows = [line for line in plan.splitlines() if "Window" in line and "rank(" in line]
     assert len(ranking_windows) == 2
-    assert all(re.search(r"\[stream#\d+, .*_slice#\d+, _salt#\d+L\]", line) for line in ranking_windows)
-    assert plan.count("REPARTITION_BY_COL") == 1
+    assert all(re.search(r"\[_slice#\d+, _task#\d+, stream#", line) for line in ranking_windows)
+    assert plan.count("REPARTITION") == 1
     assert not re.search("Join|SinglePartition|Python", plan)
 
 
@@ -50,3 +52,14 @@ def test_a_lookup_is_broadcast_only_within_the_size_limit(spark, as_if_large, pl
     for limit, is_broadcast in ((10_000, True), (1_000, False)):
         spark.conf.set(BROADCAST_BYTES.key, limit)
         assert ("Broadcast" in plan_of(lookup_join(facts, names, ["id"]))) == is_broadcast
+
+
+def test_tables_bucketed_by_index_number_are_joined_without_a_shuffle(
+    spark, golden_exam, as_if_large, plan_of
+):
+    spark.sql("CREATE DATABASE bucketed")
+    for table in ("students", "marks"):
+        rows = Exam(spark, golden_exam).table(table)
+        rows.write.bucketBy(4, "index_no").saveAsTable(f"bucketed.{table}")
+    exam = Exam(spark, "catalog:bucketed", STANDARD_SCHEME)
+    assert "Exchange" not in plan_of(jobs.subject_marks(spark, exam))

@@ -39,7 +39,11 @@ def test_all_rows_of_conflicting_candidates_are_quarantined(spark, awkward_exam,
 def test_the_log_records_rules_norms_and_counts(spark, ranked):
     (log,) = Path(ranked, "logs").glob("ranking-2*.json")
     record = json.loads(log.read_text())
-    assert record["counts"] == {"students": 600, "marks_without_student": 2, "with_conflicting_marks": 3}
+    assert record["counts"] == {
+        "students": 600,
+        "marks_without_student": 2,
+        "with_conflicting_marks": 3,
+    }
     assert sorted(record["subject_norms"]) == STANDARD_SCHEME.codes
     assert Ranking.open(spark, ranked).scheme.subjects == STANDARD_SCHEME.subjects
 
@@ -54,12 +58,14 @@ def test_a_failed_run_leaves_the_old_results_and_a_rerun_replaces_them(
     assert Ranking.open(spark, output).results.count() == 13
 
     jobs.final_results(spark, awkward_exam, output)
-    assert_as_defined(Ranking.open(spark, output).stages()["final_results"], awkward_exam, "final_results")
+    current = Ranking.open(spark, output).stages()["final_results"]
+    assert_as_defined(current, awkward_exam, "final_results")
     assert Ranking.open(spark, output, number=1).results.count() == 13
 
 
 def test_reports_read_the_stored_results_and_not_the_source(spark, awkward_exam, ranked):
-    assert_as_defined(jobs.report_top_national(spark, {}, ranked), awkward_exam, "report_top_national")
+    without_source = jobs.report_top_national(spark, {}, ranked)
+    assert_as_defined(without_source, awkward_exam, "report_top_national")
 
 
 def test_a_question_takes_parameters_and_keeps_its_order(spark, golden_exam, output):
@@ -102,12 +108,14 @@ def test_merging_the_feed_in_instalments_or_twice_changes_nothing(spark, awkward
     first = min(Path(output, "merged_marks").glob("0*"))
     strays = entries.where("entry_id >= 300 AND (slot = 4 OR paper = 0)").distinct().count()
     assert spark.read.parquet(f"{first}/stray_entries").count() == strays > 0
-    assert spark.read.parquet(f"{first}/conflicting_marks").select("index_no").distinct().count() == 3
+    conflicts = spark.read.parquet(f"{first}/conflicting_marks")
+    assert conflicts.select("index_no").distinct().count() == 3
 
 
 def test_reranking_replaces_the_results_and_keeps_the_changes(spark, awkward_exam, output):
     changes = jobs.rerank_after_corrections(spark, awkward_exam, output)
     current = Ranking.open(spark, output)
-    expected = {row["index_no"]: row["island_rank"] for row in defined_rows(awkward_exam, "corrected_results")}
+    corrected = defined_rows(awkward_exam, "corrected_results")
+    expected = {row["index_no"]: row["island_rank"] for row in corrected}
     assert dict(current.results.select("index_no", "island_rank").collect()) == expected
     assert current.table("changes").count() == changes.count() > 0

@@ -13,8 +13,9 @@ from tests.exams import rows_of, write_exam
 
 def maths_exam(folder, *marks: tuple) -> str:
     """Maths students without a district, one for each index number among the marks rows."""
-    students = [(number, None, "MATHS") for number in sorted({row[0] for row in marks})]
-    return write_exam(folder, students=rows_of("students", *students), marks=rows_of("marks", *marks))
+    numbers = sorted({row[0] for row in marks})
+    students = rows_of("students", *((number, None, "MATHS") for number in numbers))
+    return write_exam(folder, students=students, marks=rows_of("marks", *marks))
 
 
 def test_subject_statistics_pool_streams_and_ignore_orphans_and_unused_slots(spark, golden_exam):
@@ -70,10 +71,8 @@ def test_a_subject_without_spread_gives_grades_but_no_scores_or_ranks(spark, tmp
 def test_a_negative_total_is_absent_yet_ranked_and_a_null_district_is_a_group(spark, tmp_path):
     exam = maths_exam(tmp_path, (1, -1, -1, 30, 30, 30, 30), (2, 0, None, 70, 70, 70, 70))
     results = jobs.final_results(spark, exam)
-    assert sorted(results.select("index_no", "zscore", "subject1_result", "district_rank").collect()) == [
-        (1, -1.0, "AB", 2),
-        (2, 1.0, "W", 1),
-    ]
+    found = results.select("index_no", "zscore", "subject1_result", "district_rank").collect()
+    assert sorted(found) == [(1, -1.0, "AB", 2), (2, 1.0, "W", 1)]
 
 
 def test_truncation_that_removes_all_spread_leaves_no_shift(spark, tmp_path):

@@ -1,6 +1,5 @@
 """The CSV sink: cell rules, file names, order, splitting and restarts."""
 
-import csv
 from pathlib import Path
 
 import pytest
@@ -28,13 +27,15 @@ def test_cells_are_quoted_only_for_commas_quotes_and_carriage_returns(spark, out
     rows = spark.range(1).select(F.posexplode(F.lit(list(printed))).alias("place", "text"))
     Export(spark, output, "r").write(rows, "cells", columns=["text", "place"], order=["place"])
     records = [f"{cell},{place}" for place, cell in enumerate(printed.values())]
-    assert Path(output, "r/cells.csv").read_bytes().decode().split("\n") == ["text,place", *records, ""]
+    written = Path(output, "r/cells.csv").read_bytes().decode()
+    assert written.split("\n") == ["text,place", *records, ""]
 
 
 def test_numbers_print_in_their_shortest_plain_form(spark):
     texts = ["65", "66.5", "-0.25", "0", "100", "0.0001", "-0.000015", "20000000", "123456789.5"]
     numbers = spark.range(1).select(F.explode(F.lit([*map(float, texts), -0.0, 1e21])).alias("n"))
-    assert [row[0] for row in numbers.select(plain_number("n")).collect()] == [*texts, "0", "1" + "0" * 21]
+    printed = [row[0] for row in numbers.select(plain_number("n")).collect()]
+    assert printed == [*texts, "0", "1" + "0" * 21]
 
 
 def test_other_types_print_plainly(spark, output):
@@ -43,12 +44,12 @@ def test_other_types_print_plainly(spark, output):
                   array('x', 'y') AS d, X'0aff' AS e"""
     )
     Export(spark, output, "r").write(row, "types", columns=row.columns, order=["a"])
-    with open(f"{output}/r/types.csv", newline="") as file:
-        assert list(csv.reader(file))[1] == ["2025-03-09 02:30:00", "88.5", "true", '["x","y"]', "0AFF"]
+    (printed,) = read_sheet(f"{output}/r/types.csv")
+    assert list(printed.values()) == ["2025-03-09 02:30:00", "88.5", "true", '["x","y"]', "0AFF"]
 
 
 def test_labels_from_the_data_stay_inside_the_run_and_apart(spark, output):
-    labels = ["..", "../up", "", "%", "_hidden", "a:b", "a*", "x\ny", "é" * 300, "é" * 301, "Lúmen (N)"]
+    labels = ["..", "../up", "", "%", "_hidden", "a:b", "a*", "x\ny", "é" * 300, "é" * 301, "ú #1"]
     rows = spark.range(1).select(F.posexplode(F.lit(labels)).alias("place", "label"))
     export = Export(spark, output, "2025-03-09T10:00")
     sheets = export.write(rows, "{label}/{label}", columns=["place"], order=["place"])

@@ -9,7 +9,7 @@ from meritflow import jobs
 from meritflow.storage.versions import Versions
 from meritflow.streaming import tables
 from meritflow.streaming.feed import Feed, Pace
-from meritflow.streaming.tables import UpsertTable
+from meritflow.streaming.tables import UpsertTable, read_stream_table
 from tests.compare import assert_as_defined
 from tests.exams import awkward_tables, write_exam, write_table
 
@@ -32,7 +32,9 @@ def crash_after_storing(patch: pytest.MonkeyPatch, failing_batch: int) -> None:
 
 
 @pytest.mark.parametrize("name", STREAMING_JOBS)
-def test_result_after_a_crash_and_more_entries(spark, tmp_path, output, as_if_large, monkeypatch, name):
+def test_result_after_a_crash_and_more_entries(
+    spark, tmp_path, output, as_if_large, monkeypatch, name
+):
     job, exam_tables = getattr(jobs, name), awkward_tables()
     entries = exam_tables.pop("mark_entries")
     exam = write_exam(tmp_path / "exam", **exam_tables, mark_entries=entries[0::3])
@@ -40,7 +42,8 @@ def test_result_after_a_crash_and_more_entries(spark, tmp_path, output, as_if_la
     monkeypatch.setattr(tables, "COMPACT_EVERY", 2)
 
     write_table(feed / "part-1.parquet", "mark_entries", entries[1::3])
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made to fail"):
+    stops = pytest.raises(StreamingQueryException, match="made to fail")
+    with monkeypatch.context() as patch, stops:
         crash_after_storing(patch, failing_batch=1)
         job(spark, exam, output, pace=Pace(files_per_batch=1))
 
@@ -49,13 +52,12 @@ def test_result_after_a_crash_and_more_entries(spark, tmp_path, output, as_if_la
 
 
 def test_a_feed_of_one_file_is_read_and_its_strays_are_quarantined(spark, sample_exam, output):
-    assert_as_defined(
-        jobs.streaming_marks_upsert(spark, sample_exam, output), sample_exam, "streaming_marks_upsert"
-    )
+    current = jobs.streaming_marks_upsert(spark, sample_exam, output)
+    assert_as_defined(current, sample_exam, "streaming_marks_upsert")
     entries = spark.read.parquet(f"{sample_exam}/mark_entries.parquet")
     strays = entries.where("slot NOT IN (1, 2, 3) OR paper NOT IN (1, 2)").distinct().collect()
-    quarantined = spark.read.parquet(*map(str, Path(output).glob("marks_upsert/quarantine/changes/0*")))
-    assert sorted(quarantined.select(*entries.columns).collect()) == sorted(strays) != []
+    quarantined = read_stream_table(spark, f"{output}/marks_upsert/quarantine")
+    assert sorted(quarantined.collect()) == sorted(strays) != []
 
 
 def test_figures_are_published_even_before_any_entry(spark, golden_exam, output):
@@ -72,9 +74,10 @@ def test_an_upsert_table_compacts_and_removes_only_its_own_files(spark, output,
 
     UpsertTable(spark, output, "key int, value int", ["key"]).upsert(change("NULL", 0), 0)
     table = UpsertTable(spark, output, "key int, value int", ["key"])
-    later = [change(1, 1), change(2, 2), change("NULL", 3), change(1, 4, True), change(2, 5), change(3, 6)]
-    for batch_id, rows in enumerate(later, start=1):
-        table.upsert(rows, batch_id)
+    later = [(1, 1), (2, 2), ("NULL", 3), (1, 4, True), (2, 5), (3, 6)]
+    for batch_id, row in enumerate(later, start=1):
+        table.upsert(change(*row), batch_id)
     assert dict(table.read().collect()) == {None: 3, 2: 5, 3: 6}
     assert dict(table.read(before=4).collect()) == {None: 3, 1: 1, 2: 2}
-    assert [version.number for version in Versions(spark, f"{output}/changes").committed()] == [0, 4, 5, 6]
+    remaining = Versions(spark, f"{output}/changes").committed()
+    assert [version.number for version in remaining] == [0, 4, 5, 6]
