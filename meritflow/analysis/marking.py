@@ -7,7 +7,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meritflow.errors import InputError
+from meritflow.errors import require_positive
 from meritflow.exam import Exam, ExamSource
 from meritflow.functions.constants import lookup
 from meritflow.functions.marks import in_range
@@ -82,8 +82,7 @@ def recheck_sample(
     tickets are drawn, so an auditor can repeat the draw with any tool. Counting tickets by their
     first byte shows which can be among the lowest; only those, a few percent, are sorted.
     """
-    if one_in < 1:
-        raise InputError("a sample cannot hold more than every script")
+    require_positive(one_in=one_in)
     group = ["subject", "paper", "centre_id"]
     ticket = F.sha2(F.concat_ws(":", F.lit(draw), "index_no", "subject", "paper"), 256)
     wanted = f"(scripts + {one_in - 1}) div {one_in}"

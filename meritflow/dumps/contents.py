@@ -23,7 +23,7 @@ from meritflow.storage.versions import replace_table
 
 def dump_schema(spark: SparkSession, source: ExamSource) -> DataFrame:
     """The columns of every dumped table, with the type each loads as and its part in the key."""
-    structure = materialize(outline(Exam.open(spark, source).table("dump_lines")))
+    structure = outline(Exam.open(spark, source).table("dump_lines"))
     own_name = mysql.folded(F.col("declared.name"))
     in_key = F.array_contains(F.transform("primary_key", mysql.folded), own_name)
     return (
@@ -45,7 +45,7 @@ def dump_rows(spark: SparkSession, source: ExamSource, output: str | None = None
     A line that ends inside a tuple yields none, and goes to ``<output>/dump_quarantine``.
     """
     lines = Exam.open(spark, source).table("dump_lines")
-    structure = materialize(outline(lines))
+    structure = outline(lines)
     split = split_tuples(lines, structure, statements(structure))
     tuples = materialize(split.withColumn("text", F.expr("nvl2(fault, text, NULL)")).drop("listed"))
     replace_table(quarantined(tuples), f"{output_folder(spark, output)}/dump_quarantine")
@@ -59,7 +59,7 @@ def dump_unescape(spark: SparkSession, source: ExamSource) -> DataFrame:
     lines = Exam.open(spark, source).table("dump_lines")
     escaped = lines.where(mysql.may_hold_escape(F.col("line")))
     return (
-        _sound_tuples(escaped, materialize(outline(lines)))
+        _sound_tuples(escaped, outline(lines))
         .selectExpr("dump_file", "line_no", "tuple_no", "posexplode(fields) AS (i, literal)")
         .where(F.col("literal").rlike(r"(?s)\A'[^'\\]*+['\\]."))
         .select(
@@ -75,7 +75,7 @@ def dump_unescape(spark: SparkSession, source: ExamSource) -> DataFrame:
 def dump_literals(spark: SparkSession, source: ExamSource) -> DataFrame:
     """The hex values and bit defaults of the dumps as 64-bit integers, flagging those cut short."""
     lines = Exam.open(spark, source).table("dump_lines")
-    structure = materialize(outline(lines))
+    structure = outline(lines)
     literal = F.col("literal")
     hexes = (
         _sound_tuples(lines.where("contains(line, '0x')"), structure)
@@ -113,7 +113,7 @@ def dump_key_violations(spark: SparkSession, source: ExamSource) -> DataFrame:
     dump. Replacing a key is no violation, and a key that holds a null equals no other.
     """
     lines = Exam.open(spark, source).table("dump_lines")
-    structure = materialize(outline(lines))
+    structure = outline(lines)
     definitions = materialize(table_definitions(structure))
     declared = F.transform("columns.name", mysql.folded)
     places = F.transform("key_columns", lambda name: F.array_position(declared, mysql.folded(name)))

@@ -124,7 +124,7 @@ def _import(lines: DataFrame, imports: Versions) -> DataFrame:
     """
     spark, version = lines.sparkSession, imports.begin()
     with scratch_scope(spark):
-        structure = materialize(outline(lines))
+        structure = outline(lines)
         definitions = materialize(
             table_definitions(structure)
             .selectExpr("*", "array_sort(columns) AS by_name")

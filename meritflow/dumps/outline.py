@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from meritflow.functions.mysql import NAME, QUOTED, folded, names_in, target_type
 from meritflow.operators.fill import fill_forward
+from meritflow.storage.scratch import materialize
 
 TABLE_KEY = ("dump_file", "table_name")
 
@@ -31,11 +32,12 @@ _BIT_DEFAULT = rf"(?i)\A(?:`[^`]*+`|{QUOTED}|(?!DEFAULT\s++b')[^`'])*+DEFAULT\s+
 
 
 def outline(lines: DataFrame) -> DataFrame:
-    """The structural lines of each dump, with the state that holds after each of them.
+    """The structural lines of each dump, with the state that holds from their ``position`` on.
 
     Columns: ``statement`` on a header line, ``definition`` on an indented line, ``opens`` on the
     first line of a table's block, ``table_name`` anywhere in such a block, and ``hidden`` inside a
-    trigger or a view stub.
+    trigger or a view stub. A line's position is its number. A trigger includes its closing line, so
+    its end is a further row, half a line later.
     """
     line = F.col("line")
     header = F.struct(
@@ -43,25 +45,30 @@ def outline(lines: DataFrame) -> DataFrame:
         F.regexp_extract(line, STATEMENT_HEADER, 2).alias("table_name"),
         names_in(F.regexp_extract(line, STATEMENT_HEADER, 3)).alias("listed"),
     )
-    ends_trigger = line.contains(";;") & line.rlike(_TRIGGER_END)
-    ends_block = line.startswith(")")
-    marked = lines.select(
-        "dump_file",
-        "line_no",
-        F.when(line.rlike(STATEMENT_HEADER), header).alias("statement"),
-        F.when(line.rlike(r"\A\s++[^(]"), line).alias("definition"),
-        F.when(line.rlike(_TABLE_START), F.regexp_extract(line, _TABLE_START, 1)).alias("opens"),
-        F.when(ends_trigger, False).when(line.rlike(_TRIGGER_START), True).alias("in_trigger"),
-        F.when(ends_block, False).when(line.rlike(_VIEW_STUB_START), True).alias("in_stub"),
+    markers = {
+        "statement": F.when(line.rlike(STATEMENT_HEADER), header),
+        "definition": F.when(line.rlike(r"\A\s++[^(]"), line),
+        "opens": F.when(line.rlike(_TABLE_START), F.regexp_extract(line, _TABLE_START, 1)),
+        "in_stub": F.when(line.startswith(")"), False).when(line.rlike(_VIEW_STUB_START), True),
+        "in_trigger": F.when(line.rlike(_TRIGGER_START), True),
+        "ends_trigger": F.when(line.contains(";;") & line.rlike(_TRIGGER_END), True),
+    }
+    marked = materialize(lines.withColumns(markers).drop("line").dropna("all", subset=[*markers]))
+    trigger_ends = marked.where("ends_trigger").selectExpr(
+        "dump_file", "line_no + 0.5D AS position", "false AS in_trigger"
     )
     # Any structural line but an indented one ends a table's block; '' stands for no table.
     block = "coalesce(opens, if(definition IS NULL, '', NULL)) AS block"
-    structural = marked.dropna(how="all", subset=marked.columns[2:]).selectExpr("*", block)
-    states = fill_forward(structural, ["dump_file"], "line_no", ["in_trigger", "in_stub", "block"])
-    return states.selectExpr(
-        "* EXCEPT (in_trigger, in_stub, block)",
-        "nullif(block, '') AS table_name",
-        "in_trigger IS TRUE OR in_stub IS TRUE AS hidden",
+    events = marked.selectExpr("*", "double(line_no) AS position", block).unionByName(
+        trigger_ends, allowMissingColumns=True
+    )
+    states = fill_forward(events, ["dump_file"], "position", ["in_trigger", "in_stub", "block"])
+    return materialize(
+        states.selectExpr(
+            "* EXCEPT (in_trigger, ends_trigger, in_stub, block)",
+            "nullif(block, '') AS table_name",
+            "in_trigger IS TRUE OR in_stub IS TRUE AS hidden",
+        )
     )
 
 

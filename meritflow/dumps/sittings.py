@@ -90,7 +90,7 @@ def _load_with_quarantine(
 
 def _exam_tuples(exam: Exam, tables: Sequence[str]) -> DataFrame:
     lines = exam.table("dump_lines")
-    structure = materialize(outline(lines))
+    structure = outline(lines)
     columns = {DATABASE_PREFIX + table: list(TABLES[table]) for table in tables}
     wanted = lookup("table_name", columns, "array<string>")
     definitions = materialize(table_definitions(structure))

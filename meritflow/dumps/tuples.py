@@ -27,19 +27,12 @@ def split_tuples(lines: DataFrame, structure: DataFrame, headers: DataFrame) ->
     the tuple or that line. A filter on the statement's columns is applied before any splitting.
     """
     described = [column for column in headers.columns if column not in ("dump_file", "line_no")]
-    line = F.col("line")
-    data = lines.where(line.rlike(TUPLE_LINE) | line.rlike(STATEMENT_HEADER))
-    # The line that closes a trigger is still part of it, so a state counts from the next line on.
-    states = structure.selectExpr("dump_file", "line_no + 1 AS line_no", "hidden")
     starts = headers.select("dump_file", "line_no", F.struct(*described).alias("statement"))
-    events = starts.unionByName(states, allowMissingColumns=True)
-    merged = data.unionByName(events, allowMissingColumns=True)
     fault = f"""CASE WHEN statement IS NULL THEN '{NO_STATEMENT}'
                      WHEN try_element_at(tuples, -1) = '' THEN '{CUT_LINE}' END"""
     return (
-        fill_forward(merged, ["dump_file"], "line_no", ["statement", "hidden"])
-        .where("line IS NOT NULL AND hidden IS NOT TRUE")
-        .withColumn("tuples", tuples_of(F.regexp_replace(line, STATEMENT_HEADER, "")))
+        _data_lines(lines, structure, starts)
+        .withColumn("tuples", tuples_of(F.regexp_replace("line", STATEMENT_HEADER, "")))
         # Filters stop at a generator. One on the fault would otherwise split each line again.
         .selectExpr("*", f"explode(array({fault})) AS fault")
         .selectExpr("*", "posexplode(if(fault IS NULL, tuples, array(line))) AS (i, text)")
@@ -140,3 +133,22 @@ def typed_rows(tuples: DataFrame, columns: Mapping[str, str], keep: Sequence[str
     )
     decoded = tuples.withColumn("_texts", F.transform("literals", literal_text))
     return decoded.select(*keep, *typed).toDF(*keep, *columns)
+
+
+def _data_lines(lines: DataFrame, structure: DataFrame, starts: DataFrame) -> DataFrame:
+    """The lines that hold data, each with its ``statement``.
+
+    Header lines, which may be megabytes long, are joined to their own statement one by one. Only
+    the lines that continue a statement go through a window, where many are held at a time.
+    """
+    place = ["dump_file", "line_no"]
+    opening = lines.where(F.col("line").rlike(STATEMENT_HEADER)).repartition(*place)
+    events = (
+        lines.where(F.col("line").rlike(TUPLE_LINE))
+        .unionByName(starts, allowMissingColumns=True)
+        .withColumn("position", F.expr("double(line_no)"))
+        .unionByName(structure.select("dump_file", "position", "hidden"), allowMissingColumns=True)
+    )
+    filled = fill_forward(events, ["dump_file"], "position", ["statement", "hidden"])
+    continuing = filled.where("line IS NOT NULL AND hidden IS NOT TRUE").drop("position", "hidden")
+    return opening.join(starts, place).unionByName(continuing)

@@ -11,6 +11,13 @@ class MissingTableError(InputError):
     """The source does not have a table that a job needs."""
 
 
+def require_positive(**parameters: float) -> None:
+    """Refuse parameters, given by name, that are not above zero."""
+    for name, value in parameters.items():
+        if value <= 0:
+            raise InputError(f"{name} must be above zero, not {value}")
+
+
 def require_known(kind: str, values: Iterable, known: Collection) -> None:
     """Refuse values outside ``known``, naming both them and the valid choices."""
     unknown = [value for value in values if value not in known]

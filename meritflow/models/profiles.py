@@ -33,9 +33,9 @@ def candidate_profile_clusters(
 ) -> DataFrame:
     """Cluster each ranked stream into four profiles by its three subject z-scores, with k-means.
 
-    It starts from the stream's four quarters in rank order, so the result needs no random seed,
-    improves on those quarters, and has the strongest profile as cluster 0. One scan per pass serves
-    all streams. Centres and sizes are written to ``<output>/profile_clusters``.
+    It starts from the stream's four quarters in rank order, so the result needs no random seed and
+    fits at least as well as those quarters. One scan per pass serves all streams. Centres and sizes
+    are written to ``<output>/profile_clusters``.
     """
     candidates = Scoring.of(Exam.open(spark, source)).rankable
     points = materialize(candidates.select("index_no", "stream", *_AXES, "zscore"))

@@ -62,9 +62,11 @@ def jump_pairs(
         .where(f"b.first <= a.last + {window} AND a.first <= b.last + {window}")
         .selectExpr("a.cell AS low_cell", "b.cell AS high_cell")
     )
+    # Meeting by pair of cells, the rows of many large cells do not converge on one small partner.
+    lows = cell_pairs.join(members.toDF("low_cell", "low"), "low_cell")
+    highs = cell_pairs.join(members.toDF("high_cell", "high"), "high_cell")
     return (
-        cell_pairs.join(members.toDF("low_cell", "low"), "low_cell")
-        .join(members.toDF("high_cell", "high"), "high_cell")
+        lows.join(highs, ["low_cell", "high_cell"])
         .where(f"high.{value} - low.{value} >= {jump}D AND (low.{is_new} OR high.{is_new})")
         .where(f"high.{time} <= low.{time} + {window} AND low.{time} <= high.{time} + {window}")
         .select("low", "high")

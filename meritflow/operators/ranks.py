@@ -40,7 +40,7 @@ def with_ranks(
             from the one shuffle. A null is a group value like any other.
         order: SQL expressions that sort ascending; negate a number to put the highest first. If
             they make rows unique, ranks are row numbers.
-        spread: a column that tells tied rows apart, by which a huge tie is shared among tasks.
+        spread: the columns that tell tied rows apart, by which a huge tie is shared among tasks.
         sizes: for some of ``ranks``, a further column to hold the size of its group.
         total_rows, piece_rows: as for :meth:`Slicing.plan`.
     """
@@ -84,20 +84,23 @@ def with_running_count(
 def top_with_ties(
     rows: DataFrame, group: Sequence[str], score: str, limit: int, name: str
 ) -> DataFrame:
-    """Keep the rows whose rank by descending ``score`` is at most ``limit``, with that rank.
+    """Keep the rows whose rank by descending, non-null ``score`` is at most ``limit``, with it.
 
-    Only distinct scores are ranked, and each task passes on just its best ``limit`` per group. The
-    winners are then picked out of a second scan, so even a huge tie is never gathered. Null scores
-    rank last.
+    Each task passes on just its best ``limit`` scores per group, which settle what wins. The
+    winners are then picked out of a second scan, so even a huge tie is never gathered. Spark trims
+    a task's rows like that only up to a threshold; beyond it, all rows are ranked in slices.
     """
+    threshold = rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")
+    if limit > int(threshold):
+        spread = ", ".join(rows.columns)
+        ranked = with_ranks(rows, {name: []}, group=group, order=[f"-{score}"], spread=spread)
+        return ranked.where(F.col(name) <= limit)
     best_first = f"OVER (PARTITION BY {', '.join(group)} ORDER BY {score} DESC)"
     winning_scores = (
-        rows.groupBy(*group, score)
-        .agg(F.expr("count(1) AS _holders"))
-        .selectExpr("*", f"row_number() {best_first} AS _place")
+        rows.selectExpr(*group, score, f"row_number() {best_first} AS _place")
         .where(F.col("_place") <= limit)
-        .selectExpr(*group, score, f"1 + sum(_holders) {best_first} - _holders AS {name}")
-        .where(F.col(name) <= limit)
+        .groupBy(*group, score)
+        .agg(F.expr(f"bigint(min(_place)) AS {name}"))
     )
     return lookup_join(rows, materialize(winning_scores), [*group, score], nulls_match=True)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meritflow.errors import require_positive
 from meritflow.exam import ExamSource
 from meritflow.functions.marks import in_range, names_a_paper
 from meritflow.operators.joins import lookup_join, salted_join
@@ -109,6 +110,7 @@ def streaming_correction_alerts(
     An alert is written to ``correction_alerts/alerts`` once, by the batch that brings the second of
     its entries to arrive. ``mark_change`` runs from the one keyed first to the other.
     """
+    require_positive(min_change=min_change, within_hours=within_hours)
     feed = Feed(spark, source, output, "correction_alerts", pace)
     seen = AppendTable(spark, f"{feed.folder}/entries", _KEYED_SCHEMA)
     alerts = AppendTable(spark, f"{feed.folder}/alerts", _ALERT_SCHEMA)

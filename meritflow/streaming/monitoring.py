@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meritflow.errors import require_positive
 from meritflow.exam import Exam, ExamSource
 from meritflow.functions.clock import hour_start
 from meritflow.operators.joins import lookup_join
@@ -69,6 +70,7 @@ def streaming_clerk_sessions(
     sessions, which are then replaced by one. Spark's own session windows cannot do that without
     rewriting every session in every batch.
     """
+    require_positive(pause_minutes=pause_minutes)
     feed = Feed(spark, source, output, "clerk_sessions", pace)
     key = ["clerk_id", "started_at"]
     sessions = UpsertTable(spark, f"{feed.folder}/sessions", _SESSION_SCHEMA, key)

@@ -34,7 +34,7 @@ insert into `notes` (`text`, `ID`) values
 /*!50003 CREATE*/ /*!50003 TRIGGER `t` AFTER UPDATE ON `notes` FOR EACH ROW BEGIN
 REPLACE INTO `scans` VALUES
 (0,'in a trigger');
-END */;;
+INSERT INTO `notes` VALUES (0,'on its closing line'); END */;;
 ('after the trigger', 7);
 /*!50001 CREATE TABLE `view_stub` (
   `id` tinyint NOT NULL

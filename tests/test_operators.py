@@ -78,11 +78,12 @@ def test_running_counts_equal_a_window(skewed):
     assert_same_rows(counted.collect(), expected.collect())
 
 
-def test_top_with_ties_keeps_a_huge_tie_whole(skewed):
+@pytest.mark.parametrize("limit", [3, 1500])
+def test_top_with_ties_keeps_a_huge_tie_whole(skewed, limit):
     capped = skewed.where("score <= 50 OR id = 2")
     expected = capped.selectExpr("*", "rank() OVER (PARTITION BY lot ORDER BY score DESC) AS place")
-    found = top_with_ties(capped, ["lot"], "score", 3, "place").collect()
-    assert sorted(found) == sorted(expected.where("place <= 3").collect())
+    found = top_with_ties(capped, ["lot"], "score", limit, "place").collect()
+    assert sorted(found) == sorted(expected.where(f"place <= {limit}").collect())
     assert len(found) >= 2000
 
 
