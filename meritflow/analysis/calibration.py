@@ -28,7 +28,7 @@ def clipped_subject_stats(
     if width <= 1:
         raise InputError("a width of 1 or less could remove every total")
     with scratch_scope(spark):
-        tally = materialize(total_tally(exam_subject_marks(Exam.open(spark, source))))
+        tally = materialize(total_tally(exam_subject_marks(Exam.open(spark, source)))).dropna()
         first = _moments(tally.selectExpr("*", "0D AS pivot"))
         figures = {subject: {**row, "rounds": 0} for subject, row in first.items()}
         kept_ranges = {subject: (row["least"], row["most"]) for subject, row in first.items()}

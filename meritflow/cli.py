@@ -65,7 +65,7 @@ def build_parser() -> argparse.ArgumentParser:
         )
         _add_common_options(command)
         for parameter, kind in _parameters(job).items():
-            _add_job_option(command, parameter, kind)
+            _add_job_option(command, inspect.signature(job).parameters[parameter], kind)
     return parser
 
 
@@ -86,18 +86,23 @@ def _add_common_options(command: argparse.ArgumentParser) -> None:
     result.add_argument("--save", help="a new Parquet table to hold all of them")
 
 
-def _add_job_option(command: argparse.ArgumentParser, parameter: str, kind: type) -> None:
-    option = f"--{parameter.replace('_', '-')}"
-    if parameter == "output":
+def _add_job_option(
+    command: argparse.ArgumentParser, parameter: inspect.Parameter, kind: type
+) -> None:
+    option = f"--{parameter.name.replace('_', '-')}"
+    default = None if parameter.default is None else f"default: {parameter.default}"
+    if parameter.name == "output":
         command.add_argument(option, required=True, help="the folder for all that the job writes")
     elif kind is Pace:
         command.add_argument("--files-per-batch", type=int, help="split a backlog into batches")
         command.add_argument("--interval", help="keep following the feed, e.g. every '30 seconds'")
     elif get_origin(kind) is Sequence:
-        command.add_argument(option, nargs="+")
+        command.add_argument(option, nargs="+", help=default)
+    elif get_origin(kind) is Mapping:
+        command.add_argument(option, type=json.loads, help="a JSON object")
     else:
-        parse = json.loads if get_origin(kind) is Mapping else kind
-        command.add_argument(option, type=datetime.fromisoformat if kind is datetime else parse)
+        parse = datetime.fromisoformat if kind is datetime else kind
+        command.add_argument(option, type=parse, help=default)
 
 
 def _parameters(job: Callable) -> dict[str, type]:

@@ -150,7 +150,8 @@ def _write_layout(kept: DataFrame, layout: Row, version: Version) -> None:
     if not layout.declared:
         return
     by_name = {column.name: storable_type(column.type) for column in sorted(layout.declared)}
-    tuples = kept.where(F.col("layout") == layout.layout)
+    # In ranges, a large table spans many tasks while a small one makes a single file.
+    tuples = kept.where(F.col("layout") == layout.layout).repartitionByRange(*TABLE_KEY, "line_no")
     filed = tuples.withColumnsRenamed(dict(zip(TABLE_KEY, _FOLDER_KEY)))
     rows = typed_rows(filed, by_name, keep=_FOLDER_KEY).select(
         *(_backticked(column.name) for column in layout.declared), *_FOLDER_KEY

@@ -20,7 +20,7 @@ from meritflow.plans.marks import candidate_marks
 from meritflow.plans.scoring import results_by_cohort
 from meritflow.schemas import DATABASE_PREFIX, INPUT_TABLES, RESULT_COLUMNS, TABLES
 from meritflow.storage.scratch import materialize, output_folder, scratch_scope
-from meritflow.storage.versions import Versions, replace_table
+from meritflow.storage.versions import Version, Versions, replace_table
 
 
 def dump_typed_table(
@@ -58,15 +58,14 @@ def results_from_dump(
     ``quarantine``.
     """
     exam, cohort = Exam.open(spark, source), ["dump_file"]
+    lines, scheme = run_together(spark, lambda: exam.table("dump_lines"), lambda: exam.scheme)
     versions = Versions(spark, f"{output_folder(spark, output)}/sittings")
     version = versions.begin()
     with scratch_scope(spark):
-        checked, scheme = run_together(
-            spark, lambda: _exam_tuples(exam, INPUT_TABLES), lambda: exam.scheme
-        )
+        checked = _exam_tuples(lines, INPUT_TABLES)
 
         def store_input(table: str) -> DataFrame:
-            return version.store(table, _exam_table(checked, table), cohort)
+            return _store_by_dump(version, table, _exam_table(checked, table))
 
         students, marks, *_ = run_together(
             spark,
@@ -75,21 +74,29 @@ def results_from_dump(
         )
         joined = candidate_marks(as_roster(students), marks, ["district_id_ranking"], cohort=cohort)
         scored = results_by_cohort(materialize(joined), scheme, cohort)
-        results = version.store("final_results", scored.select(*cohort, *RESULT_COLUMNS), cohort)
+        results = _store_by_dump(version, "final_results", scored.select(*cohort, *RESULT_COLUMNS))
     versions.commit(version, {"rules": scheme.to_record()})
     return results
 
 
+def _store_by_dump(version: Version, table: str, rows: DataFrame) -> DataFrame:
+    """Write rows that start with the dump and a key into a folder per dump.
+
+    In ranges of those two, a large dump spans many tasks, and a small one makes a single file.
+    """
+    dump_file, key = rows.columns[:2]
+    return version.store(table, rows.repartitionByRange(dump_file, key), [dump_file])
+
+
 def _load_with_quarantine(
     spark: SparkSession, source: ExamSource, output: str | None, table: str
 ) -> DataFrame:
-    checked = _exam_tuples(Exam.open(spark, source), [table])
+    checked = _exam_tuples(Exam.open(spark, source).table("dump_lines"), [table])
     replace_table(quarantined(checked), f"{output_folder(spark, output)}/dump_quarantine")
     return checked
 
 
-def _exam_tuples(exam: Exam, tables: Sequence[str]) -> DataFrame:
-    lines = exam.table("dump_lines")
+def _exam_tuples(lines: DataFrame, tables: Sequence[str]) -> DataFrame:
     structure = outline(lines)
     columns = {DATABASE_PREFIX + table: list(TABLES[table]) for table in tables}
     wanted = lookup("table_name", columns, "array<string>")

@@ -31,16 +31,12 @@ def for_every_subject(figures: DataFrame, scheme: Scheme, counts: Sequence[str])
 
 
 def total_tally(subject_marks: DataFrame) -> DataFrame:
-    """How many ``candidates`` have each total in each subject.
+    """How many ``candidates`` have each total, or none, in each subject.
 
     Totals repeat endlessly, so this is a tiny stand-in for the cohort wherever only their
     distribution matters.
     """
-    return (
-        subject_marks.where("total IS NOT NULL")
-        .groupBy("subject", "total")
-        .agg(F.expr("count(1) AS candidates"))
-    )
+    return subject_marks.groupBy("subject", "total").agg(F.expr("count(1) AS candidates"))
 
 
 def result_changes(old: DataFrame, new: DataFrame) -> DataFrame:

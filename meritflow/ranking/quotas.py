@@ -42,7 +42,7 @@ def cutoffs_from_quotas(spark: SparkSession, source: ExamSource) -> DataFrame:
     Ties at a cut-off all reach it, so ``reached`` can exceed the share.
     """
     exam = Exam.open(spark, source)
-    tally = _running_tally(total_tally(exam_subject_marks(exam)))
+    tally = _from_the_top(materialize(total_tally(exam_subject_marks(exam))))
     grades = ", ".join(f"'{grade}', _shares.{grade}" for grade in PASS_GRADES)
     return (
         tally.withColumn("_shares", subject_shares(exam.scheme))
@@ -62,14 +62,9 @@ def cutoff_versus_quota(spark: SparkSession, source: ExamSource) -> DataFrame:
     works on the tally of totals and never sorts the cohort.
     """
     exam = Exam.open(spark, source)
-    tally = materialize(
-        exam_subject_marks(exam).groupBy("subject", "total").agg(F.expr("count(1) AS candidates"))
-    )
-    tiled = _spread_over_tiles(
-        with_running_count(
-            tally.where("total IS NOT NULL"), "candidates", group=["subject"], order=["-total"]
-        )
-    ).unionByName(tally.where("total IS NULL"), allowMissingColumns=True)
+    tally = materialize(total_tally(exam_subject_marks(exam)))
+    absent = tally.where("total IS NULL")
+    tiled = _spread_over_tiles(_from_the_top(tally)).unionByName(absent, allowMissingColumns=True)
     graded = _with_quota_grade(with_subject_grade(tiled, exam.scheme), exam.scheme, "quota_result")
     return graded.groupBy("subject", F.expr("result AS cutoff_result"), "quota_result").agg(
         F.expr("sum(candidates) AS candidates"),
@@ -78,8 +73,10 @@ def cutoff_versus_quota(spark: SparkSession, source: ExamSource) -> DataFrame:
     )
 
 
-def _running_tally(tally: DataFrame) -> DataFrame:
-    return with_running_count(materialize(tally), "candidates", group=["subject"], order=["-total"])
+def _from_the_top(tally: DataFrame) -> DataFrame:
+    """Each total with how many reach it, ``running``, out of the subject's ``overall``."""
+    sat = tally.where("total IS NOT NULL")
+    return with_running_count(sat, "candidates", group=["subject"], order=["-total"])
 
 
 def _spread_over_tiles(tally: DataFrame) -> DataFrame:

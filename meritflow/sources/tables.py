@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -52,9 +53,15 @@ class FolderSource(Source):
             raise MissingTableError(f"no table {table!r} in {self.folder}: {error}") from error
 
     def read_stream(self, spark: SparkSession, table: str, options: Mapping) -> DataFrame:
+        # A feed may start out as an empty folder. Files that are there already must fit.
+        with suppress(MissingTableError):
+            conform(self.read(spark, table), table)
         # A file stream takes a plain path for a folder; as a glob, it may name one file as well.
         pattern = f"{self.folder}/{{{table}.parquet}}"
-        return spark.readStream.schema(ddl(table)).options(**options).parquet(pattern)
+        try:
+            return spark.readStream.schema(ddl(table)).options(**options).parquet(pattern)
+        except AnalysisException as error:
+            raise MissingTableError(f"no table {table!r} in {self.folder}: {error}") from error
 
 
 @dataclass(frozen=True)

@@ -76,3 +76,17 @@ def test_rules_with_an_unknown_subject_stop_the_run(spark, tmp_path):
 def test_inconsistent_rules_are_refused(build, complaint):
     with pytest.raises(InputError, match=complaint):
         build()
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.export_results_csv,
+        jobs.import_sql_dump,
+        jobs.linked_registrations,
+        jobs.subject_difficulty,
+        jobs.predict_fail_risk,
+    ],
+)
+def test_an_exam_without_rows_gives_no_rows(spark, empty_exam, job):
+    assert job(spark, empty_exam).collect() == []

@@ -1,17 +1,19 @@
 """The streaming jobs reach their defined results over shuffled batches, a crash and a restart."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from meritflow import jobs
+from meritflow import InputError, jobs
 from meritflow.storage.versions import Versions
 from meritflow.streaming import tables
 from meritflow.streaming.feed import Feed, Pace
 from meritflow.streaming.tables import UpsertTable, read_stream_table
 from tests.compare import assert_as_defined
-from tests.exams import awkward_tables, write_exam, write_table
+from tests.exams import START, awkward_tables, rows_of, write_exam, write_table
 
 STREAMING_JOBS = [name for name in jobs.__all__ if name.startswith("streaming_")]
 
@@ -60,6 +62,34 @@ def test_a_feed_of_one_file_is_read_and_its_strays_are_quarantined(spark, sample
     assert sorted(quarantined.collect()) == sorted(strays) != []
 
 
+def test_a_running_job_picks_up_new_files_and_others_can_read_its_table(spark, tmp_path, output):
+    feed = tmp_path / "exam/mark_entries.parquet"
+    feed.mkdir(parents=True)
+    pace = Pace(interval="200 milliseconds")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(jobs.streaming_entry_rate, spark, feed.parent, output, pace=pace)
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            entry = rows_of("mark_entries", (1, 1, 1, 1, None, 5, 7, START, START))
+            write_table(tmp_path / "arriving.parquet", "mark_entries", entry)
+            (tmp_path / "arriving.parquet").rename(feed / "arrived.parquet")
+            query.processAllAvailable()
+            hourly = read_stream_table(spark, f"{output}/entry_rate/hourly").collect()
+        finally:
+            query.stop()
+    assert hourly == running.result().collect() == [(5, START.replace(minute=0), 1, 1, 0)]
+
+
+def test_a_missing_or_unfit_feed_is_refused(spark, tmp_path):
+    with pytest.raises(InputError, match="no table 'mark_entries'"):
+        jobs.streaming_entry_rate(spark, tmp_path)
+    write_table(tmp_path / "mark_entries.parquet", "marks", [])
+    with pytest.raises(InputError, match="lacks the columns"):
+        jobs.streaming_entry_rate(spark, tmp_path)
+
+
 def test_figures_are_published_even_before_any_entry(spark, golden_exam, output):
     figures = jobs.streaming_subject_stats(spark, golden_exam, output)
     assert figures.where("subject = 'maths'").first() == ("maths", 6, 50, 20, 3, 0, 0, 0, 3, 1)
