@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from meritflow.errors import InputError, MissingTableError
 from meritflow.schemas import TABLES, ddl
+from meritflow.storage.files import Folder
 
 CATALOG_SCHEME = "catalog:"
 
@@ -53,15 +54,14 @@ class FolderSource(Source):
             raise MissingTableError(f"no table {table!r} in {self.folder}: {error}") from error
 
     def read_stream(self, spark: SparkSession, table: str, options: Mapping) -> DataFrame:
+        if not Folder(spark, self.folder).exists(f"{table}.parquet"):
+            raise MissingTableError(f"no table {table!r} in {self.folder}")
         # A feed may start out as an empty folder. Files that are there already must fit.
         with suppress(MissingTableError):
             conform(self.read(spark, table), table)
         # A file stream takes a plain path for a folder; as a glob, it may name one file as well.
         pattern = f"{self.folder}/{{{table}.parquet}}"
-        try:
-            return spark.readStream.schema(ddl(table)).options(**options).parquet(pattern)
-        except AnalysisException as error:
-            raise MissingTableError(f"no table {table!r} in {self.folder}: {error}") from error
+        return spark.readStream.schema(ddl(table)).options(**options).parquet(pattern)
 
 
 @dataclass(frozen=True)
