@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from meritflow.errors import InputError
 from meritflow.exam import Exam, ExamSource
 from meritflow.functions.constants import constant_table, lookup
+from meritflow.functions.statistics import tallied_deviation, tallied_mean
 from meritflow.plans.marks import slot_subjects, with_totals
 from meritflow.plans.scoring import exam_candidates, exam_subject_marks
 from meritflow.plans.summaries import total_tally
@@ -87,13 +88,10 @@ def subject_difficulty(spark: SparkSession, source: ExamSource) -> DataFrame:
 
 def _moments(tally: DataFrame) -> dict[str, dict]:
     """Each subject's figures, summed around a ``pivot`` near its mean to keep the digits."""
-    offset = "sum(candidates * (total - pivot)) / sum(candidates)"
-    mean_square = "sum(candidates * pow(total - pivot, 2)) / sum(candidates)"
-    variance = f"greatest({mean_square} - pow({offset}, 2), 0)"
     figures = tally.groupBy("subject").agg(
         F.expr("sum(candidates) AS kept"),
-        F.expr(f"min(pivot) + {offset} AS mean"),
-        F.expr(f"if(min(total) = max(total), 0, sqrt({variance})) AS sd"),
+        (F.min("pivot") + tallied_mean("(total - pivot)", "candidates")).alias("mean"),
+        tallied_deviation("(total - pivot)", "candidates").alias("sd"),
         F.expr("min(total) AS least"),
         F.expr("max(total) AS most"),
     )

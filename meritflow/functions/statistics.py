@@ -26,6 +26,17 @@ def deviation(value: str) -> Column:
     )
 
 
+def tallied_mean(value: str, count: str) -> Column:
+    """Aggregate: the mean of values that each occur ``count`` times. Nulls are left out."""
+    return F.expr(f"sum({count} * {value}) / sum({count}) FILTER (WHERE {value} IS NOT NULL)")
+
+
+def tallied_deviation(value: str, count: str) -> Column:
+    """Aggregate: :func:`deviation` for values that each occur ``count`` times."""
+    variance = tallied_mean(f"pow({value}, 2)", count) - tallied_mean(value, count) ** 2
+    return F.when(F.expr(f"min({value}) = max({value})"), 0.0).otherwise(F.sqrt(F.abs(variance)))
+
+
 def zscore(value: str, mean: str, sd: str) -> Column:
     """How many deviations a value lies above the mean; null where there is no spread."""
     return F.expr(f"try_divide({value} - {mean}, {sd})")

@@ -1,9 +1,13 @@
 """Each stage of the ranking run on its own, computed without storing a run."""
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meritflow.exam import Exam, ExamSource
 from meritflow.functions.cells import rank_text
+from meritflow.functions.constants import lookup
 from meritflow.operators.ranks import with_ranks
 from meritflow.plans.marks import candidate_marks, conflicting_rows, with_totals
 from meritflow.plans.scoring import Scoring, exam_subject_marks, subject_norms, with_slot_grades
@@ -71,13 +75,21 @@ def merit_list_order(spark: SparkSession, source: ExamSource) -> DataFrame:
     close their stream, with a dash as ``rank_text``.
     """
     results = Scoring.of(Exam.open(spark, source)).results(["island_rank"])
+    listed = materialize(results.select("index_no", "stream", "island_rank"))
+    sizes = dict(sorted(listed.groupBy("stream").count().collect()))
+    listed_before = dict(zip(sizes, accumulate(sizes.values(), initial=0)))
     numbered = with_ranks(
-        materialize(results.select("index_no", "stream", "island_rank")),
-        {"list_no": [], "stream_no": ["stream"]},
-        group=[],
-        order=["stream", "island_rank IS NULL", "island_rank", "index_no"],
+        listed,
+        {"stream_no": []},
+        group=["stream"],
+        order=["island_rank IS NULL", "island_rank", "index_no"],
         spread="index_no",
+        total_rows=sum(sizes.values()),
     )
     return numbered.select(
-        "index_no", "stream", "list_no", "stream_no", rank_text("island_rank").alias("rank_text")
+        "index_no",
+        "stream",
+        (lookup("stream", listed_before, "bigint") + F.col("stream_no")).alias("list_no"),
+        "stream_no",
+        rank_text("island_rank").alias("rank_text"),
     )

@@ -1,8 +1,7 @@
 """Provisional statistics and standings, kept current while marks are entered and corrected.
 
 Both jobs keep every student's current marks in a table, starting from the stored marks, and write
-only the students that a batch touches. One changed mark moves its subject's mean and with it every
-z-score, so the published figures are then taken afresh from a scan of that table.
+only the students that a batch touches.
 """
 
 from __future__ import annotations
@@ -13,25 +12,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meritflow.exam import ExamSource
-from meritflow.functions.statistics import deviation
+from meritflow.functions.statistics import tallied_deviation, tallied_mean
 from meritflow.operators.ranks import top_with_ties
 from meritflow.plans import entries
 from meritflow.plans.marks import by_subject, settle_marks, with_totals
 from meritflow.plans.scoring import Scoring, with_subject_grade
-from meritflow.plans.summaries import GRADE_COUNTS, for_every_subject, grade_counts
+from meritflow.plans.summaries import GRADE_COUNTS, for_every_subject, total_tally
 from meritflow.reports.results import NATIONAL_TOP
 from meritflow.schemas import MARK_COLUMNS
-from meritflow.scheme import ABSENT
+from meritflow.scheme import ABSENT, GRADES, Scheme
 from meritflow.storage.scratch import materialize
 from meritflow.storage.versions import Versions, current_table
 from meritflow.streaming.feed import Feed, Pace
-from meritflow.streaming.tables import UpsertTable
+from meritflow.streaming.tables import REMOVED, UpsertTable
 
 # How many replaced editions of the published figures are kept, for readers who are under way.
 _EARLIER_EDITIONS = 16
 
-_CELLS = ", ".join(f"{cell} {entries.CELL_TYPE}" for cell in entries.CELL_COLUMNS)
-_LIVE_MARKS_SCHEMA = f"index_no bigint, stream string, {_CELLS}"
+_TALLY_SCHEMA = "subject string, total double, candidates bigint"
+_TALLY_KEY = ["subject", "total"]
 
 
 def streaming_subject_stats(
@@ -39,23 +38,30 @@ def streaming_subject_stats(
 ) -> DataFrame:
     """Publish each subject's mean, deviation and grade counts after every batch of entries.
 
-    The current figures are the table ``subject_stats/published``.
+    The figures, in ``subject_stats/published``, come from a small tally of totals. A batch takes
+    the old totals of its students out of the tally and puts their new ones in.
     """
     feed = Feed(spark, source, output, "subject_stats", pace)
-    scheme = feed.exam.scheme
-
-    def figures(candidates: DataFrame) -> DataFrame:
-        graded = with_subject_grade(by_subject(with_totals(candidates), scheme.curriculum), scheme)
-        per_subject = graded.groupBy("subject").agg(
-            F.expr("count(total) AS sat"),
-            F.expr("avg(total) AS mean"),
-            deviation("total").alias("sd"),
-            *grade_counts(),
-            F.expr(f"count_if(result = '{ABSENT}') AS absent"),
+    scheme, live = feed.exam.scheme, _LiveMarks(feed)
+    tally = UpsertTable(spark, f"{feed.folder}/tally", _TALLY_SCHEMA, _TALLY_KEY)
+
+    def tally_of(candidates: DataFrame) -> DataFrame:
+        return total_tally(by_subject(with_totals(candidates), scheme.curriculum))
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        old, new = live.update(batch, batch_id)
+        updated = (
+            tally.read(before=batch_id)
+            .union(tally_of(old).withColumn("candidates", -F.col("candidates")))
+            .union(tally_of(new))
+            .groupBy(*_TALLY_KEY)
+            .agg(F.expr("sum(candidates) AS candidates"))
         )
-        return for_every_subject(per_subject, scheme, counts=["sat", *GRADE_COUNTS, "absent"])
+        tally.upsert(updated.withColumn(REMOVED, F.col("candidates") == 0), batch_id)
 
-    return _publish_after_each_batch(feed, figures)
+    if not tally.is_seeded():
+        tally.seed(tally_of(live.current()))
+    return _publish_after_each_batch(feed, store, lambda: _subject_figures(tally.read(), scheme))
 
 
 def streaming_top_national(
@@ -68,40 +74,80 @@ def streaming_top_national(
 ) -> DataFrame:
     """Publish each ranked stream's provisional best candidates after every batch of entries.
 
-    Everyone tied at the limit is listed. The current list is the table ``top_national/published``.
+    Everyone tied at the limit is listed, in ``top_national/published``. One changed mark moves its
+    subject's mean and with it every z-score, so each list takes a scan of all the candidates.
     """
     feed = Feed(spark, source, output, "top_national", pace)
-    scheme = feed.exam.scheme
+    scheme, live = feed.exam.scheme, _LiveMarks(feed)
 
-    def leaders(candidates: DataFrame) -> DataFrame:
-        scores = Scoring(materialize(candidates), scheme).rankable
+    def leaders() -> DataFrame:
+        scores = Scoring(materialize(live.current()), scheme).rankable
         contenders = scores.select("stream", "index_no", "zscore")
         return top_with_ties(contenders, ["stream"], "zscore", limit, "island_rank")
 
-    return _publish_after_each_batch(feed, leaders)
+    return _publish_after_each_batch(feed, live.update, leaders)
+
+
+class _LiveMarks:
+    """Every student's stream and marks, with the feed applied so far."""
+
+    def __init__(self, feed: Feed) -> None:
+        self._spark, exam = feed.spark, feed.exam
+        cells = ", ".join(f"{cell} {entries.CELL_TYPE}" for cell in entries.CELL_COLUMNS)
+        schema = f"index_no bigint, stream string, {cells}"
+        self._table = UpsertTable(feed.spark, f"{feed.folder}/marks", schema, ["index_no"])
+        if not self._table.is_seeded():
+            stored = entries.as_cells(settle_marks(exam.table("marks")).drop("conflicting"))
+            students = exam.roster.select("index_no", "stream")
+            self._table.seed(students.join(stored, "index_no", "left"))
+
+    def current(self) -> DataFrame:
+        return self._as_candidates(self._table.read())
+
+    def update(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """Apply a batch of entries, and return its students as they were and as they now are."""
+        latest = materialize(entries.latest_entries(batch), session=self._spark)
+        touched = materialize(self._table.read(before=batch_id).join(latest, "index_no"))
+        updated = entries.with_entries_applied(touched)
+        self._table.upsert(updated, batch_id)
+        return self._as_candidates(touched), self._as_candidates(updated)
+
+    @staticmethod
+    def _as_candidates(cells: DataFrame) -> DataFrame:
+        return entries.as_marks(cells).select("index_no", "stream", *MARK_COLUMNS)
+
+
+def _subject_figures(tally: DataFrame, scheme: Scheme) -> DataFrame:
+    results = dict(zip(GRADE_COUNTS, GRADES), absent=ABSENT)
+    per_subject = (
+        with_subject_grade(tally, scheme)
+        .groupBy("subject")
+        .agg(
+            F.expr("sum(candidates) FILTER (WHERE total IS NOT NULL) AS sat"),
+            tallied_mean("total", "candidates").alias("mean"),
+            tallied_deviation("total", "candidates").alias("sd"),
+            *(
+                F.expr(f"sum(candidates) FILTER (WHERE result = '{grade}') AS {name}")
+                for name, grade in results.items()
+            ),
+        )
+    )
+    return for_every_subject(per_subject, scheme, counts=["sat", *results])
 
 
-def _publish_after_each_batch(feed: Feed, compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Follow the feed, publishing what ``compute`` makes of the candidates' current marks."""
-    spark, exam = feed.spark, feed.exam
-    live = UpsertTable(spark, f"{feed.folder}/marks", _LIVE_MARKS_SCHEMA, ["index_no"])
-    published = Versions(spark, f"{feed.folder}/published")
-    if not live.is_seeded():
-        stored = entries.as_cells(settle_marks(exam.table("marks")).drop("conflicting"))
-        live.seed(exam.roster.select("index_no", "stream").join(stored, "index_no", "left"))
+def _publish_after_each_batch(
+    feed: Feed, store: Callable[[DataFrame, int], object], edition: Callable[[], DataFrame]
+) -> DataFrame:
+    """Follow the feed, publishing a new ``edition`` after each batch, and return the last one."""
+    root = f"{feed.folder}/published"
+    published = Versions(feed.spark, root)
 
-    def publish() -> None:
-        candidates = entries.as_marks(live.read()).select("index_no", "stream", *MARK_COLUMNS)
-        version = published.write(compute(candidates))
+    def store_and_publish(batch: DataFrame, batch_id: int) -> None:
+        store(batch, batch_id)
+        version = published.write(edition())
         published.discard_before(version.number - _EARLIER_EDITIONS)
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        latest = materialize(entries.latest_entries(batch), session=spark)
-        touched = live.read(before=batch_id).join(latest, "index_no")
-        live.upsert(entries.with_entries_applied(touched), batch_id)
-        publish()
-
-    feed.run(feed.entries(), store)
+    feed.run(feed.entries(), store_and_publish)
     if published.latest() is None:
-        publish()
-    return current_table(spark, f"{feed.folder}/published")
+        published.write(edition())
+    return current_table(feed.spark, root)
