@@ -9,7 +9,8 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import accumulate, groupby
+from itertools import accumulate
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -53,14 +54,15 @@ def spread_for_growth(rows: DataFrame, factor: int, key: str) -> DataFrame:
 class Slicing:
     """Where to cut the oversized groups of a table along an ascending sort order.
 
-    ``cuts`` holds sort keys in order, each with the number of tasks that the rows up to and
-    including it fill. ``other_tasks`` is the number filled by the groups that stay whole.
+    ``cut_groups`` holds the hashes of those groups. ``cuts`` holds the sort keys at which one task
+    ends, in order, each with the number of tasks that the rows up to and including it fill. A cut
+    lies inside an oversized group or after any other group.
     """
 
     group: Sequence[str]
     order: Sequence[str]
-    cuts: dict[Row, int]
-    other_tasks: int
+    cut_groups: list[int]
+    cuts: dict[tuple, int]
 
     @classmethod
     def plan(
@@ -73,12 +75,17 @@ class Slicing:
         piece_rows: int | None = None,
     ) -> Slicing:
         """Sample ``rows``. An upper bound in ``total_rows`` saves counting them first."""
-        keys = rows.select(_sort_key(group, order).alias("key")).select("key.*")
-        return cls(group, order, *_sample_cuts(keys, total_rows, piece_rows))
+        keys = rows.select(_group_hash(group), *map(F.expr, order))
+        sample, per_piece = _sample(keys, total_rows, piece_rows)
+        oversized = _oversized_groups(sample, per_piece)
+        places = [tuple(key) if key[0] in oversized else key[:1] for key in sample]
+        places.sort(key=lambda place: [(value is not None, value) for value in place])
+        cuts = Counter(places[per_piece - 1 : -1 : per_piece]) if oversized else {}
+        return cls(group, order, sorted(oversized), cuts)
 
     def is_cut(self) -> Column:
         """Whether a row's group may span several slices."""
-        return _is_among(_group_hash(self.group), sorted({cut.group_hash for cut in self.cuts}))
+        return _is_among(_group_hash(self.group), self.cut_groups)
 
     def apply(self, rows: DataFrame, spread: str = "0") -> DataFrame:
         """Add ``SLICE``, ``TASK`` and ``IS_CUT``.
@@ -89,26 +96,27 @@ class Slicing:
         """
         if not self.cuts:
             return rows.selectExpr("*", f"0 AS {SLICE}", f"0 AS {TASK}", f"false AS {IS_CUT}")
-        keyed = rows.withColumns({"_key": _sort_key(self.group, self.order), IS_CUT: self.is_cut()})
-        key_type = keyed.schema["_key"].dataType.simpleString()
+        # All rows of a group that stays whole get one key, so no cut can fall between them.
+        terms = (f"if({IS_CUT}, {term}, NULL) AS order{i}" for i, term in enumerate(self.order))
+        key = F.struct(_group_hash(self.group).alias("group_hash"), *map(F.expr, terms))
+        keyed = rows.withColumn(IS_CUT, self.is_cut()).withColumn("_key", key)
+        key_type = keyed.schema["_key"].dataType
+        cuts = [dict(zip(key_type.names, cut)) for cut in self.cuts]
         *first_tasks, last_task = accumulate(self.cuts.values(), initial=0)
         spans = [
-            {"task": task, "tasks": tasks, "frequent_key": cut.asDict() if tasks > 1 else None}
-            for task, (cut, tasks) in zip(first_tasks, self.cuts.items())
+            {"task": task, "tasks": tasks, "frequent_key": cut if tasks > 1 else None}
+            for task, tasks, cut in zip(first_tasks, self.cuts.values(), cuts)
         ]
-        span_type = f"array<struct<task int, tasks int, frequent_key {key_type}>>"
+        span_type = f"array<struct<task int, tasks int, frequent_key {key_type.simpleString()}>>"
         is_frequent = "_key <=> _span.frequent_key"
-        task = f"""CASE
-            WHEN NOT {IS_CUT} THEN {last_task + 1} + pmod(_key.group_hash, {self.other_tasks})
-            WHEN {is_frequent} THEN _span.task + pmod(xxhash64({spread}), _span.tasks)
-            ELSE coalesce(_span.task, {last_task}) END"""
+        dealt = f"if({is_frequent}, int(pmod(xxhash64({spread}), _span.tasks)), 0)"
         return (
-            with_position(keyed, "_key", [cut.asDict() for cut in self.cuts], "_below")
+            with_position(keyed, "_key", cuts, "_below")
             .withColumn("_span", F.get(constant(spans, span_type), "_below"))
             .selectExpr(
                 "* EXCEPT (_key, _below, _span)",
-                f"if({IS_CUT}, 2 * _below + int({is_frequent}), 0) AS {SLICE}",
-                f"int({task}) AS {TASK}",
+                f"2 * _below + int({is_frequent}) AS {SLICE}",
+                f"coalesce(_span.task, {last_task}) + {dealt} AS {TASK}",
             )
         )
 
@@ -119,7 +127,7 @@ class Slicing:
         """
         if not self.cuts:
             return sliced.repartition(*self.group, TASK)
-        return sliced.repartitionById(sum(self.cuts.values()) + 1 + self.other_tasks, TASK)
+        return sliced.repartitionById(sum(self.cuts.values()) + 1, TASK)
 
 
 @dataclass(frozen=True)
@@ -132,9 +140,8 @@ class Salting:
     @classmethod
     def plan(cls, rows: DataFrame, group: Sequence[str], piece_rows: int | None = None) -> Salting:
         """Count and sample ``rows``."""
-        keys = rows.select(_group_hash(group).alias("group_hash"))
-        cuts, _ = _sample_cuts(keys, None, piece_rows)
-        return cls(group, {cut.group_hash: count + 1 for cut, count in cuts.items()})
+        sample, per_piece = _sample(rows.select(_group_hash(group)), None, piece_rows)
+        return cls(group, _oversized_groups(sample, per_piece))
 
     def deal(self, rows: DataFrame, spread: Column) -> DataFrame:
         """Give each row one of its group's ``SALT`` values, chosen by the integer ``spread``."""
@@ -153,25 +160,23 @@ class Salting:
         return rows.withColumn(SALT, pieces)
 
 
-def _sample_cuts(
+def _sample(
     keys: DataFrame, total_rows: int | None, piece_rows: int | None
-) -> tuple[dict[Row, int], int]:
-    """Pick about every ``piece_rows``-th key of each group.
-
-    Returns the picked keys in order, each with how often it was picked, and the number of pieces
-    that the remaining rows fill.
-    """
+) -> tuple[list[Row], int]:
+    """A sample of ``keys``, empty for a small table, and how many of them stand for one piece."""
     spark = keys.sparkSession
     total_rows = keys.count() if total_rows is None else total_rows
     if total_rows <= (piece_rows or SMALL_TABLE_ROWS.of(spark)):
-        return {}, 1
+        return [], 1
     piece_rows = max(piece_rows or task_share(spark, total_rows), 1 + total_rows // MAX_PIECES)
-    stride = min(SAMPLES_PER_PIECE, piece_rows)
-    sample = keys.sample(stride / piece_rows, seed=0).collect()
-    sample.sort(key=lambda key: [(value is not None, value) for value in key])
-    groups = (list(members) for _, members in groupby(sample, lambda key: key.group_hash))
-    cuts = Counter(cut for members in groups for cut in members[stride - 1 : -1 : stride])
-    return cuts, 1 + len(sample) // stride - cuts.total()
+    per_piece = min(SAMPLES_PER_PIECE, piece_rows)
+    return keys.sample(fraction=per_piece / piece_rows, seed=0).collect(), per_piece
+
+
+def _oversized_groups(sample: list[Row], per_piece: int) -> dict[int, int]:
+    """The pieces filled by each group that fills more than one, by the hash that opens its keys."""
+    sizes = Counter(key[0] for key in sample)
+    return {group: ceil(size / per_piece) for group, size in sizes.items() if size > per_piece}
 
 
 def _group_hash(group: Sequence[str]) -> Column:
@@ -179,10 +184,5 @@ def _group_hash(group: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *group)
 
 
-def _sort_key(group: Sequence[str], order: Sequence[str]) -> Column:
-    fields = (F.expr(f"{term} AS order{i}") for i, term in enumerate(order))
-    return F.struct(_group_hash(group).alias("group_hash"), *fields)
-
-
 def _is_among(value: Column, hashes: list[int]) -> Column:
     return value.isin(hashes) if hashes else F.lit(False)
