@@ -15,7 +15,6 @@ from meritflow.storage.scratch import materialize, output_folder
 from meritflow.storage.versions import replace_table
 
 CLUSTERS = 4
-MAX_PASSES = 100
 
 # A clustering is final once no more than this share of each stream would still change cluster.
 SETTLED_SHARE = 0.01
@@ -68,17 +67,19 @@ class _Pass:
 
 
 def _cluster(points: DataFrame) -> DataFrame:
-    """Add ``cluster``, reassigning points to the nearest mean until hardly any would move."""
+    """Add ``cluster``, reassigning points to the nearest mean until hardly any would move.
+
+    Every pass that moves a point lowers the squared error, so the loop needs no limit to end.
+    """
     clustered = points.withColumn("cluster", _quarter(points))
     means = _Pass.over(clustered.selectExpr("*", "cluster AS previous")).centres
-    for _ in range(MAX_PASSES):
+    while True:
         centres = _fill_empty(points, means)
         before = clustered.withColumnRenamed("cluster", "previous")
         outcome = _Pass.over(_with_nearest(before, centres))
         if outcome.settled and centres == means:
-            break
+            return clustered
         clustered, means = _with_nearest(points, centres), outcome.centres
-    return clustered
 
 
 def _quarter(points: DataFrame) -> Column:

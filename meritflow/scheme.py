@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Row
 
 from meritflow.errors import InputError, require_known
 from meritflow.schemas import SLOTS
+from meritflow.settings import MAX_RULES
 
 # Grades from best to worst; W is a fail. AB marks a candidate who earned none of them.
 GRADES = ("A", "B", "C", "S", "W")
@@ -20,9 +21,6 @@ PASS_GRADES = GRADES[:-1]
 FAIL = GRADES[-1]
 ABSENT = "AB"
 
-# A rule table longer than this is refused. It bounds everything held per stream or subject.
-MAX_RULES = 1_000
-
 
 @dataclass(frozen=True)
 class Subject:
@@ -155,9 +153,10 @@ def read_subjects(subject_rules: DataFrame) -> tuple[Subject, ...]:
 
 
 def _rule_rows(rules: DataFrame) -> list[Row]:
-    rows = rules.take(MAX_RULES + 1)
-    if len(rows) > MAX_RULES:
-        raise InputError(f"a rule table may hold at most {MAX_RULES} rows")
+    most = MAX_RULES.of(rules.sparkSession)
+    rows = rules.take(most + 1)
+    if len(rows) > most:
+        raise InputError(f"a rule table may hold at most {most} rows; see {MAX_RULES.key}")
     return rows
 
 

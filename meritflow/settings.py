@@ -28,3 +28,6 @@ BROADCAST_BYTES = Setting("spark.meritflow.broadcastBytes", 32 * 2**20)
 
 # A sheet of up to this many rows is always a single file.
 SINGLE_FILE_ROWS = Setting("spark.meritflow.singleFileRows", 100_000)
+
+# A longer rule table is refused. This bounds everything that is held per stream or subject.
+MAX_RULES = Setting("spark.meritflow.maxRules", 1_000)

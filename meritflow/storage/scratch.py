@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import atexit
 import re
-import tempfile
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -25,15 +24,14 @@ _lasting: dict[str, str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
+    """The folder named by ``spark.checkpoint.dir``. A local session may use its warehouse."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise InputError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="meritflow-"))
-    return context.getCheckpointDir()
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
 def output_folder(spark: SparkSession, output: str | PathLike | None) -> str:

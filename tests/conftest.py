@@ -21,6 +21,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": 8,
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+            "spark.checkpoint.dir": str(scratch / "shared"),
             # This zone skips an hour on 9 March 2025, in the middle of the exams' mark entry.
             "spark.sql.session.timeZone": "America/New_York",
         },
@@ -54,6 +55,8 @@ def output(tmp_path) -> str:
 @pytest.fixture(scope="session")
 def sample_exam() -> str:
     """A folder with a realistic exam of 7,000 candidates."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
