@@ -1,6 +1,8 @@
 """A Spark session with the settings that suit these jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -8,18 +10,20 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
-    # Streaming state has a row per entry, so it belongs on disk and not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # A release compiles a few hundred classes; the default cache of 100 would evict them in turn.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of each expression triples the time taken to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_STATE_ON_DISK = {
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+_starting_stream = Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, object] | None = None
@@ -29,3 +33,21 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Make streams that start inside the block keep their state in RocksDB, not on the heap.
+
+    A stream copies the settings as it starts, so the session is left as it was. Settings that the
+    session has made for itself are respected.
+    """
+    with _starting_stream:
+        added = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
+        for key in added:
+            spark.conf.set(key, _STATE_ON_DISK[key])
+        try:
+            yield
+        finally:
+            for key in added:
+                spark.conf.unset(key)

@@ -69,8 +69,12 @@ class Versions:
 
     def discard_before(self, number: int) -> None:
         """Remove the older versions that this object wrote. Those of earlier runs always stay."""
+        self.discard_except([version for version in self.committed() if version.number >= number])
+
+    def discard_except(self, needed: Sequence[Version]) -> None:
+        """Remove the other versions that this object wrote."""
         for version in self.committed():
-            if version.number < number:
+            if version not in needed:
                 self._folder.discard(self._commit_file(version))
                 self._folder.discard(version.name)
 

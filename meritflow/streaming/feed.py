@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meritflow.exam import Exam, ExamSource
+from meritflow.session import state_on_disk
 from meritflow.storage.scratch import output_folder, scratch_scope
 
 
@@ -75,13 +76,14 @@ class Feed:
                 store(batch, batch_id)
 
         interval = self._pace.interval
-        query = (
+        writer = (
             stream.writeStream.outputMode("update")
             .foreachBatch(store_and_tidy)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
-            .start()
         )
+        with state_on_disk(stream.sparkSession):
+            query = writer.start()
         try:
             query.awaitTermination()
         finally:

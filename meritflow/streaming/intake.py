@@ -33,23 +33,21 @@ def streaming_marks_upsert(
     """Keep each paper's current mark, that of its latest entry, in ``marks_upsert/current``.
 
     Latest means last keyed, so an old entry that arrives late overwrites nothing. Entries that name
-    no paper are kept in ``marks_upsert/quarantine``. A batch costs only as much as its own entries.
+    no paper are kept in ``marks_upsert/quarantine``. A batch costs only as much as its own entries,
+    and the stream keeps no state beside the tables.
     """
     feed = Feed(spark, source, output, "marks_upsert", pace)
-    current = UpsertTable(spark, f"{feed.folder}/current", _KEYED_SCHEMA, PAPER_KEY)
+    keyed_last = ("entered_at", "entry_id")
+    current = UpsertTable(spark, f"{feed.folder}/current", _KEYED_SCHEMA, PAPER_KEY, keyed_last)
     quarantine = UpsertTable(spark, f"{feed.folder}/quarantine", ddl("mark_entries"), ["entry_id"])
-    entries = feed.entries()
-    # Each stray entry is a group of its own, so it reaches the sink whole, in the same query.
-    stray = F.when(~names_a_paper(), F.struct(*entries.columns)).alias("stray")
-    last_keyed = F.expr("max((entered_at, entry_id, mark)) AS last")
+    latest = F.expr(f"max(({', '.join(keyed_last)}, mark)) AS last")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        changed = materialize(batch, session=spark)
-        marks = changed.where("stray IS NULL").select(*PAPER_KEY, "last.*")
-        current.upsert(marks, batch_id)
-        quarantine.upsert(changed.where("stray IS NOT NULL").select("stray.*"), batch_id)
+        marks = batch.where(names_a_paper()).groupBy(*PAPER_KEY).agg(latest)
+        current.upsert(marks.select(*PAPER_KEY, "last.*"), batch_id)
+        quarantine.upsert(batch.where(~names_a_paper()).distinct(), batch_id)
 
-    feed.run(entries.groupBy(*PAPER_KEY, stray).agg(last_keyed), store)
+    feed.run(feed.entries(), store)
     return current.read()
 
 

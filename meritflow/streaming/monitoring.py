@@ -78,8 +78,8 @@ def streaming_clerk_sessions(
     def store(batch: DataFrame, batch_id: int) -> None:
         spans = short_spans(batch, "clerk_id", "entered_at", pause_minutes)
         new = materialize(spans, session=spark)
-        stored = sessions.read(before=batch_id).join(new, "clerk_id", "semi")
-        merged = merge_spans(new.unionByName(stored), "clerk_id", pause_minutes)
+        stored = materialize(sessions.read(before=batch_id).join(new, "clerk_id", "semi"))
+        merged = materialize(merge_spans(new.unionByName(stored), "clerk_id", pause_minutes))
         changed = merged.join(stored, merged.columns, "anti")
         absorbed = stored.join(merged, key, "anti").selectExpr("*", f"true AS {REMOVED}")
         sessions.upsert(changed.unionByName(absorbed, allowMissingColumns=True), batch_id)

@@ -1,7 +1,8 @@
 """Provisional statistics and standings, kept current while marks are entered and corrected.
 
 Both jobs keep every student's current marks in a table, starting from the stored marks, and write
-only the students that a batch touches.
+only the students that a batch touches. Means and deviations come from a small tally of totals: a
+batch takes the old totals of its students out of it and puts their new ones in.
 """
 
 from __future__ import annotations
@@ -38,30 +39,11 @@ def streaming_subject_stats(
 ) -> DataFrame:
     """Publish each subject's mean, deviation and grade counts after every batch of entries.
 
-    The figures, in ``subject_stats/published``, come from a small tally of totals. A batch takes
-    the old totals of its students out of the tally and puts their new ones in.
+    The figures are in ``subject_stats/published``.
     """
     feed = Feed(spark, source, output, "subject_stats", pace)
     scheme, live = feed.exam.scheme, _LiveMarks(feed)
-    tally = UpsertTable(spark, f"{feed.folder}/tally", _TALLY_SCHEMA, _TALLY_KEY)
-
-    def tally_of(candidates: DataFrame) -> DataFrame:
-        return total_tally(by_subject(with_totals(candidates), scheme.curriculum))
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        old, new = live.update(batch, batch_id)
-        updated = (
-            tally.read(before=batch_id)
-            .union(tally_of(old).withColumn("candidates", -F.col("candidates")))
-            .union(tally_of(new))
-            .groupBy(*_TALLY_KEY)
-            .agg(F.expr("sum(candidates) AS candidates"))
-        )
-        tally.upsert(updated.withColumn(REMOVED, F.col("candidates") == 0), batch_id)
-
-    if not tally.is_seeded():
-        tally.seed(tally_of(live.current()))
-    return _publish_after_each_batch(feed, store, lambda: _subject_figures(tally.read(), scheme))
+    return _publish_after_each_batch(feed, live.update, lambda: _subject_figures(live.tally(), scheme))
 
 
 def streaming_top_national(
@@ -75,13 +57,16 @@ def streaming_top_national(
     """Publish each ranked stream's provisional best candidates after every batch of entries.
 
     Everyone tied at the limit is listed, in ``top_national/published``. One changed mark moves its
-    subject's mean and with it every z-score, so each list takes a scan of all the candidates.
+    subject's mean and with it every z-score, so each list is picked from all the candidates. They
+    are read where they are stored, and never copied.
     """
     feed = Feed(spark, source, output, "top_national", pace)
     scheme, live = feed.exam.scheme, _LiveMarks(feed)
 
     def leaders() -> DataFrame:
-        scores = Scoring(materialize(live.current()), scheme).rankable
+        figures = _subject_figures(live.tally(), scheme).collect()
+        norms = {subject.subject: subject.asDict() for subject in figures}
+        scores = Scoring(live.current(), scheme, known_norms=norms).rankable
         contenders = scores.select("stream", "index_no", "zscore")
         return top_with_ties(contenders, ["stream"], "zscore", limit, "island_rank")
 
@@ -89,10 +74,10 @@ def streaming_top_national(
 
 
 class _LiveMarks:
-    """Every student's stream and marks, with the feed applied so far."""
+    """Every student's stream and marks, and the tally of totals, with the feed applied so far."""
 
     def __init__(self, feed: Feed) -> None:
-        self._spark, exam = feed.spark, feed.exam
+        self._spark, self._curriculum, exam = feed.spark, feed.exam.curriculum, feed.exam
         cells = ", ".join(f"{cell} {entries.CELL_TYPE}" for cell in entries.CELL_COLUMNS)
         schema = f"index_no bigint, stream string, {cells}"
         self._table = UpsertTable(feed.spark, f"{feed.folder}/marks", schema, ["index_no"])
@@ -100,17 +85,33 @@ class _LiveMarks:
             stored = entries.as_cells(settle_marks(exam.table("marks")).drop("conflicting"))
             students = exam.roster.select("index_no", "stream")
             self._table.seed(students.join(stored, "index_no", "left"))
+        self._tally = UpsertTable(feed.spark, f"{feed.folder}/tally", _TALLY_SCHEMA, _TALLY_KEY)
+        if not self._tally.is_seeded():
+            self._tally.seed(self._tally_of(self._table.read()))
 
     def current(self) -> DataFrame:
         return self._as_candidates(self._table.read())
 
-    def update(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """Apply a batch of entries, and return its students as they were and as they now are."""
+    def tally(self) -> DataFrame:
+        return self._tally.read()
+
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        """Apply a batch of entries."""
         latest = materialize(entries.latest_entries(batch), session=self._spark)
         touched = materialize(self._table.read(before=batch_id).join(latest, "index_no"))
         updated = entries.with_entries_applied(touched)
         self._table.upsert(updated, batch_id)
-        return self._as_candidates(touched), self._as_candidates(updated)
+        tally = (
+            self._tally.read(before=batch_id)
+            .union(self._tally_of(touched).withColumn("candidates", -F.col("candidates")))
+            .union(self._tally_of(updated))
+            .groupBy(*_TALLY_KEY)
+            .agg(F.expr("sum(candidates) AS candidates"))
+        )
+        self._tally.upsert(tally.withColumn(REMOVED, F.col("candidates") == 0), batch_id)
+
+    def _tally_of(self, cells: DataFrame) -> DataFrame:
+        return total_tally(by_subject(with_totals(self._as_candidates(cells)), self._curriculum))
 
     @staticmethod
     def _as_candidates(cells: DataFrame) -> DataFrame:

@@ -25,21 +25,47 @@ _DESCRIPTION = "_table.json"
 
 
 class AppendTable:
-    """A table to which each batch adds rows."""
+    """A table to which each batch adds rows.
+
+    Every 16 batches are merged into one part, every 16 such parts again, and so on. A reader thus
+    opens a logarithmic number of parts, and a row is rewritten a logarithmic number of times.
+    """
 
     def __init__(self, spark: SparkSession, root: str, schema: str) -> None:
         self._spark, self._schema = spark, schema
         self._batches = Versions(spark, root)
+        # Merged part n holds the ``_span(n)`` batches before batch n.
+        self._merged = Versions(spark, f"{root}/merged")
         _describe(Folder(spark, root), schema=schema)
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's rows and return them as stored."""
+        if batch_id and batch_id % COMPACT_EVERY == 0:
+            self._compact(batch_id)
         return _read(self._spark, [self._batches.write(rows, batch_id)], self._schema)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all batches, or of those before the batch with id ``before``."""
-        batches = [v for v in self._batches.committed() if before is None or v.number < before]
-        return _read(self._spark, batches, self._schema)
+        return _read(self._spark, self._parts(0, before), self._schema)
+
+    def _parts(self, first: int, end: int | None) -> list[Version]:
+        """The fewest versions that hold the batches from ``first`` up to ``end``."""
+        merged = {version.number: version for version in self._merged.committed()}
+        batches = {version.number + 1: version for version in self._batches.committed()}
+        end = max([0, *merged, *batches]) if end is None else end
+        parts = []
+        while end > first:
+            parts.append(merged.get(end) or batches.get(end))
+            end -= _span(end) if end in merged else 1
+        return [part for part in parts if part]
+
+    def _compact(self, batch_id: int) -> None:
+        """Merge the latest parts. They stay until the next time, for readers who are under way."""
+        in_use = self._parts(0, batch_id)
+        latest = _read(self._spark, self._parts(batch_id - _span(batch_id), batch_id), self._schema)
+        in_use.append(self._merged.write(latest.hint("rebalance"), batch_id))
+        self._merged.discard_except(in_use)
+        self._batches.discard_except(in_use)
 
 
 class UpsertTable:
@@ -47,14 +73,22 @@ class UpsertTable:
 
     A batch writes only the rows that it changes. Readers lay those changes over the last snapshot,
     and a new snapshot is taken every few batches to keep them few. A null is a key like any other.
+    A key's row is that of the last batch or, given ``latest_by``, the greatest in those columns.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: str, key: Sequence[str]) -> None:
-        self._spark, self._schema, self._key = spark, schema, key
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: str,
+        key: Sequence[str],
+        latest_by: Sequence[str] = (),
+    ) -> None:
+        self._spark, self._schema, self._key, self._latest_by = spark, schema, key, latest_by
         # Snapshot n holds the table as it was before batch n.
         self._snapshots = Versions(spark, f"{root}/snapshots")
         self._changes = Versions(spark, f"{root}/changes")
-        _describe(Folder(spark, root), schema=schema, key=key)
+        _describe(Folder(spark, root), schema=schema, key=key, latest_by=latest_by)
 
     def is_seeded(self) -> bool:
         return self._snapshots.latest() is not None
@@ -79,12 +113,16 @@ class UpsertTable:
         if not batches:
             return base
         changes = _read(self._spark, batches, f"{self._schema}, {REMOVED} boolean, batch_id bigint")
-        if len(batches) > 1:
-            last = F.expr("max_by(struct(*), batch_id) AS last")
+        changed_keys = changes.select(F.struct(*self._key).alias("_changed"))
+        is_changed = F.struct(*self._key) == F.col("_changed")
+        contested = bool(self._latest_by and snapshot)
+        if contested:
+            rivals = base.join(changed_keys, is_changed, "semi")
+            changes = changes.unionByName(rivals, allowMissingColumns=True)
+        if contested or len(batches) > 1:
+            last = F.max_by(F.struct("*"), F.struct(*self._latest_by, "batch_id")).alias("last")
             changes = changes.groupBy(*self._key).agg(last).select("last.*")
-        key = F.struct(*self._key)
-        changed_keys = changes.select(key.alias("_changed"))
-        untouched = base.join(changed_keys, key == F.col("_changed"), "anti")
+        untouched = base.join(changed_keys, is_changed, "anti")
         return untouched.union(changes.where(f"{REMOVED} IS NOT TRUE").select(*base.columns))
 
     def _compact(self, batch_id: int) -> None:
@@ -104,6 +142,14 @@ def read_stream_table(spark: SparkSession, root: str) -> DataFrame:
     return kind(spark, root, **description).read()
 
 
+def _span(batch_id: int) -> int:
+    """The greatest power of ``COMPACT_EVERY`` that divides a positive id."""
+    span = 1
+    while batch_id % (span * COMPACT_EVERY) == 0:
+        span *= COMPACT_EVERY
+    return span
+
+
 def _describe(folder: Folder, **description: object) -> None:
     if not folder.exists(_DESCRIPTION):
         folder.write_json(_DESCRIPTION, description)

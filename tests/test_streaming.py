@@ -8,10 +8,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from meritflow import InputError, jobs
+from meritflow.storage import scratch
 from meritflow.storage.versions import Versions
 from meritflow.streaming import tables
 from meritflow.streaming.feed import Feed, Pace
-from meritflow.streaming.tables import UpsertTable, read_stream_table
+from meritflow.streaming.tables import AppendTable, UpsertTable, read_stream_table
 from tests.compare import assert_as_defined
 from tests.exams import START, awkward_tables, rows_of, write_exam, write_table
 
@@ -111,3 +112,40 @@ def test_an_upsert_table_compacts_and_removes_only_its_own_files(spark, output,
     assert dict(table.read(before=4).collect()) == {None: 3, 1: 1, 2: 2}
     remaining = Versions(spark, f"{output}/changes").committed()
     assert [version.number for version in remaining] == [0, 4, 5, 6]
+
+
+def test_an_append_table_merges_its_batches_into_few_parts(spark, output, monkeypatch):
+    monkeypatch.setattr(tables, "COMPACT_EVERY", 2)
+    table = AppendTable(spark, output, "id bigint")
+    for batch_id in (0, 1, 2, 3, 4, 4, 5, 6, 7, 8, 8, 9, 10):
+        table.append(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+    stored = read_stream_table(spark, output)
+    assert sorted(row.id for row in stored.collect()) == list(range(11))
+    assert len({Path(file).parent for file in stored.inputFiles()}) == 3
+    assert table.read(before=10).count() == 10
+    assert [version.number for version in Versions(spark, output).committed()][-3:] == [8, 9, 10]
+    assert len(Versions(spark, output).committed()) < 6
+
+
+def test_state_is_kept_on_disk_in_any_session_and_only_where_needed(spark, awkward_exam, output):
+    plain, store = spark.newSession(), "spark.sql.streaming.stateStore.providerClass"
+    jobs.streaming_entry_rate(plain, awkward_exam, output)
+    assert "RocksDB" in Path(output, "entry_rate/checkpoint/offsets/0").read_text()
+    assert "RocksDB" not in plain.conf.get(store)
+    jobs.streaming_marks_upsert(plain, awkward_exam, output)
+    assert not Path(output, "marks_upsert/checkpoint/state").exists()
+
+
+def test_one_entry_makes_no_copy_of_the_cohort(spark, tmp_path, output, monkeypatch):
+    exam_tables = awkward_tables()
+    exam = write_exam(tmp_path / "exam", **exam_tables | {"mark_entries": exam_tables["mark_entries"][:1]})
+    sizes, write_and_read = [], scratch.write_and_read
+
+    def counted(*arguments):
+        stored = write_and_read(*arguments)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(scratch, "write_and_read", counted)
+    assert jobs.streaming_top_national(spark, exam, output).count() > 0
+    assert max(sizes) <= 60
