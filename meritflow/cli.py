@@ -97,7 +97,7 @@ def _add_job_option(
         command.add_argument("--files-per-batch", type=int, help="split a backlog into batches")
         command.add_argument("--interval", help="keep following the feed, e.g. every '30 seconds'")
     elif get_origin(kind) is Sequence:
-        command.add_argument(option, nargs="+", help=default)
+        command.add_argument(option, nargs="+", type=get_args(kind)[0], help=default)
     elif get_origin(kind) is Mapping:
         command.add_argument(option, type=json.loads, help="a JSON object")
     else:

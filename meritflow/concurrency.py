@@ -1,8 +1,9 @@
 """Submitting independent Spark actions side by side."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -23,3 +24,18 @@ def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
             for step in steps
         ]
     return [future.result() for future in futures]
+
+
+def for_each(spark: SparkSession, step: Callable[[object], object], items: Iterable) -> None:
+    """Run ``step`` on every item, a few at a time, taking items only as they are needed."""
+    remaining, turn, done = iter(items), Lock(), object()
+
+    def take() -> object:
+        with turn:
+            return next(remaining, done)
+
+    def work() -> None:
+        for item in iter(take, done):
+            step(item)
+
+    run_together(spark, *[work] * MAX_THREADS)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meritflow.dumps.outline import (
@@ -91,8 +91,8 @@ def dump_literals(spark: SparkSession, source: ExamSource) -> DataFrame:
             mysql.is_long_hex(literal),
         )
     )
-    default = F.col("bit_default")
-    bits = column_lines(structure).where(default != "").select(
+    default = F.col("declared_default")
+    bits = column_lines(structure).where(default.rlike(r"\A[bB]'[01]++'\z")).select(
         "dump_file",
         "line_no",
         F.lit(1),
@@ -107,36 +107,46 @@ def dump_literals(spark: SparkSession, source: ExamSource) -> DataFrame:
 
 
 def dump_key_violations(spark: SparkSession, source: ExamSource) -> DataFrame:
-    """The values of a declared primary or unique key that a dump inserts more than once.
+    """The values of a declared primary or unique key that a dump inserts when it already has them.
 
-    A database would refuse all but the first such tuple, so they show a damaged or hand-edited
-    dump. Replacing a key is no violation, and a key that holds a null equals no other.
+    A database would refuse those ``n_refused`` inserts, so they show a damaged or hand-edited dump.
+    Numbers are compared as numbers. Replacing a key is no violation, but inserting it afterwards
+    is. A key that holds a null equals no other.
     """
     lines = Exam.open(spark, source).table("dump_lines")
     structure = outline(lines)
     definitions = materialize(table_definitions(structure))
     declared = F.transform("columns.name", mysql.folded)
     places = F.transform("key_columns", lambda name: F.array_position(declared, mysql.folded(name)))
+    is_number = "get(columns, int(place) - 1).type RLIKE '^(bigint|double|decimal)'"
     keys = (
         key_lines(structure)
         .join(definitions, list(TABLE_KEY))
-        .select(*TABLE_KEY, "is_primary", "key_columns", places.alias("places"))
+        .withColumn("places", places)
+        .withColumn("parts", F.expr(f"transform(places, place -> (place place, {is_number} number))"))
+        .select(*TABLE_KEY, "is_primary", "key_columns", "parts")
         .distinct()
     )
+
+    def key_value(part: Column) -> Column:
+        text = mysql.literal_text(F.get("literals", part["place"].cast("int") - 1))
+        return F.when(part["number"], mysql.canonical_number(text)).otherwise(text)
+
     tuples = checked_tuples(lines, structure, definitions, F.col("columns.name"))
-    inserts = materialize(tuples.drop("key", "text")).where("fault IS NULL AND verb = 'INSERT'")
-    key_literals = F.expr("transform(places, place -> get(literals, int(place) - 1))")
+    sound = materialize(tuples.drop("key", "text")).where("fault IS NULL")
+    opens_with_insert = "int(min_by(verb = 'INSERT', (line_no, tuple_no)))"
     return (
-        lookup_join(inserts, materialize(keys), TABLE_KEY)
-        .withColumn("key_values", F.transform(key_literals, mysql.literal_text))
+        lookup_join(sound, materialize(keys), TABLE_KEY)
+        .withColumn("key_values", F.transform("parts", key_value))
         .where("NOT exists(key_values, part -> part IS NULL)")
         .groupBy(*TABLE_KEY, "is_primary", "key_columns", "key_values")
         .agg(
-            F.expr("count(1) AS n_inserts"),
+            F.expr("count_if(verb = 'INSERT') AS n_inserts"),
+            F.expr(f"count_if(verb = 'INSERT') - {opens_with_insert} AS n_refused"),
             F.expr("min(line_no) AS first_line_no"),
             F.expr("max(line_no) AS last_line_no"),
         )
-        .where("n_inserts > 1")
+        .where("n_refused > 0")
     )
 
 

@@ -3,9 +3,10 @@
 Each run adds a version under ``<output>/imports`` for the dumps that no earlier run has loaded:
 
 * ``tables/<layout>/dumped_file=../dumped_table=..``: one Parquet table per dump and table;
-* ``quarantine``: cut lines and rejected tuples, with file and line;
+* ``quarantine``: cut lines, unreadable statements and rejected tuples, with file and line;
 * ``shortened_literals``: hex values that had to be cut to 64 bits;
-* ``ledger``: the counts of each table, and its columns.
+* ``ledger``: the counts of each table, and its columns with their declared and stored types;
+* ``dumps``: a checksum of each dump, so that a changed dump is never taken for a loaded one.
 
 A run that stops short commits nothing, so the next one loads the same dumps afresh.
 """
@@ -13,26 +14,28 @@ A run that stops short commits nothing, so the next one loads the same dumps afr
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from datetime import datetime
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from meritflow.concurrency import run_together
+from meritflow.concurrency import for_each, run_together
 from meritflow.dumps.outline import TABLE_KEY, outline, table_definitions
 from meritflow.dumps.tuples import (
     CUT_LINE,
     FIELD_COUNT,
+    Rivals,
     checked_tuples,
     quarantined,
-    surviving_tuples,
     typed_rows,
 )
-from meritflow.errors import MissingTableError
+from meritflow.errors import InputError, MissingTableError
 from meritflow.exam import Exam, ExamSource
-from meritflow.functions.constants import constant_table
-from meritflow.functions.mysql import is_hex, is_long_hex, storable_type
+from meritflow.functions import mysql
+from meritflow.functions.checksums import checksum
+from meritflow.functions.constants import constant, constant_table
 from meritflow.operators.joins import lookup_join
 from meritflow.schemas import DATABASE_PREFIX
 from meritflow.sources.tables import Source
@@ -54,31 +57,72 @@ def import_sql_dump(
 
     For each table, ``tuples = rejected + superseded + loaded``: a tuple is rejected for its number
     of fields, superseded by another with its primary key, or loaded. Lines that end inside a tuple
-    yield none and are counted apart.
+    yield none and are counted apart. A dump that has changed since it was loaded is refused.
     """
-    lines = Exam.open(spark, source).table("dump_lines")
-    imports = _imports(spark, output_folder(spark, output))
-    earlier = _ledger(spark, imports)
-    if earlier is None:
-        ledger = _import(lines, imports)
-    else:
-        known = earlier.select("dump_file").distinct()
-        new_lines = lookup_join(lines, known, ["dump_file"], "anti")
-        if not new_lines.isEmpty():
-            _import(new_lines, imports)
-        given = lines.select("dump_file").distinct()
-        ledger = _ledger(spark, imports).join(given, "dump_file", "semi")
+    ledger = load_dumps(Exam.open(spark, source).table("dump_lines"), output_folder(spark, output))
     return ledger.selectExpr(*TABLE_KEY, "size(columns) AS n_columns", *_COUNTS)
 
 
+@dataclass(frozen=True)
+class Layout:
+    """The surviving ``tuples`` of all tables that have the same ``columns``, in any order.
+
+    A tuple's ``literals`` follow ``columns``, which are sorted by name.
+    """
+
+    name: str
+    columns: list[Row]
+    tuples: DataFrame
+
+    def typed(self, *keep: str) -> DataFrame:
+        """The columns ``keep``, then a value for each of ``columns``, named ``value<i>``."""
+        literals = F.col("literals")
+        if any(column.default for column in self.columns):
+            defaults = constant([column.default for column in self.columns], "array<string>")
+            literals = F.zip_with(literals, defaults, lambda own, default: F.coalesce(own, default))
+        filled = self.tuples.withColumns({"listed": F.col("literals"), "literals": literals})
+        return typed_rows(filled, {f"value{i}": c.type for i, c in enumerate(self.columns)}, keep)
+
+
+def load_dumps(
+    lines: DataFrame,
+    output: str,
+    *,
+    fill_defaults: bool = False,
+    audit: Callable[[Layout, Version], object] | None = None,
+) -> DataFrame:
+    """Load the dumps that ``output`` lacks, and return the stored ledger of all the given ones.
+
+    ``audit`` may store more about each layout in the new version before that is committed.
+    """
+    spark, imports = lines.sparkSession, _imports(lines.sparkSession, output)
+    given = lines.groupBy("dump_file").agg(
+        checksum(["line_no", "line"]).alias("checksum"), F.lit(fill_defaults).alias("with_defaults")
+    )
+    known = _stored(spark, imports, "dumps")
+    if known is None:
+        return _import(lines, given, imports, fill_defaults, audit)
+    given = materialize(given)
+    changed = given.join(known, "dump_file", "semi").join(known, given.columns, "anti")
+    if dump := changed.first():
+        raise InputError(
+            f"{output} holds {dump.dump_file} with other lines, or another use of defaults; "
+            "load it under another name or into another folder"
+        )
+    new = materialize(given.join(known, "dump_file", "anti"))
+    if not new.isEmpty():
+        _import(lookup_join(lines, new, ["dump_file"], "semi"), new, imports, fill_defaults, audit)
+    return _stored(spark, imports, "ledger").join(given, "dump_file", "semi")
+
+
 def imported_table(spark: SparkSession, output: str, dump_file: str, table: str) -> DataFrame:
     """One imported table, with its columns in their declared order."""
-    ledger = _ledger(spark, _imports(spark, output))
+    ledger = _stored(spark, _imports(spark, output), "ledger")
     is_wanted = (F.col("dump_file") == dump_file) & (F.col("table_name") == table)
     entry = None if ledger is None else ledger.where(is_wanted).first()
     if entry is None:
         raise MissingTableError(f"no table {table!r} of dump {dump_file!r} in {output}")
-    schema = ", ".join(f"{_backticked(c.name)} {storable_type(c.type)}" for c in entry["columns"])
+    schema = ", ".join(f"{_backticked(c.name)} {c.stored_type}" for c in entry["columns"])
     if not entry.loaded:
         return constant_table(spark, [], schema)
     file_key, table_key = _FOLDER_KEY
@@ -111,70 +155,97 @@ def _imports(spark: SparkSession, output: str) -> Versions:
     return Versions(spark, f"{output}/imports")
 
 
-def _ledger(spark: SparkSession, imports: Versions) -> DataFrame | None:
-    ledgers = [f"{version.path}/ledger" for version in imports.committed()]
-    return spark.read.parquet(*ledgers) if ledgers else None
+def _stored(spark: SparkSession, imports: Versions, table: str) -> DataFrame | None:
+    """One of the tables that every import stores, over all imports so far."""
+    paths = [f"{version.path}/{table}" for version in imports.committed()]
+    return spark.read.parquet(*paths) if paths else None
 
 
-def _import(lines: DataFrame, imports: Versions) -> DataFrame:
+def _import(
+    lines: DataFrame,
+    dumps: DataFrame,
+    imports: Versions,
+    fill_defaults: bool,
+    audit: Callable[[Layout, Version], object] | None,
+) -> DataFrame:
     """Load ``lines`` as a new version and return its ledger.
 
-    Tables with the same columns, in any order, have one *layout* and are written by one job. So
-    the number of jobs follows the number of different table designs, not the number of dumps.
+    The tuples are stored once before the final write. Tables of one layout are written by one job,
+    so the number of jobs follows the number of different table designs, not the number of dumps.
     """
     spark, version = lines.sparkSession, imports.begin()
     with scratch_scope(spark):
-        structure = outline(lines)
-        definitions = materialize(
-            table_definitions(structure)
-            .selectExpr("*", "array_sort(columns) AS by_name")
-            .selectExpr("*", "sha1(to_json(by_name)) AS layout")
-        )
-        checked = materialize(checked_tuples(lines, structure, definitions, F.col("by_name.name")))
-        layout_of = definitions.select(*TABLE_KEY, "layout")
-        with_layout = lookup_join(checked, layout_of, TABLE_KEY)
-        kept = materialize(surviving_tuples(with_layout, ["layout"]), partition_by=["layout"])
-        layouts = definitions.groupBy("layout").agg(F.expr("min(columns) AS declared"))
+        structure, _ = run_together(spark, lambda: outline(lines), lambda: version.store("dumps", dumps))
+        definitions = materialize(_with_layouts(table_definitions(structure), fill_defaults))
+        tuples = checked_tuples(lines, structure, definitions, F.col("by_name.name"), ["layout"])
+        checked = materialize(tuples, partition_by=["layout"])
+        rivals = Rivals(checked)
+
+        def load(design: Row) -> None:
+            kept = rivals.survivors(checked.where(F.col("layout") == design.layout))
+            layout = Layout(design.layout, sorted(design.declared), kept)
+            _write_layout(layout, design.declared, version)
+            if audit:
+                audit(layout, version)
+
+        designs = definitions.groupBy("layout").agg(F.expr("min(columns) AS declared"))
         ledger, *_ = run_together(
             spark,
-            lambda: version.store("ledger", _count_tuples(definitions, checked, kept, version)),
+            lambda: version.store("ledger", _count_tuples(definitions, checked, rivals, version)),
+            lambda: for_each(spark, load, designs.where("size(declared) > 0").toLocalIterator()),
             lambda: version.store("quarantine", quarantined(checked)),
-            lambda: _report_shortened(kept, definitions, version),
-            *(partial(_write_layout, kept, layout, version) for layout in layouts.collect()),
+            lambda: _report_shortened(rivals.survivors(checked), definitions, version),
         )
     imports.commit(version)
     return ledger
 
 
-def _write_layout(kept: DataFrame, layout: Row, version: Version) -> None:
-    if not layout.declared:
-        return
-    by_name = {column.name: storable_type(column.type) for column in sorted(layout.declared)}
-    # In ranges, a large table spans many tasks while a small one makes a single file.
-    tuples = kept.where(F.col("layout") == layout.layout).repartitionByRange(*TABLE_KEY, "line_no")
-    filed = tuples.withColumnsRenamed(dict(zip(TABLE_KEY, _FOLDER_KEY)))
-    rows = typed_rows(filed, by_name, keep=_FOLDER_KEY).select(
-        *(_backticked(column.name) for column in layout.declared), *_FOLDER_KEY
+def _with_layouts(definitions: DataFrame, fill_defaults: bool) -> DataFrame:
+    """Settle each column's stored type and default, and name each table's ``layout``."""
+    now = datetime.now().isoformat(" ", "seconds")
+
+    def settled(column: Column) -> Column:
+        default = mysql.default_literal(column["default"] if fill_defaults else F.lit(""), now)
+        stored_type = mysql.storable_type(column["type"])
+        return column.withField("default", default).withField("stored_type", stored_type)
+
+    return (
+        definitions.withColumn("columns", F.transform("columns", settled))
+        .selectExpr("*", "array_sort(columns) AS by_name")
+        .selectExpr("*", "sha1(to_json(by_name)) AS layout")
     )
-    rows.write.parquet(f"{version.path}/tables/{layout.layout}", partitionBy=list(_FOLDER_KEY))
+
+
+def _write_layout(layout: Layout, declared: list[Row], version: Version) -> None:
+    for column in declared:
+        if column.stored_type != column.type:
+            logger.warning(
+                "column %s is %s, which Spark cannot hold; its numbers are stored as text",
+                column.name,
+                column.type,
+            )
+    values = (F.col(f"value{layout.columns.index(column)}").alias(column.name) for column in declared)
+    folders = (F.col(key).alias(folder) for key, folder in zip(TABLE_KEY, _FOLDER_KEY))
+    # Rebalanced, a large table spans many tasks while a small one makes a single file.
+    rows = layout.typed(*TABLE_KEY).hint("rebalance", *TABLE_KEY).select(*values, *folders)
+    rows.write.parquet(f"{version.path}/tables/{layout.name}", partitionBy=list(_FOLDER_KEY))
 
 
 def _count_tuples(
-    definitions: DataFrame, checked: DataFrame, kept: DataFrame, version: Version
+    definitions: DataFrame, checked: DataFrame, rivals: Rivals, version: Version
 ) -> DataFrame:
     read = checked.groupBy(*TABLE_KEY).agg(
         F.expr("count(tuple_no) AS tuples"),
         F.expr(f"count_if(fault = '{CUT_LINE}') AS cut_lines"),
         F.expr(f"count_if(fault = '{FIELD_COUNT}') AS rejected"),
     )
-    loaded = kept.groupBy(*TABLE_KEY).agg(
-        F.expr("sum(n_versions - 1) AS superseded"), F.expr("count(1) AS loaded")
-    )
+    beaten = rivals.repeated.groupBy(*TABLE_KEY).agg(F.expr("sum(n_versions - 1) AS superseded"))
     return (
         definitions.drop("by_name")
         .join(read, list(TABLE_KEY), "left")
-        .join(loaded, list(TABLE_KEY), "left")
-        .fillna(0, list(_COUNTS))
+        .join(beaten, list(TABLE_KEY), "left")
+        .fillna(0)
+        .withColumn("loaded", F.expr("tuples - rejected - superseded"))
         .withColumn("version", F.lit(version.name))
     )
 
@@ -183,7 +254,7 @@ def _report_shortened(kept: DataFrame, definitions: DataFrame, version: Version)
     """List the loaded hex values that lost digits. Binary columns take theirs whole."""
     long_values = kept.selectExpr(
         *TABLE_KEY, "line_no", "posexplode(literals) AS (i, literal)"
-    ).where(is_long_hex(F.col("literal")) & is_hex(F.col("literal")))
+    ).where(mysql.is_long_hex(F.col("literal")) & mysql.is_hex(F.col("literal")))
     shortened = (
         lookup_join(long_values, definitions.select(*TABLE_KEY, "by_name"), TABLE_KEY)
         .where("by_name[i].type != 'binary'")

@@ -8,27 +8,47 @@ without the bulk of the data, by carrying state forward within each file.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meritflow.functions.mysql import NAME, QUOTED, folded, names_in, target_type
+from meritflow.functions.mysql import (
+    NAME,
+    QUOTED,
+    QUOTED_NAME,
+    folded,
+    name_text,
+    names_in,
+    target_type,
+)
 from meritflow.operators.fill import fill_forward
 from meritflow.storage.scratch import materialize
 
 TABLE_KEY = ("dump_file", "table_name")
 
-# Groups: the verb, the table's name, and the column list if there is one.
+# Any such line begins a statement, whether or not the rest of its header can be read.
+STATEMENT_START = r"(?i)\A(?:INSERT|REPLACE)\b"
+
+# Groups: the table's name, and the column list if there is one.
 STATEMENT_HEADER = (
-    r"(?i)\A(INSERT|REPLACE)\s++(?:(?:LOW_PRIORITY|DELAYED|IGNORE)\s++)*+INTO\s*+"
-    rf"(?:`[^`]*+`\.)?{NAME}\s*+(\((?:[^`)]++|`[^`]*+`)*+\))?\s*+VALUES"
+    rf"{STATEMENT_START}\s*+(?:(?:LOW_PRIORITY|HIGH_PRIORITY|DELAYED|IGNORE|INTO)\b\s*+)*+"
+    rf'(?:{NAME}\.)?({NAME})\s*+(\((?:[^`")]++|{QUOTED_NAME})*+\))?\s*+VALUES?(?=\s*+(?:\(|\z))'
 )
 TUPLE_LINE = r"(?i)\A\s*+\((?!\s*+PARTITION\b)"
 
 _TRIGGER_START = r"(?is)\A/\*(?>.*?\bCREATE\b).*?\bTRIGGER\b"
 _TRIGGER_END = r"(?i)\A\s*+END\s*+\*/\s*+;;|\*/\s*+;;\s*+\z"
 _VIEW_STUB_START = r"(?is)\A/\*.*?\bCREATE\s++TABLE\b"
-_TABLE_START = rf"(?i)\ACREATE\s++(?:TEMPORARY\s++)?TABLE\b[^`]*+(?:`[^`]*+`\.)?{NAME}"
-_COLUMN = rf"\A\s++{NAME}\s*+(\w*+)\s*+(?:\(([\d\s,]*+)\))?"
-_KEY = r"(?i)\A\s++(?:CONSTRAINT\s++`[^`]*+`\s++)?(PRIMARY|UNIQUE)\b(?:[^(`]++|`[^`]*+`)*+"
-_KEY_COLUMNS = r"\(((?:[^()`]++|`[^`]*+`|\(\d++\))*+)\)"
-_BIT_DEFAULT = rf"(?i)\A(?:`[^`]*+`|{QUOTED}|(?!DEFAULT\s++b')[^`'])*+DEFAULT\s++(b'[01]++')"
+_TABLE_START = (
+    r"(?i)\ACREATE\s++(?:TEMPORARY\s++)?TABLE\b\s*+(?:(?:IF\s++NOT\s++EXISTS\b|/\*.*?\*/)\s*+)?"
+    rf"(?:{NAME}\.)?({NAME})"
+)
+
+# The words that open a line of a table's block that declares no column.
+_NOT_A_COLUMN = "PRIMARY|UNIQUE|KEY|INDEX|FULLTEXT|SPATIAL|CONSTRAINT|FOREIGN|CHECK|PARTITION"
+_COLUMN = rf"(?i)\A\s++(?!(?:{_NOT_A_COLUMN})\b)({NAME})\s*+(\w*+)\s*+(?:\(([\d\s,]*+)\))?"
+_KEY = rf'(?i)\A\s++(?:CONSTRAINT\s++(?:{NAME}\s++)?)?(PRIMARY|UNIQUE)\b(?:[^(`"]++|{QUOTED_NAME})*+'
+_KEY_COLUMNS = rf'\(((?:[^()`"]++|{QUOTED_NAME}|\(\d++\))*+)\)'
+_DEFAULT = (
+    rf"""(?i)\A\s*+{NAME}(?:{QUOTED_NAME}|{QUOTED}|(?!\bDEFAULT\b)[^`"'])*+DEFAULT[\s(]*+"""
+    rf"(b?(?:{QUOTED})++|[+-]?[\d.][\w.+-]*+|(?:NULL|TRUE|FALSE|CURRENT_TIMESTAMP|LOCALTIME\w*+|NOW)\b)"
+)
 
 
 def outline(lines: DataFrame) -> DataFrame:
@@ -42,11 +62,11 @@ def outline(lines: DataFrame) -> DataFrame:
     line = F.col("line")
     header = F.struct(
         F.expr("if(left(line, 1) IN ('R', 'r'), 'REPLACE', 'INSERT') AS verb"),
-        F.regexp_extract(line, STATEMENT_HEADER, 2).alias("table_name"),
-        names_in(F.regexp_extract(line, STATEMENT_HEADER, 3)).alias("listed"),
+        F.regexp_extract(line, STATEMENT_HEADER, 1).alias("table_name"),
+        F.regexp_extract(line, STATEMENT_HEADER, 2).alias("listed"),
     )
     markers = {
-        "statement": F.when(line.rlike(STATEMENT_HEADER), header),
+        "statement": F.when(line.rlike(STATEMENT_START), header),
         "definition": F.when(line.rlike(r"\A\s++[^(]"), line),
         "opens": F.when(line.rlike(_TABLE_START), F.regexp_extract(line, _TABLE_START, 1)),
         "in_stub": F.when(line.startswith(")"), False).when(line.rlike(_VIEW_STUB_START), True),
@@ -58,10 +78,9 @@ def outline(lines: DataFrame) -> DataFrame:
         "dump_file", "line_no + 0.5D AS position", "false AS in_trigger"
     )
     # Any structural line but an indented one ends a table's block; '' stands for no table.
-    block = "coalesce(opens, if(definition IS NULL, '', NULL)) AS block"
-    events = marked.selectExpr("*", "double(line_no) AS position", block).unionByName(
-        trigger_ends, allowMissingColumns=True
-    )
+    block = F.coalesce(name_text(F.col("opens")), F.when(F.isnull("definition"), ""))
+    placed = marked.withColumns({"position": F.expr("double(line_no)"), "block": block})
+    events = placed.unionByName(trigger_ends, allowMissingColumns=True)
     states = fill_forward(events, ["dump_file"], "position", ["in_trigger", "in_stub", "block"])
     return materialize(
         states.selectExpr(
@@ -73,12 +92,13 @@ def outline(lines: DataFrame) -> DataFrame:
 
 
 def column_lines(structure: DataFrame) -> DataFrame:
-    """The declared columns: ``column_name``, ``target_type`` and any ``bit_default`` literal."""
+    """The declared columns: ``column_name``, ``target_type`` and ``declared_default`` or ''."""
     return (
         _table_blocks(structure)
         .where(F.col("definition").rlike(_COLUMN))
         .withColumns(
             {
+                "name": F.regexp_extract("definition", _COLUMN, 1),
                 "declared": folded(F.regexp_extract("definition", _COLUMN, 2)),
                 "digits": F.regexp_extract("definition", _COLUMN, 3),
             }
@@ -86,9 +106,9 @@ def column_lines(structure: DataFrame) -> DataFrame:
         .select(
             *TABLE_KEY,
             "line_no",
-            F.regexp_extract("definition", _COLUMN, 1).alias("column_name"),
+            name_text(F.col("name")).alias("column_name"),
             target_type("declared", "digits").alias("target_type"),
-            F.regexp_extract("definition", _BIT_DEFAULT, 1).alias("bit_default"),
+            F.regexp_extract("definition", _DEFAULT, 1).alias("declared_default"),
         )
     )
 
@@ -109,9 +129,10 @@ def key_lines(structure: DataFrame) -> DataFrame:
 
 
 def table_definitions(structure: DataFrame) -> DataFrame:
-    """One row per table, with its ``columns`` (``name`` and ``type``) and its ``primary_key``.
+    """One row per table, with its ``columns`` and its ``primary_key``.
 
-    The lists are short: MySQL allows a table 4,096 columns.
+    A column has a ``name``, a ``type`` and its ``default`` as written. The lists are short: MySQL
+    allows a table 4,096 columns.
     """
     parts = (
         _table_blocks(structure)
@@ -120,18 +141,26 @@ def table_definitions(structure: DataFrame) -> DataFrame:
         .unionByName(column_lines(structure), allowMissingColumns=True)
         .unionByName(key_lines(structure), allowMissingColumns=True)
     )
-    declared = """array_sort(collect_list((line_no, column_name, target_type))
+    declared = """array_sort(collect_list((line_no, column_name, target_type, declared_default))
                              FILTER (WHERE column_name IS NOT NULL))"""
+    column = "(c.column_name name, c.target_type type, c.declared_default `default`)"
     return parts.groupBy(*TABLE_KEY).agg(
-        F.expr(f"transform({declared}, c -> (c.column_name name, c.target_type type)) AS columns"),
+        F.expr(f"transform({declared}, c -> {column}) AS columns"),
         F.expr("flatten(collect_list(key_columns) FILTER (WHERE is_primary)) AS primary_key"),
     )
 
 
 def statements(structure: DataFrame) -> DataFrame:
-    """The statements that hold data: ``verb``, ``table_name`` and the ``listed`` column names."""
+    """The statements that hold data: ``verb``, ``table_name`` and the ``listed`` column names.
+
+    The table's name is null if the statement's header cannot be read.
+    """
     return structure.where("statement IS NOT NULL AND NOT hidden").select(
-        "dump_file", "line_no", "statement.*"
+        "dump_file",
+        "line_no",
+        "statement.verb",
+        name_text(F.expr("nullif(statement.table_name, '')")).alias("table_name"),
+        names_in(F.col("statement.listed")).alias("listed"),
     )
 
 

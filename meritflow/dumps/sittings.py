@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from meritflow.concurrency import run_together
 from meritflow.dumps.outline import outline, table_definitions
-from meritflow.dumps.tuples import checked_tuples, quarantined, surviving_tuples, typed_rows
+from meritflow.dumps.tuples import Rivals, checked_tuples, quarantined, typed_rows
 from meritflow.exam import Exam, ExamSource, as_roster
 from meritflow.functions.constants import lookup
 from meritflow.plans.marks import candidate_marks
@@ -79,6 +79,14 @@ def results_from_dump(
     return results
 
 
+def dumped_candidates(exam: Exam) -> DataFrame:
+    """The students of every dumped sitting with their marks, as by ``candidate_marks``."""
+    tables = ("students", "marks")
+    checked = _exam_tuples(exam.table("dump_lines"), tables)
+    students, marks = run_together(exam.spark, *(partial(_exam_table, checked, t) for t in tables))
+    return candidate_marks(as_roster(students), marks, cohort=["dump_file"])
+
+
 def _store_by_dump(version: Version, table: str, rows: DataFrame) -> DataFrame:
     """Write rows that start with the dump and a key into a folder per dump.
 
@@ -105,5 +113,5 @@ def _exam_tuples(lines: DataFrame, tables: Sequence[str]) -> DataFrame:
 
 
 def _exam_table(checked: DataFrame, table: str, extra: Sequence[str] = ()) -> DataFrame:
-    tuples = surviving_tuples(checked.where(F.col("table_name") == DATABASE_PREFIX + table))
-    return typed_rows(tuples, TABLES[table], keep=["dump_file", *extra])
+    tuples = checked.where(F.col("table_name") == DATABASE_PREFIX + table)
+    return typed_rows(Rivals(tuples).survivors(tuples), TABLES[table], keep=["dump_file", *extra])

@@ -1,4 +1,4 @@
--- Key values that are inserted more than once.
+-- Key values that are inserted after another tuple had them.
 -- uses: judged_tuples, dump_fields
 WITH declared_keys AS (
     SELECT DISTINCT dump_file, table_name,
@@ -6,21 +6,33 @@ WITH declared_keys AS (
            regexp_extract_all(line[strpos(line, ' (`'):], '`([^`]*)`', 1) AS key_columns
     FROM definition_lines
     WHERE trim(line) ILIKE 'PRIMARY KEY%' OR trim(line) ILIKE 'UNIQUE%'
-), inserted AS (
-    SELECT dump_file, table_name, line_no, map(names, list(decoded ORDER BY field_no)) AS cell
+), compared AS (
+    SELECT dump_file, table_name, line_no, tuple_no, verb,
+           map(list(column_name ORDER BY field_no),
+               list(if(target_type = 'bigint',
+                       coalesce(try_cast(decoded AS BIGINT)::VARCHAR, decoded),
+                       decoded) ORDER BY field_no)) AS cell
     FROM judged_tuples
     JOIN dump_tuples USING (dump_file, table_name, line_no, tuple_no)
     JOIN dump_fields USING (dump_file, line_no, tuple_no)
-    WHERE fits AND verb = 'INSERT'
-    GROUP BY dump_file, table_name, line_no, tuple_no, names
+    JOIN dump_schema USING (dump_file, table_name)
+    WHERE fits AND column_name = names[field_no]
+    GROUP BY dump_file, table_name, line_no, tuple_no, verb
+), keyed AS (
+    SELECT *, list_transform(key_columns, lambda name: cell[name]) AS key_values
+    FROM compared
+    JOIN declared_keys USING (dump_file, table_name)
 )
 SELECT dump_file, table_name, is_primary, key_columns, key_values,
-       count(*) AS n_inserts, min(line_no) AS first_line_no, max(line_no) AS last_line_no
+       count(*) FILTER (verb = 'INSERT') AS n_inserts,
+       count(*) FILTER (verb = 'INSERT' AND turn > 1) AS n_refused,
+       min(line_no) AS first_line_no, max(line_no) AS last_line_no
 FROM (
-    SELECT *, list_transform(key_columns, lambda name: cell[name]) AS key_values
-    FROM inserted
-    JOIN declared_keys USING (dump_file, table_name)
+    SELECT *, row_number() OVER (
+        PARTITION BY dump_file, table_name, is_primary, key_columns, key_values
+        ORDER BY line_no, tuple_no) AS turn
+    FROM keyed
 )
 WHERE list_count(key_values) = len(key_columns)
 GROUP BY ALL
-HAVING count(*) > 1
+HAVING n_refused > 0

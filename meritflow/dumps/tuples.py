@@ -7,14 +7,22 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meritflow.dumps.outline import STATEMENT_HEADER, TABLE_KEY, TUPLE_LINE, statements
+from meritflow.dumps.outline import (
+    STATEMENT_HEADER,
+    STATEMENT_START,
+    TABLE_KEY,
+    TUPLE_LINE,
+    statements,
+)
 from meritflow.functions.mysql import fields_of, folded, literal_text, tuples_of, typed_value
 from meritflow.operators.fill import fill_forward
-from meritflow.operators.joins import lookup_join
+from meritflow.operators.joins import lookup_join, measured_bytes
+from meritflow.storage.scratch import materialize
 
 # Why a line or a tuple is set aside.
 CUT_LINE = "cut_line"
 NO_STATEMENT = "no_statement"
+UNREADABLE_STATEMENT = "unreadable_statement"
 UNKNOWN_TABLE = "unknown_table"
 FIELD_COUNT = "field_count"
 
@@ -23,12 +31,14 @@ def split_tuples(lines: DataFrame, structure: DataFrame, headers: DataFrame) ->
     """One row per tuple, with ``tuple_no``, raw ``fields`` and the columns of its statement.
 
     ``headers`` has a row for each statement of the outline ``structure``. A line that yields no
-    tuples because it is cut, or precedes all statements, gets one row with a ``fault``. ``text`` is
-    the tuple or that line. A filter on the statement's columns is applied before any splitting.
+    tuples because it is cut, precedes all statements or belongs to an unreadable one, gets one row
+    with a ``fault``. ``text`` is the tuple or that line. A filter on the statement's columns is
+    applied before any splitting.
     """
     described = [column for column in headers.columns if column not in ("dump_file", "line_no")]
     starts = headers.select("dump_file", "line_no", F.struct(*described).alias("statement"))
     fault = f"""CASE WHEN statement IS NULL THEN '{NO_STATEMENT}'
+                     WHEN statement.table_name IS NULL THEN '{UNREADABLE_STATEMENT}'
                      WHEN try_element_at(tuples, -1) = '' THEN '{CUT_LINE}' END"""
     return (
         _data_lines(lines, structure, starts)
@@ -49,16 +59,22 @@ def split_tuples(lines: DataFrame, structure: DataFrame, headers: DataFrame) ->
 
 
 def checked_tuples(
-    lines: DataFrame, structure: DataFrame, definitions: DataFrame, wanted: Column
+    lines: DataFrame,
+    structure: DataFrame,
+    definitions: DataFrame,
+    wanted: Column,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """Tuples checked against their table, with their fields put into a given order.
 
     ``wanted`` is an expression over ``definitions``: the names of the columns to load, or null to
     pass over a table. Each tuple gets those fields as ``literals``, null for a column that its
     statement omits, and its primary ``key``. Names are matched once per statement, not per tuple.
+    The ``carried`` columns of ``definitions`` are passed on.
     """
     tables = definitions.select(
         *TABLE_KEY,
+        *carried,
         F.transform("columns.name", folded).alias("declared"),
         F.transform("primary_key", folded).alias("primary_key"),
         F.transform(wanted, folded).alias("wanted"),
@@ -72,6 +88,7 @@ def checked_tuples(
             "line_no",
             "table_name",
             "verb",
+            *carried,
             "if(declared IS NULL, NULL, size(named)) AS width",
             "transform(wanted, name -> int(array_position(named, name)) - 1) AS places",
             "transform(primary_key, name -> int(array_position(named, name)) - 1) AS key_places",
@@ -85,6 +102,7 @@ def checked_tuples(
             "line_no",
             "tuple_no",
             "verb",
+            *carried,
             f"""CASE WHEN fault IS NOT NULL THEN fault
                      WHEN width IS NULL THEN '{UNKNOWN_TABLE}'
                      WHEN size(fields) != width THEN '{FIELD_COUNT}' END AS fault""",
@@ -105,25 +123,39 @@ def quarantined(tuples: DataFrame) -> DataFrame:
     )
 
 
-def surviving_tuples(checked: DataFrame, table_columns: Sequence[str] = ()) -> DataFrame:
-    """For each primary key, the last ``REPLACE`` tuple or, failing that, the first ``INSERT``.
+class Rivals:
+    """The primary keys that several of the stored ``checked`` tuples have, and which tuple wins.
 
-    ``n_versions`` counts the key's tuples. Tuples without a complete key are all kept.
-    ``table_columns`` are the same throughout a table, and are passed on.
+    That is the last ``REPLACE`` or, failing that, the first ``INSERT``. Winners are picked from
+    keys and places alone, so the tuples' values are not shuffled for it. ``repeated`` has one row
+    per such key, with its ``n_versions``.
     """
-    table = [*TABLE_KEY, *table_columns]
-    keyed = "size(key) > 0 AND NOT exists(key, part -> part IS NULL)"
-    precedence = "if(verb = 'REPLACE', (line_no a, tuple_no b), (-line_no a, -tuple_no b))"
-    return (
-        checked.where("fault IS NULL")
-        .groupBy(*table, "key", F.expr(f"if({keyed}, NULL, (line_no, tuple_no)) AS position"))
-        .agg(
-            F.expr(f"max_by((line_no, literals), {precedence}) AS kept"),
-            F.expr("count(1) AS n_versions"),
-        )
-        .select(*table, "kept.*", "n_versions")
+
+    _KEY = (*TABLE_KEY, "key")
+    _PRECEDENCE = (
+        "if(verb = 'REPLACE', 1, -1) * (CAST(line_no AS decimal(19, 0)) * 4294967296 + tuple_no)"
     )
 
+    def __init__(self, checked: DataFrame) -> None:
+        self.repeated = materialize(
+            checked.where("fault IS NULL AND size(key) > 0 AND size(array_compact(key)) = size(key)")
+            .groupBy(*self._KEY)
+            .agg(F.expr(f"max({self._PRECEDENCE}) AS winner"), F.expr("count(1) AS n_versions"))
+            .where("n_versions > 1")
+        )
+        self._bytes = measured_bytes(self.repeated)
+
+    def survivors(self, checked: DataFrame) -> DataFrame:
+        """Those of the tuples that a table ends up with. All without a complete key are kept."""
+        sound = checked.where("fault IS NULL")
+        return (
+            lookup_join(sound, self.repeated, self._KEY, "left", known_bytes=self._bytes)
+            .where(f"winner IS NULL OR winner = {self._PRECEDENCE}")
+            .selectExpr(
+                *TABLE_KEY, "line_no", "tuple_no", "literals", "coalesce(n_versions, 1) AS n_versions"
+            )
+        )
+
 
 def typed_rows(tuples: DataFrame, columns: Mapping[str, str], keep: Sequence[str]) -> DataFrame:
     """Turn ``literals`` into ``columns``, which maps names to types in the same order."""
@@ -142,7 +174,7 @@ def _data_lines(lines: DataFrame, structure: DataFrame, starts: DataFrame) -> Da
     the lines that continue a statement go through a window, where many are held at a time.
     """
     place = ["dump_file", "line_no"]
-    opening = lines.where(F.col("line").rlike(STATEMENT_HEADER)).repartition(*place)
+    opening = lines.where(F.col("line").rlike(STATEMENT_START)).repartition(*place)
     events = (
         lines.where(F.col("line").rlike(TUPLE_LINE))
         .unionByName(starts, allowMissingColumns=True)

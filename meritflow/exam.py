@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
+from hashlib import sha256
 from os import PathLike
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meritflow.concurrency import run_together
+from meritflow.functions.checksums import checksum
+from meritflow.schemas import TABLES
 from meritflow.scheme import Curriculum, Scheme, read_curriculum, read_subjects
 from meritflow.sources.tables import FrameSource, Source, as_source, conform
 
@@ -31,6 +37,8 @@ class Exam:
         self.source = as_source(source)
         self._given_scheme = scheme
         self._tables: dict[str, DataFrame] = {}
+        self._checksums: dict[str, str] = {}
+        self._summing = Lock()
 
     @classmethod
     def open(cls, spark: SparkSession, source: ExamSource) -> Exam:
@@ -40,7 +48,7 @@ class Exam:
     def table(self, name: str) -> DataFrame:
         """An input table under its declared schema."""
         if name not in self._tables:
-            self._tables[name] = conform(self.source.read(self.spark, name), name)
+            self._tables.setdefault(name, conform(self.source.read(self.spark, name), name))
         return self._tables[name]
 
     def with_table(self, name: str, rows: DataFrame) -> Exam:
@@ -51,6 +59,19 @@ class Exam:
         """Open several tables side by side, as listing each one's files takes a while."""
         run_together(self.spark, *(partial(self.table, name) for name in tables))
 
+    def fingerprint(self, *tables: str) -> dict[str, str]:
+        """A checksum of the rules and of each table's rows, by which results know their input.
+
+        It takes one scan of a table, and depends neither on its place nor on the order of its rows.
+        """
+        with self._summing:
+            if unread := [name for name in tables if name not in self._checksums]:
+                self.prefetch(*unread)
+                sums = (self.table(t).select(F.lit(t), checksum(TABLES[t])) for t in unread)
+                self._checksums.update(reduce(DataFrame.union, sums).collect())
+        rules = json.dumps(self.scheme.to_record(), sort_keys=True)
+        return {"rules": sha256(rules.encode()).hexdigest()} | {t: self._checksums[t] for t in tables}
+
     @cached_property
     def roster(self) -> DataFrame:
         """The students table, with ``subject_group_id`` under its plainer name ``stream``."""

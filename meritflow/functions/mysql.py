@@ -4,6 +4,7 @@ Every repetition in these patterns is possessive. They therefore run in linear t
 stack, also on lines of many megabytes.
 """
 
+import re
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -11,8 +12,12 @@ from pyspark.sql import functions as F
 
 # A doubled quote needs no rule of its own here: it reads as two strings back to back.
 QUOTED = r"'(?:[^'\\]++|\\(?s:.))*+'"
-NAME = r"`((?:[^`]++|``)*+)`"
 
+# A name stands in backticks, in double quotes, or bare.
+QUOTED_NAME = r'`(?:[^`]++|``)*+`|"(?:[^"]++|"")*+"'
+NAME = rf"(?:{QUOTED_NAME}|[\w$\P{{ASCII}}]++)"
+
+_LISTED_NAME = rf"\G[\s(,]*+({NAME})[^,]*+"
 _TUPLE = rf"\G[\s,]*+\((?:((?:[^')]++|{QUOTED})*+\))|(?s:.*+))"
 _FIELD = rf"\G(?!\A\s*+\))\s*+((?:[^',)\s]++|{QUOTED}|\s++(?![,)]))*+)\s*+[,)]"
 _HEX = r"\A0x[0-9A-Fa-f]++\z"
@@ -34,6 +39,7 @@ _DECLARED_TYPES = {
     "binary": ("binary", "varbinary", "tinyblob", "blob", "mediumblob", "longblob"),
 }
 _DECIMAL_TYPES = ("decimal", "numeric", "dec", "fixed")
+_DECIMAL_DIGITS = r"decimal\((\d+),(\d+)\)"
 _MAX_DECIMAL_DIGITS = 38
 
 
@@ -50,9 +56,15 @@ def fields_of(tuple_text: str) -> Column:
     return F.regexp_extract_all(tuple_text, F.lit(_FIELD))
 
 
-def names_in(text: Column) -> Column:
-    """The backticked names in a piece of text, in order."""
-    return F.regexp_extract_all(text, F.lit(NAME))
+def name_text(name: Column) -> Column:
+    """A match of :data:`NAME` without its quotes."""
+    quote, inner = F.left(name, F.lit(1)), F.substring(name, 2, F.length(name) - 2)
+    return F.when(quote.isin("`", '"'), F.replace(inner, F.repeat(quote, 2), quote)).otherwise(name)
+
+
+def names_in(column_list: Column) -> Column:
+    """The names in a list such as ``(a, `b`(10) DESC)``, in order and without their quotes."""
+    return F.transform(F.regexp_extract_all(column_list, F.lit(_LISTED_NAME)), name_text)
 
 
 def folded(word: Column) -> Column:
@@ -111,8 +123,26 @@ def literal_text(literal: Column) -> Column:
     )
 
 
+def canonical_number(text: Column) -> Column:
+    """A number's text without a plus sign or idle zeros, so that ``007`` and ``7.0`` are ``7``."""
+    return F.regexp_replace(text, r"\A\s*+(?:\+|(-))?0*(\d++)(?:\.0*+|(\.\d*[1-9])0*+)?\s*+\z", "$1$2$3")
+
+
+def default_literal(default: Column, now: str) -> Column:
+    """A column's declared default as a literal that a tuple could hold; null if there is none."""
+    return (
+        F.when(default.rlike(r"\A[bB]'"), bit_value(default))
+        .when(default.rlike(r"(?i)\A(?:CURRENT_TIMESTAMP|LOCALTIME|NOW)"), F.lit(f"'{now}'"))
+        .when(folded(default).isin("true", "false"), (folded(default) == "true").cast("int").cast("string"))
+        .when(~folded(default).isin("", "null"), default)
+    )
+
+
 def typed_value(literal: str, text: str, target: str) -> Column:
     """A literal, given with its :func:`literal_text`, as type ``target``; null if it is unfit."""
+    if (digits := re.fullmatch(_DECIMAL_DIGITS, target)) and int(digits[1]) > _MAX_DECIMAL_DIGITS:
+        fits = _has_whole_digits_within(text, int(digits[1]) - int(digits[2]))
+        return F.expr(f"if({fits}, trim({text}), NULL)")
     cast = f"try_cast({text} AS {target})"
     exact = f"try_cast({text} AS decimal(38, 18))"
     forms = {
@@ -135,7 +165,15 @@ def target_type(declared: str, digits: str) -> Column:
     return cases.otherwise("string")
 
 
-def storable_type(target: str) -> str:
-    """``target``, unless it is a decimal too wide for Spark, whose digits are then kept as text."""
-    precision = target.removeprefix("decimal(").partition(",")[0]
-    return "string" if precision.isdigit() and int(precision) > _MAX_DECIMAL_DIGITS else target
+def storable_type(target: Column) -> Column:
+    """``target``, unless it is a decimal too wide for Spark, which is checked and kept as text."""
+    precision = F.regexp_extract(target, _DECIMAL_DIGITS, 1).try_cast("int")
+    return F.when(precision > _MAX_DECIMAL_DIGITS, "string").otherwise(target)
+
+
+def _has_whole_digits_within(text: str, digits: int) -> str:
+    """Whether a text is a number with at most that many digits before the point."""
+    plain = rf"\A *+[+-]?(?=\.?\d)0*+\d{{0,{digits}}}+(?:\.\d*+)? *+\z"
+    scientific = r"\A *+[+-]?[\d.]++[eE][+-]?\d++ *+\z"
+    in_range = f"abs(try_cast({text} AS double)) < 1e{digits}"
+    return f"{text} RLIKE r'{plain}' OR {text} RLIKE r'{scientific}' AND {in_range}"

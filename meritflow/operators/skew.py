@@ -1,7 +1,7 @@
 """Finding oversized groups, and cutting them into pieces of about one task's share.
 
-Cut points come from a sample of bounded size. They only decide which task gets which rows: an
-unlucky sample makes tasks uneven, but never changes a result.
+Cut points come from a sample. They only decide which task gets which rows: an unlucky sample makes
+tasks uneven, but never changes a result.
 """
 
 from __future__ import annotations
@@ -25,10 +25,12 @@ TASK = "_task"
 IS_CUT = "_is_cut"
 SALT = "_salt"
 
-# Together these bound the sample at about half a million keys, whatever the size of the table.
-MAX_PIECES = 16_384
 SAMPLES_PER_PIECE = 32
 
+# A larger sample is sorted by the executors, which pass on only two keys for each task to be run.
+MAX_COLLECTED_SAMPLE = 500_000
+_THINNED_PER_PIECE = 2
+
 # A table just too large to be called small is cut into at most this many pieces.
 _FEWEST_PIECES = 8
 
@@ -168,9 +170,17 @@ def _sample(
     total_rows = keys.count() if total_rows is None else total_rows
     if total_rows <= (piece_rows or SMALL_TABLE_ROWS.of(spark)):
         return [], 1
-    piece_rows = max(piece_rows or task_share(spark, total_rows), 1 + total_rows // MAX_PIECES)
+    piece_rows = piece_rows or task_share(spark, total_rows)
     per_piece = min(SAMPLES_PER_PIECE, piece_rows)
-    return keys.sample(fraction=per_piece / piece_rows, seed=0).collect(), per_piece
+    sample = keys.sample(fraction=per_piece / piece_rows, seed=0)
+    if total_rows * per_piece // piece_rows <= MAX_COLLECTED_SAMPLE:
+        return sample.collect(), per_piece
+    stride = max(per_piece // _THINNED_PER_PIECE, 1)
+    names = [f"key{i}" for i in range(len(keys.columns))]
+    ordered = sample.toDF(*names).orderBy(*names).withColumn("place", F.monotonically_increasing_id())
+    # Starting in the middle of a stride makes up, on average, for the end of each partition.
+    thinned = ordered.where(F.col("place") % 2**33 % stride == stride // 2)
+    return thinned.drop("place").collect(), per_piece // stride
 
 
 def _oversized_groups(sample: list[Row], per_piece: int) -> dict[int, int]:

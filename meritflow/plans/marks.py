@@ -27,11 +27,12 @@ from meritflow.schemas import (
 from meritflow.scheme import Curriculum
 
 
-def settle_marks(marks: DataFrame, cohort: Sequence[str] = ()) -> DataFrame:
+def settle_marks(marks: DataFrame, cohort: Sequence[str] = (), *, varies: bool = False) -> DataFrame:
     """Reduce the marks table to one row per candidate, with a flag ``conflicting``.
 
     Rows that agree in all six marks count once, with each paper's latest entry time. If they
-    disagree, nobody can tell which is right, so the candidate has no marks and is flagged.
+    disagree, nobody can tell which is right, so the candidate has no marks and is flagged. On
+    request, a flag ``varies`` tells whether the rows differ in anything at all, times included.
 
     It is a single hash aggregate with fixed-width state, so copies collapse before the shuffle.
     """
@@ -40,30 +41,23 @@ def settle_marks(marks: DataFrame, cohort: Sequence[str] = ()) -> DataFrame:
     disagree = " OR ".join(f"min({mark}) != max({mark})" for mark in filled.values())
     values = [f"nanvl(min({mark}), NULL) AS {column}" for column, mark in filled.items()]
     times = [f"max({column}) AS {column}" for column in TIME_COLUMNS]
+    flags = {"conflicting": disagree}
+    if varies:
+        other_times = (f"min({c}) != max({c}) OR count({c}) NOT IN (0, count(1))" for c in TIME_COLUMNS)
+        flags["varies"] = f"({' OR '.join([disagree, *other_times])}) IS TRUE"
+    tests = [f"{test} AS {flag}" for flag, test in flags.items()]
     return (
         marks.groupBy(*cohort, "index_no")
-        .agg(*map(F.expr, [f"{disagree} AS conflicting", *values, *times]))
+        .agg(*map(F.expr, [*tests, *values, *times]))
         .selectExpr(
             *cohort,
             "index_no",
             *(f"if(conflicting, NULL, {name}) AS {name}" for name in MARK_COLUMNS + TIME_COLUMNS),
-            "conflicting",
+            *flags,
         )
     )
 
 
-def sole_versions(marks: DataFrame) -> DataFrame:
-    """One row per candidate, which is their marks row unless the flag ``varies`` is set.
-
-    It is set if their rows differ in anything at all, an entry time included.
-    """
-    columns = MARK_COLUMNS + TIME_COLUMNS
-    differs = (f"min({c}) != max({c}) OR count({c}) NOT IN (0, count(1))" for c in columns)
-    values = (f"min({column}) AS {column}" for column in columns)
-    varies = f"({' OR '.join(differs)}) IS TRUE AS varies"
-    return marks.groupBy("index_no").agg(*map(F.expr, [*values, varies]))
-
-
 def conflicting_rows(marks: DataFrame, settled: DataFrame) -> DataFrame:
     """Every stored row of the candidates whom the materialized ``settled`` flags as conflicting."""
     flagged = settled.where("conflicting").select("index_no")
@@ -77,19 +71,22 @@ def candidate_marks(
     *,
     cohort: Sequence[str] = (),
     orphans: bool = False,
+    entry_times: bool = False,
 ) -> DataFrame:
     """Each student's ``stream``, chosen roster ``attributes`` and six settled marks.
 
     With ``orphans``, marks that belong to no student stay too, and the flags ``registered`` and
     ``conflicting`` tell the cases apart. ``cohort`` names columns that separate several exams.
+    ``entry_times`` adds those, and ``varies`` as in :func:`settle_marks`, null without a marks row.
     """
     keys = [*cohort, "index_no"]
     students = roster.select(*keys, "stream", *attributes)
     joined = students.selectExpr("*", "true AS registered").join(
-        settle_marks(marks, cohort), keys, "full" if orphans else "left"
+        settle_marks(marks, cohort, varies=entry_times), keys, "full" if orphans else "left"
     )
     flags = [f"{flag} IS TRUE AS {flag}" for flag in ("registered", "conflicting") if orphans]
-    return joined.selectExpr(*students.columns, *MARK_COLUMNS, *flags)
+    entry = [*TIME_COLUMNS, "varies"] if entry_times else []
+    return joined.selectExpr(*students.columns, *MARK_COLUMNS, *flags, *entry)
 
 
 def with_totals(candidates: DataFrame, division: str = "real") -> DataFrame:

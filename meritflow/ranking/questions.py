@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from meritflow.concurrency import run_together
 from meritflow.errors import InputError, MissingTableError
 from meritflow.exam import Exam, ExamSource
-from meritflow.ranking.run import stored_ranking
+from meritflow.ranking.run import matching_ranking
 from meritflow.sinks.sheets import Export
 from meritflow.storage.scratch import materialize
 
@@ -54,12 +54,13 @@ def sql_over_stages(
     The text may name the input tables and the stages ``final_marks``, ``subject_marks``,
     ``subject_scores``, ``stream_scores``, ``stream_ranks`` and ``final_results``. Markers such as
     ``:subject`` are bound to ``parameters``, never pasted in. The sheet keeps the answer's order.
+    The stages always belong to the input as it is now: if no stored ranking does, it is ranked.
     The default question breaks one subject's grades down by stream.
     """
     exam, export = Exam.open(spark, source), Export(spark, output, run_id)
     run_together(
         spark,
-        lambda: stored_ranking(spark, exam, export.output).register_stages(),
+        lambda: matching_ranking(exam, export.output).register_stages(),
         *(partial(_register_input, exam, name) for name in INPUT_VIEWS),
     )
     answer = spark.sql(sql, args=dict(DEFAULT_PARAMETERS if parameters is None else parameters))
@@ -68,8 +69,9 @@ def sql_over_stages(
     headers = {f"column{i}": name for i, name in enumerate(answer.columns)}
     stored = materialize(answer.toDF(*headers).withColumn("place", F.monotonically_increasing_id()))
     export.write(
-        stored.withColumn("label", F.lit(label)),
+        stored,
         "questions/{label}",
+        labels={"label": label},
         columns=list(headers),
         order=["place"],
         headers=headers,

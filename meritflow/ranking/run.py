@@ -7,18 +7,21 @@ Each run writes a new version under ``<output>/rankings`` with three tables:
   candidate, so that no report has to join it to anything;
 * ``conflicting_marks``: the marks rows that were set aside because they disagree.
 
-The version takes the place of the previous one only when all three are complete.
+The version takes the place of the previous one only when all three are complete. It records
+a fingerprint of its input, so that later jobs can tell whether it is still up to date.
 """
 
 from __future__ import annotations
 
+import logging
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from meritflow.concurrency import run_together
-from meritflow.errors import InputError, require_known
+from meritflow.errors import InputError, MissingTableError, require_known
 from meritflow.exam import Exam, ExamSource
 from meritflow.functions.marks import DIVISIONS
 from meritflow.plans.marks import candidate_marks, conflicting_rows, with_totals
@@ -37,8 +40,13 @@ from meritflow.storage.files import timestamp
 from meritflow.storage.scratch import output_folder
 from meritflow.storage.versions import Version, Versions
 
-# Roster columns that are stored with the results.
+logger = logging.getLogger(__name__)
+
+_RANKED_TABLES = ("students", "marks")
+
+# Roster columns that are stored with the results, and the further ones that a release prints.
 ATTRIBUTES = ("name", "medium", "district_id_ranking", "district_ranking")
+_RELEASE_ATTRIBUTES = ("centre_id", "school", "email", "telephone")
 _STORED_COLUMNS = (*RESULT_COLUMNS, "stream", *ATTRIBUTES, *MARK_COLUMNS)
 
 STAGE_COLUMNS = {
@@ -111,11 +119,17 @@ class Ranking:
 
 
 def rank_exam(
-    exam: Exam, output: str, division: str = "real", replacing: Ranking | None = None
+    exam: Exam,
+    output: str,
+    division: str = "real",
+    replacing: Ranking | None = None,
+    *,
+    for_release: bool = False,
 ) -> Ranking:
     """Rank an exam and store the run as the current one.
 
     Given the ranking that it is ``replacing``, the run also stores a table of ``changes``.
+    ``for_release`` widens ``candidate_marks`` by all that the reports of a release print.
     """
     require_known("division", [division], DIVISIONS)
     spark, started_at = exam.spark, timestamp()
@@ -125,14 +139,16 @@ def rank_exam(
     versions = _versions(spark, output)
     version = versions.begin()
 
-    joined = candidate_marks(roster, marks, ATTRIBUTES, orphans=True)
+    attributes = ATTRIBUTES + _RELEASE_ATTRIBUTES if for_release else ATTRIBUTES
+    joined = candidate_marks(roster, marks, attributes, orphans=True, entry_times=for_release)
     candidates = version.store("candidate_marks", joined)
     scoring = Scoring(candidates, scheme, division)
-    results, conflicts, counts = run_together(
+    results, conflicts, counts, inputs = run_together(
         spark,
         lambda: version.store("final_results", scoring.results().selectExpr(*_STORED_COLUMNS)),
         lambda: version.store("conflicting_marks", conflicting_rows(marks, candidates)),
         lambda: _count_candidates(candidates),
+        lambda: exam.fingerprint(*_RANKED_TABLES),
     )
     tables = {
         "candidate_marks": candidates,
@@ -146,6 +162,9 @@ def rank_exam(
         "started_at": started_at,
         "finished_at": timestamp(),
         "folder": version.path,
+        "inputs": inputs,
+        "corrected_inputs": replacing and replacing.record.get("inputs"),
+        "for_release": for_release,
         "division": division,
         "counts": counts,
         "subject_norms": scoring.norms,
@@ -158,10 +177,31 @@ def rank_exam(
 
 
 def stored_ranking(spark: SparkSession, source: ExamSource, output: str) -> Ranking:
-    """The current ranking under ``output``. If there is none yet, ``source`` is ranked first."""
-    if _versions(spark, output).latest():
-        return Ranking.open(spark, output)
-    return rank_exam(Exam.open(spark, source), output)
+    """The current ranking under ``output``. If there is none yet, ``source`` is ranked first.
+
+    A warning is logged if ``source`` holds another roster, other marks or other rules than those
+    that the ranking was made or corrected from. A source without these tables is not checked.
+    """
+    exam = Exam.open(spark, source)
+    if not _versions(spark, output).latest():
+        return rank_exam(exam, output)
+    ranking = Ranking.open(spark, output)
+    with suppress(MissingTableError):
+        known = (ranking.record.get("inputs"), ranking.record.get("corrected_inputs"))
+        if exam.fingerprint(*_RANKED_TABLES) not in known:
+            logger.warning("the results in %s are from other input; run final_results again", output)
+    return ranking
+
+
+def matching_ranking(exam: Exam, output: str, *, for_release: bool = False) -> Ranking:
+    """The latest ranking under ``output`` of exactly this input; if there is none, a new one."""
+    versions = _versions(exam.spark, output)
+    for version in reversed(versions.committed()):
+        record = versions.record(version)
+        is_wide_enough = record.get("for_release") or not for_release
+        if is_wide_enough and record.get("inputs") == exam.fingerprint(*_RANKED_TABLES):
+            return Ranking(exam.spark, version, record)
+    return rank_exam(exam, output, for_release=for_release)
 
 
 def final_results(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from meritflow.errors import InputError, require_known
 from meritflow.exam import ExamSource
 from meritflow.functions.marks import grades_earned
-from meritflow.ranking.run import stored_ranking
+from meritflow.ranking.run import STAGE_COLUMNS, stored_ranking
 from meritflow.reports.results import printed_ranks
 from meritflow.schemas import RANK_COLUMNS, SLOTS, TOTAL_COLUMNS
 from meritflow.sinks.documents import read_documents, write_documents
@@ -53,10 +53,17 @@ def export_results_csv(
 
 
 def export_stage_json(
-    spark: SparkSession, source: ExamSource, output: str | None = None
+    spark: SparkSession, source: ExamSource, output: str | None = None, *, stage: str | None = None
 ) -> DataFrame:
-    """Save one JSON result slip per candidate under ``<output>/json``, and read the slips back."""
+    """Save one JSON result slip per candidate under ``<output>/json``, and read the slips back.
+
+    With ``stage``, the rows of that stage of the stored ranking are saved instead.
+    """
     output = output_folder(spark, output)
+    if stage is not None:
+        require_known("stage", [stage], STAGE_COLUMNS)
+        rows = stored_ranking(spark, source, output).stages()[stage]
+        return read_documents(spark, write_documents(rows, output, stage), rows.schema)
     slips = stored_ranking(spark, source, output).results.select(
         "index_no",
         "name",

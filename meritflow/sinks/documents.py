@@ -1,22 +1,33 @@
 """JSON output: any stage with one document per row, and the logs of runs."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from meritflow.storage.files import Folder, unique_name
 
 
+def new_documents_folder(output: str, label: str) -> str:
+    """A timestamped path under ``<output>/json`` that no earlier export has."""
+    return f"{output}/json/{unique_name(label)}"
+
+
 def write_documents(rows: DataFrame, output: str, label: str) -> str:
-    """Write ``rows`` to a new timestamped folder and return its path. Earlier exports stay.
+    """Write ``rows`` to a new timestamped folder and return its path. Earlier exports stay."""
+    path = new_documents_folder(output, label)
+    write_documents_to(rows, path)
+    return path
+
+
+def write_documents_to(rows: DataFrame, path: str) -> None:
+    """Write one document per row into the new folder ``path``.
 
     Nulls are spelt out, so every document has the same fields. If ``rows`` is sorted, so are the
     files when read by name.
     """
-    path = f"{output}/json/{unique_name(label)}"
     rows.write.json(path, ignoreNullFields=False)
-    return path
 
 
-def read_documents(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_documents(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """Read documents under a declared schema; one that does not fit it fails the read."""
     return spark.read.json(path, schema=schema, mode="FAILFAST")
 

@@ -16,12 +16,12 @@ from meritflow.storage.scratch import materialize
 
 @dataclass(frozen=True)
 class TextDumpSource(Source):
-    """Dump files, given as a file, a folder or a glob, presented as the table ``dump_lines``.
+    """Dump files, given as files, folders or globs, presented as the table ``dump_lines``.
 
     A dump is known by its file name. Any other table comes from ``otherwise``.
     """
 
-    path: str
+    path: str | list[str]
     otherwise: Source | None = None
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
@@ -32,7 +32,7 @@ class TextDumpSource(Source):
         return self.otherwise.read(spark, table)
 
 
-def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+def numbered_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Each ``line`` of the text files at ``path``, with its ``dump_file`` and ``line_no``.
 
     Large files are read in parallel blocks. A block numbers its own lines, and the line counts of

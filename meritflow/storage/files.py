@@ -57,6 +57,13 @@ class Folder:
         levels = pattern.count("/") + 1
         return sorted("/".join(path.split("/")[-levels:]) for path in paths)
 
+    def sole_match(self, pattern: str) -> str | None:
+        """The name that matches a pattern in its last level, unless none or several do."""
+        matches = self._files.globStatus(self._locate(pattern))
+        if matches is None or len(matches) != 1:
+            return None
+        return f"{pattern.rpartition('/')[0]}/{matches[0].getPath().getName()}"
+
     def make_folder(self, name: str) -> None:
         if not self._files.mkdirs(self._locate(name)):
             raise OSError(f"could not create {self.path(name)}")

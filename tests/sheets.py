@@ -6,8 +6,15 @@ from pathlib import Path
 
 def sheet_names(run_folder) -> list[str]:
     """The sheets of a run, whether single files or folders of parts."""
-    paths = (path.relative_to(run_folder) for path in Path(run_folder).rglob("*.csv"))
-    return sorted(str(path) for path in paths if path.parent.suffix != ".csv")
+    files = (path for path in Path(run_folder).rglob("*.csv") if path.is_file())
+    sheets = {path.parent if path.name.startswith("part-0") else path for path in files}
+    return sorted(str(sheet.relative_to(run_folder)) for sheet in sheets)
+
+
+def sole_file(run_folder, pattern: str) -> Path:
+    """The one file that matches a pattern, which may skip over a version's name."""
+    (file,) = Path(run_folder).glob(pattern)
+    return file
 
 
 def read_sheet(path) -> list[dict]:

@@ -199,9 +199,16 @@ def test_each_dump_is_loaded_once_across_runs_and_a_failure(spark, tmp_path, out
     assert notes["b.sql"].first().asDict() == {"Text": "b", "id": 1}
 
 
-def test_keys_that_are_inserted_twice_are_reported(spark, dump):
-    found = jobs.dump_key_violations(spark, dump).select("is_primary", "key_columns", "key_values")
-    assert sorted(found.collect()) == [(False, ["Text"], ["a),(b"]), (True, ["id"], ["1"])]
+def test_inserts_of_a_key_that_is_already_there_are_reported(spark, tmp_path):
+    lines = [*DUMP, "INSERT INTO notes VALUES (007,'007'),(12,'7');"]
+    (tmp_path / "a.sql").write_text("\n".join(lines))
+    found = jobs.dump_key_violations(spark, TextDumpSource(str(tmp_path)))
+    assert sorted(found.select("key_columns", "key_values", "n_inserts", "n_refused").collect()) == [
+        (["Text"], ["a),(b"], 2, 1),
+        (["id"], ["1"], 2, 1),
+        (["id"], ["7"], 2, 1),
+        (["id"], ["8"], 1, 1),
+    ]
 
 
 def test_an_imported_sitting_can_be_ranked_like_any_exam(spark, sample_exam, output):

@@ -5,10 +5,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from meritflow import InputError
 from meritflow.functions.cells import plain_number
-from meritflow.sinks.sheets import Export, Sheet, file_name
+from meritflow.sinks.sheets import Export
+from meritflow.storage.files import Folder
 from tests.sheets import read_sheet, sheet_names
 
+BY_ID = {"columns": ["id"], "order": ["id"]}
+
 
 def test_cells_are_quoted_only_for_commas_quotes_and_carriage_returns(spark, output):
     printed = {
@@ -48,45 +52,95 @@ def test_other_types_print_plainly(spark, output):
     assert list(printed.values()) == ["2025-03-09 02:30:00", "88.5", "true", '["x","y"]', "0AFF"]
 
 
-def test_labels_from_the_data_stay_inside_the_run_and_apart(spark, output):
-    labels = ["..", "../up", "", "%", "_hidden", "a:b", "a*", "x\ny", "é" * 300, "é" * 301, "ú #1"]
+@pytest.mark.parametrize("partitioned", [False, True])
+def test_labels_from_the_data_stay_inside_the_run_and_apart(spark, output, partitioned):
+    labels = ["..", "../up", "", "%", "%25", "_hidden", "a:b", "a-b", "a* [new]", "x\ny", "a+b\\"]
+    labels += ["é" * 300, "é" * 301, "ú #1", "k=v", "girls' {x}", "__HIVE_DEFAULT_PARTITION__"]
     rows = spark.range(1).select(F.posexplode(F.lit(labels)).alias("place", "label"))
-    export = Export(spark, output, "2025-03-09T10:00")
-    sheets = export.write(rows, "{label}/{label}", columns=["place"], order=["place"])
+    export, layout = Export(spark, output, "2025-03-09T10:00"), {"partitioned": partitioned, **BY_ID}
+    rows = rows.selectExpr("place AS id", "label", "label AS again")
+    sheets = export.write(rows, "s/{label}/{again}", **layout).collect()
+
     assert [path.name for path in Path(output).iterdir()] == ["2025-03-09T10%3A00"]
-    assert sheet_names(export.folder.root) == [sheet.name for sheet in sheets]
-    assert export.count_rows() == {sheet.name: [1] for sheet in sheets}
-    assert len(sheets) == len(labels)
+    assert sheet_names(export.folder.root) == sorted(sheet.file for sheet in sheets)
+    assert sorted(export.manifest().collect()) == sorted(sheets)
+    assert sorted(export.count_rows().collect()) == sorted((sheet.file, 1, 1) for sheet in sheets)
+    found = {sheet.path: read_sheet(export.folder.path(sheet.file)) for sheet in sheets}
+    assert found == {f"s/{text}/{text}.csv": [{"id": str(i)}] for i, text in enumerate(labels)}
 
 
-def test_ordinary_labels_are_their_own_file_names():
-    for label in ("ICT (MATHS)", "st._mary_hall__2", "girls'_school", "lúmenfeld"):
-        assert file_name(label) == label
-    assert file_name("lúmenfeld", unicode_names=False) == "l%C3%BAmenfeld"
+def test_a_label_that_a_file_system_can_hold_is_its_own_file_name(spark, output):
+    labels = ["ICT (MATHS)", "st._mary_hall__2", "girls'_school", "hall_[new]", "100%"]
+    rows = spark.range(1).select("id", F.explode(F.lit(labels)).alias("label"))
+    sheets = Export(spark, output, "r").write(rows, "{label}", **BY_ID).collect()
+    assert all(sheet.path == sheet.file for sheet in sheets)
+    assert sheet_names(f"{output}/r") == sorted(f"{label}.csv" for label in labels)
 
 
-def test_only_a_large_sheet_is_split_and_its_parts_are_in_order(spark, output, as_if_large):
+@pytest.mark.parametrize("partitioned", [False, True])
+def test_only_a_large_sheet_is_split_and_its_parts_are_in_order(
+    spark, output, as_if_large, partitioned
+):
     rows = spark.range(3000).selectExpr("id", "if(id % 40 = 0, 'small', 'large') AS size")
-    sheets = Export(spark, output, "r").write(rows, "{size}", columns=["id"], order=["-id"])
-    assert sheets == [Sheet("large.csv", 2925), Sheet("small.csv", 75)]
-    assert Path(output, "r/small.csv").is_file()
-    assert len(list(Path(output, "r/large.csv").glob("part-*.csv"))) > 5
-    found = [int(row["id"]) for row in read_sheet(f"{output}/r/large.csv")]
+    export = Export(spark, output, "r")
+    sheets = export.write(rows, "s/{size}", columns=["id"], order=["-id"], partitioned=partitioned)
+    large, small = sorted(sheets.join(export.count_rows(), "file").collect())
+    assert (large.n_rows, small.n_rows, small.parts) == (2925, 75, 1) and large.parts > 5
+    found = [int(row["id"]) for row in read_sheet(f"{output}/r/{large.file}")]
     assert found == [number for number in reversed(range(3000)) if number % 40]
 
 
-def test_a_restart_adds_the_missing_sheets_and_touches_no_other(spark, output):
-    rows = spark.range(9).selectExpr("id", "string(id % 3) AS lot")
-    layout = {"path": "{lot}", "columns": ["id"], "order": ["id"]}
-    Export(spark, output, "r").write(rows.where("lot = '1'"), **layout)
-    written = Path(output, "r/1.csv").stat().st_mtime_ns
-    Export(spark, output, "r").write(rows, **layout)
-    assert Path(output, "r/1.csv").stat().st_mtime_ns == written
-    assert [len(read_sheet(f"{output}/r/{lot}.csv")) for lot in range(3)] == [3, 3, 3]
+@pytest.mark.parametrize("partitioned", [False, True])
+def test_a_restart_writes_only_the_missing_sheets(spark, output, partitioned):
+    def files() -> dict:
+        return {path: path.stat().st_mtime_ns for path in Path(output).rglob("*.csv")}
 
-
-def test_a_failed_write_raises_and_leaves_nothing(spark, output):
-    rows = spark.range(9).selectExpr("id", "if(id = 8, raise_error('made to fail'), id) AS value")
+    rows = spark.range(9).selectExpr("id", "string(id % 3) AS lot")
+    layout = {"path": "s/{lot}", "partitioned": partitioned, **BY_ID}
+    Export(spark, output, "r").write(rows.where("lot != '0'"), **layout)
+    max(files()).unlink()
+    written = files()
+    # Printing the sheet that is still there would fail.
+    printed = {"id": F.expr("if(lot = '1', raise_error('printed again'), string(id))")}
+    sheets = Export(spark, output, "r").write(rows, formats=printed, **layout).collect()
+    assert written.items() <= files().items() and len(files()) == 3
+    assert [len(read_sheet(f"{output}/r/{sheet.file}")) for sheet in sheets] == [3, 3, 3]
+
+
+def test_other_rows_or_columns_under_a_used_run_id_are_refused(spark, output):
+    export, rows = Export(spark, output, "r"), spark.range(3).selectExpr("id", "'x' AS note")
+    export.write(rows, "all", **BY_ID)
+    for other, layout in (
+        (rows.withColumn("id", F.col("id") + 1), BY_ID),
+        (rows, BY_ID | {"columns": ["id", "note"]}),
+        (rows, BY_ID | {"headers": {"id": "number"}}),
+    ):
+        with pytest.raises(InputError, match="already has all.csv"):
+            export.write(other, "all", **layout)
+
+
+def test_a_single_sheet_has_its_header_even_without_rows(spark, output):
+    export, nothing = Export(spark, output, "r"), spark.range(5).where("id > 9")
+    export.write(nothing, "one/{name}", labels={"name": "empty"}, **BY_ID)
+    assert export.write(nothing, "many/{id}", **BY_ID).collect() == []
+    assert sheet_names(f"{output}/r") == ["one/empty.csv"]
+    assert Path(output, "r/one/empty.csv").read_text() == "id\n"
+
+
+def test_thousands_of_partitioned_sheets_are_neither_fetched_nor_moved(spark, output, monkeypatch):
+    rows = spark.range(4000).selectExpr("id", "concat('district ', id % 2000) AS district")
+    moves, rename = [], Folder.rename
+    monkeypatch.setattr(Folder, "rename", lambda *names: moves.append(rename(*names)))
+    monkeypatch.delattr(type(rows), "toLocalIterator")
+    sheets = Export(spark, output, "r").write(rows, "s/{district}", partitioned=True, **BY_ID)
+    assert sheets.where("n_rows = 2").count() == len(sheet_names(f"{output}/r")) == 2000
+    assert len(moves) == 1
+
+
+@pytest.mark.parametrize("partitioned", [False, True])
+def test_a_failed_write_raises_and_leaves_no_sheet(spark, output, partitioned):
+    export, rows = Export(spark, output, "r"), spark.range(9).selectExpr("id", "id % 2 AS lot")
+    failing = {"id": F.expr("if(id = 8, raise_error('made to fail'), string(id))")}
     with pytest.raises(Exception, match="made to fail"):
-        Export(spark, output, "r").write(rows, "all", columns=["value"], order=["id"])
-    assert not [path for path in Path(output).rglob("*") if path.is_file()]
+        export.write(rows, "s/{lot}", formats=failing, partitioned=partitioned, **BY_ID)
+    assert sheet_names(output) == export.manifest().collect() == []
