@@ -47,7 +47,8 @@ def linked_registrations(spark: SparkSession, source: ExamSource) -> DataFrame:
     groups = members.groupBy("component").agg(
         F.expr("min(node) AS group_id"), F.expr("count(1) AS group_size")
     )
-    linked = lookup_join(members, groups, ["component"]).withColumnRenamed("node", "index_no")
+    grouped = lookup_join(members, materialize(groups), ["component"])
+    linked = grouped.withColumnRenamed("node", "index_no")
     return students.join(linked, "index_no", "left").selectExpr(
         "index_no",
         "coalesce(group_id, index_no) AS group_id",

@@ -8,11 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meritflow.functions.clock import period_number
+from meritflow.operators.joins import lookup_join, measured_bytes
 from meritflow.operators.skew import SALT, Salting
+from meritflow.storage.scratch import materialize
 
 _PERIODS_PER_WINDOW = 4
 _BANDS_PER_JUMP = 10
 
+# Of one key's cells in one period, about this many are paired with the others in one task.
+_CELLS_PER_LANE = 32
+
 
 def jump_pairs(
     rows: DataFrame,
@@ -32,7 +37,8 @@ def jump_pairs(
     A self-join on the key would compare every two rows of a busy key, though few pairs may qualify.
     Instead rows are put in a grid of periods and value bands. Cells are paired by their extremes,
     and rows meet only where their cells can hold an answer, so the work follows the size of the
-    result. An oversized cell is dealt into several. ``rows`` is scanned more than once.
+    result. An oversized cell is dealt into several, and so are the cells of a busy period.
+    ``rows`` is scanned more than once.
     """
     period_minutes = -(-window_minutes // _PERIODS_PER_WINDOW)
     window = f"INTERVAL {window_minutes} MINUTES"
@@ -53,11 +59,8 @@ def jump_pairs(
         F.expr(f"max(member.{time}) AS last"),
         F.expr(f"bool_or(member.{is_new}) AS has_new"),
     )
-    nearby = f"sequence(cell.period - {_PERIODS_PER_WINDOW}, cell.period + {_PERIODS_PER_WINDOW})"
-    lower = cells.selectExpr("cell.key", "cell.period", "struct(*) AS a")
-    higher = cells.selectExpr("cell.key", f"explode({nearby}) AS period", "struct(*) AS b")
     cell_pairs = (
-        lower.join(higher, ["key", "period"])
+        _nearby_cells(materialize(cells))
         .where(f"b.most - a.least >= {jump}D AND (a.has_new OR b.has_new)")
         .where(f"b.first <= a.last + {window} AND a.first <= b.last + {window}")
         .selectExpr("a.cell AS low_cell", "b.cell AS high_cell")
@@ -71,3 +74,24 @@ def jump_pairs(
         .where(f"high.{time} <= low.{time} + {window} AND low.{time} <= high.{time} + {window}")
         .select("low", "high")
     )
+
+
+def _nearby_cells(cells: DataFrame) -> DataFrame:
+    """Every cell ``a`` with every cell ``b`` of its key within a window's periods.
+
+    The cells of a busy period are dealt into *lanes*, each of which meets all their partners.
+    """
+    nearby = f"sequence(cell.period - {_PERIODS_PER_WINDOW}, cell.period + {_PERIODS_PER_WINDOW})"
+    lower = cells.selectExpr("cell.key", "cell.period", "struct(*) AS a")
+    higher = cells.selectExpr("cell.key", f"explode({nearby}) AS period", "struct(*) AS b")
+    place = ["key", "period"]
+    lanes = lower.groupBy(*place).agg(F.expr(f"1 + count(1) div {_CELLS_PER_LANE} AS lanes"))
+    busy = materialize(lanes.where("lanes > 1"))
+    size = measured_bytes(busy)
+
+    def in_lane(side: DataFrame, lane: str) -> DataFrame:
+        counted = lookup_join(side, busy, place, "left", known_bytes=size).fillna(1, ["lanes"])
+        return counted.withColumn("lane", F.expr(lane)).drop("lanes")
+
+    everywhere = in_lane(higher, "explode(sequence(0, lanes - 1))")
+    return in_lane(lower, "pmod(xxhash64(a.cell), lanes)").join(everywhere, [*place, "lane"])

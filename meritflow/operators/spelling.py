@@ -10,6 +10,9 @@ Small blocks are compared directly. Names that share a long part, such as "Centr
 crowded blocks, in which each probe is compared only with the heaviest target. A probe that this
 does not settle halves its cells and tries again, so more of its text tells it apart. Once a cell
 is a single site, every target of a block is a match, and the heaviest is the answer.
+
+A filed probe holds the id of its text and never the text. Texts are fetched only for the distinct
+pairs that are to be compared, and for the probes that try again.
 """
 
 from __future__ import annotations
@@ -32,7 +35,8 @@ BLOCK_PROBES = 128
 _PROBES_PER_TEXT = 90
 
 _BLOCK = ("block", "exact_block")
-_PROBE = ("text", "weight", "size", "width", "hole1", "hole2", "growth1", "growth2", "seeking")
+_PROBE = ("id", "weight", "size", "width", "hole1", "hole2", "growth1", "growth2", "seeking")
+_PAIR = ["id", "match_id"]
 _IS_TARGET = "growth1 = 0 AND growth2 = 0"
 
 
@@ -43,27 +47,36 @@ def heaviest_neighbours(texts: DataFrame, block_probes: int = BLOCK_PROBES) -> D
     matches itself at distance 0, so only strictly heavier texts need to be looked at. A null text
     is left out.
     """
-    texts = materialize(texts.select("text", "weight")).where("text IS NOT NULL")
-    found = [texts.selectExpr("*", "text AS match", "weight AS match_weight", "0 AS distance")]
-    probes = _first_probes(spread_for_growth(texts, _PROBES_PER_TEXT, "text"))
+    # Ids rise with the text, so that they can break ties in its place.
+    stored = materialize(texts.select("text", "weight")).where("text IS NOT NULL")
+    texts = materialize(stored.orderBy("text").withColumn("id", F.monotonically_increasing_id()))
+    texts_bytes = measured_bytes(texts)
+    found = [texts.selectExpr("id", "id AS match_id", "weight AS match_weight", "0 AS distance")]
+    probes = _first_probes(spread_for_growth(texts, _PROBES_PER_TEXT, "id"))
     while True:
-        filed = _with_block(probes)
+        filed = materialize(_with_block(probes))
         crowded = materialize(_crowded_blocks(filed, block_probes))
         size = measured_bytes(crowded)
-        found.append(_compare_within(lookup_join(filed, crowded, _BLOCK, "anti", known_bytes=size)))
+        within = _pairs_within(lookup_join(filed, crowded, _BLOCK, "anti", known_bytes=size))
+        tried = lookup_join(filed, crowded, _BLOCK, known_bytes=size)
+        found.append(materialize(_distances(within.unionByName(tried), texts, texts_bytes)))
         if not size:
             break
-        tried = materialize(_with_distance(lookup_join(filed, crowded, _BLOCK, known_bytes=size)))
-        found.append(tried)
-        probes = _halve_cells(_still_in_play(tried, size))
-
-    matches = reduce(DataFrame.union, (rows.select(*found[0].columns) for rows in found))
-    return (
-        matches.where("distance >= 0")
-        .groupBy("text", "weight")
-        .agg(F.expr("min((-match_weight, distance, match)) AS best"))
-        .select("text", "weight", "best.match", "best.distance")
+        distances = found[-1].drop("match_weight")
+        playing = _still_in_play(materialize(tried.join(distances, _PAIR, "left")), size)
+        # Each text is joined once, to the list of its probes.
+        listed = playing.groupBy("id").agg(F.collect_list(F.struct(*_PROBE[2:])).alias("probes"))
+        probes = _halve_cells(texts.join(listed, "id").select(*texts.columns, F.inline("probes")))
+
+    best = (
+        reduce(DataFrame.unionByName, found)
+        .where("distance >= 0")
+        .groupBy("id")
+        .agg(F.expr("min((-match_weight, distance, match_id)) AS best"))
+        .select("id", "best.match_id", "best.distance")
     )
+    named = _with_texts(materialize(best), texts, texts_bytes)
+    return named.select("text", "weight", "match", "distance")
 
 
 def _first_probes(texts: DataFrame) -> DataFrame:
@@ -88,9 +101,10 @@ def _with_block(probes: DataFrame) -> DataFrame:
     between = f"substring(text, {resumes} + growth1 + 1, {start('hole2')} - {resumes})"
     after = f"right(text, size - {start('hole2 + 1')})"
     outside = f"concat_ws(' ', size, width, hole1, hole2, {before}, {between}, {after})"
-    # A hash collision only merges two blocks, which is harmless while probes can still try again.
+    # A collision of the short hash only merges two blocks, which is harmless while probes can still
+    # try again.
     return probes.selectExpr(*_PROBE, f"{outside} AS outside").selectExpr(
-        *_PROBE, "xxhash64(outside) AS block", "if(width = 1, outside, '') AS exact_block"
+        *_PROBE, "xxhash64(outside) AS block", "if(width = 1, sha2(outside, 256), '') AS exact_block"
     )
 
 
@@ -100,23 +114,31 @@ def _crowded_blocks(filed: DataFrame, block_probes: int) -> DataFrame:
         filed.groupBy(*_BLOCK)
         .agg(
             F.expr("count(1) AS probes"),
-            F.expr(f"min((-weight AS lightness, text)) FILTER (WHERE {_IS_TARGET}) AS best"),
+            F.expr(f"min((-weight AS lightness, id)) FILTER (WHERE {_IS_TARGET}) AS best"),
         )
         .where(F.col("probes") > block_probes)
-        .selectExpr(*_BLOCK, "best.text AS match", "-best.lightness AS match_weight")
+        .selectExpr(*_BLOCK, "best.id AS match_id", "-best.lightness AS match_weight")
     )
 
 
-def _compare_within(filed: DataFrame) -> DataFrame:
-    targets = filed.where(_IS_TARGET).selectExpr(*_BLOCK, "text AS match", "weight AS match_weight")
-    # Spark's estimate misses that probes far outnumber the texts, and might broadcast them.
-    return _with_distance(filed.join(targets.hint("merge"), list(_BLOCK)))
+def _pairs_within(filed: DataFrame) -> DataFrame:
+    targets = filed.where(_IS_TARGET).selectExpr(*_BLOCK, "id match_id", "weight match_weight")
+    return filed.join(targets, list(_BLOCK))
+
+
+def _distances(pairs: DataFrame, texts: DataFrame, texts_bytes: int) -> DataFrame:
+    """The distinct pairs that could be of use, with their ``distance``: -1 if it is too great."""
+    useful = pairs.where("seeking AND match_weight > weight").select(*_PAIR, "match_weight")
+    return _with_texts(materialize(useful.distinct()), texts, texts_bytes).selectExpr(
+        *useful.columns, f"levenshtein(text, match, {MAX_EDITS}) AS distance"
+    )
 
 
-def _with_distance(pairs: DataFrame) -> DataFrame:
-    """Add the ``distance`` to the match: -1 if it is too great, null if the match is of no use."""
-    distance = f"if(seeking AND match_weight > weight, levenshtein(text, match, {MAX_EDITS}), NULL)"
-    return pairs.withColumn("distance", F.expr(distance))
+def _with_texts(pairs: DataFrame, texts: DataFrame, texts_bytes: int) -> DataFrame:
+    """Add ``text`` and ``weight`` for each ``id``, and ``match`` for each ``match_id``."""
+    matches = texts.selectExpr("id AS match_id", "text AS match")
+    matched = lookup_join(pairs, matches, ["match_id"], known_bytes=texts_bytes)
+    return lookup_join(matched, texts, ["id"], known_bytes=texts_bytes)
 
 
 def _still_in_play(tried: DataFrame, blocks_bytes: int) -> DataFrame:
@@ -127,7 +149,7 @@ def _still_in_play(tried: DataFrame, blocks_bytes: int) -> DataFrame:
     """
     single_edit = "hole1 = hole2 AND growth2 = 0"
     unsettled = f"width > 1 AND (distance < 0 OR distance = {MAX_EDITS} AND {single_edit})"
-    probes = tried.withColumn("seeking", F.expr(f"({unsettled}) IS TRUE"))
+    probes = tried.withColumn("seeking", F.expr(f"(seeking AND {unsettled}) IS TRUE"))
     open_blocks = probes.where("seeking").groupBy(*_BLOCK).agg(F.expr("min(weight) AS lightest"))
     return lookup_join(probes, open_blocks, _BLOCK, known_bytes=blocks_bytes).where(
         f"seeking OR {_IS_TARGET} AND weight > lightest"

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from meritflow.operators import jumps, skew
 from meritflow.operators.changes import value_history
 from meritflow.operators.components import connected_components
 from meritflow.operators.fill import fill_forward
@@ -184,7 +185,8 @@ def test_two_edits_are_found_at_the_far_ends_of_a_very_long_text(spark):
     assert sorted(found.collect()) == [(1, False, 0), (2, True, 2), (3, True, 0)]
 
 
-def test_jump_pairs_equal_brute_force(spark):
+def test_jump_pairs_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(jumps, "_CELLS_PER_LANE", 3)
     rng, marks = random.Random(9), [0.5, 10, 10.5, -9.5, 50]
     rows = [
         (i, rng.choice("aab"), rng.choice(marks), rng.randrange(90), rng.random() < 0.3)
@@ -213,3 +215,11 @@ def test_jump_pairs_equal_brute_force(spark):
         piece_rows=2,
     )
     assert sorted(pairs.select("low.serial", "high.serial").collect()) == expected
+
+
+def test_pieces_keep_their_size_when_the_sample_is_too_large_to_fetch(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_COLLECTED_SAMPLE", 1000)
+    rows = spark.range(0, 200_000, 1, 4).selectExpr("id", "id % 2 AS lot")
+    sliced = Slicing.plan(rows, ["lot"], ["-id"], piece_rows=1000).apply(rows)
+    sizes = [row[1] for row in sliced.groupBy(TASK).count().collect()]
+    assert 180 < len(sizes) < 220 and max(sizes) < 2000
