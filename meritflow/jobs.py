@@ -13,6 +13,7 @@ from meritflow.analysis.cohort import (
     pass_rate_cube,
     school_league_table,
 )
+from meritflow.analysis.equating import equate_sittings
 from meritflow.analysis.marking import centre_mark_outliers, paper_correlations, recheck_sample
 from meritflow.analysis.roster import linked_registrations, school_name_variants
 from meritflow.analysis.subjects import (
@@ -23,6 +24,7 @@ from meritflow.analysis.subjects import (
 )
 from meritflow.corrections.audit import mark_history, rekeying_mismatches, results_as_of
 from meritflow.corrections.merging import merge_mark_entries, rerank_after_corrections
+from meritflow.corrections.reissue import reissue_release
 from meritflow.dumps.contents import (
     dump_key_violations,
     dump_literals,
@@ -31,6 +33,7 @@ from meritflow.dumps.contents import (
     dump_unescape,
 )
 from meritflow.dumps.importing import import_sql_dump
+from meritflow.dumps.restoring import restore_dump_files
 from meritflow.dumps.sittings import dump_replace_latest, dump_typed_table, results_from_dump
 from meritflow.models.fail_risk import predict_fail_risk
 from meritflow.models.missing_paper import estimate_missing_paper
@@ -62,6 +65,7 @@ from meritflow.ranking.variants import (
     total_division_modes,
     zscore_within_school,
 )
+from meritflow.reports.archive import archive_ranking_run
 from meritflow.reports.directory import (
     directory_with_sitting_district,
     report_directory,
@@ -99,6 +103,7 @@ __all__ = [
     "approx_candidates_entered",
     "approx_national_standing",
     "approx_quota_cutoffs",
+    "archive_ranking_run",
     "borderline_candidates",
     "candidate_profile_clusters",
     "centre_entry_progress",
@@ -117,6 +122,7 @@ __all__ = [
     "dump_schema",
     "dump_typed_table",
     "dump_unescape",
+    "equate_sittings",
     "estimate_missing_paper",
     "export_all_papers",
     "export_results_csv",
@@ -138,6 +144,7 @@ __all__ = [
     "rank_shift_by_truncation",
     "rebuild_results_in_database",
     "recheck_sample",
+    "reissue_release",
     "rekeying_mismatches",
     "report_centre_sheets",
     "report_directory",
@@ -150,6 +157,7 @@ __all__ = [
     "report_top_district",
     "report_top_national",
     "rerank_after_corrections",
+    "restore_dump_files",
     "results_as_of",
     "results_from_dump",
     "scan_tables",
