@@ -1,8 +1,9 @@
 """Rejecting documents that repeat themselves, by how much of them the repeats cover.
 
-A *word* is a run between ASCII white space, and characters are code points. The coverage limits
-are those of Rae et al., "Scaling Language Models: Methods, Analysis & Insights from Training
-Gopher", 2021.
+A *word* is a run between ASCII white space, and characters are code points. The n-gram limits are
+twice those of Rae et al., "Scaling Language Models: Methods, Analysis & Insights from Training
+Gopher", 2021. Coverage here includes a repeat's first occurrence, and at half these limits a short
+document would be lost for saying one sentence twice.
 """
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
@@ -45,7 +46,7 @@ class QualityRules:
     min_words: int = 20
     ngram_words: Mapping[int, int] = field(default_factory=lambda: {8: 30})
     ngram_chars: Mapping[int, int] = field(
-        default_factory=lambda: {5: 15, 6: 14, 7: 13, 8: 12, 9: 11, 10: 10}
+        default_factory=lambda: {5: 30, 6: 28, 7: 26, 8: 24, 9: 22, 10: 20}
     )
     line_chars: int = 20
 

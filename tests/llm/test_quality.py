@@ -5,14 +5,7 @@ import re
 from collections import Counter
 
 from meritflow.llm.quality import QualityRules, drop_low_quality, judge_quality
-from tests.llm.corpora import (
-    assert_carries_columns,
-    frame,
-    in_any_order,
-    odd_documents,
-    plan_of,
-    prose,
-)
+from tests.llm.corpora import assert_carries_columns, frame, in_any_order, odd_documents, plan_of
 
 WORD = re.compile(r"[^ \t-\r]+")
 
@@ -50,8 +43,8 @@ def test_each_rule_rejects_only_beyond_its_limit(spark):
     texts = {
         1: numbered(0, 19),
         2: numbered(0, 20),
-        3: f"{numbered(0, 95)} {numbered(0, 5)} {numbered(200, 295)} {numbered(200, 205)}",
-        4: f"{numbered(0, 55)} {numbered(0, 5)}",
+        3: f"{numbered(0, 29)} {numbered(0, 5)}",
+        4: f"{numbered(0, 28)} {numbered(0, 5)}",
         5: f"{numbered(0, 40)}\n" + "a_rather_long_menu_entry\n" * 4,
         6: None,
     }
