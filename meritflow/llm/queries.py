@@ -115,7 +115,7 @@ def licence_matches(spark: SparkSession, folder: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Tell for every document which one stays of those that differ only in white space."""
-    return exact_duplicate_groups(read_documents(spark, folder))
+    return exact_duplicate_groups(read_documents(spark, folder)).drop("n_chunks")
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -68,23 +68,29 @@ def find_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     )
 
 
-def remove_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, repeats: Repeats = Repeats(), length_column: str | None = None
+) -> DataFrame:
     """``docs`` with the spans of :func:`find_repeats` cut out of ``text``.
 
     A character that is covered in part goes as a whole, so texts stay valid UTF-8. A row whose
-    whole text is cut is dropped. Rows without repeats, null texts included, are unchanged.
+    whole text is cut is dropped, and the others get their new number of characters in
+    ``length_column`` if ``docs`` has it. Rows without repeats, null texts included, are unchanged.
     """
     key, spans = unused_name(docs, "doc"), unused_name(docs, "spans")
     found = _repeated_spans(docs, repeats).toDF(key, spans)
     rest = _without(F.col("text"), F.col(spans), whole_characters=True).cast("string")
     all_cut = F.col(spans)[0]["end"] - F.col(spans)[0]["start"] == F.octet_length("text")
-    return (
+    cut = (
         docs.withColumn(key, document_key())
         .join(found, key, "left")
         .where(F.isnull(spans) | ~all_cut)
         .withColumn("text", rest)
-        .drop(key, spans)
     )
+    if length_column in docs.columns:
+        length = F.when(F.isnull(spans), F.col(length_column)).otherwise(F.length("text"))
+        cut = cut.withColumn(length_column, length)
+    return cut.drop(key, spans)
 
 
 @self_cleaning

@@ -115,7 +115,7 @@ def test_each_stage_of_the_pipeline_acts_on_what_the_last_one_kept(spark, tmp_pa
         (24, f"{prose(43, 30)}!{passage}"),
         (25, f"{passage}?{prose(44, 30)}"),
     ]
-    docs = frame(spark, [*odd_documents(), *planted]).selectExpr("*", "bigint(NULL) AS n_chars")
+    docs = frame(spark, [*odd_documents(), *planted]).selectExpr("*", "-1L AS n_chars")
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     pieces = corpus_pipeline.run(spark, str(tmp_path), output).collect()
 
@@ -129,7 +129,8 @@ def test_each_stage_of_the_pipeline_acts_on_what_the_last_one_kept(spark, tmp_pa
         Counter(),
     ]
     cut = {row.doc_id: (row.text, row.n_chars) for row in stored[-1].collect()}
-    for doc_id, text in {21: long, 24: f"{prose(43, 30)}!", 25: f"?{prose(44, 30)}"}.items():
+    assert cut[21] == (long, -1)
+    for doc_id, text in {24: f"{prose(43, 30)}!", 25: f"?{prose(44, 30)}"}.items():
         assert cut[doc_id] == (text, len(text))
     assert Counter(piece.doc_id for piece in pieces if piece.start == 0) == ids[-1]
     assert_well_packed(pieces, 2048)
