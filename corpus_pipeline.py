@@ -35,9 +35,7 @@ def simhash_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def suffix_array_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the passages of 200 bytes or more that still occur twice, and count what is left."""
-    return remove_repeats(docs, Repeats(min_length=200)).withColumn(
-        "n_chars", F.length("text").cast("bigint")
-    )
+    return remove_repeats(docs, Repeats(min_length=200), length_column="n_chars")
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
