@@ -86,7 +86,7 @@ def row_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[
 def whole_groups(
     batches: Iterable[pa.RecordBatch], keys: Sequence[str]
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Re-cut batches sorted by integer ``keys`` so that no group is split; add the groups' bounds."""
+    """Re-cut batches sorted by integer ``keys`` so that no group is split, with their bounds."""
     unfinished = None
     for batch in batches:
         rows = batch if unfinished is None else pa.concat_batches([unfinished, batch])

@@ -76,7 +76,7 @@ def drop_exact_duplicates(docs: DataFrame, chunking: Chunking = Chunking()) -> D
 
 @self_cleaning
 def _decisions(docs: DataFrame, chunking: Chunking) -> DataFrame:
-    squeezed = reduce(lambda text, blank: F.replace(text, F.lit(blank)), WHITE_SPACE, text_or_empty())
+    squeezed = reduce(F.replace, map(F.lit, WHITE_SPACE), text_or_empty())
     texts = docs.select(
         document_key().alias("doc"),
         F.length(text_or_empty()).alias("n_chars"),

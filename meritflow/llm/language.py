@@ -40,7 +40,9 @@ _UNSEEN_RARITY = 10
 
 
 @self_cleaning
-def learn_frequencies(labelled: DataFrame, max_ngram: int = 4, min_share: float = 1e-5) -> DataFrame:
+def learn_frequencies(
+    labelled: DataFrame, max_ngram: int = 4, min_share: float = 1e-5
+) -> DataFrame:
     """Count all of ``text`` by ``lang`` into rows ``(lang, n, feature, share)``.
 
     ``n`` is :data:`WHOLE_WORD` or the length of an n-gram of a word between two spaces, and
@@ -198,5 +200,5 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in row_blocks(batches, _TRAINING_BLOCK_BYTES):
         for language in rows["lang"].unique():
             distinct, words, _ = _words(rows["text"].filter(pc.equal(rows["lang"], language)))
-            languages = pa.repeat(language, len(distinct))
-            yield pa.record_batch({"lang": languages, "feature": distinct, "count": np.bincount(words)})
+            languages, counts = pa.repeat(language, len(distinct)), np.bincount(words)
+            yield pa.record_batch({"lang": languages, "feature": distinct, "count": counts})

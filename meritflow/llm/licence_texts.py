@@ -4,6 +4,8 @@ Identifiers are those of the SPDX licence list. Long licences are known here by
 :func:`.licences.read_catalogue` loads their full texts from files.
 """
 
+from itertools import product
+
 # Public wordings of short licences and of the standard Apache header, without copyright lines.
 _MIT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -122,6 +124,6 @@ def known_texts() -> list[tuple[str, str]]:
         known += [(licence, f"{title}\n{text}") for title in titles]
     for licence, name in NAMES.items():
         mentions = (licence, f"the {name}", f"a {name}")
-        known += [(licence, f"{opening} {mention}.") for opening in _OPENINGS for mention in mentions]
+        known += [(licence, " ".join(notice)) for notice in product(_OPENINGS, mentions)]
         known.append((licence, f"SPDX-License-Identifier: {licence}"))
     return known

@@ -119,6 +119,6 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Allow or block every page: by the rules, or by trees trained on the pages that they decide."""
+    """Allow or block every page: by the rules, or by trees trained on the rules' verdicts."""
     pages = spark.read.parquet(f"{folder}/pages.parquet")
     return judge_urls(pages, URL_RULES, train_url_model(label_by_rules(pages, URL_RULES)))

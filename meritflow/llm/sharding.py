@@ -41,7 +41,8 @@ class Ring:
         """The position and shard of each virtual node, clockwise. A new shard moves none."""
         shard, number = f"id div {self.virtual_nodes}", f"id % {self.virtual_nodes}"
         numbered = spark.range(self.shards * self.virtual_nodes, numPartitions=1)
-        return sorted(map(tuple, numbered.selectExpr(f"xxhash64({shard}, {number})", shard).collect()))
+        placed = numbered.selectExpr(f"xxhash64({shard}, {number})", shard)
+        return sorted(map(tuple, placed.collect()))
 
     def capacities(self, rows: int) -> list[int]:
         """The most rows that each shard may take."""

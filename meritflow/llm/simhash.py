@@ -97,7 +97,7 @@ def fingerprint(text: Column, shingle_words: int = 4, seed: int = 42) -> Column:
 
 
 def close_links(fingerprints: DataFrame, method: SimHash = SimHash()) -> DataFrame:
-    """Links ``(a, b)`` that connect the distinct values of ``fingerprint`` as all close pairs do."""
+    """Links ``(a, b)`` that connect distinct values of ``fingerprint`` as all close pairs do."""
     return (
         _filed(fingerprints, method)
         .repartition("mask", "bucket")

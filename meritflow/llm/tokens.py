@@ -95,7 +95,8 @@ class Vocabulary:
         spelled, spelled_bounds = flat_bytes(self._spellings.take(ids))
         texts = from_flat_bytes(spelled, spelled_bounds[bounds // ID_TYPE.itemsize], pa.binary())
         if self._decodes_bytes:
-            return pa.array([raw.decode(errors="replace") for raw in texts.to_pylist()], pa.string())
+            mended = [raw.decode(errors="replace") for raw in texts.to_pylist()]
+            return pa.array(mended, pa.string())
         return pc.binary_slice(texts, 0, -1).cast(pa.string())
 
     def _spell(self, name: str) -> bytes:

@@ -81,7 +81,7 @@ class UrlModel:
 
 
 def split_urls(rows: DataFrame, *carried: str) -> DataFrame:
-    """The ``carried`` columns, ``url``, and its ``host``, ``path`` and ``query``, none of them null.
+    """The ``carried`` columns, ``url``, and its ``host``, ``path`` and ``query``, never null.
 
     The host runs from the first ``://`` to ``/``, ``?`` or ``#``, with A to Z lower-cased, and the
     path from there to ``?`` or ``#``. Without ``://`` all three parts are empty.
@@ -186,7 +186,7 @@ def _suffix_key(kind: str) -> Column:
 
 
 def _with_features(urls: DataFrame, suffixes: DataFrame, block_rate: float) -> DataFrame:
-    """Add the vector ``features``. The sample bounds ``suffixes``, whose rows have a fixed width."""
+    """Add the vector ``features``. The training sample bounds the size of ``suffixes``."""
     values = [F.expr(feature) for feature in LEXICAL_FEATURES.values()]
     joined = urls
     for kind in SUFFIXES:

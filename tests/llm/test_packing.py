@@ -68,11 +68,10 @@ def test_documents_can_be_read_back_from_their_sequences(spark, as_if_large):
     rows = packed.collect()
     assert assert_well_packed(rows, 256) == len(sequences)
 
-    found = [
-        (p.doc_id, p.start, p.doc_tokens, sequences[p.sequence_id].ids[4 * p.offset :][: 4 * p.length])
-        for p in rows
-    ]
-    expected = []
+    found, expected = [], []
+    for piece in rows:
+        ids = sequences[piece.sequence_id].ids[4 * piece.offset :][: 4 * piece.length]
+        found.append((piece.doc_id, piece.start, piece.doc_tokens, ids))
     for (doc_id, _), (ids, _) in zip(documents, by_library(FILES[0], [t for _, t in documents])):
         ids += b"\1\0\0\0"
         total = len(ids) // 4

@@ -88,7 +88,8 @@ def test_splitting_crowded_buckets_loses_no_link(spark):
     values = clustered_values(5, 400)
     signed = np.array(values, np.uint64).view(np.int64).tolist()
     rows = spark.createDataFrame([(value,) for value in signed], "fingerprint bigint")
-    links = [(a % 2**64, b % 2**64) for a, b in close_links(rows, SimHash(bucket_rows=40)).collect()]
+    found = close_links(rows, SimHash(bucket_rows=40)).collect()
+    links = [(a % 2**64, b % 2**64) for a, b in found]
     assert components(values, links) == components(values, close_pairs(values, 4))
 
 
