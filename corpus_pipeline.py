@@ -2,8 +2,12 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the input folder.
 All but the last return the columns of ``documents``.
+
+    spark-submit corpus_pipeline.py INPUT OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +18,7 @@ from meritflow.llm.queries import END_OF_DOCUMENT, TOKENIZER_FILE, read_document
 from meritflow.llm.simhash import SimHash, drop_near_duplicates
 from meritflow.llm.substrings import Repeats, remove_repeats
 from meritflow.llm.tokens import load_vocabulary
+from meritflow.session import build_session
 from meritflow.storage.files import write_and_read
 from meritflow.storage.scratch import output_folder
 
@@ -74,3 +79,15 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     for name, stage in STAGES:
         rows = write_and_read(stage(spark, rows, sf_dir), f"{folder}/{name}")
     return rows
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Clean, deduplicate and pack a text corpus.")
+    parser.add_argument("input", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the table of each stage")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.input, arguments.output)
+
+
+if __name__ == "__main__":
+    main()
