@@ -34,6 +34,7 @@ WHOLE_WORD = 0
 
 _TRAINING_BLOCK_BYTES = 2**23
 _SCORING_BLOCK_BYTES = 2**22
+_STRETCH = 1024
 
 # A language that lacks a feature counts it as this many times rarer than the model's rarest one.
 _UNSEEN_RARITY = 10
@@ -55,10 +56,14 @@ def learn_frequencies(
     counted = texts.mapInArrow(_word_counts, "lang string, feature string, count bigint")
     words = materialize(counted.groupBy("lang", "feature").agg(F.sum("count").alias("count")))
 
-    every_ngram = "regexp_extract_all(' ' || feature || ' ', '(?=(.{1,%d}))')" % max_ngram
     # Each place in a word is counted once with the longest n-gram there; the others are prefixes.
+    # An endless word is first cut into overlapping stretches, so that no array grows with it.
+    stretch = f"(?=(.{{1,{_STRETCH + max_ngram - 1}}})).{{1,{_STRETCH}}}"
+    longest = f"slice(regexp_extract_all(stretch, '(?=(.{{1,{max_ngram}}}))'), 1, {_STRETCH})"
     ngrams = (
-        words.selectExpr("lang", f"explode({every_ngram}) AS longest", "count")
+        words.withColumn("padded", F.expr("' ' || feature || ' '"))
+        .withColumn("stretch", F.expr(f"explode(regexp_extract_all(padded, '{stretch}'))"))
+        .selectExpr("lang", f"explode({longest}) AS longest", "count")
         .groupBy("lang", "longest")
         .agg(F.sum("count").alias("count"))
         .withColumn("n", F.expr("explode(sequence(1, length(longest)))"))

@@ -21,6 +21,7 @@ MIN_SHARE = 0.002
 TRAINING = [
     *((lang, prose(i, 80, parts).title()) for lang, parts in LANGUAGES.items() for i in range(5)),
     *(("ka", "Twice, twice!"), ("ka", "Twice, twice!"), ("ka", None), ("zu", "12 ?"), (None, "qq")),
+    ("zu", "".join(prose(9, 500, LANGUAGES["zu"]).split())),
 ]
 
 
