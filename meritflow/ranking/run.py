@@ -71,10 +71,10 @@ class Ranking:
     def open(cls, spark: SparkSession, output: str, number: int | None = None) -> Ranking:
         """The run with that number under ``output``, or else the latest."""
         versions = _versions(spark, output)
-        matching = [run for run in versions.committed() if number in (None, run.number)]
-        if not matching:
+        version = versions.latest() if number is None else versions.find(number)
+        if version is None:
             raise InputError(f"no such ranking is stored in {output}; run final_results first")
-        return cls(spark, matching[-1], versions.record(matching[-1]))
+        return cls(spark, version, versions.record(version))
 
     @cached_property
     def scheme(self) -> Scheme:
@@ -189,14 +189,14 @@ def stored_ranking(spark: SparkSession, source: ExamSource, output: str) -> Rank
     with suppress(MissingTableError):
         known = (ranking.record.get("inputs"), ranking.record.get("corrected_inputs"))
         if exam.fingerprint(*_RANKED_TABLES) not in known:
-            logger.warning("the results in %s are from other input; run final_results again", output)
+            logger.warning("the results in %s are from other input; rerun final_results", output)
     return ranking
 
 
 def matching_ranking(exam: Exam, output: str, *, for_release: bool = False) -> Ranking:
     """The latest ranking under ``output`` of exactly this input; if there is none, a new one."""
     versions = _versions(exam.spark, output)
-    for version in reversed(versions.committed()):
+    for version in versions.newest_first():
         record = versions.record(version)
         is_wide_enough = record.get("for_release") or not for_release
         if is_wide_enough and record.get("inputs") == exam.fingerprint(*_RANKED_TABLES):

@@ -7,7 +7,7 @@ version in service. Nothing is renamed, which matters on object stores.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,9 @@ from meritflow.storage.files import Folder, write_and_read
 
 _COMMITS = "_commits"
 
+# Commit files are kept in folders of this many numbers, so that recent ones are quick to find.
+PAGE_SIZE = 256
+
 
 @dataclass(frozen=True)
 class Version:
@@ -36,15 +39,22 @@ class Versions:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._folder = Folder(spark, root)
+        self._written: list[Version] = []
+
+    def newest_first(self) -> Iterator[Version]:
+        """The complete versions, listed only as far back as they are asked for."""
+        for page in reversed(self._folder.glob(f"{_COMMITS}*")):
+            yield from reversed(self._complete(f"{page}/*.json"))
 
     def committed(self) -> list[Version]:
-        """The complete versions, oldest first. Of two attempts at one number, the later counts."""
-        files = self._folder.glob(f"{_COMMITS}/*.json")
-        attempts = (self._version(file.split("/")[1].removesuffix(".json")) for file in files)
-        return list({attempt.number: attempt for attempt in attempts}.values())
+        """All complete versions, oldest first."""
+        return list(self.newest_first())[::-1]
 
     def latest(self) -> Version | None:
-        return next(reversed(self.committed()), None)
+        return next(self.newest_first(), None)
+
+    def find(self, number: int) -> Version | None:
+        return next(iter(self._complete(f"{self._page(number)}/{number:010d}-*.json")), None)
 
     def begin(self, number: int | None = None) -> Version:
         """A new, still invisible version: the given number, or else the next one."""
@@ -56,6 +66,7 @@ class Versions:
     def commit(self, version: Version, record: dict | None = None) -> None:
         """Make ``version`` visible, keeping ``record`` with it."""
         self._folder.write_json(self._commit_file(version), record or {})
+        self._written.append(version)
 
     def record(self, version: Version) -> dict:
         return self._folder.read_json(self._commit_file(version))
@@ -69,21 +80,30 @@ class Versions:
 
     def discard_before(self, number: int) -> None:
         """Remove the older versions that this object wrote. Those of earlier runs always stay."""
-        self.discard_except([version for version in self.committed() if version.number >= number])
+        self.discard_except([version for version in self._written if version.number >= number])
 
     def discard_except(self, needed: Sequence[Version]) -> None:
         """Remove the other versions that this object wrote."""
-        for version in self.committed():
-            if version not in needed:
-                self._folder.discard(self._commit_file(version))
-                self._folder.discard(version.name)
+        for version in [version for version in self._written if version not in needed]:
+            self._folder.discard(self._commit_file(version))
+            self._folder.discard(version.name)
+            self._written.remove(version)
+
+    def _complete(self, pattern: str) -> list[Version]:
+        """The versions whose commit files match. Of two attempts at a number, the later counts."""
+        files = self._folder.glob(pattern)
+        attempts = (self._version(file.split("/")[1].removesuffix(".json")) for file in files)
+        return list({attempt.number: attempt for attempt in attempts}.values())
 
     def _version(self, name: str) -> Version:
         return Version(int(name.partition("-")[0]), name, self._folder.path(name))
 
+    def _commit_file(self, version: Version) -> str:
+        return f"{self._page(version.number)}/{version.name}.json"
+
     @staticmethod
-    def _commit_file(version: Version) -> str:
-        return f"{_COMMITS}/{version.name}.json"
+    def _page(number: int) -> str:
+        return f"{_COMMITS}-{number // PAGE_SIZE:08d}" if number >= PAGE_SIZE else _COMMITS
 
 
 def replace_table(rows: DataFrame, root: str) -> DataFrame:

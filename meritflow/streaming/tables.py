@@ -7,6 +7,7 @@ can read such a table at any time with :func:`read_stream_table`.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import islice, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,13 +51,13 @@ class AppendTable:
 
     def _parts(self, first: int, end: int | None) -> list[Version]:
         """The fewest versions that hold the batches from ``first`` up to ``end``."""
-        merged = {version.number: version for version in self._merged.committed()}
-        batches = {version.number + 1: version for version in self._batches.committed()}
-        end = max([0, *merged, *batches]) if end is None else end
+        if end is None:
+            end = latest.number + 1 if (latest := self._batches.latest()) else 0
         parts = []
         while end > first:
-            parts.append(merged.get(end) or batches.get(end))
-            end -= _span(end) if end in merged else 1
+            merged = self._merged.find(end) if _span(end) > 1 else None
+            parts.append(merged or self._batches.find(end - 1))
+            end -= _span(end) if merged else 1
         return [part for part in parts if part]
 
     def _compact(self, batch_id: int) -> None:
@@ -106,9 +107,10 @@ class UpsertTable:
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that the batch with id ``before`` starts from."""
         limit = float("inf") if before is None else before
-        snapshot = [v for v in self._snapshots.committed() if v.number <= limit][-1:]
+        snapshot = list(islice((v for v in self._snapshots.newest_first() if v.number <= limit), 1))
         start = snapshot[0].number if snapshot else 0
-        batches = [v for v in self._changes.committed() if start <= v.number < limit]
+        since = takewhile(lambda version: version.number >= start, self._changes.newest_first())
+        batches = [version for version in since if version.number < limit]
         base = _read(self._spark, snapshot, self._schema)
         if not batches:
             return base

@@ -8,6 +8,7 @@ import pytest
 
 from meritflow import InputError
 from meritflow.concurrency import run_together
+from meritflow.storage import versions as versioning
 from meritflow.storage.files import Folder
 from meritflow.storage.scratch import materialize, scratch_scope, shared_folder
 from meritflow.storage.versions import Versions, current_table, replace_table
@@ -48,3 +49,17 @@ def test_a_version_is_invisible_until_it_is_committed(spark, output):
     assert current_table(spark, output).count() == 1
     versions.commit(attempt)
     assert current_table(spark, output).count() == 2
+
+
+def test_recent_versions_are_found_without_listing_the_old_ones(spark, output, monkeypatch):
+    monkeypatch.setattr(versioning, "PAGE_SIZE", 3)
+    versions = Versions(spark, output)
+    for _ in range(10):
+        versions.commit(versions.begin())
+    assert [version.number for version in versions.committed()] == list(range(1, 11))
+    assert versions.find(4).number == 4 and versions.find(11) is None
+
+    patterns, glob = [], Folder.glob
+    monkeypatch.setattr(Folder, "glob", lambda *given: patterns.append(given[1]) or glob(*given))
+    assert versions.latest().number == 10
+    assert patterns == ["_commits*", "_commits-00000003/*.json"]
