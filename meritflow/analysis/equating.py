@@ -55,7 +55,10 @@ def _conversion(earlier: DataFrame, present: DataFrame, exam: Exam) -> DataFrame
     )
     # Each present total stands at the first place that it holds, and is carried on from there.
     offered = with_subject_grade(present, exam.scheme).selectExpr(
-        "subject", "running - count + 1 AS place", "total AS equated_total", "result AS equated_result"
+        "subject",
+        "running - count + 1 AS place",
+        "total AS equated_total",
+        "result AS equated_result",
     )
     both = asked.unionByName(offered, allowMissingColumns=True)
     filled = fill_forward(both, ["subject"], "place", ["equated_total", "equated_result"])

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from itertools import chain, islice
 from threading import Lock
 
 from pyspark import inheritable_thread_target
@@ -28,7 +29,9 @@ def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
 
 def for_each(spark: SparkSession, step: Callable[[object], object], items: Iterable) -> None:
     """Run ``step`` on every item, a few at a time, taking items only as they are needed."""
-    remaining, turn, done = iter(items), Lock(), object()
+    items = iter(items)
+    first = list(islice(items, MAX_THREADS))
+    remaining, turn, done = chain(first, items), Lock(), object()
 
     def take() -> object:
         with turn:
@@ -38,4 +41,4 @@ def for_each(spark: SparkSession, step: Callable[[object], object], items: Itera
         for item in iter(take, done):
             step(item)
 
-    run_together(spark, *[work] * MAX_THREADS)
+    run_together(spark, *[work] * len(first))

@@ -119,11 +119,12 @@ def dump_key_violations(spark: SparkSession, source: ExamSource) -> DataFrame:
     declared = F.transform("columns.name", mysql.folded)
     places = F.transform("key_columns", lambda name: F.array_position(declared, mysql.folded(name)))
     is_number = "get(columns, int(place) - 1).type RLIKE '^(bigint|double|decimal)'"
+    parts = F.expr(f"transform(places, place -> (place AS place, {is_number} AS number))")
     keys = (
         key_lines(structure)
         .join(definitions, list(TABLE_KEY))
         .withColumn("places", places)
-        .withColumn("parts", F.expr(f"transform(places, place -> (place place, {is_number} number))"))
+        .withColumn("parts", parts)
         .select(*TABLE_KEY, "is_primary", "key_columns", "parts")
         .distinct()
     )

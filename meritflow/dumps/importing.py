@@ -175,7 +175,9 @@ def _import(
     """
     spark, version = lines.sparkSession, imports.begin()
     with scratch_scope(spark):
-        structure, _ = run_together(spark, lambda: outline(lines), lambda: version.store("dumps", dumps))
+        structure, _ = run_together(
+            spark, lambda: outline(lines), lambda: version.store("dumps", dumps)
+        )
         definitions = materialize(_with_layouts(table_definitions(structure), fill_defaults))
         tuples = checked_tuples(lines, structure, definitions, F.col("by_name.name"), ["layout"])
         checked = materialize(tuples, partition_by=["layout"])
@@ -224,7 +226,8 @@ def _write_layout(layout: Layout, declared: list[Row], version: Version) -> None
                 column.name,
                 column.type,
             )
-    values = (F.col(f"value{layout.columns.index(column)}").alias(column.name) for column in declared)
+    places = {column.name: i for i, column in enumerate(layout.columns)}
+    values = (F.col(f"value{places[column.name]}").alias(column.name) for column in declared)
     folders = (F.col(key).alias(folder) for key, folder in zip(TABLE_KEY, _FOLDER_KEY))
     # Rebalanced, a large table spans many tasks while a small one makes a single file.
     rows = layout.typed(*TABLE_KEY).hint("rebalance", *TABLE_KEY).select(*values, *folders)

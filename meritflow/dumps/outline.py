@@ -43,11 +43,15 @@ _TABLE_START = (
 # The words that open a line of a table's block that declares no column.
 _NOT_A_COLUMN = "PRIMARY|UNIQUE|KEY|INDEX|FULLTEXT|SPATIAL|CONSTRAINT|FOREIGN|CHECK|PARTITION"
 _COLUMN = rf"(?i)\A\s++(?!(?:{_NOT_A_COLUMN})\b)({NAME})\s*+(\w*+)\s*+(?:\(([\d\s,]*+)\))?"
-_KEY = rf'(?i)\A\s++(?:CONSTRAINT\s++(?:{NAME}\s++)?)?(PRIMARY|UNIQUE)\b(?:[^(`"]++|{QUOTED_NAME})*+'
+_KEY = (
+    rf"(?i)\A\s++(?:CONSTRAINT\s++(?:{NAME}\s++)?)?"
+    rf'(PRIMARY|UNIQUE)\b(?:[^(`"]++|{QUOTED_NAME})*+'
+)
 _KEY_COLUMNS = rf'\(((?:[^()`"]++|{QUOTED_NAME}|\(\d++\))*+)\)'
 _DEFAULT = (
     rf"""(?i)\A\s*+{NAME}(?:{QUOTED_NAME}|{QUOTED}|(?!\bDEFAULT\b)[^`"'])*+DEFAULT[\s(]*+"""
-    rf"(b?(?:{QUOTED})++|[+-]?[\d.][\w.+-]*+|(?:NULL|TRUE|FALSE|CURRENT_TIMESTAMP|LOCALTIME\w*+|NOW)\b)"
+    rf"(b?(?:{QUOTED})++|[+-]?[\d.][\w.+-]*+"
+    r"|(?:NULL|TRUE|FALSE|CURRENT_TIMESTAMP|LOCALTIME\w*+|NOW)\b)"
 )
 
 

@@ -82,7 +82,8 @@ def _store_gaps(layout: Layout, version: Version) -> None:
 
 def _gaps(spark: SparkSession, output: str) -> DataFrame:
     imports = Versions(spark, f"{output}/imports").committed()
-    paths = [f"{version.path}/gaps" for version in imports if Folder(spark, version.path).exists("gaps")]
+    folders = (Folder(spark, version.path) for version in imports)
+    paths = [folder.path("gaps") for folder in folders if folder.exists("gaps")]
     if not paths:
         return constant_table(spark, [], _GAPS_SCHEMA)
     return spark.read.schema(_GAPS_SCHEMA).parquet(*paths, recursiveFileLookup=True)

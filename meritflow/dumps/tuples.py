@@ -138,7 +138,8 @@ class Rivals:
 
     def __init__(self, checked: DataFrame) -> None:
         self.repeated = materialize(
-            checked.where("fault IS NULL AND size(key) > 0 AND size(array_compact(key)) = size(key)")
+            checked.where("fault IS NULL AND size(key) > 0")
+            .where("NOT exists(key, part -> part IS NULL)")
             .groupBy(*self._KEY)
             .agg(F.expr(f"max({self._PRECEDENCE}) AS winner"), F.expr("count(1) AS n_versions"))
             .where("n_versions > 1")
@@ -151,9 +152,8 @@ class Rivals:
         return (
             lookup_join(sound, self.repeated, self._KEY, "left", known_bytes=self._bytes)
             .where(f"winner IS NULL OR winner = {self._PRECEDENCE}")
-            .selectExpr(
-                *TABLE_KEY, "line_no", "tuple_no", "literals", "coalesce(n_versions, 1) AS n_versions"
-            )
+            .select(*TABLE_KEY, "line_no", "tuple_no", "literals", "n_versions")
+            .fillna(1, ["n_versions"])
         )
 
 

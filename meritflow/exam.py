@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping
 from functools import cached_property, partial, reduce
-from hashlib import sha256
 from os import PathLike
 from threading import Lock
 
@@ -69,8 +67,7 @@ class Exam:
                 self.prefetch(*unread)
                 sums = (self.table(t).select(F.lit(t), checksum(TABLES[t])) for t in unread)
                 self._checksums.update(reduce(DataFrame.union, sums).collect())
-        rules = json.dumps(self.scheme.to_record(), sort_keys=True)
-        return {"rules": sha256(rules.encode()).hexdigest()} | {t: self._checksums[t] for t in tables}
+        return {"rules": self.scheme.fingerprint()} | {t: self._checksums[t] for t in tables}
 
     @cached_property
     def roster(self) -> DataFrame:

@@ -125,7 +125,8 @@ def literal_text(literal: Column) -> Column:
 
 def canonical_number(text: Column) -> Column:
     """A number's text without a plus sign or idle zeros, so that ``007`` and ``7.0`` are ``7``."""
-    return F.regexp_replace(text, r"\A\s*+(?:\+|(-))?0*(\d++)(?:\.0*+|(\.\d*[1-9])0*+)?\s*+\z", "$1$2$3")
+    sign_whole_fraction = r"\A\s*+(?:\+|(-))?(?:0(?=\d))*+(\d++)(?:\.0*+|(\.(?:0*+[1-9])++)0*+)?"
+    return F.regexp_replace(text, rf"{sign_whole_fraction}\s*+\z", "$1$2$3")
 
 
 def default_literal(default: Column, now: str) -> Column:
@@ -133,7 +134,8 @@ def default_literal(default: Column, now: str) -> Column:
     return (
         F.when(default.rlike(r"\A[bB]'"), bit_value(default))
         .when(default.rlike(r"(?i)\A(?:CURRENT_TIMESTAMP|LOCALTIME|NOW)"), F.lit(f"'{now}'"))
-        .when(folded(default).isin("true", "false"), (folded(default) == "true").cast("int").cast("string"))
+        .when(folded(default) == "true", "1")
+        .when(folded(default) == "false", "0")
         .when(~folded(default).isin("", "null"), default)
     )
 

@@ -177,9 +177,10 @@ def _sample(
         return sample.collect(), per_piece
     stride = max(per_piece // _THINNED_PER_PIECE, 1)
     names = [f"key{i}" for i in range(len(keys.columns))]
-    ordered = sample.toDF(*names).orderBy(*names).withColumn("place", F.monotonically_increasing_id())
+    ordered = sample.toDF(*names).orderBy(*names)
     # Starting in the middle of a stride makes up, on average, for the end of each partition.
-    thinned = ordered.where(F.col("place") % 2**33 % stride == stride // 2)
+    numbered = ordered.withColumn("place", F.monotonically_increasing_id() % 2**33)
+    thinned = numbered.where(F.col("place") % stride == stride // 2)
     return thinned.drop("place").collect(), per_piece // stride
 
 

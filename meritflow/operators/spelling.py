@@ -104,7 +104,9 @@ def _with_block(probes: DataFrame) -> DataFrame:
     # A collision of the short hash only merges two blocks, which is harmless while probes can still
     # try again.
     return probes.selectExpr(*_PROBE, f"{outside} AS outside").selectExpr(
-        *_PROBE, "xxhash64(outside) AS block", "if(width = 1, sha2(outside, 256), '') AS exact_block"
+        *_PROBE,
+        "xxhash64(outside) AS block",
+        "if(width = 1, sha2(outside, 256), '') AS exact_block",
     )
 
 

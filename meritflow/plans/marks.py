@@ -27,7 +27,9 @@ from meritflow.schemas import (
 from meritflow.scheme import Curriculum
 
 
-def settle_marks(marks: DataFrame, cohort: Sequence[str] = (), *, varies: bool = False) -> DataFrame:
+def settle_marks(
+    marks: DataFrame, cohort: Sequence[str] = (), *, varies: bool = False
+) -> DataFrame:
     """Reduce the marks table to one row per candidate, with a flag ``conflicting``.
 
     Rows that agree in all six marks count once, with each paper's latest entry time. If they
@@ -43,7 +45,10 @@ def settle_marks(marks: DataFrame, cohort: Sequence[str] = (), *, varies: bool =
     times = [f"max({column}) AS {column}" for column in TIME_COLUMNS]
     flags = {"conflicting": disagree}
     if varies:
-        other_times = (f"min({c}) != max({c}) OR count({c}) NOT IN (0, count(1))" for c in TIME_COLUMNS)
+        other_times = (
+            f"min({time}) != max({time}) OR count({time}) NOT IN (0, count(1))"
+            for time in TIME_COLUMNS
+        )
         flags["varies"] = f"({' OR '.join([disagree, *other_times])}) IS TRUE"
     tests = [f"{test} AS {flag}" for flag, test in flags.items()]
     return (

@@ -47,7 +47,8 @@ def archive_ranking_run(
 
     def save(stage: str) -> DataFrame:
         write_documents_to(tables[stage], archive.path(stage))
-        return _control_totals(read_documents(spark, archive.path(stage), tables[stage].schema), stage)
+        read_back = read_documents(spark, archive.path(stage), tables[stage].schema)
+        return _control_totals(read_back, stage)
 
     totals = run_together(spark, *(partial(save, stage) for stage in chosen))
     archive.write_json("ranking.json", {"stages": chosen, **ranking.record})

@@ -6,7 +6,9 @@ applying them never costs a join.
 
 from __future__ import annotations
 
+import json
 from dataclasses import asdict, dataclass
+from hashlib import sha256
 from itertools import accumulate, pairwise
 
 from pyspark.sql import DataFrame, Row
@@ -121,6 +123,12 @@ class Scheme:
             "subjects": [asdict(subject) for subject in self.subjects],
         }
 
+    def fingerprint(self) -> str:
+        """A digest that equal rules share, whatever their order or the type of their numbers."""
+        record = json.loads(json.dumps(self.to_record()), parse_int=float)
+        rules = sorted(json.dumps(rule) for rules in record.values() for rule in rules)
+        return sha256("".join(rules).encode()).hexdigest()
+
     @classmethod
     def from_record(cls, record: dict) -> Scheme:
         """The inverse of :meth:`to_record`."""

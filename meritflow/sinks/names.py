@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from string import Formatter
 
@@ -64,9 +65,11 @@ class SheetPath:
         A label stays as it is unless it is empty or too long, or would leave the folder or hide
         the file. Then its unfit characters become dashes, and a digest of all of it is added.
         """
-        unfit = "|".join(
-            [_UNFIT, *[_ESCAPED_BY_SPARK] * self.partitioned, *[_NOT_ASCII] * (not self.unicode_names)]
-        )
+        unfit = _UNFIT
+        if self.partitioned:
+            unfit += f"|{_ESCAPED_BY_SPARK}"
+        if not self.unicode_names:
+            unfit += f"|{_NOT_ASCII}"
         label = F.col(field).cast("string")
         readable = F.regexp_replace(F.substring(label, 1, _READABLE_CHARACTERS), unfit, "-")
         changed = F.concat_ws("~", readable, F.substring(F.sha2(label, 256), 1, _DIGEST_DIGITS))
@@ -76,6 +79,6 @@ class SheetPath:
     def _parts(self) -> list[tuple[str, str | None]]:
         return [(text, field) for text, field, _, _ in Formatter().parse(f"{self.template}.csv")]
 
-    def _filled(self, value_of) -> Column:
+    def _filled(self, value_of: Callable[[str], Column]) -> Column:
         pattern = "".join(text + ("%s" if field else "") for text, field in self._parts())
         return F.format_string(pattern, *(value_of(field) for _, field in self._parts() if field))

@@ -43,7 +43,9 @@ def streaming_subject_stats(
     """
     feed = Feed(spark, source, output, "subject_stats", pace)
     scheme, live = feed.exam.scheme, _LiveMarks(feed)
-    return _publish_after_each_batch(feed, live.update, lambda: _subject_figures(live.tally(), scheme))
+    return _publish_after_each_batch(
+        feed, live.update, lambda: _subject_figures(live.tally(), scheme)
+    )
 
 
 def streaming_top_national(

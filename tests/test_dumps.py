@@ -203,7 +203,8 @@ def test_inserts_of_a_key_that_is_already_there_are_reported(spark, tmp_path):
     lines = [*DUMP, "INSERT INTO notes VALUES (007,'007'),(12,'7');"]
     (tmp_path / "a.sql").write_text("\n".join(lines))
     found = jobs.dump_key_violations(spark, TextDumpSource(str(tmp_path)))
-    assert sorted(found.select("key_columns", "key_values", "n_inserts", "n_refused").collect()) == [
+    counts = found.select("key_columns", "key_values", "n_inserts", "n_refused")
+    assert sorted(counts.collect()) == [
         (["Text"], ["a),(b"], 2, 1),
         (["id"], ["1"], 2, 1),
         (["id"], ["7"], 2, 1),

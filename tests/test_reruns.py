@@ -50,7 +50,8 @@ def test_a_merge_starts_from_the_marks_as_they_are_now(spark, awkward_exam, outp
     exam = Exam(spark, awkward_exam)
     fewer = with_full_physics(spark, awkward_exam).table("marks").where("index_no % 2 = 1")
     jobs.merge_mark_entries(spark, exam.with_table("marks", fewer), output)
-    assert_as_defined(jobs.merge_mark_entries(spark, exam, output), awkward_exam, "merge_mark_entries")
+    merged = jobs.merge_mark_entries(spark, exam, output)
+    assert_as_defined(merged, awkward_exam, "merge_mark_entries")
     latest = Versions(spark, f"{output}/merged_marks").latest()
     conflicts = spark.read.parquet(f"{latest.path}/conflicting_marks")
     assert conflicts.select("index_no").distinct().count() == 3

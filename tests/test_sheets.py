@@ -57,9 +57,9 @@ def test_labels_from_the_data_stay_inside_the_run_and_apart(spark, output, parti
     labels = ["..", "../up", "", "%", "%25", "_hidden", "a:b", "a-b", "a* [new]", "x\ny", "a+b\\"]
     labels += ["é" * 300, "é" * 301, "ú #1", "k=v", "girls' {x}", "__HIVE_DEFAULT_PARTITION__"]
     rows = spark.range(1).select(F.posexplode(F.lit(labels)).alias("place", "label"))
-    export, layout = Export(spark, output, "2025-03-09T10:00"), {"partitioned": partitioned, **BY_ID}
+    export = Export(spark, output, "2025-03-09T10:00")
     rows = rows.selectExpr("place AS id", "label", "label AS again")
-    sheets = export.write(rows, "s/{label}/{again}", **layout).collect()
+    sheets = export.write(rows, "s/{label}/{again}", partitioned=partitioned, **BY_ID).collect()
 
     assert [path.name for path in Path(output).iterdir()] == ["2025-03-09T10%3A00"]
     assert sheet_names(export.folder.root) == sorted(sheet.file for sheet in sheets)

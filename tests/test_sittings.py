@@ -36,6 +36,8 @@ INSERT INTO `tbl_marks` VALUES (1,90,90,NULL),(2,'20','AB',NULL),(3,40,40,NULL),
 REPLACE INTO `tbl_marks` (`subject3_part2`,`index_no`) VALUES (20,1);
 INSERT INTO `tbl_marks` VALUES (6,1,1,1),(7,1""".splitlines()
 
+SHORT_TUPLE, CUT_LINE = (10, "field_count", "(5)"), (20, "cut_line", SITTING[-1])
+
 QUOTING = """CREATE TABLE IF NOT EXISTS people (
   id int NOT NULL,
   "default" varchar(9) COMMENT 'no DEFAULT 5' DEFAULT 'it''s',
@@ -85,7 +87,7 @@ def test_the_roster_of_a_dump_is_typed_and_its_rejects_are_kept(spark, exam, out
         (3, None, "ICT ONLY", None),
         (4, None, "Agri (BIO)", None),
     ]
-    assert faults(current_table(spark, f"{output}/dump_quarantine")) == [(10, "field_count", "(5)")]
+    assert faults(current_table(spark, f"{output}/dump_quarantine")) == [SHORT_TUPLE]
 
 
 def test_a_replacement_inherits_nothing(spark, exam, output):
@@ -97,12 +99,12 @@ def test_a_replacement_inherits_nothing(spark, exam, output):
         (3, 40, 40, 18, 1),
         (4, None, None, 18, 1),
     ]
-    assert faults(current_table(spark, f"{output}/dump_quarantine")) == [(20, "cut_line", SITTING[-1])]
+    assert faults(current_table(spark, f"{output}/dump_quarantine")) == [CUT_LINE]
 
 
 def test_a_cut_line_gives_no_raw_tuples_but_is_kept(spark, exam, output):
     assert jobs.dump_rows(spark, exam, output).count() == 11
-    assert faults(current_table(spark, f"{output}/dump_quarantine")) == [(20, "cut_line", SITTING[-1])]
+    assert faults(current_table(spark, f"{output}/dump_quarantine")) == [CUT_LINE]
 
 
 def test_results_of_a_dump_are_stored_with_their_input_once(spark, exam, output, monkeypatch):
@@ -119,7 +121,7 @@ def test_results_of_a_dump_are_stored_with_their_input_once(spark, exam, output,
     stored = {name: spark.read.parquet(f"{version.path}/{name}") for name in ("students", "marks")}
     assert [table.where("dump_file = 'old'").count() for table in stored.values()] == [4, 4]
     quarantine = spark.read.parquet(f"{version.path}/quarantine")
-    assert faults(quarantine) == [(10, "field_count", "(5)"), (20, "cut_line", SITTING[-1])]
+    assert faults(quarantine) == [SHORT_TUPLE, CUT_LINE]
 
 
 def test_a_dumped_total_takes_the_present_total_at_its_percentile(spark, exam):

@@ -138,7 +138,8 @@ def test_state_is_kept_on_disk_in_any_session_and_only_where_needed(spark, awkwa
 
 def test_one_entry_makes_no_copy_of_the_cohort(spark, tmp_path, output, monkeypatch):
     exam_tables = awkward_tables()
-    exam = write_exam(tmp_path / "exam", **exam_tables | {"mark_entries": exam_tables["mark_entries"][:1]})
+    del exam_tables["mark_entries"][1:]
+    exam = write_exam(tmp_path / "exam", **exam_tables)
     sizes, write_and_read = [], scratch.write_and_read
 
     def counted(*arguments):

@@ -212,7 +212,8 @@ def test_an_entry_is_filed_under_its_first_fault(spark, exam_of, output):
 
 def test_a_pause_of_exactly_fifteen_minutes_continues_a_session(spark, exam_of):
     just_over = 45 + 1 / 60
-    entries = [entry(i, 1, 9, 1, 5, keyed=minute) for i, minute in enumerate([0, 30, 15, just_over])]
+    minutes = [0, 30, 15, just_over]
+    entries = [entry(i, 1, 9, 1, 5, keyed=minute) for i, minute in enumerate(minutes)]
     exam = exam_of(mark_entries=[*entries, entries[0], entry(9, 1, 1, 1, 5, clerk=None)])
     check(
         jobs.streaming_clerk_sessions(spark, exam),
@@ -254,7 +255,8 @@ def test_one_correction_moves_the_standing_of_those_without_any(spark, exam_of):
 
 def test_totals_are_tabulated_rounded_down_and_within_the_scale(spark, exam_of):
     marks = [ict(0, -1, None), ict(1, 49, 50), ict(2, 49, 49), ict(3, 125, 100)]
-    table = jobs.mark_distribution(spark, exam_of(students=list(map(student, range(5))), marks=marks))
+    exam = exam_of(students=list(map(student, range(5))), marks=marks)
+    table = jobs.mark_distribution(spark, exam)
     assert table.count() == 5 * 101
     check(
         table.where("subject = 'ict' AND mark IN (0, 49, 50, 100) OR subject = 'bio' AND mark = 0"),
