@@ -30,7 +30,9 @@ STATEMENT_HEADER = (
     rf"{STATEMENT_START}\s*+(?:(?:LOW_PRIORITY|HIGH_PRIORITY|DELAYED|IGNORE|INTO)\b\s*+)*+"
     rf'(?:{NAME}\.)?({NAME})\s*+(\((?:[^`")]++|{QUOTED_NAME})*+\))?\s*+VALUES?(?=\s*+(?:\(|\z))'
 )
-TUPLE_LINE = r"(?i)\A\s*+\((?!\s*+PARTITION\b)"
+
+# A line that opens with VALUES continues a header that could not be read, and shares its fate.
+TUPLE_LINE = r"(?i)\A\s*+(?:\((?!\s*+PARTITION\b)|VALUES?\s*+\()"
 
 _TRIGGER_START = r"(?is)\A/\*(?>.*?\bCREATE\b).*?\bTRIGGER\b"
 _TRIGGER_END = r"(?i)\A\s*+END\s*+\*/\s*+;;|\*/\s*+;;\s*+\z"

@@ -56,7 +56,9 @@ INSERT INTO people SET id = 4,
 REPLACE exam.people (wealth, seen, id) VALUES ({0}.25,'0000-00-00 00:00:00',2),({0}9,NULL,6);
 CREATE TABLE "empty" (
   "a ""b"" c" text
-);""".format("9" * 38)
+);
+INSERT INTO people (id)
+VALUES (7);""".format("9" * 38)
 
 
 @pytest.fixture(scope="module")
@@ -176,6 +178,8 @@ def test_unfit_values_and_unreadable_statements_are_kept_with_their_place(spark,
     assert faults(spark.read.parquet(str(quarantine))) == [
         (14, "unreadable_statement", "INSERT INTO people SET id = 4,"),
         (15, "unreadable_statement", "(5);"),
+        (20, "unreadable_statement", "INSERT INTO people (id)"),
+        (21, "unreadable_statement", "VALUES (7);"),
     ]
 
 
