@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 
 from meritflow.functions.constants import constant
 from meritflow.operators.joins import lookup_join
-from meritflow.operators.skew import task_share
+from meritflow.settings import MAX_TASK_ROWS
 from meritflow.storage.scratch import materialize, scratch_scope
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Slices reach their tasks by hash, which evens out only if each task gets a good many.
+_SLICES_PER_TASK = 32
+
 
 def text_or_empty() -> Column:
     """A document's text, with null read as empty."""
@@ -70,11 +73,13 @@ def group_sizes(rows: DataFrame, group: str, groups: int) -> list[int]:
 def with_place(rows: DataFrame, group: str, sizes: Sequence[int]) -> DataFrame:
     """Add ``place``: each row's number, from 0, among those with its value of ``group``.
 
-    Rows go by their columns ``lot``, a uniform 64-bit hash, and ``tie``. A group that ``sizes``
-    shows to be large is cut into ranges of lots, which are counted first and numbered apart. The
-    result does not depend on those cuts.
+    Rows go by their columns ``lot``, a uniform 64-bit hash, and ``tie``. A group is cut by its
+    entry in ``sizes`` into ranges of lots, which are counted first and numbered apart. The result
+    does not depend on those cuts.
     """
-    share = task_share(rows.sparkSession, sum(sizes))
+    spark = rows.sparkSession
+    wanted = _SLICES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    share = min(1 + sum(sizes) // wanted, MAX_TASK_ROWS.of(spark))
     slices = F.get(constant([1 + size // share for size in sizes], "array<bigint>"), group)
     sliced = rows.withColumn("slice", F.shiftright((F.shiftright("lot", 32) + 2**31) * slices, 32))
     so_far = F.sum("count").over(Window.partitionBy(group).orderBy("slice"))

@@ -9,6 +9,7 @@ import pytest
 
 from meritflow import InputError
 from meritflow.llm.sharding import Ring, assign_shards, write_shards
+from meritflow.settings import BROADCAST_BYTES, MAX_TASK_ROWS
 from tests.llm.corpora import assert_carries_columns, frame, in_any_order, odd_documents, plan_of
 
 
@@ -50,12 +51,14 @@ def test_few_keys_move_when_a_shard_or_rows_are_added(spark):
         assert sum(after[key] != shard for key, shard in before.items()) < most * len(before)
 
 
-def test_odd_rows_and_a_hot_key_are_balanced_however_they_are_cut(spark, request):
+def test_odd_rows_and_a_hot_key_are_balanced_however_they_are_cut(spark):
     documents = [*odd_documents(), *((77, f"copy {i % 50}") for i in range(150))]
     documents += [(100 + i, "") for i in range(300)]
     whole = assign_shards(frame(spark, documents, 1), Ring(5)).collect()
-    request.getfixturevalue("as_if_large")
-    sliced = assign_shards(frame(spark, documents, 6).selectExpr("*", "'old' AS slot"), Ring(5))
+    finer = spark.newSession()
+    finer.conf.set(MAX_TASK_ROWS.key, 1)
+    finer.conf.set(BROADCAST_BYTES.key, 0)
+    sliced = assign_shards(frame(finer, documents, 6).selectExpr("*", "'old' AS slot"), Ring(5))
     assert Counter(loads_of(whole)) == {93: 4, 92: 1}
     assert in_any_order(sliced.collect()) == in_any_order(whole)
     assert_carries_columns(sliced.drop("shard", "slot", "hops"), documents)
