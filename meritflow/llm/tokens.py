@@ -26,7 +26,7 @@ from meritflow.llm.bpe import PrefixEncoder
 
 ID_TYPE = np.dtype("<u4")
 
-_BLOCK_BYTES = 2**23
+_BLOCK_BYTES = 2**22
 _DECODE_BLOCK_BYTES = 2**20
 _REMEMBERED_BYTES = 2**24
 
