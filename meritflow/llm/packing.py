@@ -66,7 +66,6 @@ def pack_pieces(pieces: DataFrame, *, window: int = WINDOW, depth: int = 3) -> D
             F.struct("*").alias("piece"),
             length.cast("int").alias("length"),
             row_order(pieces).alias("lot"),
-            F.lit(0).alias("tie"),
         )
     )
     histogram = group_sizes(stored, "length", window + 1)

@@ -54,11 +54,11 @@ class Ring:
 def assign_shards(rows: DataFrame, ring: Ring, key: str = "doc_id") -> DataFrame:
     """Add each row's ``shard``, its ``slot`` there from 0, and the full nodes it passed, ``hops``.
 
-    Only ``key`` is read to plan; the other columns are shuffled once, so pass narrow rows if the
-    assignment is all that is needed. The result does not depend on how ``rows`` is partitioned.
+    Rows are counted and then shuffled once, so pass narrow rows if the assignment is all that is
+    needed. The result does not depend on how ``rows`` is partitioned.
 
     Null is a key like any other. Rows with equal keys start at one node and overflow like all
-    others, so the bound holds even if a third of the rows are copies. Texts play no part, however
+    others, so the bound holds even if one key has a third of the rows. Texts weigh nothing, however
     long or empty. Columns named like the three results are replaced and all others carried along.
     No rows give no rows.
     """
@@ -67,8 +67,7 @@ def assign_shards(rows: DataFrame, ring: Ring, key: str = "doc_id") -> DataFrame
     keyed = carried.select(
         F.struct("*").alias("row"),
         F.xxhash64(key).alias("position"),
-        F.xxhash64(F.xxhash64(key)).alias("lot"),
-        row_order(carried, leave_out=[key]).alias("tie"),
+        row_order(carried).alias("lot"),
     )
     on_arcs = _with_arc(keyed, positions)
     sizes = group_sizes(on_arcs, "arc", len(positions))

@@ -179,8 +179,12 @@ def _merged(spans: DataFrame) -> DataFrame:
     """Join the spans of a document that overlap or touch, and list them in order."""
     in_order = Window.partitionBy("doc").orderBy("start")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    # The spans of repeated rows collapse before the shuffle, so a group is bounded by its text.
     return (
-        spans.withColumn("after_gap", F.col("start") > reach)
+        spans.groupBy("doc")
+        .agg(F.collect_set(F.struct("start", "end")).alias("distinct"))
+        .select("doc", F.inline("distinct"))
+        .withColumn("after_gap", F.col("start") > reach)
         .withColumn("run", F.count_if("after_gap").over(in_order))
         .groupBy("doc", "run")
         .agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span"))

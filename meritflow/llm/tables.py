@@ -43,7 +43,7 @@ def unused_name(rows: DataFrame, name: str) -> str:
 
 
 def row_order(rows: DataFrame, leave_out: Sequence[str] = ()) -> Column:
-    """A value that puts rows of any schema into a repeatable order."""
+    """A uniform 64-bit hash that puts rows of any schema into a repeatable order."""
     names = [name.replace("`", "``") for name in rows.columns if name not in leave_out]
     return F.xxhash64(F.struct(F.lit(0), *(f"`{name}`" for name in names)).cast("string"))
 
@@ -73,9 +73,9 @@ def group_sizes(rows: DataFrame, group: str, groups: int) -> list[int]:
 def with_place(rows: DataFrame, group: str, sizes: Sequence[int]) -> DataFrame:
     """Add ``place``: each row's number, from 0, among those with its value of ``group``.
 
-    Rows go by their columns ``lot``, a uniform 64-bit hash, and ``tie``. A group is cut by its
-    entry in ``sizes`` into ranges of lots, which are counted first and numbered apart. The result
-    does not depend on those cuts.
+    Rows go by their column ``lot``, a :func:`row_order`. A group is cut by its entry in ``sizes``
+    into ranges of lots, which are counted first and numbered apart. The result does not depend on
+    those cuts.
     """
     spark = rows.sparkSession
     wanted = _SLICES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -85,7 +85,7 @@ def with_place(rows: DataFrame, group: str, sizes: Sequence[int]) -> DataFrame:
     so_far = F.sum("count").over(Window.partitionBy(group).orderBy("slice"))
     counts = sliced.groupBy(group, "slice").count()
     firsts = materialize(counts.select(group, "slice", (so_far - F.col("count")).alias("place")))
-    within = F.row_number().over(Window.partitionBy(group, "slice").orderBy("lot", "tie"))
+    within = F.row_number().over(Window.partitionBy(group, "slice").orderBy("lot"))
     placed = lookup_join(sliced, firsts, [group, "slice"])
     return placed.withColumn("place", F.col("place") + within - 1).drop("slice")
 
