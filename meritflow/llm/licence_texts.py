@@ -4,6 +4,7 @@ Identifiers are those of the SPDX licence list. Long licences are known here by
 :func:`.licences.read_catalogue` loads their full texts from files.
 """
 
+import re
 from itertools import product
 
 # Public wordings of short licences and of the standard Apache header, without copyright lines.
@@ -121,7 +122,8 @@ def known_texts() -> list[tuple[str, str]]:
     known = [(ALL_RIGHTS_RESERVED, "All rights reserved.")]
     for licence, text in FULL_TEXTS.items():
         titles = ("", NAMES[licence], f"The {NAMES[licence]}", f"The {NAMES[licence]} ({licence})")
-        known += [(licence, f"{title}\n{text}") for title in titles]
+        numbered_or_not = {text, re.sub(r"(?m)^\d\.", "*", text)}
+        known += [(licence, "\n".join(whole)) for whole in product(titles, sorted(numbered_or_not))]
     for licence, name in NAMES.items():
         mentions = (licence, f"the {name}", f"a {name}")
         known += [(licence, " ".join(notice)) for notice in product(_OPENINGS, mentions)]

@@ -1,8 +1,8 @@
 """Licence scans by canonical digests, in built-in Spark functions only.
 
-A text is reduced to a canonical form that ignores case, punctuation, layout, list numbering,
-copyright lines and equivalent spellings, much as the SPDX matching guidelines ask. The digest of
-that form is then hash-joined to the digests of known texts. A changed word is never a match.
+A text is reduced to a canonical form that ignores case, punctuation, line breaks, copyright lines
+and equivalent spellings, much as the SPDX matching guidelines ask. The digest of that form is then
+hash-joined to the digests of known texts. A changed word is never a match.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,10 +44,10 @@ EQUIVALENT_SPELLINGS = {
     "wilful": "willful",
 }
 
-# These match at the start of a line in lower case, after any comment marks.
-_COPYRIGHT_LINE = r"(?:copyright\s*+(?:\(c\)|[©<\[{]|\d{4})|\(c\)\s*+\d{4}|©)(?s:.*)"
-_LIST_MARK = r"\(?(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)]\s"
-_IGNORED_OPENING = rf"\A[\s#*/;%!<>-]*+(?:{_COPYRIGHT_LINE}|{_LIST_MARK})"
+# A line in lower case that opens, after any comment marks, with a claim of copyright.
+_COPYRIGHT_LINE = (
+    r"\A[\s#*/;%!<>-]*+(?:copyright\s*+(?:\(c\)|[©<\[{]|\d{4})|\(c\)\s*+\d{4}|©)(?s:.*)"
+)
 
 # This tail of a copyright line may stand alone. It is no part of a licence, but is a notice.
 _RESERVATION = "all rights reserved"
@@ -109,7 +109,7 @@ def _canonical_lines() -> Column:
     """The lines of ``text`` that say something, as lower-case words with single spaces between."""
 
     def words_of(line: Column) -> Column:
-        said = F.regexp_replace(line, _IGNORED_OPENING, "")
+        said = F.regexp_replace(line, _COPYRIGHT_LINE, "")
         # Single spaces, by far the most common gaps, are left as they are.
         return F.trim(F.regexp_replace(said, r"(?! [a-z])[^a-z\pL\pN]+", " "))
 

@@ -1,5 +1,6 @@
 """Licence scans: what is ignored, what is not, and catalogues of one's own."""
 
+import re
 import textwrap
 from hashlib import sha256
 
@@ -16,7 +17,8 @@ WHOLE_TEXTS = [
     ("MIT", MIT.replace('"', "”").replace("sublicense", "sub-\nlicence").replace(" and ", " & ")),
     ("MIT", textwrap.indent(f"© Nobody\n{MIT}", " * ")),
     ("BSD-3-Clause", f"Copyright 1999 Acme.\nAll rights reserved.\n{BSD}"),
-    ("BSD-3-Clause", BSD.replace("1.", "*").replace("2.", "(b)").replace("HOLDER ", "OWNER ")),
+    ("BSD-3-Clause", re.sub(r"\d\.", "-", BSD).replace("HOLDER ", "OWNER ")),
+    ("BSD-3-Clause", " ".join(BSD.split())),
     ("Apache-2.0", FULL_TEXTS["Apache-2.0"].replace("http:", "https:")),
     (None, MIT.replace("without restriction", "with restriction")),
     (None, f"{MIT}\nNot for use on Sundays."),
@@ -50,7 +52,7 @@ def test_odd_rows_match_nothing_and_have_their_canonical_digest(spark):
     assert all(row[2:] == (None, []) for row in scanned)
     digests = {row.doc_id: row.digest for row in scanned}
     assert {digests[doc_id] for doc_id in (1, 2, 3, 10)} == {sha256(b"").hexdigest()}
-    assert digests[11] == sha256("license license été 2".encode()).hexdigest()
+    assert digests[11] == sha256("a license license été 2".encode()).hexdigest()
 
 
 def test_a_catalogue_of_files_replaces_the_standard_one(spark, tmp_path):
