@@ -9,7 +9,6 @@ All but the last return the columns of ``documents``.
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from meritflow.llm.exact import drop_exact_duplicates
 from meritflow.llm.packing import cut_documents, pack_pieces
