@@ -50,10 +50,13 @@ _KEY = (
     rf'(PRIMARY|UNIQUE)\b(?:[^(`"]++|{QUOTED_NAME})*+'
 )
 _KEY_COLUMNS = rf'\(((?:[^()`"]++|{QUOTED_NAME}|\(\d++\))*+)\)'
+
+# A literal or the current time, unless an operator shows it to be part of an expression.
 _DEFAULT = (
     rf"""(?i)\A\s*+{NAME}(?:{QUOTED_NAME}|{QUOTED}|(?!\bDEFAULT\b)[^`"'])*+DEFAULT[\s(]*+"""
     rf"(b?(?:{QUOTED})++|[+-]?[\d.][\w.+-]*+"
     r"|(?:NULL|TRUE|FALSE|CURRENT_TIMESTAMP|LOCALTIME\w*+|NOW)\b)"
+    r"(?![\s()\d]*+(?:[+*|]|-(?!-)|/(?!\*)))"
 )
 
 

@@ -1,7 +1,8 @@
 """Structured Streaming jobs that follow the feed of keyed marks.
 
 An entry may arrive weeks after it was keyed and must still count, so no job has a watermark. State
-is instead bounded by the exam: give each sitting its own output folder, and the state ends with it.
+is instead kept on disk and bounded by the exam: give each sitting its own output folder, and the
+state ends with it.
 
 Every job keeps its checkpoint and tables in a folder of its own under ``output``. Called again with
 that ``output``, it resumes where it stopped, and neither loses nor doubles an entry.

@@ -43,7 +43,7 @@ QUOTING = """CREATE TABLE IF NOT EXISTS people (
   "default" varchar(9) COMMENT 'no DEFAULT 5' DEFAULT 'it''s',
   key_count int DEFAULT '-3',
   `flags` bit(3) DEFAULT b'101',
-  wealth decimal(40,2) DEFAULT NULL,
+  wealth decimal(40,2) DEFAULT (1 + 2),
   seen timestamp DEFAULT CURRENT_TIMESTAMP ON UPDATE CURRENT_TIMESTAMP,
   PRIMARY KEY ("id"),
   KEY by_count (key_count DESC, id)
