@@ -13,7 +13,7 @@ No machine could hold an index of the whole corpus, so Spark deals it out:
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,7 @@ from meritflow.llm.anchors import anchored_segments, core_length_for
 from meritflow.llm.batches import block_ranges, flat_bytes, owners_of, row_blocks, whole_groups
 from meritflow.llm.run_index import long_matches
 from meritflow.llm.tables import document_key, self_cleaning, text_or_empty, unused_name
-from meritflow.operators.joins import lookup_join
+from meritflow.operators.joins import lookup_join, measured_bytes
 from meritflow.storage.scratch import materialize
 
 _TEXT_BLOCK_BYTES = 2**21
@@ -98,8 +98,7 @@ def _repeated_spans(docs: DataFrame, repeats: Repeats) -> DataFrame:
     """The ``spans`` of each ``doc`` that has any."""
     texts = docs.select(document_key().alias("doc"), "text")
     segments = _shared_segments(texts.where(F.octet_length("text") >= repeats.min_length), repeats)
-    matches = _matches(segments, core_length_for(repeats.min_length), repeats)
-    placed = segments.drop("segment").join(matches, "digest")
+    placed = segments.drop("segment").join(_matches(segments, repeats), "digest")
     return _merged(
         placed.selectExpr(
             "doc", "start + match_start AS start", "start + match_end + overhang AS end"
@@ -124,25 +123,42 @@ def _shared_segments(texts: DataFrame, repeats: Repeats) -> DataFrame:
     return fetched.withColumns({"copies": copies, "digest": F.expr(_DIGEST)})
 
 
-@self_cleaning
-def _matches(segments: DataFrame, core_length: int, repeats: Repeats) -> DataFrame:
+def _matches(segments: DataFrame, repeats: Repeats) -> DataFrame:
     """The long matches within each segment, by its ``digest``."""
-    counted = segments.groupBy("anchor", "core", "segment").agg(F.sum("copies").alias("copies"))
-    distinct = materialize(counted)
-    sizes = distinct.groupBy("anchor").agg(F.sum(F.length("segment")).alias("size"))
-    crowded = materialize(sizes.where(F.col("size") > repeats.anchor_bytes))
-    # Segments whose cores fill their windows are all alike, so nothing is left to split.
-    if core_length == repeats.min_length or crowded.isEmpty():
-        return _indexed(distinct, repeats.min_length)
-
-    growth = (repeats.min_length - core_length + 1) // 2
-    too_many = lookup_join(distinct, crowded, ["anchor"], "semi")
-    halves = materialize(_halves(too_many, core_length, growth, repeats.min_length))
-    from_halves = halves.join(_matches(halves, core_length + growth, repeats), "digest").selectExpr(
-        "parent AS digest", "shift + match_start AS match_start", "shift + match_end AS match_end"
-    )
-    others = lookup_join(distinct, crowded, ["anchor"], "anti")
-    return _indexed(others, repeats.min_length).unionByName(from_halves)
+    parts, splits = _uncrowded(segments, repeats)
+    found = materialize(_indexed(parts, repeats.min_length))
+    levels = [found.where(f"level = {level}").drop("level") for level in range(len(splits) + 1)]
+    matches = levels.pop()
+    for halves in reversed(splits):
+        in_parents = halves.join(matches, "digest").selectExpr(
+            "parent", "shift + match_start", "shift + match_end"
+        )
+        matches = levels.pop().union(in_parents)
+    return matches
+
+
+def _uncrowded(segments: DataFrame, repeats: Repeats) -> tuple[DataFrame, list[DataFrame]]:
+    """Count segments by content, and halve those of crowded anchors until none is crowded.
+
+    Returns what is to be indexed, each with the ``level`` of halving that made it, and for each
+    level the table that ties its halves to their parents.
+    """
+    core_length, settled, splits = core_length_for(repeats.min_length), [], []
+    while True:
+        counted = segments.groupBy("anchor", "core", "segment").agg(F.sum("copies").alias("copies"))
+        distinct = materialize(counted).withColumn("level", F.lit(len(splits)))
+        sizes = distinct.groupBy("anchor").agg(F.sum(F.length("segment")).alias("size"))
+        crowded = materialize(sizes.where(F.col("size") > repeats.anchor_bytes))
+        size = measured_bytes(crowded)
+        # Segments whose cores fill their windows are all alike, so nothing is left to split.
+        if not size or core_length == repeats.min_length:
+            return reduce(DataFrame.unionByName, settled, distinct), splits
+        settled.append(lookup_join(distinct, crowded, ["anchor"], "anti", known_bytes=size))
+        too_many = lookup_join(distinct, crowded, ["anchor"], "semi", known_bytes=size)
+        growth = (repeats.min_length - core_length + 1) // 2
+        segments = materialize(_halves(too_many, core_length, growth, repeats.min_length))
+        splits.append(segments)
+        core_length += growth
 
 
 def _halves(segments: DataFrame, core_length: int, growth: int, window: int) -> DataFrame:
@@ -169,9 +185,9 @@ def _halves(segments: DataFrame, core_length: int, growth: int, window: int) ->
 
 def _indexed(segments: DataFrame, min_length: int) -> DataFrame:
     dealt = segments.repartition("anchor").sortWithinPartitions("anchor")
-    return dealt.selectExpr("anchor", "segment", "copies", f"{_DIGEST} AS digest").mapInArrow(
+    return dealt.withColumn("digest", F.expr(_DIGEST)).mapInArrow(
         partial(_search_indexes, min_length=min_length),
-        "digest binary, match_start bigint, match_end bigint",
+        "digest binary, level int, match_start bigint, match_end bigint",
     )
 
 
@@ -237,5 +253,5 @@ def _search_indexes(batches: Iterator[pa.RecordBatch], min_length: int) -> Itera
             block = rows[anchor_bounds[anchors.start] : anchor_bounds[anchors.stop]]
             copies = block["copies"].to_numpy().astype(np.int64)
             segments, starts, ends = long_matches(*flat_bytes(block["segment"]), copies, min_length)
-            digests = block["digest"].take(segments)
-            yield pa.record_batch({"digest": digests, "match_start": starts, "match_end": ends})
+            owners = {name: block[name].take(segments) for name in ("digest", "level")}
+            yield pa.record_batch({**owners, "match_start": starts, "match_end": ends})
