@@ -15,8 +15,8 @@ from meritflow.storage.scratch import materialize, scratch_scope
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-# Slices reach their tasks by hash, which evens out only if each task gets a good many.
-_SLICES_PER_TASK = 32
+# Slices reach their tasks by hash, so each task needs several. Many would only add to their counts.
+_SLICES_PER_TASK = 8
 
 
 def text_or_empty() -> Column:
