@@ -93,15 +93,16 @@ def _deal_combination(
     """Give a combination of classes real lengths: the longest in stock for each of its places.
 
     The fit may ask for more pieces of a class than there are. Shorter ones then take their place.
+    Room that a piece leaves passes to the next place, which wins back what the classes round away.
     """
     while repeats and stock.longest_up_to(ceilings[0]):
-        pieces, room = Counter(), 0
+        pieces, room = Counter(), window - sum(ceilings)
         for ceiling in ceilings:
-            length = stock.longest_up_to(ceiling, pieces)
-            if length:
+            room += ceiling
+            if length := stock.longest_up_to(room, pieces):
                 pieces[length] += 1
-            room += ceiling - length
-        layout = stock.take(stock.filled(pieces, room + window - sum(ceilings)), repeats)
+                room -= length
+        layout = stock.take(stock.filled(pieces, room), repeats)
         repeats -= layout.repeats
         yield layout
 

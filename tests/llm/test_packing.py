@@ -60,6 +60,12 @@ def test_a_plan_holds_every_piece_with_little_padding(window, scale, typical):
     assert len(layouts) <= 4 * window
 
 
+def test_rounding_lengths_into_classes_adds_hardly_any_padding():
+    lengths = 1 + np.random.default_rng(2).lognormal(np.log(512), 1, 200_000).astype(int) % 2048
+    layouts = plan_layouts(np.bincount(lengths, minlength=2049).tolist())
+    assert lengths.sum() > 0.998 * 2048 * sum(layout.repeats for layout in layouts)
+
+
 def test_documents_can_be_read_back_from_their_sequences(spark, as_if_large):
     documents = [*odd_documents(), *((100 + i, prose(i, i)) for i in range(120))]
     pieces = cut_documents(frame(spark, documents), load_vocabulary(FILES[0]), end_id=1, window=256)
