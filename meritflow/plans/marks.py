@@ -26,6 +26,8 @@ from meritflow.schemas import (
 )
 from meritflow.scheme import Curriculum
 
+_SCRIPT_OWNER = ("index_no", "name", "stream", "centre_id")
+
 
 def settle_marks(
     marks: DataFrame, cohort: Sequence[str] = (), *, varies: bool = False
@@ -155,3 +157,24 @@ def by_stored_paper(marks: DataFrame, curriculum: Curriculum) -> DataFrame:
         )
         .where("subject IS NOT NULL")
     )
+
+
+def paper_versions(marks: DataFrame, candidates: DataFrame, curriculum: Curriculum) -> DataFrame:
+    """The distinct rows of :func:`by_stored_paper` for the students whose marks rows differ.
+
+    ``candidates`` are stored rows of :func:`candidate_marks` with name, centre and entry times.
+    """
+    owners = candidates.where("varies").select(*_SCRIPT_OWNER)
+    return by_stored_paper(lookup_join(marks, owners, ["index_no"]), curriculum).distinct()
+
+
+def distinct_papers(
+    candidates: DataFrame, versions: DataFrame, curriculum: Curriculum
+) -> DataFrame:
+    """The stored :func:`paper_versions`, and the same rows for all other students with marks.
+
+    Nearly all students have one version of their marks row, and their papers cannot repeat. Leaving
+    them out of the deduplication spares a shuffle of six rows per student.
+    """
+    others = candidates.where("NOT varies").select(*_SCRIPT_OWNER, *MARK_COLUMNS, *TIME_COLUMNS)
+    return by_stored_paper(others, curriculum).unionByName(versions)

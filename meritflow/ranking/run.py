@@ -7,7 +7,9 @@ Each run writes a new version under ``<output>/rankings`` with three tables:
   candidate, so that no report has to join it to anything;
 * ``conflicting_marks``: the marks rows that were set aside because they disagree.
 
-The version takes the place of the previous one only when all three are complete. It records
+A run for a release adds ``paper_versions``, the differing entries that the centre sheets show.
+
+The version takes the place of the previous one only when all its tables are complete. It records
 a fingerprint of its input, so that later jobs can tell whether it is still up to date.
 """
 
@@ -16,7 +18,7 @@ from __future__ import annotations
 import logging
 from contextlib import suppress
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,7 +26,7 @@ from meritflow.concurrency import run_together
 from meritflow.errors import InputError, MissingTableError, require_known
 from meritflow.exam import Exam, ExamSource
 from meritflow.functions.marks import DIVISIONS
-from meritflow.plans.marks import candidate_marks, conflicting_rows, with_totals
+from meritflow.plans.marks import candidate_marks, conflicting_rows, paper_versions, with_totals
 from meritflow.plans.scoring import Scoring
 from meritflow.plans.summaries import result_changes
 from meritflow.schemas import (
@@ -129,7 +131,7 @@ def rank_exam(
     """Rank an exam and store the run as the current one.
 
     Given the ranking that it is ``replacing``, the run also stores a table of ``changes``.
-    ``for_release`` widens ``candidate_marks`` by all that the reports of a release print.
+    ``for_release`` also stores all else that the reports of a release print of roster and marks.
     """
     require_known("division", [division], DIVISIONS)
     spark, started_at = exam.spark, timestamp()
@@ -143,20 +145,26 @@ def rank_exam(
     joined = candidate_marks(roster, marks, attributes, orphans=True, entry_times=for_release)
     candidates = version.store("candidate_marks", joined)
     scoring = Scoring(candidates, scheme, division)
-    results, conflicts, counts, inputs = run_together(
+    plans = {
+        "final_results": lambda: scoring.results().selectExpr(*_STORED_COLUMNS),
+        "conflicting_marks": partial(conflicting_rows, marks, candidates),
+    }
+    if for_release:
+        plans["paper_versions"] = partial(paper_versions, marks, candidates, scheme.curriculum)
+
+    def store(table: str) -> DataFrame:
+        return version.store(table, plans[table]())
+
+    *stored, counts, inputs = run_together(
         spark,
-        lambda: version.store("final_results", scoring.results().selectExpr(*_STORED_COLUMNS)),
-        lambda: version.store("conflicting_marks", conflicting_rows(marks, candidates)),
-        lambda: _count_candidates(candidates),
-        lambda: exam.fingerprint(*_RANKED_TABLES),
+        *(partial(store, table) for table in plans),
+        partial(_count_candidates, candidates),
+        partial(exam.fingerprint, *_RANKED_TABLES),
     )
-    tables = {
-        "candidate_marks": candidates,
-        "final_results": results,
-        "conflicting_marks": conflicts,
-    }
+    tables = {"candidate_marks": candidates, **dict(zip(plans, stored))}
     if replacing:
-        tables["changes"] = version.store("changes", result_changes(replacing.results, results))
+        changes = result_changes(replacing.results, tables["final_results"])
+        tables["changes"] = version.store("changes", changes)
 
     record = {
         "started_at": started_at,
