@@ -55,11 +55,13 @@ def keep_documents(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """
     key, copy = unused_name(docs, "doc"), unused_name(docs, "copy")
     copies = Window.partitionBy(key).orderBy(row_order(docs, leave_out=["text"]))
+    kept = decisions.where("kept").select(F.col("doc").alias(key))
+    # A stored key's fields are nullable. Left to the join, that cast would cost a second shuffle.
     return (
-        docs.withColumn(key, document_key())
+        docs.withColumn(key, document_key().cast(kept.schema[key].dataType))
         .withColumn(copy, F.row_number().over(copies))
         .where(F.col(copy) == 1)
-        .join(decisions.where("kept").select(F.col("doc").alias(key)), key, "semi")
+        .join(kept, key, "semi")
         .drop(key, copy)
     )
 
