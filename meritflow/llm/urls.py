@@ -10,11 +10,12 @@ from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meritflow.errors import require_known, require_positive
+from meritflow.errors import InputError, require_known, require_positive
 from meritflow.functions.constants import constant
+from meritflow.storage.files import Folder
 from meritflow.storage.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -39,17 +40,21 @@ LEXICAL_FEATURES = {
     "query_length": "length(query)",
 }
 
-# For each of these, the trees see how common the URL's value is and how often it was blocked.
-SUFFIXES = {
+# The ends of host and path. The trees see how common each is, and how often it was blocked.
+AFFIXES = {
     "top_level": "substring_index(host, '.', -1)",
     "domain": "substring_index(host, '.', -2)",
+    "section": "lower(regexp_extract(path, '^/([^/]*+)/'))",
     "extension": r"lower(regexp_extract(path, '\\.([^./]*+)$'))",
 }
 
-# A suffix's block rate is drawn towards the overall one as if by this many more URLs.
+# An affix's block rate is drawn towards the overall one as if by this many more URLs.
 _PRIOR_WEIGHT = 20
-# A rarer suffix counts as unseen; its rate would hand the trees the labels of its own few URLs.
-_FEWEST_SUFFIX_URLS = 10
+# A rarer affix counts as unseen; its rate would hand the trees the labels of its own few URLs.
+_FEWEST_AFFIX_URLS = 10
+
+# Written last, so a model without this file is incomplete.
+_MODEL_FILE = "model.json"
 
 
 @dataclass(frozen=True)
@@ -69,16 +74,37 @@ class UrlModel:
     """Boosted trees, or None if there was nothing to tell apart, and the statistics they use."""
 
     trees: GBTClassificationModel | None
-    suffixes: DataFrame
+    affixes: DataFrame
     block_rate: float
 
     def with_block_score(self, urls: DataFrame) -> DataFrame:
         """Add ``block_score``, from 0 to 1, to rows of :func:`split_urls`."""
         if self.trees is None:
             return urls.withColumn("block_score", F.lit(self.block_rate))
-        scored = self.trees.transform(_with_features(urls, self.suffixes, self.block_rate))
+        scored = self.trees.transform(_with_features(urls, self.affixes, self.block_rate))
         return scored.select(*urls.columns, vector_to_array("probability")[1].alias("block_score"))
 
+    def save(self, path: str) -> None:
+        """Write the model to a new folder, so that later jobs can :meth:`load` it."""
+        folder = Folder(self.affixes.sparkSession, path)
+        self.affixes.write.parquet(folder.path("affixes"))
+        if self.trees is not None:
+            self.trees.save(folder.path("trees"))
+        record = {"has_trees": self.trees is not None, "block_rate": self.block_rate}
+        folder.write_json(_MODEL_FILE, record | {"features": [*LEXICAL_FEATURES, *AFFIXES]})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "UrlModel":
+        """A saved model. One that was trained on other features is refused."""
+        folder = Folder(spark, path)
+        if not folder.exists(_MODEL_FILE):
+            raise InputError(f"there is no complete URL model in {path}")
+        record = folder.read_json(_MODEL_FILE)
+        if record["features"] != [*LEXICAL_FEATURES, *AFFIXES]:
+            raise InputError(f"the URL model in {path} has other features; train it again")
+        trees = GBTClassificationModel.load(folder.path("trees")) if record["has_trees"] else None
+        return cls(trees, spark.read.parquet(folder.path("affixes")), record["block_rate"])
+
 
 def split_urls(rows: DataFrame, *carried: str) -> DataFrame:
     """The ``carried`` columns, ``url``, and its ``host``, ``path`` and ``query``, never null.
@@ -111,23 +137,23 @@ def train_url_model(
     require_positive(max_urls=max_urls, n_trees=n_trees, depth=depth)
     examples = materialize(split_urls(_bounded_sample(labelled, max_urls), "lot", "label"))
     size, block_rate = examples.selectExpr("count(*)", "coalesce(avg(label), 0D)").first()
-    keys = F.array(*map(_suffix_key, SUFFIXES))
-    suffixes = materialize(
-        examples.select(F.explode(keys).alias("suffix"), "label")
-        .groupBy("suffix")
+    keys = F.array(*map(_affix_key, AFFIXES))
+    affixes = materialize(
+        examples.select(F.explode(keys).alias("affix"), "label")
+        .groupBy("affix")
         .agg(F.count("*").alias("urls"), F.sum("label").alias("blocked"))
-        .where(F.col("urls") >= _FEWEST_SUFFIX_URLS)
+        .where(F.col("urls") >= _FEWEST_AFFIX_URLS)
         .selectExpr(
-            "suffix",
+            "affix",
             f"urls / {size} AS share",
             f"(blocked + {_PRIOR_WEIGHT * block_rate}D) / (urls + {_PRIOR_WEIGHT}) AS rate",
         )
     )
     if block_rate in (0, 1):
-        return UrlModel(None, suffixes, block_rate)
+        return UrlModel(None, affixes, block_rate)
     boosting = GBTClassifier(maxIter=n_trees, maxDepth=depth, stepSize=0.3, seed=0)
-    featured = materialize(_with_features(examples, suffixes, block_rate))
-    return UrlModel(boosting.fit(featured), suffixes, block_rate)
+    featured = materialize(_with_features(examples, affixes, block_rate))
+    return UrlModel(boosting.fit(featured), affixes, block_rate)
 
 
 def judge_urls(
@@ -181,18 +207,18 @@ def _bounded_sample(labelled: DataFrame, size: int) -> DataFrame:
     return distinct.where(F.col("lot") <= enough).orderBy("lot").limit(size)
 
 
-def _suffix_key(kind: str) -> Column:
-    return F.xxhash64(F.lit(kind), F.expr(SUFFIXES[kind]))
+def _affix_key(kind: str) -> Column:
+    return F.xxhash64(F.lit(kind), F.expr(AFFIXES[kind]))
 
 
-def _with_features(urls: DataFrame, suffixes: DataFrame, block_rate: float) -> DataFrame:
-    """Add the vector ``features``. The training sample bounds the size of ``suffixes``."""
+def _with_features(urls: DataFrame, affixes: DataFrame, block_rate: float) -> DataFrame:
+    """Add the vector ``features``. The training sample bounds the size of ``affixes``."""
     values = [F.expr(feature) for feature in LEXICAL_FEATURES.values()]
     joined = urls
-    for kind in SUFFIXES:
-        key, share, rate = (f"{kind}_{column}" for column in suffixes.columns)
-        known = F.broadcast(suffixes.toDF(key, share, rate))
-        joined = joined.withColumn(key, _suffix_key(kind)).join(known, key, "left")
+    for kind in AFFIXES:
+        key, share, rate = (f"{kind}_{column}" for column in affixes.columns)
+        known = F.broadcast(affixes.toDF(key, share, rate))
+        joined = joined.withColumn(key, _affix_key(kind)).join(known, key, "left")
         values += [F.coalesce(share, F.lit(0.0)), F.coalesce(rate, F.lit(block_rate))]
     features = array_to_vector(F.array(*(value.cast("double") for value in values)))
     return joined.select(*urls.columns, features.alias("features"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from meritflow.definitions import definition
 from meritflow.llm import queries
+from meritflow.llm.urls import ALLOW, BLOCK, judge_urls, label_by_rules, train_url_model
 from tests.llm.corpora import frame, in_any_order, odd_documents, prose
 from tests.llm.test_packing import assert_well_packed
 from tests.llm.test_simhash import plain_fingerprint
@@ -57,6 +58,16 @@ def test_url_rules_meet_their_definition_and_the_trees_decide_the_rest(spark, sa
     assert {row.verdict for row in judged.collect()} == {"allow", "block"}
 
 
+def test_the_trees_alone_give_held_out_pages_the_verdicts_of_the_rules(spark, sample_exam):
+    pages = spark.read.parquet(str(Path(sample_exam).with_name("sf0.1") / "pages.parquet"))
+    labelled, held_out = label_by_rules(pages, queries.URL_RULES), F.crc32("url") % 4 == 0
+    model = train_url_model(labelled.where(~held_out), n_trees=6)
+    for verdict, has_it in ((BLOCK, F.col("blocked")), (ALLOW, ~F.col("blocked"))):
+        unseen = pages.join(labelled.where(held_out & has_it), "url", "semi")
+        verdicts = [row.verdict for row in judge_urls(unseen, [], model).collect()]
+        assert verdicts.count(verdict) >= 0.95 * len(verdicts) > 20
+
+
 def test_held_out_documents_get_their_language(spark, sample, database):
     languages = dict(database.sql("SELECT doc_id, lang FROM documents").fetchall())
     guesses = queries.document_languages(spark, sample).collect()

@@ -10,6 +10,7 @@ from meritflow.llm.queries import URL_RULES
 from meritflow.llm.urls import (
     LEXICAL_FEATURES,
     Rule,
+    UrlModel,
     judge_urls,
     label_by_rules,
     split_urls,
@@ -89,8 +90,21 @@ def test_odd_rows_get_a_score_and_a_rule_overrides_the_trees(spark, model):
     assert judge_urls(pages(spark, []), [], model).collect() == []
 
 
-def test_labels_of_one_class_give_that_verdict(spark):
-    blocking = train_url_model(label_by_rules(pages(spark, ["http://a.net/es/"]), URL_RULES))
+def test_a_saved_model_scores_as_before(spark, model, output, monkeypatch):
+    rows = pages(spark, [url for url, _ in labelled_urls(3, 50)])
+    with pytest.raises(InputError, match="no complete URL model"):
+        UrlModel.load(spark, output)
+    model.save(output)
+    loaded = judge_urls(rows, [], UrlModel.load(spark, output))
+    assert sorted(loaded.collect()) == sorted(judge_urls(rows, [], model).collect())
+    monkeypatch.delitem(LEXICAL_FEATURES, "query_length")
+    with pytest.raises(InputError, match="other features"):
+        UrlModel.load(spark, output)
+
+
+def test_labels_of_one_class_give_that_verdict(spark, output):
+    train_url_model(label_by_rules(pages(spark, ["http://a.net/es/"]), URL_RULES)).save(output)
+    blocking = UrlModel.load(spark, output)
     assert judge_urls(pages(spark, [None]), [], blocking).first().verdict == "block"
     with pytest.raises(InputError, match="unknown verdict"):
         Rule("maybe", "com")
