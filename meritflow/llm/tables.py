@@ -4,6 +4,8 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import copy_context
 from functools import wraps
+from threading import Lock
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,6 +16,8 @@ from meritflow.settings import MAX_TASK_ROWS
 from meritflow.storage.scratch import materialize, scratch_scope
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_settings_found: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
+_switching = Lock()
 
 # Slices reach their tasks by hash, so each task needs several. Many would only add to their counts.
 _SLICES_PER_TASK = 8
@@ -92,6 +96,31 @@ def with_place(rows: DataFrame, group: str, sizes: Sequence[int]) -> DataFrame:
     return placed.withColumn("place", F.col("place") + within - 1).drop("slice")
 
 
+def numbered(rows: DataFrame, group: str, order: Sequence[str | Column]) -> DataFrame:
+    """Add ``place``, each stored row's number from 0 in its non-null ``group``, and ``group_size``.
+
+    Tasks sort and number ranges of the order, which are then shifted by the sizes of the ranges
+    before them. So no group is ever left to one task, and a huge tie is shared out as well.
+    """
+    ranged = rows.withColumn("part", F.spark_partition_id()).repartitionByRange(
+        group, *order, "part"
+    )
+    places = {"part": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    ordered = materialize(ranged.sortWithinPartitions(group, *order).withColumns(places))
+    shifts = (
+        ordered.groupBy(group, "part")
+        .agg(F.expr("count(1) AS size"), F.expr("max(place) + 1 AS end"))
+        .selectExpr(
+            group,
+            "part",
+            f"sum(size) OVER (PARTITION BY {group} ORDER BY part) - end AS shift",
+            f"sum(size) OVER (PARTITION BY {group}) AS group_size",
+        )
+    )
+    shifted = lookup_join(ordered, materialize(shifts), [group, "part"])
+    return shifted.withColumn("place", F.expr("place + shift")).drop("part", "shift")
+
+
 def self_cleaning(steps: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make a function of a DataFrame run at once and leave only its stored result on disk.
 
@@ -110,9 +139,12 @@ def self_cleaning(steps: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 
 @contextmanager
 def _prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    """Of overlapping blocks, the last to end restores what the first one found."""
+    with _switching:
+        _settings_found.setdefault(spark, []).append(spark.conf.get(_SHUFFLE_CLEANUP))
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        with _switching:
+            spark.conf.set(_SHUFFLE_CLEANUP, _settings_found[spark].pop())

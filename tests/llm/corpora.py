@@ -15,7 +15,8 @@ SYLLABLES = "ka lo mi ren tus sha dor vel ni pa zu ge thi bran ol wy é ñu ßa"
 CLASHING_NAMES = """
     doc DOC_ copy kept claim recipe chunk hash fingerprint spans start end place lot tie slice row
     piece arc position sector first measures guess lines digest licence n_words rest host path query
-    rule verdict features label count a.b a`b
+    rule verdict features label count node tree leaf root proof part owned phrase ids coded
+    a.b a`b
 """.split()
 
 
