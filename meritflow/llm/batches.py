@@ -4,12 +4,14 @@ Many strings or lists are held as one flat array and its *bounds*: item ``i`` is
 ``flat[bounds[i]:bounds[i + 1]]``.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+_REMEMBERED_BYTES = 2**24
+
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """The bounds of items of these lengths laid end to end."""
@@ -83,6 +85,18 @@ def row_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[
             yield from (batch[rows] for rows in block_ranges(bounds, block_bytes))
 
 
+def gathered(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The same rows, with small batches joined until they hold about ``block_bytes``."""
+    waiting, size = [], 0
+    for batch in row_blocks(batches, block_bytes):
+        waiting.append(batch)
+        if (size := size + batch.nbytes) >= block_bytes:
+            yield pa.concat_batches(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def whole_groups(
     batches: Iterable[pa.RecordBatch], keys: Sequence[str]
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
@@ -104,3 +118,22 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     parts = pc.ascii_split_whitespace(texts)
     is_word = pc.binary_length(parts.values).to_numpy() > 0
     return parts.values.filter(is_word), bounds_of(is_word)[parts.offsets.to_numpy()]
+
+
+class Remembered:
+    """The results of a function of strings, of which a bounded amount is kept for later calls."""
+
+    def __init__(self, compute: Callable[[pa.Array], pa.Array]) -> None:
+        self._compute = compute
+        self._keys, self._values = pa.array([], pa.string()), pa.array([], pa.binary())
+
+    def look_up(self, strings: pa.Array) -> pa.Array:
+        while self._keys.nbytes + self._values.nbytes > _REMEMBERED_BYTES:
+            # Frequent strings tend to be met early, so the older half is the one worth keeping.
+            half = len(self._keys) // 2
+            self._keys, self._values = self._keys[:half], self._values[:half]
+        known = len(self._keys)
+        numbered = pa.chunked_array([self._keys, strings]).dictionary_encode().combine_chunks()
+        self._keys = numbered.dictionary
+        self._values = pa.concat_arrays([self._values, self._compute(self._keys[known:])])
+        return self._values.take(numbered.indices[known:])

@@ -21,14 +21,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meritflow.errors import InputError
-from meritflow.llm.batches import bounds_of, flat_bytes, from_flat_bytes, text_blocks
+from meritflow.llm.batches import Remembered, bounds_of, flat_bytes, from_flat_bytes, text_blocks
 from meritflow.llm.bpe import PrefixEncoder
 
 ID_TYPE = np.dtype("<u4")
 
 _BLOCK_BYTES = 2**22
 _DECODE_BLOCK_BYTES = 2**20
-_REMEMBERED_BYTES = 2**24
 
 # A split into contractions, letters, single digits and other signs that drops all white space.
 _WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -78,7 +77,7 @@ class Vocabulary:
 
     def task_encoder(self) -> Callable[[pa.Array], Iterator[pa.Array]]:
         """A function from texts to blocks of their ids that remembers the words it has met."""
-        remembered = _Remembered(self._encode_stretches)
+        remembered = Remembered(self._encode_stretches)
 
         def encode_batch(batch: pa.Array) -> Iterator[pa.Array]:
             for texts in text_blocks([batch], _BLOCK_BYTES):
@@ -152,10 +151,15 @@ def load_vocabulary(file: str, folder: str | os.PathLike | None = None) -> Vocab
     Only the machine that starts the job needs the file. One whose ids could not be reproduced
     exactly is refused.
     """
+    return _vocabulary_of(tokenizer_path(file, folder).read_text(encoding="utf-8"))
+
+
+def tokenizer_path(file: str, folder: str | os.PathLike | None) -> Path:
+    """The file in ``folder`` or else in ``TOKENIZER_DIR``, which must exist."""
     path = Path(folder or os.environ.get("TOKENIZER_DIR", ""), file)
     if not path.is_file():
         raise InputError(f"there is no tokenizer file {path}; give its folder or set TOKENIZER_DIR")
-    return _vocabulary_of(path.read_text(encoding="utf-8"))
+    return path
 
 
 def encode(text: Column, vocabulary: Vocabulary) -> Column:
@@ -199,25 +203,6 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     )
 
 
-class _Remembered:
-    """The results of a function of strings, of which a bounded amount is kept for later calls."""
-
-    def __init__(self, compute: Callable[[pa.Array], pa.Array]) -> None:
-        self._compute = compute
-        self._keys, self._values = pa.array([], pa.string()), pa.array([], pa.binary())
-
-    def look_up(self, strings: pa.Array) -> pa.Array:
-        while self._keys.nbytes + self._values.nbytes > _REMEMBERED_BYTES:
-            # Frequent strings tend to be met early, so the older half is the one worth keeping.
-            half = len(self._keys) // 2
-            self._keys, self._values = self._keys[:half], self._values[:half]
-        known = len(self._keys)
-        numbered = pa.chunked_array([self._keys, strings]).dictionary_encode().combine_chunks()
-        self._keys = numbered.dictionary
-        self._values = pa.concat_arrays([self._values, self._compute(self._keys[known:])])
-        return self._values.take(numbered.indices[known:])
-
-
 def _stretches(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut texts into stretches of about a word, and give each text's bounds among them.
 
