@@ -6,11 +6,14 @@ These are audit reports: where an operator makes texts or ids, they return diges
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meritflow.llm.collocations import mine_collocations
 from meritflow.llm.exact import exact_duplicate_groups
 from meritflow.llm.language import identify_languages, learn_frequencies, load_model
 from meritflow.llm.licences import scan_licences
 from meritflow.llm.packing import cut_documents, pack_pieces
+from meritflow.llm.piece_model import load_piece_model
 from meritflow.llm.quality import judge_quality
+from meritflow.llm.sentence_pieces import piece_round_trip
 from meritflow.llm.sharding import Ring, assign_shards
 from meritflow.llm.simhash import near_duplicate_groups
 from meritflow.llm.substrings import find_repeats
@@ -19,6 +22,7 @@ from meritflow.llm.tokens import load_vocabulary, round_trip
 from meritflow.llm.urls import ALLOW, BLOCK, Rule, judge_urls, label_by_rules, train_url_model
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
 END_OF_DOCUMENT = 1
 SHARDS = 16
 URL_RULES = (
@@ -122,3 +126,28 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page: by the rules, or by trees trained on the rules' verdicts."""
     pages = spark.read.parquet(f"{folder}/pages.parquet")
     return judge_urls(pages, URL_RULES, train_url_model(label_by_rules(pages, URL_RULES)))
+
+
+def top_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank each language's phrases. ``a``, ``l`` and ``r`` count one and its two parts."""
+    return mine_collocations(read_documents(spark, folder)).selectExpr(
+        "lang",
+        "rank",
+        "phrase",
+        "count AS a",
+        "left_count AS l",
+        "right_count AS r",
+        "n_words AS n",
+        "score",
+    )
+
+
+def sentence_piece_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document with an end id and decode it, and give the digests of both."""
+    docs, model = read_documents(spark, folder), load_piece_model(PIECE_MODEL_FILE)
+    return piece_round_trip(docs, model, add_end=True).selectExpr(
+        "doc_id",
+        "bigint(size(ids)) AS n_tokens",
+        "sha2(array_join(CAST(ids AS array<string>), ' '), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
