@@ -4,186 +4,230 @@ A word that any language knows is scored by its log frequency in each. An unknow
 the mean over its longest known n-grams. See Jauhiainen, Lindén and Jauhiainen, "HeLI, a Word-Based
 Backoff Method for Language Identification", 2016. A *word* is a run of letters and combining marks
 that has a letter, in lower case.
+
+The model is a table of every word and n-gram that was seen. Only its commonest words travel to the
+tasks. All other words are scored once each by joins, and their scores sent back to their documents.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meritflow.errors import InputError, require_positive
-from meritflow.llm.batches import (
-    bounds_of,
-    flat_bytes,
-    from_flat_bytes,
-    owners_of,
-    ranges,
-    row_blocks,
-    split_words,
-    text_blocks,
-)
-from meritflow.llm.tables import self_cleaning
-from meritflow.operators.joins import lookup_join, measured_bytes
+from meritflow.errors import require_positive
+from meritflow.llm.batches import bounds_of, owners_of, ranges, row_blocks, split_words
+from meritflow.llm.tables import self_cleaning, text_or_empty
+from meritflow.operators.joins import lookup_join, salted_join
 from meritflow.storage.scratch import materialize
 
 UNDETERMINED = "und"
 WHOLE_WORD = 0
 
-_TRAINING_BLOCK_BYTES = 2**23
-_SCORING_BLOCK_BYTES = 2**22
+_BLOCK_BYTES = 2**23
 _STRETCH = 1024
 
 # A language that lacks a feature counts it as this many times rarer than the model's rarest one.
 _UNSEEN_RARITY = 10
 
+# A gain tells how much likelier than unseen a feature is, as a logarithm in these whole units. Sums
+# of gains are thus exact, in whichever order they are taken.
+_GAIN_UNITS = 2**24
+
+# Words are shipped in bands of about equal gain, and each takes this much beside its letters.
+_BAND_WIDTH = _GAIN_UNITS // 8
+_BYTES_PER_ENTRY = 24
+
+# What a task finds: a document's size and its gains from common words, or where another word is.
+_FINDINGS = (
+    "row bigint, doc_id bigint, n_words bigint, lang string, gain bigint, "
+    "feature string, rows array<bigint>"
+)
+
 
 @self_cleaning
-def learn_frequencies(
-    labelled: DataFrame, max_ngram: int = 4, min_share: float = 1e-5
-) -> DataFrame:
+def learn_frequencies(labelled: DataFrame, max_ngram: int = 4) -> DataFrame:
     """Count all of ``text`` by ``lang`` into rows ``(lang, n, feature, share)``.
 
     ``n`` is :data:`WHOLE_WORD` or the length of an n-gram of a word between two spaces, and
-    ``share`` is the feature's part of all that its language has with that ``n``. Features below
-    ``min_share`` are left out, so at most ``1 / min_share`` remain for each language and ``n``.
-    Rows with a null text or language teach nothing, and repeated rows count again.
+    ``share`` is the feature's part of all that its language has with that ``n``. Nothing is left
+    out. Rows with a null text or language teach nothing, and repeated rows count again.
     """
-    require_positive(max_ngram=max_ngram, min_share=min_share)
+    require_positive(max_ngram=max_ngram)
     texts = labelled.select(F.col("lang").cast("string"), "text").dropna()
     counted = texts.mapInArrow(_word_counts, "lang string, feature string, count bigint")
     words = materialize(counted.groupBy("lang", "feature").agg(F.sum("count").alias("count")))
 
     # Each place in a word is counted once with the longest n-gram there; the others are prefixes.
-    # An endless word is first cut into overlapping stretches, so that no array grows with it.
-    stretch = f"(?=(.{{1,{_STRETCH + max_ngram - 1}}})).{{1,{_STRETCH}}}"
-    longest = f"slice(regexp_extract_all(stretch, '(?=(.{{1,{max_ngram}}}))'), 1, {_STRETCH})"
     ngrams = (
-        words.withColumn("padded", F.expr("' ' || feature || ' '"))
-        .withColumn("stretch", F.expr(f"explode(regexp_extract_all(padded, '{stretch}'))"))
-        .selectExpr("lang", f"explode({longest}) AS longest", "count")
-        .groupBy("lang", "longest")
+        _with_ngrams(words, max_ngram)
+        .groupBy("lang", "ngram")
         .agg(F.sum("count").alias("count"))
-        .withColumn("n", F.expr("explode(sequence(1, length(longest)))"))
-        .groupBy("lang", "n", F.left("longest", "n").alias("feature"))
+        .withColumn("n", F.expr("explode(sequence(1, length(ngram)))"))
+        .groupBy("lang", "n", F.left("ngram", "n").alias("feature"))
         .agg(F.sum("count").alias("count"))
         .where("feature != ' '")
     )
     counts = materialize(ngrams).unionByName(words.withColumn("n", F.lit(WHOLE_WORD)))
     totals = materialize(counts.groupBy("lang", "n").agg(F.sum("count").alias("total")))
     shares = lookup_join(counts, totals, ["lang", "n"])
-    return shares.selectExpr("lang", "n", "feature", "count / total AS share").where(
-        F.col("share") >= min_share
-    )
+    return shares.selectExpr("lang", "n", "feature", "count / total AS share")
 
 
-class LanguageModel:
-    """The table of :func:`learn_frequencies`, arranged for scoring inside tasks."""
+@self_cleaning
+def identify_languages(
+    docs: DataFrame, frequencies: DataFrame, shipped_bytes: int = 2**23
+) -> DataFrame:
+    """Each row's ``doc_id``, its likeliest language ``lang_pred``, and a ``score`` from 0 to 1.
 
-    def __init__(self, frequencies: pa.Table) -> None:
-        self.languages = sorted(frequencies["lang"].unique().to_pylist())
-        shares = frequencies["share"].to_numpy()
-        known = pa.table(
-            {
-                "feature": frequencies["feature"],
-                "language": pc.index_in(frequencies["lang"], pa.array(self.languages, pa.string())),
-                "gain": np.log(shares * _UNSEEN_RARITY / shares.min(initial=1)),
-            }
-        )
-        orders = frequencies["n"].to_numpy()
-        self._levels = [
-            _Level(known.filter(orders == n), n, len(self.languages))
-            for n in (WHOLE_WORD, *range(orders.max(initial=0), 0, -1))
-        ]
-
-    def predict(self, text: Column) -> Column:
-        """A struct of ``lang_pred`` and ``score``, as in :func:`identify_languages`."""
-
-        @F.arrow_udf("lang_pred string, score double")
-        def identify_language(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            yield from map(self._identify, text_blocks(batches, _SCORING_BLOCK_BYTES))
-
-        return identify_language(text)
-
-    def _identify(self, texts: pa.Array) -> pa.Array:
-        distinct, words, owners = _words(texts)
-        names = np.array([*self.languages, UNDETERMINED])
-        best, score = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
-        if self.languages:
-            gains = self._word_gains(distinct).T
-            totals = np.column_stack([np.bincount(owners, g[words], len(texts)) for g in gains])
-            worded = np.unique(owners)
-            best[worded] = totals[worded].argmax(axis=1)
-            odds = np.exp(totals[worded] - totals[worded].max(axis=1, keepdims=True))
-            score[worded] = 1 / odds.sum(axis=1)
-        return pa.StructArray.from_arrays([names[best], score], ["lang_pred", "score"])
-
-    def _word_gains(self, words: pa.Array) -> np.ndarray:
-        """How much likelier than unseen each word is in each language, as a logarithm."""
-        gains, unscored = np.zeros((len(words), len(self.languages))), np.arange(len(words))
-        for level in self._levels:
-            sums, known = level.look_up(words.take(unscored))
-            gains[unscored] = sums / np.maximum(known, 1)[:, None]
-            unscored = unscored[known == 0]
-        return gains
-
-
-def load_model(frequencies: DataFrame, max_bytes: int = 2**28) -> LanguageModel:
-    """Fetch a stored table of frequencies for scoring, unless it measures over ``max_bytes``."""
-    if (size := measured_bytes(frequencies)) > max_bytes:
-        raise InputError(f"the model takes {size} bytes; raise min_share or max_bytes")
-    return LanguageModel(frequencies.toArrow())
-
-
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Each row's ``doc_id``, its likeliest language ``lang_pred``, and that one's probability.
+    The score is that language's probability for a word of the text's mean gains, so it does not
+    grow with length. ``frequencies`` is a stored table of :func:`learn_frequencies`, of which at
+    most ``shipped_bytes`` are fetched; no result depends on that.
 
     Only the text is looked at, all of it. Equal scores go to the language that sorts first. A text
     that is null or has no letter is ``und`` with ``score`` 0, as is any text if the model knows no
     language. Repeated rows come out alike and null ids stay null. Other columns are ignored, and
     no rows give no rows.
     """
-    guessed = docs.select("doc_id", model.predict(F.col("text")).alias("guess"))
-    return guessed.select("doc_id", "guess.*")
-
-
-class _Level:
-    """The known features of one length, each with its gain in the languages that have it."""
-
-    def __init__(self, known: pa.Table, n: int, languages: int) -> None:
-        numbered = known["feature"].combine_chunks().dictionary_encode()
-        numbers = numbered.indices.to_numpy()
-        by_feature = np.argsort(numbers, kind="stable")
-        self._n, self._n_languages = n, languages
-        self._features, self._bounds = numbered.dictionary, bounds_of(np.bincount(numbers))
-        self._languages = known["language"].to_numpy()[by_feature]
-        self._gains = known["gain"].to_numpy()[by_feature]
-
-    def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """For each word, the summed gains of its known features by language, and their number."""
-        features, owners = _features(words, self._n)
-        numbers = pc.index_in(features, self._features).fill_null(-1).to_numpy()
-        numbers, owners = numbers[numbers >= 0], owners[numbers >= 0]
-        sizes = self._bounds[numbers + 1] - self._bounds[numbers]
-        entries = ranges(self._bounds[numbers], sizes)
-        cells = owners.repeat(sizes) * self._n_languages + self._languages[entries]
-        sums = np.bincount(cells, self._gains[entries], len(words) * self._n_languages)
-        return sums.reshape(-1, self._n_languages), np.bincount(owners, minlength=len(words))
-
-
-def _features(words: pa.Array, n: int) -> tuple[pa.Array, np.ndarray]:
-    """The words themselves or all their n-grams, each with the number of its word."""
-    if n == WHOLE_WORD or not len(words):
-        return words, np.arange(len(words))
-    data, bounds = flat_bytes(pc.binary_join_element_wise(" ", words, " ", ""))
-    characters = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
-    # Cutting at every n-th character, from each of n places, gives all n-grams. Those that span
-    # two words hold two spaces in a row and are never known.
-    cuts = [characters[first::n] for first in range(min(n, len(characters)))]
-    ngrams = pa.concat_arrays([from_flat_bytes(data, cut, pa.string()) for cut in cuts])
-    return ngrams, owners_of(bounds)[np.concatenate([cut[:-1] for cut in cuts])]
+    n_languages, first_language, rarest, max_ngram = frequencies.selectExpr(
+        "count(DISTINCT lang)", "min(lang)", "min(share)", "max(n)"
+    ).first()
+    texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
+    if not n_languages:
+        return texts.selectExpr("doc_id", f"'{UNDETERMINED}' AS lang_pred", "0D AS score")
+    gain = F.log(F.col("share") * _UNSEEN_RARITY / rarest) * _GAIN_UNITS
+    gains = frequencies.select("n", "feature", "lang", gain.cast("bigint").alias("gain"))
+
+    common = _CommonWords(_commonest(gains.where(F.col("n") == WHOLE_WORD), shipped_bytes))
+    numbered = texts.withColumn("row", F.monotonically_increasing_id())
+    findings = materialize(numbered.mapInArrow(common.examine, _FINDINGS))
+    others = findings.where("feature IS NOT NULL").select("feature", "rows")
+    scored = _word_gains(others.select("feature").distinct(), gains, max_ngram)
+    sent_back = salted_join(others, scored, ["feature"]).selectExpr(
+        "explode(rows) AS row", "lang", "gain"
+    )
+    totals = (
+        sent_back.union(findings.where("lang IS NOT NULL").select(sent_back.columns))
+        .groupBy("row", "lang")
+        .agg(F.expr("-sum(gain) AS loss"))
+        .groupBy("row")
+        .agg(F.expr("sort_array(collect_list((loss, lang))) AS ranked"))
+    )
+
+    def odds(loss: str) -> str:
+        return f"exp((ranked[0].loss - {loss}) / {_GAIN_UNITS} / n_words)"
+
+    without_gain = f"({n_languages} - size(ranked)) * {odds('0')}"
+    score = f"1 / aggregate(ranked, {without_gain}, (total, other) -> total + {odds('other.loss')})"
+    likeliest = F.coalesce(F.expr("ranked[0].lang"), F.lit(first_language))
+    documents = findings.where("n_words IS NOT NULL").select("row", "doc_id", "n_words")
+    return documents.join(totals, "row", "left").select(
+        "doc_id",
+        F.when(F.col("n_words") > 0, likeliest).otherwise(UNDETERMINED).alias("lang_pred"),
+        F.expr(f"if(n_words = 0, 0D, coalesce({score}, 1 / {n_languages})) AS score"),
+    )
+
+
+def _commonest(words: DataFrame, max_bytes: int) -> pa.Table:
+    """As many of the commonest words as fit ``max_bytes``, each in all languages that know it."""
+    sized = materialize(
+        words.groupBy("feature").agg(
+            F.expr(f"max(gain) div {_BAND_WIDTH} AS band"),
+            F.expr(f"sum(octet_length(feature || lang) + {_BYTES_PER_ENTRY}) AS bytes"),
+        )
+    )
+    # Gains are logarithms, so there are at most a few hundred bands.
+    bands = dict(sized.groupBy("band").sum("bytes").collect())
+    fitting = [b for b in bands if sum(bands[other] for other in bands if other >= b) <= max_bytes]
+    chosen = sized.where(F.col("band").isin(fitting))
+    return words.drop("n").join(chosen, "feature", "semi").toArrow()
+
+
+def _word_gains(words: DataFrame, gains: DataFrame, max_ngram: int) -> DataFrame:
+    """The ``gain`` by ``lang`` of each word: its own, or else the mean of its longest n-grams."""
+    known = gains.where(F.col("n") == WHOLE_WORD).drop("n")
+    looked_up = materialize(words.join(known, "feature", "left"))
+    scored = [looked_up.where("lang IS NOT NULL")]
+    unscored = looked_up.where("lang IS NULL").select("feature")
+    for n in range(max_ngram, 0, -1):
+        if unscored.isEmpty():
+            break
+        ngrams = gains.where(F.col("n") == n).selectExpr("feature AS ngram", "lang", "gain")
+        # A row without a language counts the known n-grams of a word.
+        counters = ngrams.selectExpr("ngram", "NULL", "1").distinct()
+        means = (
+            lookup_join(_with_ngrams(unscored, n), materialize(ngrams.union(counters)), ["ngram"])
+            .groupBy("feature", "lang")
+            .agg(F.sum("gain").alias("gain"))
+            .withColumn("known", F.expr("sum(nvl2(lang, 0, gain)) OVER (PARTITION BY feature)"))
+            .where("lang IS NOT NULL")
+        )
+        scored.append(materialize(means.selectExpr("feature", "lang", "gain div known AS gain")))
+        unscored = materialize(unscored.join(scored[-1], "feature", "anti"))
+    return reduce(DataFrame.union, scored)
+
+
+def _with_ngrams(words: DataFrame, n: int) -> DataFrame:
+    """A row with the ``ngram`` from each place of a word between spaces; the last are shorter.
+
+    An endless word is first cut into overlapping stretches, so that no array grows with it.
+    """
+    stretch = f"(?=(.{{1,{_STRETCH + n - 1}}})).{{1,{_STRETCH}}}"
+    stretches = f"regexp_extract_all(' ' || feature || ' ', '{stretch}')"
+    ngrams = f"slice(regexp_extract_all(ngram, '(?=(.{{1,{n}}}))'), 1, {_STRETCH})"
+    cut = words.withColumn("ngram", F.explode(F.expr(stretches)))
+    return cut.withColumn("ngram", F.explode(F.expr(ngrams)))
+
+
+class _CommonWords:
+    """Words with their gain in each language that has them, arranged for use inside tasks."""
+
+    def __init__(self, known: pa.Table) -> None:
+        words, langs = (known[c].combine_chunks().dictionary_encode() for c in ("feature", "lang"))
+        by_word = np.argsort(words.indices.to_numpy(), kind="stable")
+        self._words, self._bounds = words.dictionary, bounds_of(np.bincount(words.indices))
+        self._names, self._langs = langs.dictionary, langs.indices.to_numpy()[by_word]
+        self._gains = known["gain"].to_numpy()[by_word]
+
+    def examine(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Turn rows with a ``text`` into findings."""
+        for docs in row_blocks(batches, _BLOCK_BYTES):
+            distinct, words, owners = _words(docs["text"])
+            numbers = pc.index_in(distinct, self._words).fill_null(-1).to_numpy()
+            is_other = (numbers < 0)[words]
+            totals = self._totals(numbers[words[~is_other]], owners[~is_other], docs.num_rows)
+            rows, langs = np.nonzero(totals)
+            places = docs["row"].take(owners[is_other][np.argsort(words[is_other], kind="stable")])
+            bounds = bounds_of(np.bincount(words)[numbers < 0]).astype(np.int32)
+            sizes = np.bincount(owners, minlength=docs.num_rows)
+            kinds = (
+                {"row": docs["row"], "doc_id": docs["doc_id"], "n_words": sizes},
+                {
+                    "row": docs["row"].take(rows),
+                    "lang": self._names.take(langs),
+                    "gain": totals[rows, langs],
+                },
+                {
+                    "feature": distinct.filter(numbers < 0),
+                    "rows": pa.ListArray.from_arrays(bounds, places),
+                },
+            )
+            findings = pa.concat_tables(map(pa.table, kinds), promote_options="default")
+            yield from findings.to_batches()
+
+    def _totals(self, words: np.ndarray, owners: np.ndarray, n_texts: int) -> np.ndarray:
+        """Each text's summed gains by language."""
+        totals = np.zeros((n_texts, len(self._names)), np.int64)
+        entries, ends = self._bounds[words], self._bounds[words + 1]
+        while len(entries):
+            cells = owners * len(self._names) + self._langs[entries]
+            np.add.at(totals.ravel(), cells, self._gains[entries])
+            has_more = entries + 1 < ends
+            entries, ends, owners = entries[has_more] + 1, ends[has_more], owners[has_more]
+        return totals
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -202,7 +246,7 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in row_blocks(batches, _TRAINING_BLOCK_BYTES):
+    for rows in row_blocks(batches, _BLOCK_BYTES):
         for language in rows["lang"].unique():
             distinct, words, _ = _words(rows["text"].filter(pc.equal(rows["lang"], language)))
             languages, counts = pa.repeat(language, len(distinct)), np.bincount(words)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from meritflow.llm.collocations import mine_collocations
 from meritflow.llm.exact import exact_duplicate_groups
-from meritflow.llm.language import identify_languages, learn_frequencies, load_model
+from meritflow.llm.language import identify_languages, learn_frequencies
 from meritflow.llm.licences import scan_licences
 from meritflow.llm.packing import cut_documents, pack_pieces
 from meritflow.llm.piece_model import load_piece_model
@@ -43,8 +43,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predict every document's language, having learned from all but a ``held_out`` quarter."""
     docs = read_documents(spark, folder)
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
-    model = load_model(learn_frequencies(docs.where(~held_out)))
-    guesses = identify_languages(docs, model)
+    guesses = identify_languages(docs, learn_frequencies(docs.where(~held_out)))
     return guesses.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 

@@ -2,13 +2,14 @@
 
 import math
 from collections import Counter, defaultdict
+from functools import cache
+from statistics import fmean
 
 import pytest
 import regex
 from pyspark.sql import functions as F
 
-from meritflow import InputError
-from meritflow.llm.language import identify_languages, learn_frequencies, load_model
+from meritflow.llm.language import identify_languages, learn_frequencies
 from tests.llm.corpora import frame, odd_documents, prose
 
 # The syllables of three languages made up for the test.
@@ -17,7 +18,6 @@ LANGUAGES = {
     "zu": "zu ge ñu ol wy ren".split(),
     "ру": "да ни по ст ka".split(),
 }
-MIN_SHARE = 0.002
 TRAINING = [
     *((lang, prose(i, 80, parts).title()) for lang, parts in LANGUAGES.items() for i in range(5)),
     *(("ka", "Twice, twice!"), ("ka", "Twice, twice!"), ("ka", None), ("zu", "12 ?"), (None, "qq")),
@@ -34,35 +34,38 @@ def features_of(word: str, n: int) -> list[str]:
     return [f" {word} "[i : i + n] for i in range(len(word) + 3 - n)] if n else [word]
 
 
-def plain_frequencies() -> dict[tuple, float]:
+def plain_frequencies(training: list[tuple] = TRAINING) -> dict[tuple, float]:
+    words = Counter((lang, word) for lang, text in training if lang for word in words_of(text))
     counts = defaultdict(Counter)
-    for lang, text in TRAINING:
-        for word in words_of(text) if lang else []:
-            for n in range(5):
-                counts[lang, n].update(f for f in features_of(word, n) if f != " ")
-    shares = {(*key, f): own[f] / own.total() for key, own in counts.items() for f in own}
-    return {key: share for key, share in shares.items() if share >= MIN_SHARE}
+    for (lang, word), times in words.items():
+        for n in range(5):
+            for feature in features_of(word, n):
+                counts[lang, n][feature] += times * (feature != " ")
+    totals = {key: own.total() for key, own in counts.items()}
+    return {(*key, f): own[f] / totals[key] for key, own in counts.items() for f in +own}
 
 
-def plain_guess(text: str | None, shares: dict[tuple, float]) -> tuple[str, float]:
+def plain_guesses(texts: list[str | None], shares: dict[tuple, float]) -> list[tuple[str, float]]:
     unseen, known = min(shares.values()) / 10, {key[1:] for key in shares}
-    totals = dict.fromkeys(sorted(LANGUAGES), 0.0)
-    for word, times in Counter(words_of(text)).items():
-        for n in (0, 4, 3, 2, 1):
-            if found := [f for f in features_of(word, n) if (n, f) in known]:
-                for lang in totals:
-                    logs = [math.log(shares.get((lang, n, f), unseen)) for f in found]
-                    totals[lang] += times * sum(logs) / len(logs)
-                break
-    best = max(totals, key=totals.get)
-    score = 1 / sum(math.exp(total - totals[best]) for total in totals.values())
-    return (best, score) if words_of(text) else ("und", 0)
+    langs = sorted({key[0] for key in shares})
+
+    @cache
+    def logs(word: str) -> list[float]:
+        tried = ([(n, f) for f in features_of(word, n) if (n, f) in known] for n in (0, 4, 3, 2, 1))
+        found = next(filter(None, tried), [(0, "")])
+        return [fmean(math.log(shares.get((lang, *f), unseen)) for f in found) for lang in langs]
+
+    def guess(words: list[str]) -> tuple[str, float]:
+        means = [fmean(column) for column in zip(*map(logs, words))]
+        return langs[means.index(max(means))], 1 / sum(math.exp(m - max(means)) for m in means)
+
+    return [guess(words) if words else ("und", 0) for words in map(words_of, texts)]
 
 
 @pytest.fixture(scope="module")
 def frequencies(spark):
     labelled = spark.createDataFrame(TRAINING, "lang string, text string")
-    return learn_frequencies(labelled.withColumn("count", F.lit("extra")), min_share=MIN_SHARE)
+    return learn_frequencies(labelled.withColumn("count", F.lit("extra")))
 
 
 def test_frequencies_equal_a_plain_count(frequencies):
@@ -70,12 +73,13 @@ def test_frequencies_equal_a_plain_count(frequencies):
     assert found == pytest.approx(plain_frequencies())
 
 
-def test_guesses_equal_a_plain_backoff_on_odd_and_unseen_words(spark, frequencies):
+@pytest.mark.parametrize("shipped_bytes", [0, 3000, 2**23])
+def test_guesses_equal_a_plain_backoff_on_odd_and_unseen_words(spark, frequencies, shipped_bytes):
     short = ["ren", "KALOMIRENTUSSHA", "xñx", "т", "qq", "42 !", "\u0301", "x" * 50_000, "zu,ka"]
     documents = [*odd_documents(), *enumerate(short, start=100)]
-    guesses = identify_languages(frame(spark, documents), load_model(frequencies)).collect()
-    shares = plain_frequencies()
-    expected = [(doc_id, *plain_guess(text, shares)) for doc_id, text in documents]
+    guesses = identify_languages(frame(spark, documents), frequencies, shipped_bytes).collect()
+    plain = plain_guesses([text for _, text in documents], plain_frequencies())
+    expected = [(doc_id, *guess) for (doc_id, _), guess in zip(documents, plain)]
     for found, wanted in zip(*(sorted(map(tuple, rows), key=str) for rows in (guesses, expected))):
         assert found == (*wanted[:2], pytest.approx(wanted[2]))
     assert len(guesses) == len(documents)
@@ -85,16 +89,23 @@ def test_guesses_equal_a_plain_backoff_on_odd_and_unseen_words(spark, frequencie
 def test_new_texts_get_their_own_language(spark, frequencies):
     langs = list(LANGUAGES) * 20
     documents = [(i, prose(1000 + i, 8, LANGUAGES[lang])) for i, lang in enumerate(langs)]
-    guesses = identify_languages(frame(spark, documents), load_model(frequencies))
+    guesses = identify_languages(frame(spark, documents), frequencies)
     assert [row.lang_pred for row in sorted(guesses.collect())] == langs
 
 
 def test_without_training_rows_everything_is_undetermined(spark):
-    model = load_model(learn_frequencies(frame(spark, []).withColumn("lang", F.lit("ka"))))
+    model = learn_frequencies(frame(spark, []).withColumn("lang", F.lit("ka")))
     assert identify_languages(frame(spark, [(1, "ka")]), model).collect() == [(1, "und", 0)]
     assert identify_languages(frame(spark, []), model).collect() == []
 
 
-def test_a_model_too_large_to_send_is_refused(frequencies):
-    with pytest.raises(InputError, match="raise min_share"):
-        load_model(frequencies, max_bytes=1000)
+def test_no_more_of_a_model_is_fetched_than_may_be_shipped(spark, frequencies, monkeypatch):
+    fetched, fetch = [], type(frequencies).toArrow
+
+    def noting_size(rows):
+        fetched.append(fetch(rows))
+        return fetched[-1]
+
+    monkeypatch.setattr(type(frequencies), "toArrow", noting_size)
+    assert identify_languages(frame(spark, []), frequencies, 3000).collect() == []
+    assert 0 < sum(table.nbytes for table in fetched) <= 3000
