@@ -19,7 +19,7 @@ from meritflow.llm.simhash import near_duplicate_groups
 from meritflow.llm.substrings import find_repeats
 from meritflow.llm.tables import text_or_empty
 from meritflow.llm.tokens import load_vocabulary, round_trip
-from meritflow.llm.urls import ALLOW, BLOCK, Rule, judge_urls, label_by_rules, train_url_model
+from meritflow.llm.urls import ALLOW, BLOCK, Rule, judge_urls, label_by_content, train_url_model
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
@@ -122,9 +122,9 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Allow or block every page: by the rules, or by trees trained on the rules' verdicts."""
+    """Allow or block every page: by the rules, or by trees that learned which URLs lead to junk."""
     pages = spark.read.parquet(f"{folder}/pages.parquet")
-    return judge_urls(pages, URL_RULES, train_url_model(label_by_rules(pages, URL_RULES)))
+    return judge_urls(pages, URL_RULES, train_url_model(label_by_content(pages)))
 
 
 def top_collocations(spark: SparkSession, folder: str) -> DataFrame:

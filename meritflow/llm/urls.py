@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meritflow.errors import InputError, require_known, require_positive
-from meritflow.functions.constants import constant
+from meritflow.functions.constants import constant_table
+from meritflow.operators.joins import lookup_join, salted_join
 from meritflow.storage.files import Folder
 from meritflow.storage.scratch import materialize
 
@@ -44,14 +45,23 @@ LEXICAL_FEATURES = {
 AFFIXES = {
     "top_level": "substring_index(host, '.', -1)",
     "domain": "substring_index(host, '.', -2)",
+    "site": "substring_index(host, '.', -3)",
     "section": "lower(regexp_extract(path, '^/([^/]*+)/'))",
     "extension": r"lower(regexp_extract(path, '\\.([^./]*+)$'))",
 }
 
 # An affix's block rate is drawn towards the overall one as if by this many more URLs.
 _PRIOR_WEIGHT = 20
-# A rarer affix counts as unseen; its rate would hand the trees the labels of its own few URLs.
-_FEWEST_AFFIX_URLS = 10
+# In training, a URL sees the rates of the other folds only, which do not give its own label away.
+_FOLDS = 5
+
+# Words that mark gambling, adult and pharmacy spam.
+SPAM_WORDS = "adult bets betting casino escort jackpot pills porn spam viagra xxx".split()
+
+# A page is junk if it has fewer words than this, or more of its characters are such symbols.
+_FEWEST_WORDS = 50
+_SYMBOLS, _MOST_SYMBOLS = "[#*$%|]", 0.05
+_MARKUP = r"(?is)<(script|style)\b.*?(?:</\1>|\z)|<!--.*?(?:-->|\z)|<[^<>]*+>|&#?\w++;"
 
 # Written last, so a model without this file is incomplete.
 _MODEL_FILE = "model.json"
@@ -69,6 +79,10 @@ class Rule:
         require_known("verdict", [self.verdict], (ALLOW, BLOCK))
 
 
+# A few rules, or a table of any length with their ``verdict``, ``host`` and ``path``.
+Rules = Sequence[Rule] | DataFrame
+
+
 @dataclass(frozen=True)
 class UrlModel:
     """Boosted trees, or None if there was nothing to tell apart, and the statistics they use."""
@@ -81,7 +95,7 @@ class UrlModel:
         """Add ``block_score``, from 0 to 1, to rows of :func:`split_urls`."""
         if self.trees is None:
             return urls.withColumn("block_score", F.lit(self.block_rate))
-        scored = self.trees.transform(_with_features(urls, self.affixes, self.block_rate))
+        scored = self.trees.transform(_with_features(urls, self.affixes, self.block_rate, "rate"))
         return scored.select(*urls.columns, vector_to_array("probability")[1].alias("block_score"))
 
     def save(self, path: str) -> None:
@@ -120,10 +134,26 @@ def split_urls(rows: DataFrame, *carried: str) -> DataFrame:
     return rows.select(*carried, *(part.alias(name) for name, part in parts.items()))
 
 
-def label_by_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def label_by_rules(pages: DataFrame, rules: Rules) -> DataFrame:
     """The ``url`` of each page that a rule fits, and whether it is ``blocked``."""
-    blocked = _fitting_rule(rules)["verdict"] == BLOCK
-    return split_urls(pages).select("url", blocked.alias("blocked")).dropna()
+    ruled = _with_rule(materialize(split_urls(pages)), rules).where("rule IS NOT NULL")
+    return ruled.select("url", (F.col("verdict") == BLOCK).alias("blocked"))
+
+
+def label_by_content(pages: DataFrame, spam_words: Sequence[str] = SPAM_WORDS) -> DataFrame:
+    """Each fetched page's ``url``, and whether its ``html`` shows that it should be ``blocked``.
+
+    That is so if its visible text is very short, full of symbols, or has one of the lower-case
+    ``spam_words``. Unlike rules, this labels every host that was crawled. A null page has no label.
+    """
+    visible = pages.select("url", F.lower(F.regexp_replace("html", _MARKUP, " ")).alias("text"))
+    is_junk = (
+        (F.size("words") < _FEWEST_WORDS)
+        | (F.regexp_count("text", F.lit(_SYMBOLS)) > _MOST_SYMBOLS * F.length("text"))
+        | F.arrays_overlap("words", F.lit(list(spam_words)).cast("array<string>"))
+    )
+    worded = visible.withColumn("words", F.regexp_extract_all("text", F.lit(r"[\pL\pM]++"), 0))
+    return worded.select("url", F.when(F.isnotnull("text"), is_junk).alias("blocked"))
 
 
 def train_url_model(
@@ -135,63 +165,76 @@ def train_url_model(
     one class every URL gets that class, and with no labels every URL is allowed.
     """
     require_positive(max_urls=max_urls, n_trees=n_trees, depth=depth)
-    examples = materialize(split_urls(_bounded_sample(labelled, max_urls), "lot", "label"))
+    sample = _bounded_sample(labelled, max_urls).withColumn("fold", F.pmod(F.hash("url"), _FOLDS))
+    examples = materialize(split_urls(sample, "fold", "label"))
     size, block_rate = examples.selectExpr("count(*)", "coalesce(avg(label), 0D)").first()
-    keys = F.array(*map(_affix_key, AFFIXES))
+
+    def rate(among: str) -> str:
+        blocked = f"sum(if({among}, label, 0)) + {_PRIOR_WEIGHT * block_rate}D"
+        return f"({blocked}) / (count_if({among}) + {_PRIOR_WEIGHT})"
+
     affixes = materialize(
-        examples.select(F.explode(keys).alias("affix"), "label")
+        examples.select(F.explode(F.array(*map(_affix_key, AFFIXES))).alias("affix"), "*")
         .groupBy("affix")
-        .agg(F.count("*").alias("urls"), F.sum("label").alias("blocked"))
-        .where(F.col("urls") >= _FEWEST_AFFIX_URLS)
-        .selectExpr(
-            "affix",
-            f"urls / {size} AS share",
-            f"(blocked + {_PRIOR_WEIGHT * block_rate}D) / (urls + {_PRIOR_WEIGHT}) AS rate",
+        .agg(
+            F.expr(f"count(1) / {size} AS share"),
+            F.expr(f"{rate('true')} AS rate"),
+            F.array(*(F.expr(rate(f"fold != {fold}")) for fold in range(_FOLDS))).alias("by_fold"),
         )
     )
     if block_rate in (0, 1):
         return UrlModel(None, affixes, block_rate)
     boosting = GBTClassifier(maxIter=n_trees, maxDepth=depth, stepSize=0.3, seed=0)
-    featured = materialize(_with_features(examples, affixes, block_rate))
+    featured = materialize(_with_features(examples, affixes, block_rate, "by_fold[fold]"))
     return UrlModel(boosting.fit(featured), affixes, block_rate)
 
 
 def judge_urls(
-    pages: DataFrame, rules: Sequence[Rule], model: UrlModel, threshold: float = 0.5
+    pages: DataFrame, rules: Rules, model: UrlModel, threshold: float = 0.5
 ) -> DataFrame:
     """Each row's ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``block_score``.
 
     The longest fitting rule decides; of equally long ones that with the longer host, then the one
     that blocks. Without a rule, a score above ``threshold`` blocks.
 
-    Rows are judged alone, without a shuffle, so no host can be a hot key and repeated rows come out
-    alike. A null or empty URL has an empty host and path and is left to the model. URLs may have
-    any length. Other columns are ignored, and no rows give no rows.
+    Rules are found by equi-joins, so their number hardly matters, and repeated rows come out alike.
+    A null or empty URL has an empty host and path and is left to the model. URLs may have any
+    length. Other columns are ignored, and no rows give no rows.
     """
     by_model = F.when(F.col("block_score") > threshold, BLOCK).otherwise(ALLOW)
-    scored = model.with_block_score(split_urls(pages, "page_id"))
-    return scored.withColumn("fitting", _fitting_rule(rules)).select(
-        "page_id",
-        "host",
-        "path",
-        F.concat("fitting.host", "fitting.path").alias("rule"),
-        F.coalesce("fitting.verdict", by_model).alias("verdict"),
-        "block_score",
-    )
+    scored = model.with_block_score(split_urls(pages, "page_id")).drop("url", "query")
+    verdict = F.coalesce("verdict", by_model).alias("verdict")
+    ruled = _with_rule(materialize(scored), rules)
+    return ruled.select("page_id", "host", "path", "rule", verdict, "block_score")
 
 
-def _fitting_rule(rules: Sequence[Rule]) -> Column:
-    """The deciding rule for columns ``host`` and ``path`` as a struct, or null."""
-    ranked = sorted(rules, key=lambda r: (-len(r.host + r.path), -len(r.host), r.verdict != BLOCK))
-    listed = constant(
-        [vars(rule) for rule in ranked], "array<struct<verdict string, host string, path string>>"
-    )
-
-    def fits(rule: Column) -> Column:
-        on_host = F.concat(F.lit("."), "host").endswith(F.concat(F.lit("."), rule["host"]))
-        return on_host & F.col("path").startswith(rule["path"])
+def _with_rule(urls: DataFrame, rules: Rules) -> DataFrame:
+    """Add to stored rows the ``rule`` for their ``host`` and ``path``, and its ``verdict``.
 
-    return F.get(F.filter(listed, fits), 0)
+    A host is looked up by each of its suffixes, and its path then by just those prefixes that are
+    as long as a rule for that suffix.
+    """
+    if not isinstance(rules, DataFrame):
+        columns = "verdict string, host string, path string"
+        rules = constant_table(urls.sparkSession, [vars(rule) for rule in rules], columns)
+    strictest = F.when(F.bool_or(F.col("verdict") == BLOCK), BLOCK).otherwise(ALLOW)
+    named = rules.selectExpr("lower(host) AS suffix", "coalesce(path, '/') AS prefix", "verdict")
+    table = materialize(named.groupBy("suffix", "prefix").agg(strictest.alias("verdict")))
+    sizes = materialize(table.selectExpr("suffix", "length(prefix) AS size").distinct())
+    deepest = sizes.selectExpr(r"coalesce(max(regexp_count(suffix, '\\.')), 0) + 1").first()[0]
+
+    suffixes = f"transform(sequence(1, {deepest}), depth -> substring_index(host, '.', -depth))"
+    by_suffix = urls.selectExpr("host", "path", f"explode(array_distinct({suffixes})) AS suffix")
+    prefix = F.left("path", "size").alias("prefix")
+    by_prefix = lookup_join(by_suffix, sizes, ["suffix"]).select("*", prefix)
+    fitting = "(length(suffix || prefix), length(suffix), suffix || prefix AS rule, verdict)"
+    deciding = (
+        lookup_join(by_prefix, table, ["suffix", "prefix"])
+        .groupBy("host", "path")
+        .agg(F.expr(f"max({fitting}) AS best"))
+        .select("host", "path", "best.rule", "best.verdict")
+    )
+    return salted_join(urls, materialize(deciding), ["host", "path"], "left")
 
 
 def _bounded_sample(labelled: DataFrame, size: int) -> DataFrame:
@@ -211,14 +254,15 @@ def _affix_key(kind: str) -> Column:
     return F.xxhash64(F.lit(kind), F.expr(AFFIXES[kind]))
 
 
-def _with_features(urls: DataFrame, affixes: DataFrame, block_rate: float) -> DataFrame:
+def _with_features(urls: DataFrame, affixes: DataFrame, block_rate: float, rate: str) -> DataFrame:
     """Add the vector ``features``. The training sample bounds the size of ``affixes``."""
     values = [F.expr(feature) for feature in LEXICAL_FEATURES.values()]
     joined = urls
     for kind in AFFIXES:
-        key, share, rate = (f"{kind}_{column}" for column in affixes.columns)
-        known = F.broadcast(affixes.toDF(key, share, rate))
-        joined = joined.withColumn(key, _affix_key(kind)).join(known, key, "left")
-        values += [F.coalesce(share, F.lit(0.0)), F.coalesce(rate, F.lit(block_rate))]
+        key = f"{kind}_key"
+        known = affixes.select(F.col("affix").alias(key), F.struct("*").alias(kind))
+        joined = joined.withColumn(key, _affix_key(kind)).join(F.broadcast(known), key, "left")
+        values.append(F.expr(f"coalesce({kind}.share, 0D)"))
+        values.append(F.expr(f"coalesce({kind}.{rate}, {block_rate}D)"))
     features = array_to_vector(F.array(*(value.cast("double") for value in values)))
     return joined.select(*urls.columns, features.alias("features"))

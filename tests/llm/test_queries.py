@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from meritflow.definitions import definition
 from meritflow.llm import queries
+from meritflow.llm.collocations import Collocations
 from meritflow.llm.urls import ALLOW, BLOCK, judge_urls, label_by_rules, train_url_model
 from tests.llm.corpora import frame, in_any_order, odd_documents, prose
+from tests.llm.test_collocations import plain_collocations
 from tests.llm.test_packing import assert_well_packed
+from tests.llm.test_sentence_pieces import library
 from tests.llm.test_simhash import plain_fingerprint
 from tests.llm.test_substrings import plain_repeats
 from tests.llm.test_tokens import by_library
@@ -56,6 +59,8 @@ def test_url_rules_meet_their_definition_and_the_trees_decide_the_rest(spark, sa
     ruled = judged.withColumn("verdict", F.expr("nvl2(rule, verdict, NULL)"))
     assert_as_defined(ruled, database, "url_rule_matches")
     assert {row.verdict for row in judged.collect()} == {"allow", "block"}
+    unruled = Counter(row.verdict for row in judged.where("rule IS NULL").collect())
+    assert unruled["allow"] > 2 * unruled["block"]
 
 
 def test_the_trees_alone_give_held_out_pages_the_verdicts_of_the_rules(spark, sample_exam):
@@ -101,6 +106,21 @@ def test_digests_of_ids_equal_those_by_the_library(spark, sample, documents):
         assert piece.ids_crc32 == zlib.crc32(ids[4 * piece.start :][: 4 * piece.length])
 
 
+def test_digests_of_sentence_pieces_equal_those_by_the_library(spark, sample, documents):
+    processor, expected = library(), []
+    for doc_id, text in documents:
+        ids = processor.encode(text, add_eos=True)
+        texts = " ".join(map(str, ids)), processor.decode(ids)
+        expected.append((doc_id, len(ids), *(sha256(t.encode()).hexdigest() for t in texts)))
+    assert sorted(queries.sentence_piece_digests(spark, sample).collect()) == expected
+
+
+def test_top_collocations_equal_plain_counts(spark, sample_exam):
+    texts = duckdb.sql(f"SELECT lang, text FROM '{sample_exam}/documents.parquet'").fetchall()
+    found = sorted(queries.top_collocations(spark, sample_exam).collect())
+    assert found == plain_collocations(texts, Collocations()) != []
+
+
 def test_shards_are_even_and_describe_their_documents(spark, sample, documents):
     rows = sorted(queries.ring_shards(spark, sample).collect())
     described = [(i, len(t.encode()) + 1, zlib.crc32(t.encode()), "rows") for i, t in documents]

@@ -2,6 +2,8 @@
 
 import math
 import random
+import re
+from collections import Counter
 
 import pytest
 
@@ -12,11 +14,12 @@ from meritflow.llm.urls import (
     Rule,
     UrlModel,
     judge_urls,
+    label_by_content,
     label_by_rules,
     split_urls,
     train_url_model,
 )
-from tests.llm.corpora import frame
+from tests.llm.corpora import frame, prose
 
 RULED = {
     "http://A.Example.COM/en/1?x#y": ("a.example.com", "/en/1", "example.com/en/", "block"),
@@ -65,6 +68,58 @@ def test_the_longest_fitting_rule_decides(spark):
     assert (row.rule, row.verdict) == ("a.b.test/", "block")
 
 
+def test_a_long_table_of_rules_and_all_features_equal_their_plain_versions(spark):
+    def made_up(parts: list[str], joint: str, most: int) -> str:
+        return joint.join(rng.choices(parts, k=rng.randint(1, most)))
+
+    rng, labels, folders = random.Random(5), [*"abcde", "a-1", "ab"], ["", "x", "xy", "7"]
+    places = [(made_up(labels, ".", 4), f"/{made_up(folders, '/', 3)}") for _ in range(1500)]
+    rules = [(rng.choice(["allow", "block"]), *place) for place in places[:1200] if "." in place[0]]
+    urls = [(*place, made_up(["k=1", ""], "&", 3)) for place in places[1200:]]
+    rules_found, features = [], []
+    for host, path, query in urls:
+        fits = [r for r in rules if f".{host}".endswith(f".{r[1]}") and path.startswith(r[2])]
+        best = max(((len(h + p), len(h), h + p, v) for v, h, p in fits), default=(None, "allow"))
+        rules_found.append(best[-2:])
+        url = f"http://{host}{path}?{query}"
+        counted = (("[^.]+", host), ("[^/]+", path), ("-", host))
+        features += [len(url), len(host), len(path), *(len(re.findall(*pair)) for pair in counted)]
+        features += [sum(map(str.isdigit, text)) / len(text) for text in (url, host)]
+        features.append(-sum(n / len(url) * math.log2(n / len(url)) for n in Counter(url).values()))
+        features += [query.count("="), len(query)]
+
+    rows = pages(spark, ["http://{}{}?{}".format(*url) for url in urls])
+    table = spark.createDataFrame(rules, "verdict string, host string, path string")
+    judged = sorted(judge_urls(rows, table, UrlModel(None, table, 0.0)).collect())
+    assert [row[3:5] for row in judged] == rules_found
+    measured = split_urls(rows, "page_id").selectExpr("page_id", *LEXICAL_FEATURES.values())
+    assert [v for row in sorted(measured.collect()) for v in row[1:]] == pytest.approx(features)
+
+
+def test_pages_are_labelled_by_what_a_reader_sees(spark):
+    text = prose(1, 80)
+    blocked = {
+        f"<p>{text}</p><script>casino('<p>')</script><!-- <b> pills -->": False,
+        f"<a href='/casino'>{text} adulthood</a>": False,
+        f"<p>{text} Casino!</p>": True,
+        f"<p>{text.replace(' ', '$$ ')}</p>": True,
+        f"<style>{text}</style>too short": True,
+        "": True,
+        None: None,
+    }
+    fetched = pages(spark, blocked).selectExpr("url", "url AS html")
+    assert dict(label_by_content(fetched).collect()) == blocked
+
+
+def test_a_suffix_is_not_blocked_for_being_unseen_or_by_its_own_label(spark):
+    rng = random.Random(4)
+    noise = [(f"https://{i}.example/", rng.random() < 0.2) for i in range(1000, 2000)]
+    labelled = spark.createDataFrame(noise, "url string, blocked boolean")
+    learned = train_url_model(labelled, n_trees=3)
+    urls = [*(url for url, _ in noise), *(f"https://{i}.invalid/" for i in range(1000, 1200))]
+    assert judge_urls(pages(spark, urls), [], learned).where("verdict = 'block'").count() < 40
+
+
 def test_features_of_a_known_url(spark):
     parts = split_urls(pages(spark, ["ab://a-1.b/a/b.a?a=1&b#?&", "aabc", None]), "page_id")
     rows = sorted(parts.selectExpr("page_id", *LEXICAL_FEATURES.values()).collect())
