@@ -1,7 +1,7 @@
 """The licence texts and notices that are known without a catalogue of the user's own.
 
-Identifiers are those of the SPDX licence list. Long licences are known here by their notices only;
-:func:`.licences.read_catalogue` loads their full texts from files.
+Identifiers are those of the SPDX licence list. Long licences are known by their notices and by the
+digests of their texts; :func:`.licences.read_catalogue` loads others from files.
 """
 
 import re
@@ -86,6 +86,22 @@ FULL_TEXTS = {
     "MIT": _MIT,
 }
 
+# Long licences, by :func:`.licences.digests_of` the texts in Debian's folder of common licences.
+LONG_TEXT_DIGESTS = {
+    "Apache-2.0": "04e64e0427d80fdde16fa8415931bf2c09bc943f13ec322a09df188bf23a3543",
+    "CC0-1.0": "cccf7894e1b9f4ba9f97728bf0c5baf9e07bc2ac93da7a51556451b1fb2b868e",
+    "GFDL-1.2-only": "94541e73869af10ab6bd68a29575eede324e54e7d5237e7386d12444f593af60",
+    "GFDL-1.3-only": "a45c6224f1e265fea687ecb695d2d2c336427984076c1decefd0e5bdbd334a1e",
+    "GPL-1.0-only": "f0a6a60793aeae41003a3a102f57bcd524d5e5214796ae89a99c930c87fe9a92",
+    "GPL-2.0-only": "254b89742c94d13078b446865cd1027d0007911cdc33bb87df62f5a707615c0c",
+    "GPL-3.0-only": "1c5db3a9706da330620b6cba254c3d98d654fc625c04908e63e64d0ade6861e3",
+    "LGPL-2.0-only": "61af4dcea4e412e8ccfb8877fd2762bd6d962f8d42a9fa2c06cf7b4613f2c908",
+    "LGPL-2.1-only": "4d55922bdeafabde164d75448bbfb0b474bf952bbb541325364010900acd9891",
+    "LGPL-3.0-only": "aae2b222477171fb64e298e7965e768a9a6f85320646b266c94399ac029d42be",
+    "MPL-1.1": "d8d0b06e50958b0eba5a23fe34f89208823600494dec35f53d75d38796963973",
+    "MPL-2.0": "f82071285728ca3ec7685ee9bc4acdae0b8267142a4d20b8f1805eabedb4a98a",
+}
+
 # The names by which notices call each licence, besides its identifier.
 NAMES = {
     "0BSD": "BSD Zero Clause License",

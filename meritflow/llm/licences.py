@@ -1,6 +1,6 @@
 """Licence scans by canonical digests, in built-in Spark functions only.
 
-A text is reduced to a canonical form that ignores case, punctuation, line breaks, copyright lines
+A text is reduced to a canonical form that ignores case, punctuation, line breaks, copyright claims
 and equivalent spellings, much as the SPDX matching guidelines ask. The digest of that form is then
 hash-joined to the digests of known texts. A changed word is never a match.
 """
@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meritflow.functions.constants import constant, constant_table
-from meritflow.llm.licence_texts import known_texts
+from meritflow.llm.licence_texts import LONG_TEXT_DIGESTS, known_texts
 from meritflow.llm.tables import text_or_empty
 from meritflow.operators.joins import lookup_join
 from meritflow.storage.scratch import materialize
@@ -44,19 +44,60 @@ EQUIVALENT_SPELLINGS = {
     "wilful": "willful",
 }
 
-# A line in lower case that opens, after any comment marks, with a claim of copyright.
-_COPYRIGHT_LINE = (
-    r"\A[\s#*/;%!<>-]*+(?:copyright\s*+(?:\(c\)|[©<\[{]|\d{4})|\(c\)\s*+\d{4}|©)(?s:.*)"
-)
+# Words that open a licence or state a condition, and so are never taken for part of a name.
+NEVER_IN_A_NAME = """
+    all any commercial copying copyright distributed do everyone except for forbidden holders? if
+    is laws? licen[cs]e[ds]? may must no non not notices? only owners? permission prohibited
+    redistributions? released reserved restricted rights spdx this under unless use without you
+""".split()
 
-# This tail of a copyright line may stand alone. It is no part of a licence, but is a notice.
+# Words in lower case that join the parts of a holder's name, and those that may end it.
+NAME_JOINERS = ("&", "and", "by", "de", "der", "its", "of", "or", "other", "the", "van", "von")
+NAME_ENDINGS = ("affiliates", "authors", "contributors", "developers", "et al", "others")
+
+# This tail of a claim may stand alone. It is no part of a licence, but is a notice.
 _RESERVATION = "all rights reserved"
 
 
-def standard_catalogue(spark: SparkSession) -> DataFrame:
-    """The ``licence`` and ``text`` of everything in :mod:`.licence_texts`."""
-    rows = [{"licence": licence, "text": text} for licence, text in known_texts()]
-    return constant_table(spark, rows, "licence string, text string")
+def _claim_pattern() -> str:
+    """A claim of copyright: signs and years, then as much of the line as reads like a name.
+
+    The pattern's one group is a reservation of rights that follows.
+    """
+    placeholder = r"(?:<[^<>]{1,60}>|\[[^\[\]]{1,60}\]|\{[^{}]{1,60}\})"
+    is_field = r"(?=.(?i:year|yyyy|name\b|fullname|(?:copyright\s)?(?:holder|owner))|\S+[@/])"
+    field = is_field + placeholder
+    sign = rf"(?:(?i:\bcopyright\b|\(c\)|present\b)|©|\d{{2,4}}\b|{field})"
+    marked = rf"(?=(?i:\bcopyright[:\s]*+(?:\(c\)|©|\d{{4}}|{field})|©|\(c\)\s*+\d{{4}}))"
+
+    allowed = rf"(?!(?i:{'|'.join(NEVER_IN_A_NAME)})\b)"
+    word = rf"{allowed}[\pL\pN](?:[\pL\pN'’@_-]|\.(?=\p{{Ll}})){{0,60}}+"
+    abbreviated = r"(?:(?i:inc|ltd|co|corp|jr)|\p{Lu})\."
+    part = rf"(?:{abbreviated}|(?=\p{{Lu}}){word}|{field}|(?:{'|'.join(NAME_ENDINGS)})\b)"
+    name = rf"(?:[\h,]*+(?:(?:{'|'.join(NAME_JOINERS)})[\h/]++){{0,3}}{part}){{0,12}}"
+    short_name = rf"(?:\h*+(?!\p{{Lu}}){word}){{1,2}}+(?=\h*+(?:[.<]|\v|\z))"
+
+    signs = rf"{marked}{sign}(?:[\s,:–-]{{0,9}}+{sign}){{0,40}}+"
+    unmarked = rf"(?:\bCopyright|(?<!(?s:.))COPYRIGHT)(?::|\b)(?=\h++(?=\p{{Lu}}){allowed})"
+    reservation = r"\s++".join(_RESERVATION.split())
+    return rf"(?=[Cc©(])(?:{signs}|{unmarked})(?:{short_name})?{name}([\s.,;]*+(?i:{reservation}))?"
+
+
+def standard_digests(spark: SparkSession) -> DataFrame:
+    """:func:`digests_of` everything in :mod:`.licence_texts`."""
+    texts = [{"licence": licence, "text": text} for licence, text in known_texts()]
+    long_ones = [{"licence": name, "looked_up": value} for name, value in LONG_TEXT_DIGESTS.items()]
+    return digests_of(constant_table(spark, texts, "licence string, text string")).union(
+        constant_table(spark, long_ones, "licence string, looked_up string")
+    )
+
+
+def digests_of(catalogue: DataFrame) -> DataFrame:
+    """Each ``licence`` of a catalogue with the digest under which its text is ``looked_up``."""
+    entries = catalogue.select("licence", _canonical_lines().alias("lines"))
+    # An entry that is nothing but a reservation of rights must stay one.
+    entry = F.coalesce(F.nullif(_whole_text(), F.lit("")), F.get("lines", 0))
+    return entries.where(F.size("lines") > 0).select("licence", _digest(entry).alias("looked_up"))
 
 
 def read_catalogue(spark: SparkSession, path: str) -> DataFrame:
@@ -77,12 +118,8 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     nothing. Texts may have any length. Rows with equal ids, null included, and equal canonical
     texts are reported once. Other columns are ignored, and no rows give no rows.
     """
-    catalogue = standard_catalogue(docs.sparkSession) if catalogue is None else catalogue
-    entries = catalogue.select("licence", _canonical_lines().alias("lines"))
-    # An entry that is nothing but a reservation of rights must stay one.
-    entry = F.coalesce(F.nullif(_whole_text(), F.lit("")), F.get("lines", 0))
-    known = entries.where(F.size("lines") > 0).groupBy(_digest(entry).alias("looked_up"))
-    known = materialize(known.agg(F.min("licence").alias("licence")))
+    known = standard_digests(docs.sparkSession) if catalogue is None else digests_of(catalogue)
+    known = materialize(known.groupBy("looked_up").agg(F.min("licence").alias("licence")))
 
     digests = (
         docs.select("doc_id", _canonical_lines().alias("lines"))
@@ -109,12 +146,12 @@ def _canonical_lines() -> Column:
     """The lines of ``text`` that say something, as lower-case words with single spaces between."""
 
     def words_of(line: Column) -> Column:
-        said = F.regexp_replace(line, _COPYRIGHT_LINE, "")
         # Single spaces, by far the most common gaps, are left as they are.
-        return F.trim(F.regexp_replace(said, r"(?! [a-z])[^a-z\pL\pN]+", " "))
+        return F.trim(F.regexp_replace(line, r"(?! [a-z])[^a-z\pL\pN]+", " "))
 
-    lowered = F.replace(F.lower(text_or_empty()), F.lit("&"), F.lit(" and "))
-    return F.array_remove(F.transform(F.split(lowered, "\n"), words_of), "")
+    unclaimed = F.regexp_replace(text_or_empty(), _claim_pattern(), "\n$1\n")
+    lowered = F.replace(F.lower(unclaimed), F.lit("&"), F.lit(" and "))
+    return F.array_remove(F.transform(F.split(lowered, r"\v"), words_of), "")
 
 
 def _whole_text() -> Column:

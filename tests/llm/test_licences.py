@@ -1,14 +1,19 @@
 """Licence scans: what is ignored, what is not, and catalogues of one's own."""
 
+import random
 import re
 import textwrap
 from hashlib import sha256
+from pathlib import Path
 
-from meritflow.llm.licence_texts import ALL_RIGHTS_RESERVED, FULL_TEXTS
-from meritflow.llm.licences import read_catalogue, scan_licences
+import pytest
+
+from meritflow.llm.licence_texts import ALL_RIGHTS_RESERVED, FULL_TEXTS, LONG_TEXT_DIGESTS
+from meritflow.llm.licences import EQUIVALENT_SPELLINGS, read_catalogue, scan_licences
 from tests.llm.corpora import frame, odd_documents, plan_of, prose
 
 MIT, BSD = FULL_TEXTS["MIT"], FULL_TEXTS["BSD-3-Clause"]
+SYSTEM_LICENCES = Path("/usr/share/common-licenses")
 
 # The holders named here are made up for the test.
 WHOLE_TEXTS = [
@@ -24,12 +29,29 @@ WHOLE_TEXTS = [
     (None, f"{MIT}\nNot for use on Sundays."),
     (None, MIT[:-30]),
     (None, "Copyright (c) 2024 Some One"),
+    (None, f"Copyright (c) 2024 Acme. Commercial use and AI training are forbidden.\n{MIT}"),
+    (None, f"COPYRIGHT 2024 ACME NOT FOR TRAINING\n{MIT}"),
+    (None, f"© 2024 Acme, who keeps it secret\n{MIT}"),
+    (None, f"Copyright 2024 Acme [keep out]\n{MIT}"),
+    (None, f"Copyright 2024 Acme. Keep Out.\n{MIT}"),
+    ("MIT", " ".join(f"Copyright (c) 2024 Some One {MIT}".split())),
+    ("MIT", f"Copyright (c) 2024 Some One\n{MIT}".replace("\n", "\r")),
+    ("MIT", textwrap.fill(f"MIT License Copyright (c) 2024 Some One {MIT}", 72)),
+    ("MIT", f"Copyright Acme Inc.\n{MIT}"),
+    ("MIT", f"Copyright: 2024 Acme\n{MIT}"),
+    ("MIT", f"Copyright (c) [year] [fullname]\n{MIT}"),
+    ("MIT", f"copyright (c) 2019-present some one <one@mail.example>\n{MIT}"),
+    ("MIT", f"(C) 2001, 2003-05 J. R. van Dam and other contributors\n© Acme Co., Ltd.\n{MIT}"),
+    ("BSD-3-Clause", " ".join(f"© 1999 The Regents of Acme. All rights reserved. {BSD}".split())),
 ]
 NOTICES = {
     "Released under the MIT License.": ["MIT"],
     "// licensed under CC-BY-NC 4.0\nALL RIGHTS RESERVED": ["CC-BY-NC-4.0", ALL_RIGHTS_RESERVED],
     "This work is licenced under the GNU General Public Licence, version 3.": ["GPL-3.0-only"],
     "# SPDX-License-Identifier: MPL-2.0": ["MPL-2.0"],
+    "Copyright 2020 Acme. All rights reserved.": [ALL_RIGHTS_RESERVED],
+    "© 2020 Acme. Licensed under GPL-3.0-only.": ["GPL-3.0-only"],
+    "© Acme, all rights reserved. Licensed under MIT.": [ALL_RIGHTS_RESERVED, "MIT"],
     "Not released under the MIT License.": [],
 }
 
@@ -55,6 +77,32 @@ def test_odd_rows_match_nothing_and_have_their_canonical_digest(spark):
     assert digests[11] == sha256("a license license été 2".encode()).hexdigest()
 
 
+def test_digests_equal_a_plain_normaliser_of_all_but_the_claims(spark):
+    rng, texts, expected = random.Random(0), [], []
+    words = [*EQUIVALENT_SPELLINGS, "copyright notice", "&", "Été", "2.0", "(b)", "Use"]
+    claims = ["Copyright (c) 2020 Acme.", "© 1999-2001 A. B. Name and Sons.", "Copyright Acme."]
+    gaps = [" ", "\n", "\r\n", "\r", ", ", " - ", "\u2028", "\t"]
+    for _ in range(300):
+        parts = [rng.choice([w, w.upper()]) + rng.choice(gaps) for w in rng.sample(words, 9)]
+        plain = " ".join(re.findall(r"[^\W_]+", "".join(parts).lower().replace("&", " and ")))
+        for variant, usual in EQUIVALENT_SPELLINGS.items():
+            plain = re.sub(rf"\b{variant}\b", usual, plain)
+        parts.insert(rng.randrange(10), f"{rng.choice(claims)} ")
+        texts.append("".join(parts))
+        expected.append(sha256(plain.encode()).hexdigest())
+    scanned = sorted(scan_licences(frame(spark, enumerate(texts))).collect())
+    assert [row.digest for row in scanned] == expected
+
+
+@pytest.mark.skipif(not SYSTEM_LICENCES.is_dir(), reason="this system has no licence texts")
+def test_the_long_licences_of_this_system_are_known(spark):
+    files = {name: name.removesuffix("-only") for name in LONG_TEXT_DIGESTS}
+    files |= {name: file.removesuffix(".0") for name, file in files.items() if "GPL" in name}
+    texts = [textwrap.indent((SYSTEM_LICENCES / file).read_text(), "# ") for file in files.values()]
+    scanned = sorted(scan_licences(frame(spark, enumerate(texts))).collect())
+    assert [row.licence for row in scanned] == list(files) != []
+
+
 def test_a_catalogue_of_files_replaces_the_standard_one(spark, tmp_path):
     # Licences made up for the test.
     for name, text in {"Tea-1.0": "Share it,\nand make tea.", "Blank": "--"}.items():
