@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from meritflow.errors import InputError, require_positive
 from meritflow.functions.constants import constant_table
 from meritflow.llm.tables import group_sizes, row_order, with_place
+from meritflow.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -54,8 +55,8 @@ class Ring:
 def assign_shards(rows: DataFrame, ring: Ring, key: str = "doc_id") -> DataFrame:
     """Add each row's ``shard``, its ``slot`` there from 0, and the full nodes it passed, ``hops``.
 
-    Rows are counted and then shuffled once, so pass narrow rows if the assignment is all that is
-    needed. The result does not depend on how ``rows`` is partitioned.
+    Rows are evaluated once, stored, counted and shuffled, so pass narrow rows if the assignment is
+    all that is needed. The result does not depend on how ``rows`` is partitioned.
 
     Null is a key like any other. Rows with equal keys start at one node and overflow like all
     others, so the bound holds even if one key has a third of the rows. Texts weigh nothing, however
@@ -69,7 +70,7 @@ def assign_shards(rows: DataFrame, ring: Ring, key: str = "doc_id") -> DataFrame
         F.xxhash64(key).alias("position"),
         row_order(carried).alias("lot"),
     )
-    on_arcs = _with_arc(keyed, positions)
+    on_arcs = materialize(_with_arc(keyed, positions).drop("position"))
     sizes = group_sizes(on_arcs, "arc", len(positions))
     # Each stop empties an arc or fills a shard, so the ring bounds their number.
     stops = constant_table(
@@ -88,7 +89,9 @@ def assign_shards(rows: DataFrame, ring: Ring, key: str = "doc_id") -> DataFrame
 def write_shards(rows: DataFrame, ring: Ring, path: str, key: str = "doc_id") -> None:
     """Write a new Parquet folder ``shard=<n>`` per shard, its files and rows in order of slot.
 
-    Tasks take ranges of slots, so a shard is never left to a single task.
+    Tasks take ranges of slots, so a shard is never left to a single task. Nulls, empty and long
+    texts, repeated rows and other columns fare as in :func:`assign_shards`. A shard without rows
+    gets no folder.
     """
     order = ("shard", "slot")
     sharded = assign_shards(rows, ring, key).repartitionByRange(*order)

@@ -9,6 +9,7 @@ import pytest
 
 from meritflow import InputError
 from meritflow.llm.sharding import Ring, assign_shards, write_shards
+from meritflow.llm.tables import row_order
 from meritflow.settings import BROADCAST_BYTES, MAX_TASK_ROWS
 from tests.llm.corpora import assert_carries_columns, frame, in_any_order, odd_documents, plan_of
 
@@ -42,6 +43,28 @@ def test_every_key_rests_at_the_first_node_that_had_room(spark, slack):
         assert last == row.shard and all(loads[shard] == capacities[shard] for shard in passed)
 
 
+@pytest.mark.parametrize("slack", [0, 0.1])
+def test_the_assignment_equals_a_walk_key_by_key(spark, slack):
+    ring, rows = Ring(5, virtual_nodes=4, slack=slack), keys(spark, 700)
+    positions, owners = zip(*ring.nodes(spark))
+    drawn = rows.withColumn("lot", row_order(rows)).collect()
+    walking = sorted((bisect_left(positions, p) % len(owners), lot, key) for key, p, lot in drawn)
+    loads, expected, hops = Counter(), {}, 0
+    while walking := [walker for walker in walking if walker[2] not in expected]:
+        for first, _, key in walking:
+            shard = owners[(first + hops) % len(owners)]
+            if loads[shard] < ring.capacities(700)[shard]:
+                expected[key] = shard, loads[shard], hops
+                loads[shard] += 1
+        hops += 1
+    assert {row.doc_id: row[2:] for row in assign_shards(rows, ring).collect()} == expected
+
+
+def test_rows_that_differ_each_time_they_are_read_all_get_a_place(spark):
+    fresh = spark.range(5000).selectExpr("reflect('java.util.UUID', 'randomUUID') AS doc_id")
+    assert loads_of(assign_shards(fresh, Ring(8)).collect()) == [625] * 8
+
+
 def test_few_keys_move_when_a_shard_or_rows_are_added(spark):
     def shards(count: int, ring: Ring) -> dict[int, int]:
         return dict(assign_shards(keys(spark, count), ring).select("doc_id", "shard").collect())
@@ -73,7 +96,9 @@ def test_shards_are_written_in_order_of_slot_without_python(spark, tmp_path):
         assert slots == list(range(30))
 
 
-def test_no_rows_give_no_rows_and_no_shards_are_refused(spark):
+def test_no_rows_give_no_rows_and_no_shards_are_refused(spark, output):
+    write_shards(frame(spark, []), Ring(4), output)
+    assert not list(Path(output).glob("shard=*"))
     assert assign_shards(frame(spark, []), Ring(4)).collect() == []
     with pytest.raises(InputError, match="shards"):
         Ring(0)
