@@ -47,18 +47,21 @@ def cut_documents(
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(cut, columns)
 
 
-def pack_pieces(pieces: DataFrame, *, window: int = WINDOW, depth: int = 3) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame, *, window: int = WINDOW, depth: int = 3, max_classes: int = 256
+) -> DataFrame:
     """Add to each row a ``sequence_id`` and the ``offset`` at which its ``length`` ids lie there.
 
     Sequences are numbered from 0 and filled from offset 0 without gaps. ``depth`` is the number of
-    lengths that the least-squares step combines; leftovers may share a sequence with more.
+    lengths that the least-squares step combines; leftovers may share a sequence with more. For that
+    step lengths are rounded into ``max_classes`` classes; as many as the window means no rounding.
 
     Pieces of one length are dealt out by a hash of their columns, so the result is repeatable and
     mixes the corpus. Repeated rows get different places. Columns named like the two results are
     replaced and all others carried along. A length that is null or outside 1 to ``window`` is
     refused, and no rows give no rows.
     """
-    require_positive(window=window, depth=depth)
+    require_positive(window=window, depth=depth, max_classes=max_classes)
     pieces = pieces.drop("sequence_id", "offset")
     length = F.when(F.col("length").between(1, window), F.col("length")).otherwise(0)
     stored = materialize(
@@ -74,7 +77,7 @@ def pack_pieces(pieces: DataFrame, *, window: int = WINDOW, depth: int = 3) -> D
     # Every layout uses up a length or a combination, so the window bounds the size of the plan.
     plan = constant_table(
         pieces.sparkSession,
-        list(_seats(plan_layouts(histogram, depth))),
+        list(_seats(plan_layouts(histogram, depth, max_classes))),
         "length int, first bigint, end bigint, times bigint, sequence bigint, offset bigint",
     )
     return (
@@ -92,7 +95,9 @@ def pack_pieces(pieces: DataFrame, *, window: int = WINDOW, depth: int = 3) -> D
 def build_sequences(packed: DataFrame, *, pad_id: int, window: int = WINDOW) -> DataFrame:
     """Lay packed pieces end to end: each ``sequence_id`` with exactly ``window`` ``ids``.
 
-    ``lengths`` lists its pieces in order, for attention masks, and the rest is ``pad_id``.
+    ``lengths`` lists its pieces in order, for attention masks, and the rest is ``pad_id``. It takes
+    the rows of :func:`pack_pieces`, in which even an empty text has a piece, a long one several,
+    and no two pieces one place. Other columns are ignored, and no rows give no rows.
     """
     padding = F.lit(np.array([pad_id], ID_TYPE).tobytes())
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))

@@ -1,6 +1,8 @@
 """Packing: the least-squares fit, the plan, and an exact round trip through the sequences."""
 
 from collections import Counter, defaultdict
+from functools import cache
+from itertools import product
 
 import numpy as np
 import pytest
@@ -44,6 +46,21 @@ def test_the_fit_finds_a_perfect_packing_that_longest_first_misses():
     assert plan_layouts(histogram) == [({4: 1, 3: 2}, 1000)]
 
 
+@pytest.mark.parametrize("seed", range(20))
+def test_a_plan_needs_at_most_one_sequence_more_than_the_best_of_all(seed):
+    @cache
+    def fewest(stock: tuple[int, ...]) -> int:
+        fills = product(*(range(count + 1) for count in stock))
+        fitting = (fill for fill in fills if 0 < np.dot(fill, lengths) <= 12)
+        return min((1 + fewest(tuple(np.subtract(stock, fill))) for fill in fitting), default=0)
+
+    rng, histogram = np.random.default_rng(seed), np.zeros(13, int)
+    lengths = 1 + rng.choice(11, 4, replace=False)
+    histogram[lengths] = rng.integers(1, 4, 4)
+    planned = sum(layout.repeats for layout in plan_layouts(histogram.tolist()))
+    assert 0 <= planned - fewest(tuple(histogram[lengths])) <= 1
+
+
 @pytest.mark.parametrize("window", [1, 7, 300, 2048])
 @pytest.mark.parametrize("scale", [1, 10**9])
 @pytest.mark.parametrize("typical", [0.01, 0.25])
@@ -106,4 +123,5 @@ def test_pieces_that_cannot_fit_are_refused(spark):
 
 def test_no_rows_give_no_rows(spark):
     pieces = cut_documents(frame(spark, []), load_vocabulary(FILES[0]), end_id=1)
-    assert pack_pieces(pieces).collect() == []
+    packed = pack_pieces(pieces)
+    assert packed.collect() == build_sequences(packed, pad_id=0).collect() == []
