@@ -1,4 +1,4 @@
-"""How jobs refuse input that they cannot work with."""
+"""How jobs refuse input that they cannot work with, and output that they cannot vouch for."""
 
 from collections.abc import Collection, Iterable
 
@@ -11,6 +11,10 @@ class MissingTableError(InputError):
     """The source does not have a table that a job needs."""
 
 
+class IncompleteRunError(RuntimeError):
+    """What is on storage for a run is not what the run meant to write."""
+
+
 def require_positive(**parameters: float) -> None:
     """Refuse parameters, given by name, that are not above zero."""
     for name, value in parameters.items():

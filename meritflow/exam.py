@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from meritflow.concurrency import run_together
 from meritflow.functions.checksums import checksum
-from meritflow.schemas import TABLES
 from meritflow.scheme import Curriculum, Scheme, read_curriculum, read_subjects
-from meritflow.sources.tables import FrameSource, Source, as_source, conform
+from meritflow.sources.tables import FILE_COLUMNS, FrameSource, Source, as_source, conform
 
 
 class Exam:
@@ -34,9 +33,10 @@ class Exam:
         self.spark = spark
         self.source = as_source(source)
         self._given_scheme = scheme
-        self._tables: dict[str, DataFrame] = {}
-        self._checksums: dict[str, str] = {}
-        self._summing = Lock()
+        self._tables: dict[tuple[str, bool], DataFrame] = {}
+        self._listings: dict[str, DataFrame | None] = {}
+        self._stamps: dict[str, str] = {}
+        self._stamping = Lock()
 
     @classmethod
     def open(cls, spark: SparkSession, source: ExamSource) -> Exam:
@@ -45,9 +45,11 @@ class Exam:
 
     def table(self, name: str) -> DataFrame:
         """An input table under its declared schema."""
-        if name not in self._tables:
-            self._tables.setdefault(name, conform(self.source.read(self.spark, name), name))
-        return self._tables[name]
+        # What was opened before its files were listed may be older than their stamp.
+        key = name, self._listings.get(name) is not None
+        if key not in self._tables:
+            self._tables.setdefault(key, conform(self.source.read(self.spark, name), name))
+        return self._tables[key]
 
     def with_table(self, name: str, rows: DataFrame) -> Exam:
         """The same exam with other rows in one table."""
@@ -57,19 +59,27 @@ class Exam:
         """Open several tables side by side, as listing each one's files takes a while."""
         run_together(self.spark, *(partial(self.table, name) for name in tables))
 
-    def fingerprint(self, *tables: str) -> dict[str, str]:
-        """A checksum of the rules and of each table's rows, by which results know their input.
-
-        It takes one scan of a table, and depends neither on its place nor on the order of its rows.
-        """
-        with self._summing:
-            if unread := [name for name in tables if name not in self._checksums]:
-                self.prefetch(*unread)
-                sums = (self.table(t).select(F.lit(t), checksum(TABLES[t])) for t in unread)
-                self._checksums.update(reduce(DataFrame.union, sums).collect())
-        return {"rules": self.scheme.fingerprint()} | {t: self._checksums[t] for t in tables}
-
-    @cached_property
+    def list_files(self, *tables: str) -> None:
+        """Note which files the tables consist of now, unless that has been done before."""
+        for name in tables:
+            if name not in self._listings:
+                self._listings.setdefault(name, self.source.files(self.spark, name))
+
+    def file_stamps(self, *tables: str) -> dict[str, str]:
+        """For each table that is made of files, a checksum of their names, sizes and times."""
+        self.list_files(*tables)
+        with self._stamping:
+            unstamped = {
+                name: files.withColumn("table", F.lit(name))
+                for name, files in self._listings.copy().items()
+                if files is not None and name not in self._stamps
+            }
+            if unstamped:
+                by_table = reduce(DataFrame.union, unstamped.values()).groupBy("table")
+                self._stamps.update(by_table.agg(checksum(FILE_COLUMNS)).collect())
+        return {name: self._stamps[name] for name in tables if name in self._stamps}
+
+    @property
     def roster(self) -> DataFrame:
         """The students table, with ``subject_group_id`` under its plainer name ``stream``."""
         return as_roster(self.table("students"))

@@ -1,11 +1,16 @@
 """How values print in exported sheets."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 UNRANKED = "-"
 
+_NEVER_QUOTED = (T.NumericType, T.BooleanType, T.DateType, T.TimestampNTZType, T.TimestampType)
+_CELL = r'(?:"[^"]*+"|[^,"]++)*+'
+
 
 def rank_text(rank: str) -> Column:
     """A rank in decimal digits, or a dash for a candidate without one."""
@@ -44,5 +49,30 @@ def cell_text(value: str, kind: T.DataType) -> Column:
     return F.expr(f"CAST({value} AS string)")
 
 
+def quoted_if_needed(text: Column) -> Column:
+    """A cell is quoted for a comma, a double quote or a carriage return, and for nothing else."""
+    quote = F.lit('"')
+    quoted = F.concat(quote, F.replace(text, quote, F.lit('""')), quote)
+    is_needed = text.contains(",") | text.contains('"') | text.contains("\r")
+    return F.when(is_needed, quoted).otherwise(text)
+
+
+def csv_cell(value: str, kind: T.DataType) -> Column:
+    """:func:`cell_text` as it stands in a record."""
+    text = cell_text(value, kind)
+    return text if isinstance(kind, _NEVER_QUOTED) else quoted_if_needed(text)
+
+
+def csv_record(cells: Iterable[Column]) -> Column:
+    """One line of a sheet, in which null prints as nothing."""
+    nothing = F.lit("")
+    return F.concat_ws(",", *(F.coalesce(cell, nothing) for cell in cells))
+
+
+def cell_at(record: str, place: int) -> Column:
+    """The cell of a record with that number from 0, as it is written."""
+    return F.regexp_extract(record, rf"\A(?:{_CELL},){{{place}}}({_CELL})", 1)
+
+
 def _without_trailing_zeros(decimal_text: str) -> str:
     return f"trim(TRAILING '.' FROM trim(TRAILING '0' FROM {decimal_text}))"

@@ -6,11 +6,28 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def checksum(columns: Sequence[str]) -> Column:
+def checksum(columns: Sequence[str], where: str = "true") -> Column:
     """Aggregate: a short text that depends on the rows' values, but not on their order."""
+    return _spelt(*_parts(columns, where))
+
+
+def partial_checksum(columns: Sequence[str], name: str) -> dict[str, str]:
+    """Aggregates of fixed width, by column name, that :func:`merged_checksum` can add up."""
+    return dict(zip((f"{name}_rows", f"{name}_xor", f"{name}_sum"), _parts(columns, "true")))
+
+
+def merged_checksum(name: str) -> Column:
+    """Aggregate: the :func:`checksum` of all the rows behind some partial checksums."""
+    return _spelt(f"coalesce(sum({name}_rows), 0)", f"bit_xor({name}_xor)", f"sum({name}_sum)")
+
+
+def _parts(columns: Sequence[str], where: str) -> tuple[str, str, str]:
     # Spark's hash skips nulls, so where they stand has to be told apart.
-    row_hash = f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in columns)})"
+    values = ", ".join(f"{name}, {name} IS NULL" for name in columns)
+    row_hash = f"if({where}, xxhash64({values}), NULL)"
     # Two equal rows cancel out in the XOR, but not in the sum.
-    return F.expr(
-        f"concat_ws('-', count(1), hex(bit_xor({row_hash})), hex(sum({row_hash} & 1048575)))"
-    )
+    return f"count_if({where})", f"bit_xor({row_hash})", f"sum({row_hash} & 1048575)"
+
+
+def _spelt(rows: str, xor: str, total: str) -> Column:
+    return F.expr(f"concat_ws('-', {rows}, hex({xor}), hex({total}))")

@@ -8,10 +8,18 @@ _PADDING = r"(?U)\A\s++|(?<!\s)\s++\z"
 
 MIN_TELEPHONE_DIGITS = 7
 
+STREAM_SLUG_GAPS = " ()"
+UNKNOWN_DISTRICT = "unknown_district"
+
 
 def stream_slug(stream: str) -> Column:
     """A stream's name in lower case, with underscores for spaces and parentheses."""
-    return F.translate(F.lower(stream), " ()", "___")
+    return F.translate(F.lower(stream), STREAM_SLUG_GAPS, "_" * len(STREAM_SLUG_GAPS))
+
+
+def district_label(district: Column) -> Column:
+    """The name under which a district's sheets are filed, also if it has an empty one."""
+    return F.when(district != "", district).otherwise(UNKNOWN_DISTRICT)
 
 
 def centre_slug(centre_name: str) -> Column:

@@ -6,6 +6,7 @@ tasks uneven, but never changes a result.
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -85,6 +86,15 @@ class Slicing:
         cuts = Counter(places[per_piece - 1 : -1 : per_piece]) if oversized else {}
         return cls(group, order, sorted(oversized), cuts)
 
+    def to_record(self) -> dict:
+        """The slicing as plain values, by which a later job cuts the same rows in the same way."""
+        return json.loads(json.dumps(vars(self) | {"cuts": list(self.cuts.items())}, default=str))
+
+    @classmethod
+    def from_record(cls, record: dict) -> Slicing:
+        """The inverse of :meth:`to_record`."""
+        return cls(**record | {"cuts": {tuple(cut): tasks for cut, tasks in record["cuts"]}})
+
     def is_cut(self) -> Column:
         """Whether a row's group may span several slices."""
         return _is_among(_group_hash(self.group), self.cut_groups)

@@ -6,7 +6,7 @@ computed in place, and the roster join is the only shuffle before ranking.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,13 +30,18 @@ _SCRIPT_OWNER = ("index_no", "name", "stream", "centre_id")
 
 
 def settle_marks(
-    marks: DataFrame, cohort: Sequence[str] = (), *, varies: bool = False
+    marks: DataFrame,
+    cohort: Sequence[str] = (),
+    *,
+    varies: bool = False,
+    figures: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Reduce the marks table to one row per candidate, with a flag ``conflicting``.
 
     Rows that agree in all six marks count once, with each paper's latest entry time. If they
     disagree, nobody can tell which is right, so the candidate has no marks and is flagged. On
     request, a flag ``varies`` tells whether the rows differ in anything at all, times included.
+    ``figures`` are further aggregates over a candidate's rows, by name.
 
     It is a single hash aggregate with fixed-width state, so copies collapse before the shuffle.
     """
@@ -45,7 +50,7 @@ def settle_marks(
     disagree = " OR ".join(f"min({mark}) != max({mark})" for mark in filled.values())
     values = [f"nanvl(min({mark}), NULL) AS {column}" for column, mark in filled.items()]
     times = [f"max({column}) AS {column}" for column in TIME_COLUMNS]
-    flags = {"conflicting": disagree}
+    flags = {"conflicting": disagree, **(figures or {})}
     if varies:
         other_times = (
             f"min({time}) != max({time}) OR count({time}) NOT IN (0, count(1))"
@@ -79,21 +84,23 @@ def candidate_marks(
     cohort: Sequence[str] = (),
     orphans: bool = False,
     entry_times: bool = False,
+    figures: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Each student's ``stream``, chosen roster ``attributes`` and six settled marks.
 
     With ``orphans``, marks that belong to no student stay too, and the flags ``registered`` and
     ``conflicting`` tell the cases apart. ``cohort`` names columns that separate several exams.
-    ``entry_times`` adds those, and ``varies`` as in :func:`settle_marks`, null without a marks row.
+    ``entry_times`` adds those and ``varies``. That and the ``figures`` are as in
+    :func:`settle_marks`, and null without a marks row.
     """
     keys = [*cohort, "index_no"]
     students = roster.select(*keys, "stream", *attributes)
-    joined = students.selectExpr("*", "true AS registered").join(
-        settle_marks(marks, cohort, varies=entry_times), keys, "full" if orphans else "left"
-    )
+    settled = settle_marks(marks, cohort, varies=entry_times, figures=figures)
+    registered = students.selectExpr("*", "true AS registered")
+    joined = registered.join(settled, keys, "full" if orphans else "left")
     flags = [f"{flag} IS TRUE AS {flag}" for flag in ("registered", "conflicting") if orphans]
     entry = [*TIME_COLUMNS, "varies"] if entry_times else []
-    return joined.selectExpr(*students.columns, *MARK_COLUMNS, *flags, *entry)
+    return joined.selectExpr(*students.columns, *MARK_COLUMNS, *flags, *entry, *figures or ())
 
 
 def with_totals(candidates: DataFrame, division: str = "real") -> DataFrame:

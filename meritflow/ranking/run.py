@@ -4,27 +4,33 @@ Each run writes a new version under ``<output>/rankings`` with three tables:
 
 * ``candidate_marks``: the roster joined to the settled marks, from which every stage follows;
 * ``final_results``: scores, grades and ranks, beside the name, district and marks of each
-  candidate, so that no report has to join it to anything;
+  candidate, so that no report has to join it to anything. It has a folder per stream, and each file
+  is in order of rank, so a top list skips nearly all of it;
 * ``conflicting_marks``: the marks rows that were set aside because they disagree.
 
 A run for a release adds ``paper_versions``, the differing entries that the centre sheets show.
 
 The version takes the place of the previous one only when all its tables are complete. It records
-a fingerprint of its input, so that later jobs can tell whether it is still up to date.
+a fingerprint of the input columns that it depends on, so that later jobs can tell whether it is
+still up to date. That and the run's counts are observed while ``candidate_marks`` is written.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from contextlib import suppress
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cache, cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from meritflow.concurrency import run_together
 from meritflow.errors import InputError, MissingTableError, require_known
 from meritflow.exam import Exam, ExamSource
+from meritflow.fingerprints import ColumnsByTable, Fingerprints
+from meritflow.functions.checksums import checksum, merged_checksum, partial_checksum
 from meritflow.functions.marks import DIVISIONS
 from meritflow.plans.marks import candidate_marks, conflicting_rows, paper_versions, with_totals
 from meritflow.plans.scoring import Scoring
@@ -34,6 +40,7 @@ from meritflow.schemas import (
     MARK_COLUMNS,
     RANK_COLUMNS,
     RESULT_COLUMNS,
+    TIME_COLUMNS,
     TOTAL_COLUMNS,
 )
 from meritflow.scheme import Scheme
@@ -44,13 +51,27 @@ from meritflow.storage.versions import Version, Versions
 
 logger = logging.getLogger(__name__)
 
-_RANKED_TABLES = ("students", "marks")
-
 # Roster columns that are stored with the results, and the further ones that a release prints.
 ATTRIBUTES = ("name", "medium", "district_id_ranking", "district_ranking")
 _RELEASE_ATTRIBUTES = ("centre_id", "school", "email", "telephone")
 _STORED_COLUMNS = (*RESULT_COLUMNS, "stream", *ATTRIBUTES, *MARK_COLUMNS)
 
+# The input that the stored results depend on, and that on which a whole release depends.
+RANKED_INPUT = {
+    "students": ("index_no", "subject_group_id", *ATTRIBUTES),
+    "marks": ("index_no", *MARK_COLUMNS),
+}
+RELEASED_INPUT = {
+    "students": RANKED_INPUT["students"] + _RELEASE_ATTRIBUTES,
+    "marks": RANKED_INPUT["marks"] + TIME_COLUMNS,
+}
+
+_COUNTS = {
+    "students": "registered",
+    "marks_without_student": "NOT registered",
+    "with_conflicting_marks": "conflicting",
+}
+
 STAGE_COLUMNS = {
     "final_marks": ("index_no", *TOTAL_COLUMNS, *MARK_COLUMNS),
     "subject_marks": ("index_no", "subject", "slot", "part1", "part2", "total"),
@@ -135,31 +156,34 @@ def rank_exam(
     """
     require_known("division", [division], DIVISIONS)
     spark, started_at = exam.spark, timestamp()
+    exam.list_files(*RANKED_INPUT)
     scheme, roster, marks = run_together(
         spark, lambda: exam.scheme, lambda: exam.roster, lambda: exam.table("marks")
     )
     versions = _versions(spark, output)
     version = versions.begin()
 
-    attributes = ATTRIBUTES + _RELEASE_ATTRIBUTES if for_release else ATTRIBUTES
-    joined = candidate_marks(roster, marks, attributes, orphans=True, entry_times=for_release)
+    watched = {"inputs": RANKED_INPUT}
+    if for_release:
+        watched["released_inputs"] = RELEASED_INPUT
+    joined, observation = _observed_candidates(roster, marks, watched, for_release)
     candidates = version.store("candidate_marks", joined)
+    seen = {name: figures.asDict() for name, figures in observation.get.items()}
     scoring = Scoring(candidates, scheme, division)
     plans = {
-        "final_results": lambda: scoring.results().selectExpr(*_STORED_COLUMNS),
+        "final_results": partial(_results_by_rank, scoring),
         "conflicting_marks": partial(conflicting_rows, marks, candidates),
     }
     if for_release:
         plans["paper_versions"] = partial(paper_versions, marks, candidates, scheme.curriculum)
 
     def store(table: str) -> DataFrame:
-        return version.store(table, plans[table]())
+        return version.store(table, plans[table](), ["stream"] if table == "final_results" else [])
 
-    *stored, counts, inputs = run_together(
+    stored = run_together(
         spark,
         *(partial(store, table) for table in plans),
-        partial(_count_candidates, candidates),
-        partial(exam.fingerprint, *_RANKED_TABLES),
+        *(partial(Fingerprints(exam, output).remember, watched[n], seen[n]) for n in watched),
     )
     tables = {"candidate_marks": candidates, **dict(zip(plans, stored))}
     if replacing:
@@ -170,11 +194,10 @@ def rank_exam(
         "started_at": started_at,
         "finished_at": timestamp(),
         "folder": version.path,
-        "inputs": inputs,
+        **{name: {"rules": scheme.fingerprint(), **seen[name]} for name in watched},
         "corrected_inputs": replacing and replacing.record.get("inputs"),
-        "for_release": for_release,
         "division": division,
-        "counts": counts,
+        "counts": seen["counts"],
         "subject_norms": scoring.norms,
         "rules": scheme.to_record(),
         "tables": {name: ", ".join(map(" ".join, rows.dtypes)) for name, rows in tables.items()},
@@ -196,7 +219,7 @@ def stored_ranking(spark: SparkSession, source: ExamSource, output: str) -> Rank
     ranking = Ranking.open(spark, output)
     with suppress(MissingTableError):
         known = (ranking.record.get("inputs"), ranking.record.get("corrected_inputs"))
-        if exam.fingerprint(*_RANKED_TABLES) not in known:
+        if Fingerprints(exam, output).of(RANKED_INPUT) not in known:
             logger.warning("the results in %s are from other input; rerun final_results", output)
     return ranking
 
@@ -204,10 +227,11 @@ def stored_ranking(spark: SparkSession, source: ExamSource, output: str) -> Rank
 def matching_ranking(exam: Exam, output: str, *, for_release: bool = False) -> Ranking:
     """The latest ranking under ``output`` of exactly this input; if there is none, a new one."""
     versions = _versions(exam.spark, output)
+    name, wanted = ("released_inputs", RELEASED_INPUT) if for_release else ("inputs", RANKED_INPUT)
+    present = cache(partial(Fingerprints(exam, output).of, wanted))
     for version in versions.newest_first():
         record = versions.record(version)
-        is_wide_enough = record.get("for_release") or not for_release
-        if is_wide_enough and record.get("inputs") == exam.fingerprint(*_RANKED_TABLES):
+        if name in record and record[name] == present():
             return Ranking(exam.spark, version, record)
     return rank_exam(exam, output, for_release=for_release)
 
@@ -230,10 +254,29 @@ def _versions(spark: SparkSession, output: str) -> Versions:
     return Versions(spark, f"{output}/rankings")
 
 
-def _count_candidates(candidates: DataFrame) -> dict[str, int]:
-    counts = candidates.selectExpr(
-        "count_if(registered) AS students",
-        "count_if(NOT registered) AS marks_without_student",
-        "count_if(conflicting) AS with_conflicting_marks",
+def _observed_candidates(
+    roster: DataFrame, marks: DataFrame, watched: Mapping[str, ColumnsByTable], for_release: bool
+) -> tuple[DataFrame, Observation]:
+    """Roster and marks joined, and what writing them will tell: ``counts`` and checksums.
+
+    All is observed after the join, to which marks bring partial checksums. Spark counts a task of
+    that last stage once, but one before a shuffle again if its executor is lost.
+    """
+    counts = (F.expr(f"count_if({test}) AS {name}") for name, test in _COUNTS.items())
+    partials, metrics = {}, [F.struct(*counts).alias("counts")]
+    for name, columns in watched.items():
+        partials |= partial_checksum(columns["marks"], name)
+        listed = ["stream" if c == "subject_group_id" else c for c in columns["students"]]
+        students = checksum(listed, where="registered").alias("students")
+        metrics.append(F.struct(students, merged_checksum(name).alias("marks")).alias(name))
+    attributes = ATTRIBUTES + _RELEASE_ATTRIBUTES if for_release else ATTRIBUTES
+    joined = candidate_marks(
+        roster, marks, attributes, orphans=True, entry_times=for_release, figures=partials
     )
-    return counts.first().asDict()
+    observation = Observation()
+    return joined.observe(observation, *metrics).drop(*partials), observation
+
+
+def _results_by_rank(scoring: Scoring) -> DataFrame:
+    results = scoring.results().selectExpr(*_STORED_COLUMNS)
+    return results.sortWithinPartitions("stream", "island_rank")

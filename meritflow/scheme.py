@@ -58,7 +58,7 @@ class Stream:
     ranked: bool = False
 
     def __post_init__(self) -> None:
-        if len(self.slots) != len(SLOTS) or None in (self.name, self.has_result, self.ranked):
+        if not self.name or len(self.slots) != len(SLOTS) or None in (self.has_result, self.ranked):
             raise InputError(f"stream {self.name!r} lacks its name, a slot or a flag")
         if not self.subjects or (self.ranked and None in self.slots):
             raise InputError(f"stream {self.name!r} is missing a subject")

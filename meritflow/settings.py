@@ -29,5 +29,12 @@ BROADCAST_BYTES = Setting("spark.meritflow.broadcastBytes", 32 * 2**20)
 # A sheet of up to this many rows is always a single file.
 SINGLE_FILE_ROWS = Setting("spark.meritflow.singleFileRows", 100_000)
 
+# With 1, tasks publish sheets themselves wherever PyArrow reaches the output folder. With 0, or
+# where only Hadoop reaches it, Spark writes them and the application moves each to its name.
+TASKS_PUBLISH = Setting("spark.meritflow.tasksPublish", 1)
+
+# The most inserts that depend on each other which one task replays at a time.
+REPLAY_ROWS = Setting("spark.meritflow.replayRows", 250_000)
+
 # A longer rule table is refused. This bounds everything that is held per stream or subject.
 MAX_RULES = Setting("spark.meritflow.maxRules", 1_000)

@@ -10,29 +10,31 @@ from string import Formatter
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# What a file system or Hadoop cannot hold in a name, and the first characters of hidden files.
-_UNFIT = r"\A[._]|[/:\x00-\x1f\x7f]"
-# What Spark would percent-encode in the name of a partition's folder.
-_ESCAPED_BY_SPARK = r"""["#%'*=?\\\[\]^{]"""
+# What a file system or Hadoop cannot hold in a name, and the marks of hidden files.
+_UNFIT = r"\A[._]|[/:\x00-\x1f\x7f]|\._COPYING_\z"
 _NOT_ASCII = r"[^\x00-\x7f]"
+# What percent-escaping replaces, besides a leading dot or underscore.
+_ESCAPED = r"[%/\\:\x00-\x1f\x7f]"
 
-# File systems allow 255 bytes. The readable part of a changed name leaves room for its digest.
-_MAX_NAME_BYTES = 230
+# File systems allow 255 bytes, of which the extension and Hadoop's checksum files take some. The
+# readable part of a changed name leaves room for its digest.
+_MAX_NAME_BYTES = 246
 _READABLE_CHARACTERS = 50
 _DIGEST_DIGITS = 24
 
 
 @dataclass(frozen=True)
 class SheetPath:
-    """A template without ``.csv``, such as ``results/{stream}/{district}``, over column names.
+    """A template over column names, such as ``results/{stream}/{district}``.
 
-    A sheet is a file named after the template, such as ``results/BIO/north.csv``. If the template
-    is ``partitioned`` it is instead a folder, ``results/<version>/stream=BIO/district=north``.
+    If it is ``escaped``, the percent signs, slashes, backslashes, colons and control characters of
+    a label, and a leading dot or underscore, are written as ``%`` and two hexadecimal digits. Any
+    free text then has a name that its reader can work out.
     """
 
     template: str
-    partitioned: bool = False
-    unicode_names: bool = True
+    escaped: bool = False
+    extension: str = ".csv"
 
     @property
     def fields(self) -> list[str]:
@@ -49,35 +51,36 @@ class SheetPath:
         return re.sub(r"[{}]", "", self.template).replace("/", "-")
 
     def spelt_out(self) -> Column:
-        """A sheet's path with its labels exactly as they are in the data."""
-        return self._filled(F.col)
+        """A sheet's path, whether or not a file system could hold it."""
+        return self._filled(self._label)
 
-    def location(self, version: str) -> Column:
-        """The file or folder that holds a sheet."""
-        if not self.partitioned:
-            return self._filled(self.stored_label)
-        levels = (F.concat(F.lit(f"{field}="), self.stored_label(field)) for field in self.fields)
-        return F.concat_ws("/", F.lit(f"{self.root}/{version}"), *levels)
-
-    def stored_label(self, field: str) -> Column:
-        """A label as one level of a path. Different labels get different names.
+    def location(self, unicode_names: bool = True) -> Column:
+        """The file or folder that holds a sheet. Different paths get different locations.
 
         A label stays as it is unless it is empty or too long, or would leave the folder or hide
         the file. Then its unfit characters become dashes, and a digest of all of it is added.
         """
-        unfit = _UNFIT
-        if self.partitioned:
-            unfit += f"|{_ESCAPED_BY_SPARK}"
-        if not self.unicode_names:
-            unfit += f"|{_NOT_ASCII}"
-        label = F.col(field).cast("string")
-        readable = F.regexp_replace(F.substring(label, 1, _READABLE_CHARACTERS), unfit, "-")
-        changed = F.concat_ws("~", readable, F.substring(F.sha2(label, 256), 1, _DIGEST_DIGITS))
-        fits = F.octet_length(label).between(1, _MAX_NAME_BYTES) & ~label.rlike(unfit)
-        return F.when(fits, label).otherwise(changed)
+        unfit = _UNFIT if unicode_names else f"{_UNFIT}|{_NOT_ASCII}"
+
+        def stored(field: str) -> Column:
+            label = self._label(field)
+            readable = F.regexp_replace(F.substring(label, 1, _READABLE_CHARACTERS), unfit, "-")
+            changed = F.concat_ws("~", readable, F.substring(F.sha2(label, 256), 1, _DIGEST_DIGITS))
+            fits = F.octet_length(label).between(1, _MAX_NAME_BYTES) & ~label.rlike(unfit)
+            return F.when(fits, label).otherwise(changed)
+
+        return self._filled(stored)
+
+    def _label(self, field: str) -> Column:
+        if not self.escaped:
+            return F.col(field).cast("string")
+        needs_escape = f"c RLIKE r'{_ESCAPED}' OR i = 0 AND c IN ('.', '_')"
+        spelt = f"(c, i) -> if({needs_escape}, '%' || hex(c), c)"
+        return F.expr(f"array_join(transform(split({field}, ''), {spelt}), '')")
 
     def _parts(self) -> list[tuple[str, str | None]]:
-        return [(text, field) for text, field, _, _ in Formatter().parse(f"{self.template}.csv")]
+        parsed = Formatter().parse(self.template + self.extension)
+        return [(text, field) for text, field, _, _ in parsed]
 
     def _filled(self, value_of: Callable[[str], Column]) -> Column:
         pattern = "".join(text + ("%s" if field else "") for text, field in self._parts())

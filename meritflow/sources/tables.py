@@ -17,6 +17,7 @@ from meritflow.schemas import TABLES, ddl
 from meritflow.storage.files import Folder
 
 CATALOG_SCHEME = "catalog:"
+FILE_COLUMNS = ("file_path", "file_size", "file_modification_time")
 
 # The stored types that each declared type accepts.
 _FITTING_TYPES = {
@@ -36,6 +37,10 @@ class Source(ABC):
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """The table as it is stored."""
 
+    def files(self, spark: SparkSession, table: str) -> DataFrame | None:
+        """The ``FILE_COLUMNS`` of the table's files, if its rows cannot change unless those do."""
+        return None
+
     def read_stream(self, spark: SparkSession, table: str, options: Mapping) -> DataFrame:
         """The table's present and future rows as a streaming DataFrame."""
         raise InputError(f"{type(self).__name__} cannot deliver table {table!r} as a stream")
@@ -53,6 +58,14 @@ class FolderSource(Source):
         except AnalysisException as error:
             raise MissingTableError(f"no table {table!r} in {self.folder}: {error}") from error
 
+    def files(self, spark: SparkSession, table: str) -> DataFrame:
+        reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        try:
+            listed = reader.load(f"{self.folder}/{table}.parquet")
+        except AnalysisException as error:
+            raise MissingTableError(f"no table {table!r} in {self.folder}: {error}") from error
+        return listed.select(*(f"_metadata.{column}" for column in FILE_COLUMNS))
+
     def read_stream(self, spark: SparkSession, table: str, options: Mapping) -> DataFrame:
         if not Folder(spark, self.folder).exists(f"{table}.parquet"):
             raise MissingTableError(f"no table {table!r} in {self.folder}")
@@ -96,6 +109,9 @@ class FrameSource(Source):
             return self.frames[table]
         return self._fallback(table).read(spark, table)
 
+    def files(self, spark: SparkSession, table: str) -> DataFrame | None:
+        return None if table in self.frames else self._fallback(table).files(spark, table)
+
     def read_stream(self, spark: SparkSession, table: str, options: Mapping) -> DataFrame:
         if table not in self.frames:
             return self._fallback(table).read_stream(spark, table, options)

@@ -7,8 +7,13 @@ from collections.abc import Sequence
 from datetime import UTC, datetime
 from uuid import uuid4
 
+from pyarrow import ArrowException
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 
+# Object stores by the schemes under which Hadoop and PyArrow know them.
+_OBJECT_STORES = {"s3": "s3", "s3a": "s3", "gs": "gs"}
+
 
 def timestamp() -> str:
     """The current UTC time in a form that sorts as text and is safe in a file name."""
@@ -45,7 +50,22 @@ class Folder:
 
     def absolute_path(self) -> str:
         """The folder's path within its file system, without scheme or host."""
-        return self._files.makeQualified(self._hadoop_path(self.root)).toUri().getPath()
+        return self._uri().getPath()
+
+    def arrow_path(self) -> str:
+        """The folder's path as PyArrow spells it, in which a bucket is the first level."""
+        uri = self._uri()
+        return (uri.getAuthority() if uri.getScheme() in _OBJECT_STORES else "") + uri.getPath()
+
+    def arrow_store(self, witness: str) -> FileSystem | None:
+        """The file system for PyArrow, provided that it finds the existing ``witness`` there."""
+        scheme, host = self._uri().getScheme(), self._uri().getAuthority() or ""
+        try:
+            store, _ = FileSystem.from_uri(f"{_OBJECT_STORES.get(scheme, scheme)}://{host}/")
+            found = store.get_file_info(f"{self.arrow_path()}/{witness}")
+        except (OSError, ImportError, ArrowException):
+            return None
+        return None if found.type == FileType.NotFound else store
 
     def exists(self, name: str) -> bool:
         return self._files.exists(self._locate(name))
@@ -57,20 +77,15 @@ class Folder:
         levels = pattern.count("/") + 1
         return sorted("/".join(path.split("/")[-levels:]) for path in paths)
 
-    def sole_match(self, pattern: str) -> str | None:
-        """The name that matches a pattern in its last level, unless none or several do."""
-        matches = self._files.globStatus(self._locate(pattern))
-        if matches is None or len(matches) != 1:
-            return None
-        return f"{pattern.rpartition('/')[0]}/{matches[0].getPath().getName()}"
-
     def make_folder(self, name: str) -> None:
         if not self._files.mkdirs(self._locate(name)):
             raise OSError(f"could not create {self.path(name)}")
 
-    def rename(self, name: str, new_name: str) -> None:
-        if not self._files.rename(self._locate(name), self._locate(new_name)):
-            raise OSError(f"could not move {self.path(name)} to {self.path(new_name)}")
+    def rename(self, name: str, new_name: str, into: Folder | None = None) -> None:
+        """Move a file within this folder, or ``into`` another of the same file system."""
+        into = into or self
+        if not self._files.rename(self._locate(name), into._locate(new_name)):
+            raise OSError(f"could not move {self.path(name)} to {into.path(new_name)}")
 
     def write_json(self, name: str, record: dict) -> None:
         """Create a new JSON file. Readers see all of it or none of it."""
@@ -111,5 +126,8 @@ class Folder:
         encoding = self._jvm.java.lang.System.getProperty("sun.jnu.encoding")
         return encoding == "UTF-8" or not self.is_local()
 
+    def _uri(self):
+        return self._files.makeQualified(self._hadoop_path(self.root)).toUri()
+
     def _locate(self, name: str):
         return self._hadoop_path(self.path(name))

@@ -47,6 +47,14 @@ def as_if_large(spark):
         spark.conf.unset(key)
 
 
+@pytest.fixture(params=["tasks", "moves"])
+def either_route(spark, request):
+    """Have sheets published by tasks, and then as on a store that only Hadoop reaches."""
+    spark.conf.set(settings.TASKS_PUBLISH.key, int(request.param == "tasks"))
+    yield request.param
+    spark.conf.unset(settings.TASKS_PUBLISH.key)
+
+
 @pytest.fixture
 def output(tmp_path) -> str:
     return str(tmp_path / "output")

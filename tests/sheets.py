@@ -11,10 +11,10 @@ def sheet_names(run_folder) -> list[str]:
     return sorted(str(sheet.relative_to(run_folder)) for sheet in sheets)
 
 
-def sole_file(run_folder, pattern: str) -> Path:
-    """The one file that matches a pattern, which may skip over a version's name."""
-    (file,) = Path(run_folder).glob(pattern)
-    return file
+def stored_files(run_folder) -> dict[str, bytes]:
+    """The bytes of every CSV file anywhere under a run's folder, hidden or not, by name."""
+    files = (path for path in Path(run_folder).rglob("*.csv") if path.is_file())
+    return {str(path.relative_to(run_folder)): path.read_bytes() for path in files}
 
 
 def read_sheet(path) -> list[dict]:

@@ -98,15 +98,3 @@ def test_the_length_of_a_rule_table_is_limited_by_a_setting(spark, golden_exam):
     strict.conf.set(MAX_RULES.key, 7)
     with pytest.raises(InputError, match=MAX_RULES.key):
         jobs.subject_marks(strict, golden_exam)
-
-
-def test_a_fingerprint_follows_the_rows_and_not_their_order_or_place(spark, golden_exam):
-    exam = Exam(spark, golden_exam)
-    marks = exam.table("marks")
-    same = Exam(spark, {"marks": marks.repartition(3)}, STANDARD_SCHEME)
-    assert same.fingerprint("marks") == exam.fingerprint("marks")
-    swap = {"subject1_part1": marks.subject1_part2, "subject1_part2": marks.subject1_part1}
-    one_paper = marks.where("index_no = 4")
-    doubled = [rows.union(rows) for rows in (one_paper, one_paper.withColumns(swap))]
-    first, second = (exam.with_table("marks", rows).fingerprint("marks") for rows in doubled)
-    assert first != second

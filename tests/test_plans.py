@@ -44,6 +44,7 @@ def test_subject_marks_shuffle_each_table_once_and_read_only_what_they_need(
 def test_a_top_list_is_a_filtered_scan_of_the_stored_results(spark, golden_exam, plan_of):
     plan = plan_of(jobs.report_top_district(spark, golden_exam), "formatted")
     assert "LessThanOrEqual(district_rank,25)" in plan and "EqualTo(district_id_ranking,5)" in plan
+    assert re.search(r"PartitionFilters: \[stream#\d+ IN \(MATHS,BIO\)", plan)
     assert "Exchange" not in plan
 
 

@@ -6,7 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from meritflow import InputError
+from meritflow.errors import IncompleteRunError
 from meritflow.functions.cells import plain_number
+from meritflow.sinks import runs
+from meritflow.sinks.names import SheetPath
 from meritflow.sinks.sheets import Export
 from meritflow.storage.files import Folder
 from tests.sheets import read_sheet, sheet_names
@@ -52,19 +55,20 @@ def test_other_types_print_plainly(spark, output):
     assert list(printed.values()) == ["2025-03-09 02:30:00", "88.5", "true", '["x","y"]', "0AFF"]
 
 
-@pytest.mark.parametrize("partitioned", [False, True])
-def test_labels_from_the_data_stay_inside_the_run_and_apart(spark, output, partitioned):
+def test_labels_from_the_data_stay_inside_the_run_and_apart(spark, output, either_route):
     labels = ["..", "../up", "", "%", "%25", "_hidden", "a:b", "a-b", "a* [new]", "x\ny", "a+b\\"]
     labels += ["é" * 300, "é" * 301, "ú #1", "k=v", "girls' {x}", "__HIVE_DEFAULT_PARTITION__"]
+    labels += ["x._COPYING_", "x" * 246, "x" * 247, "packed.gz"]
     rows = spark.range(1).select(F.posexplode(F.lit(labels)).alias("place", "label"))
     export = Export(spark, output, "2025-03-09T10:00")
     rows = rows.selectExpr("place AS id", "label", "label AS again")
-    sheets = export.write(rows, "s/{label}/{again}", partitioned=partitioned, **BY_ID).collect()
+    sheets = export.write(rows, "s/{label}/{again}", **BY_ID).collect()
 
     assert [path.name for path in Path(output).iterdir()] == ["2025-03-09T10%3A00"]
     assert sheet_names(export.folder.root) == sorted(sheet.file for sheet in sheets)
     assert sorted(export.manifest().collect()) == sorted(sheets)
-    assert sorted(export.count_rows().collect()) == sorted((sheet.file, 1, 1) for sheet in sheets)
+    read = export.read_back().select("file", "rows_found", "fault").collect()
+    assert sorted(read) == sorted((sheet.file, 1, None) for sheet in sheets)
     found = {sheet.path: read_sheet(export.folder.path(sheet.file)) for sheet in sheets}
     assert found == {f"s/{text}/{text}.csv": [{"id": str(i)}] for i, text in enumerate(labels)}
 
@@ -77,36 +81,81 @@ def test_a_label_that_a_file_system_can_hold_is_its_own_file_name(spark, output)
     assert sheet_names(f"{output}/r") == sorted(f"{label}.csv" for label in labels)
 
 
-@pytest.mark.parametrize("partitioned", [False, True])
+def test_escaped_labels_have_names_that_can_be_worked_out(spark, output):
+    names = {
+        " North (A) ": " North (A) ",
+        "50%/a\\b:c": "50%25%2Fa%5Cb%3Ac",
+        "..": "%2E.",
+        "_x_": "%5Fx_",
+        "a\tb\n\0\x7f": "a%09b%0A%00%7F",
+        "É🎓": "É🎓",
+    }
+    rows = spark.range(1).select("id", F.explode(F.lit(list(names))).alias("label"))
+    sheets = Export(spark, output, "r").write(rows, SheetPath("{label}", escaped=True), **BY_ID)
+    expected = sorted(f"{name}.csv" for name in names.values())
+    assert sheet_names(f"{output}/r") == sorted(row.path for row in sheets.collect()) == expected
+
+
 def test_only_a_large_sheet_is_split_and_its_parts_are_in_order(
-    spark, output, as_if_large, partitioned
+    spark, output, as_if_large, either_route
 ):
     rows = spark.range(3000).selectExpr("id", "if(id % 40 = 0, 'small', 'large') AS size")
-    export = Export(spark, output, "r")
-    sheets = export.write(rows, "s/{size}", columns=["id"], order=["-id"], partitioned=partitioned)
-    large, small = sorted(sheets.join(export.count_rows(), "file").collect())
-    assert (large.n_rows, small.n_rows, small.parts) == (2925, 75, 1) and large.parts > 5
-    found = [int(row["id"]) for row in read_sheet(f"{output}/r/{large.file}")]
+    sheets = Export(spark, output, "r").write(rows, "s/{size}", columns=["id"], order=["-id"])
+    assert sorted(sheet[1:3] for sheet in sheets.collect()) == [
+        ("s/large.csv", 2925),
+        ("s/small.csv", 75),
+    ]
+    parts = sorted(path.name for path in Path(output, "r/s/large.csv").glob("*.csv"))
+    assert parts == [f"part-{i + 1:06d}-of-{len(parts):06d}.csv" for i in range(len(parts))]
+    assert len(parts) > 5 and Path(output, "r/s/small.csv").is_file()
+    found = [int(row["id"]) for row in read_sheet(f"{output}/r/s/large.csv")]
     assert found == [number for number in reversed(range(3000)) if number % 40]
 
 
-@pytest.mark.parametrize("partitioned", [False, True])
-def test_a_restart_writes_only_the_missing_sheets(spark, output, partitioned):
+def test_a_restart_writes_only_the_missing_sheets(spark, output, either_route, monkeypatch):
     def files() -> dict:
         return {path: path.stat().st_mtime_ns for path in Path(output).rglob("*.csv")}
 
+    def noting_lines(lines, *places) -> None:
+        sent.extend(row.line for row in lines.where("file IS NULL").collect())
+        deliver(lines, *places)
+
     rows = spark.range(9).selectExpr("id", "string(id % 3) AS lot")
-    layout = {"path": "s/{lot}", "partitioned": partitioned, **BY_ID}
-    Export(spark, output, "r").write(rows.where("lot != '0'"), **layout)
+    Export(spark, output, "r").write(rows.where("lot != '0'"), "s/{lot}", **BY_ID)
     max(files()).unlink()
-    written = files()
-    # Printing the sheet that is still there would fail.
-    printed = {"id": F.expr("if(lot = '1', raise_error('printed again'), string(id))")}
-    sheets = Export(spark, output, "r").write(rows, formats=printed, **layout).collect()
+    written, sent, deliver = files(), [], runs.deliver
+    monkeypatch.setattr(runs, "deliver", noting_lines)
+    sheets = Export(spark, output, "r").write(rows, "s/{lot}", **BY_ID).collect()
     assert written.items() <= files().items() and len(files()) == 3
+    assert sorted(sent) == list("023568")
     assert [len(read_sheet(f"{output}/r/{sheet.file}")) for sheet in sheets] == [3, 3, 3]
 
 
+def test_a_foreign_file_in_a_sheets_place_is_kept_and_fails_the_run(spark, output, either_route):
+    Path(output, "r").mkdir(parents=True)
+    Path(output, "r/all.csv").write_text("mine")
+    with pytest.raises(IncompleteRunError, match="all.csv"):
+        Export(spark, output, "r").write(spark.range(3), "all", **BY_ID)
+    assert Path(output, "r/all.csv").read_text() == "mine"
+
+
+def test_a_sheet_of_many_batches_is_one_file(spark, output):
+    Export(spark, output, "r").write(spark.range(25_000), "all", **BY_ID)
+    assert Path(output, "r/all.csv").read_text().split() == ["id", *map(str, range(25_000))]
+
+
+def test_a_store_that_only_hadoop_reaches_gets_the_same_files(spark, tmp_path):
+    mount = "fs.viewfs.mounttable.office.link./exports"
+    spark.conf.set(mount, tmp_path.as_uri())
+    try:
+        export = Export(spark, "viewfs://office/exports", "r")
+        export.write(spark.range(4).selectExpr("id", "id % 2 AS lot"), "s/{lot}", **BY_ID)
+        assert export.read_back().where("fault IS NULL AND rows_found = 2").count() == 2
+    finally:
+        spark.conf.unset(mount)
+    assert (tmp_path / "r/s/1.csv").read_text() == "id\n1\n3\n"
+
+
 def test_other_rows_or_columns_under_a_used_run_id_are_refused(spark, output):
     export, rows = Export(spark, output, "r"), spark.range(3).selectExpr("id", "'x' AS note")
     export.write(rows, "all", **BY_ID)
@@ -127,20 +176,19 @@ def test_a_single_sheet_has_its_header_even_without_rows(spark, output):
     assert Path(output, "r/one/empty.csv").read_text() == "id\n"
 
 
-def test_thousands_of_partitioned_sheets_are_neither_fetched_nor_moved(spark, output, monkeypatch):
+def test_thousands_of_sheets_are_published_by_tasks_alone(spark, output, monkeypatch):
     rows = spark.range(4000).selectExpr("id", "concat('district ', id % 2000) AS district")
     moves, rename = [], Folder.rename
     monkeypatch.setattr(Folder, "rename", lambda *names: moves.append(rename(*names)))
     monkeypatch.delattr(type(rows), "toLocalIterator")
-    sheets = Export(spark, output, "r").write(rows, "s/{district}", partitioned=True, **BY_ID)
+    sheets = Export(spark, output, "r").write(rows, "s/{district}", **BY_ID)
     assert sheets.where("n_rows = 2").count() == len(sheet_names(f"{output}/r")) == 2000
     assert len(moves) == 1
 
 
-@pytest.mark.parametrize("partitioned", [False, True])
-def test_a_failed_write_raises_and_leaves_no_sheet(spark, output, partitioned):
+def test_a_failed_write_raises_and_leaves_no_sheet(spark, output):
     export, rows = Export(spark, output, "r"), spark.range(9).selectExpr("id", "id % 2 AS lot")
     failing = {"id": F.expr("if(id = 8, raise_error('made to fail'), string(id))")}
     with pytest.raises(Exception, match="made to fail"):
-        export.write(rows, "s/{lot}", formats=failing, partitioned=partitioned, **BY_ID)
+        export.write(rows, "s/{lot}", formats=failing, **BY_ID)
     assert sheet_names(output) == export.manifest().collect() == []
