@@ -11,6 +11,13 @@ from meritflow.scheme import GRADES, Scheme
 
 GRADE_COUNTS = tuple(f"grade_{grade.lower()}" for grade in GRADES)
 
+# What a control total adds up for each type. Whole numbers are added exactly.
+_MAGNITUDES = {
+    "string": "length({})",
+    "double": "abs({})",
+    **dict.fromkeys(("int", "bigint"), "abs(CAST({} AS decimal(20, 0)))"),
+}
+
 
 def for_every_subject(figures: DataFrame, scheme: Scheme, counts: Sequence[str]) -> DataFrame:
     """Complete a table of one row per subject with the subjects that nobody takes.
@@ -48,3 +55,23 @@ def result_changes(old: DataFrame, new: DataFrame) -> DataFrame:
         .where(" OR ".join(f"NOT old_{name} <=> new_{name}" for name in compared))
         .select("index_no", *(f"{age}_{name}" for name in compared for age in ("old", "new")))
     )
+
+
+def control_totals(rows: DataFrame) -> DataFrame:
+    """For each column its rows, its nulls, and the sum of its absolute values or text lengths.
+
+    A column of another type, such as a time, has no ``control_total``.
+    """
+
+    def total(name: str, kind: str) -> str:
+        magnitude = _MAGNITUDES.get(kind)
+        return f"coalesce(sum({magnitude.format(name)}), 0)" if magnitude else "NULL"
+
+    figures = ", ".join(
+        f"""struct('{name}' AS column_name,
+                   count(1) AS n_rows,
+                   count_if({name} IS NULL) AS n_null,
+                   double({total(name, kind)}) AS control_total)"""
+        for name, kind in rows.dtypes
+    )
+    return rows.selectExpr(f"array({figures}) AS figures").selectExpr("inline(figures)")

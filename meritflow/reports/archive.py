@@ -10,18 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from meritflow.concurrency import run_together
 from meritflow.errors import InputError, require_known
 from meritflow.exam import Exam, ExamSource
+from meritflow.plans.summaries import control_totals
 from meritflow.ranking.run import STAGE_COLUMNS, matching_ranking
 from meritflow.sinks.documents import new_documents_folder, read_documents, write_documents_to
 from meritflow.storage.files import Folder
 from meritflow.storage.scratch import output_folder
 
-# What a control total adds up for each type. Whole numbers are added exactly.
-_MAGNITUDES = {
-    "string": "length({})",
-    "double": "abs({})",
-    **dict.fromkeys(("int", "bigint"), "abs(CAST({} AS decimal(20, 0)))"),
-}
-
 
 def archive_ranking_run(
     spark: SparkSession,
@@ -48,20 +42,8 @@ def archive_ranking_run(
     def save(stage: str) -> DataFrame:
         write_documents_to(tables[stage], archive.path(stage))
         read_back = read_documents(spark, archive.path(stage), tables[stage].schema)
-        return _control_totals(read_back, stage)
+        return control_totals(read_back).selectExpr(f"'{stage}' AS stage", "*")
 
     totals = run_together(spark, *(partial(save, stage) for stage in chosen))
     archive.write_json("ranking.json", {"stages": chosen, **ranking.record})
     return reduce(DataFrame.union, totals)
-
-
-def _control_totals(documents: DataFrame, stage: str) -> DataFrame:
-    figures = ", ".join(
-        f"""struct('{name}' AS column_name,
-                   count(1) AS n_rows,
-                   count_if({name} IS NULL) AS n_null,
-                   double(coalesce(sum({_MAGNITUDES[kind].format(name)}), 0)) AS control_total)"""
-        for name, kind in documents.dtypes
-    )
-    totalled = documents.selectExpr(f"array({figures}) AS figures")
-    return totalled.selectExpr(f"'{stage}' AS stage", "inline(figures)")
