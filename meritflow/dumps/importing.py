@@ -3,9 +3,10 @@
 Each run adds a version under ``<output>/imports`` for the dumps that no earlier run has loaded:
 
 * ``tables/<layout>/dumped_file=../dumped_table=..``: one Parquet table per dump and table;
-* ``quarantine``: cut lines, unreadable statements and rejected tuples, with file and line;
+* ``quarantine``: cut lines, unreadable statements, rejected and refused tuples, with file and line;
 * ``shortened_literals``: hex values that had to be cut to 64 bits;
 * ``ledger``: the counts of each table, and its columns with their declared and stored types;
+* ``outcomes``: what became of each tuple, if unique keys were enforced;
 * ``dumps``: a checksum of each dump, so that a changed dump is never taken for a loaded one.
 
 A run that stops short commits nothing, so the next one loads the same dumps afresh.
@@ -22,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from meritflow.concurrency import for_each, run_together
+from meritflow.dumps.keys import PRIMARY_KEYS, Replay, enforces_all, with_keys
 from meritflow.dumps.outline import TABLE_KEY, outline, table_definitions
 from meritflow.dumps.tuples import (
     CUT_LINE,
@@ -45,21 +47,25 @@ from meritflow.storage.versions import Version, Versions
 logger = logging.getLogger(__name__)
 
 _COUNTS = ("tuples", "cut_lines", "rejected", "superseded", "loaded")
+_DUMPS_SCHEMA = "dump_file string, checksum string, with_defaults boolean, all_keys boolean"
 
 # The folders of a stored table. Dumped tables may well have a column called table_name.
 _FOLDER_KEY = ("dumped_file", "dumped_table")
 
 
 def import_sql_dump(
-    spark: SparkSession, source: ExamSource, output: str | None = None
+    spark: SparkSession, source: ExamSource, output: str | None = None, *, keys: str = PRIMARY_KEYS
 ) -> DataFrame:
     """Load the dumps that ``output`` does not hold yet, and return the ledger of all given dumps.
 
     For each table, ``tuples = rejected + superseded + loaded``: a tuple is rejected for its number
     of fields, superseded by another with its primary key, or loaded. Lines that end inside a tuple
     yield none and are counted apart. A dump that has changed since it was loaded is refused.
+
+    If ``keys`` is ``all``, unique keys supersede tuples too, as in ``replay_dump_with_keys``.
     """
-    ledger = load_dumps(Exam.open(spark, source).table("dump_lines"), output_folder(spark, output))
+    lines = Exam.open(spark, source).table("dump_lines")
+    ledger = load_dumps(lines, output_folder(spark, output), keys=keys)
     return ledger.selectExpr(*TABLE_KEY, "size(columns) AS n_columns", *_COUNTS)
 
 
@@ -89,6 +95,7 @@ def load_dumps(
     output: str,
     *,
     fill_defaults: bool = False,
+    keys: str = PRIMARY_KEYS,
     audit: Callable[[Layout, Version], object] | None = None,
 ) -> DataFrame:
     """Load the dumps that ``output`` lacks, and return the stored ledger of all the given ones.
@@ -96,25 +103,38 @@ def load_dumps(
     ``audit`` may store more about each layout in the new version before that is committed.
     """
     spark, imports = lines.sparkSession, _imports(lines.sparkSession, output)
+    all_keys = enforces_all(keys)
     given = lines.groupBy("dump_file").agg(
-        checksum(["line_no", "line"]).alias("checksum"), F.lit(fill_defaults).alias("with_defaults")
+        checksum(["line_no", "line"]).alias("checksum"),
+        F.lit(fill_defaults).alias("with_defaults"),
+        F.lit(all_keys).alias("all_keys"),
     )
-    known = _stored(spark, imports, "dumps")
-    if known is None:
-        return _import(lines, given, imports, fill_defaults, audit)
+    if not (paths := _paths(imports, "dumps")):
+        return _import(lines, given, imports, fill_defaults, all_keys, audit)
+    known = spark.read.schema(_DUMPS_SCHEMA).parquet(*paths).fillna(False)
     given = materialize(given)
     changed = given.join(known, "dump_file", "semi").join(known, given.columns, "anti")
     if dump := changed.first():
         raise InputError(
-            f"{output} holds {dump.dump_file} with other lines, or another use of defaults; "
+            f"{output} holds {dump.dump_file} with other lines, defaults or keys; "
             "load it under another name or into another folder"
         )
     new = materialize(given.join(known, "dump_file", "anti"))
     if not new.isEmpty():
-        _import(lookup_join(lines, new, ["dump_file"], "semi"), new, imports, fill_defaults, audit)
+        new_lines = lookup_join(lines, new, ["dump_file"], "semi")
+        _import(new_lines, new, imports, fill_defaults, all_keys, audit)
     return _stored(spark, imports, "ledger").join(given, "dump_file", "semi")
 
 
+def tuple_outcomes(spark: SparkSession, output: str) -> DataFrame:
+    """What became of each tuple of the dumps that were loaded under all their keys."""
+    imports = _imports(spark, output)
+    replays = [one for one in imports.committed() if imports.record(one).get("all_keys")]
+    if not replays:
+        raise MissingTableError(f"no dump has been loaded into {output} under all its keys")
+    return spark.read.parquet(*(f"{version.path}/outcomes" for version in replays))
+
+
 def imported_table(spark: SparkSession, output: str, dump_file: str, table: str) -> DataFrame:
     """One imported table, with its columns in their declared order."""
     ledger = _stored(spark, _imports(spark, output), "ledger")
@@ -157,15 +177,20 @@ def _imports(spark: SparkSession, output: str) -> Versions:
 
 def _stored(spark: SparkSession, imports: Versions, table: str) -> DataFrame | None:
     """One of the tables that every import stores, over all imports so far."""
-    paths = [f"{version.path}/{table}" for version in imports.committed()]
+    paths = _paths(imports, table)
     return spark.read.parquet(*paths) if paths else None
 
 
+def _paths(imports: Versions, table: str) -> list[str]:
+    return [f"{version.path}/{table}" for version in imports.committed()]
+
+
 def _import(
     lines: DataFrame,
     dumps: DataFrame,
     imports: Versions,
     fill_defaults: bool,
+    all_keys: bool,
     audit: Callable[[Layout, Version], object] | None,
 ) -> DataFrame:
     """Load ``lines`` as a new version and return its ledger.
@@ -179,9 +204,10 @@ def _import(
             spark, lambda: outline(lines), lambda: version.store("dumps", dumps)
         )
         definitions = materialize(_with_layouts(table_definitions(structure), fill_defaults))
-        tuples = checked_tuples(lines, structure, definitions, F.col("by_name.name"), ["layout"])
+        keyed = materialize(with_keys(definitions, structure)) if all_keys else definitions
+        tuples = checked_tuples(lines, structure, keyed, F.col("by_name.name"), ["layout"])
         checked = materialize(tuples, partition_by=["layout"])
-        rivals = Rivals(checked)
+        rivals = Replay(checked) if all_keys else Rivals(checked)
 
         def load(design: Row) -> None:
             kept = rivals.survivors(checked.where(F.col("layout") == design.layout))
@@ -195,10 +221,10 @@ def _import(
             spark,
             lambda: version.store("ledger", _count_tuples(definitions, checked, rivals, version)),
             lambda: for_each(spark, load, designs.where("size(declared) > 0").toLocalIterator()),
-            lambda: version.store("quarantine", quarantined(checked)),
+            lambda: _store_faults(checked, rivals, version),
             lambda: _report_shortened(rivals.survivors(checked), definitions, version),
         )
-    imports.commit(version)
+    imports.commit(version, {"all_keys": all_keys})
     return ledger
 
 
@@ -234,19 +260,28 @@ def _write_layout(layout: Layout, declared: list[Row], version: Version) -> None
     rows.write.parquet(f"{version.path}/tables/{layout.name}", partitionBy=list(_FOLDER_KEY))
 
 
+def _store_faults(checked: DataFrame, rivals: Rivals | Replay, version: Version) -> None:
+    if isinstance(rivals, Replay):
+        outcomes = rivals.with_outcome(checked).select(
+            "dump_file", "line_no", "tuple_no", "table_name", "outcome", "by_line_no", "by_tuple_no"
+        )
+        version.store("outcomes", outcomes)
+        checked = rivals.set_aside(checked)
+    version.store("quarantine", quarantined(checked))
+
+
 def _count_tuples(
-    definitions: DataFrame, checked: DataFrame, rivals: Rivals, version: Version
+    definitions: DataFrame, checked: DataFrame, rivals: Rivals | Replay, version: Version
 ) -> DataFrame:
     read = checked.groupBy(*TABLE_KEY).agg(
         F.expr("count(tuple_no) AS tuples"),
         F.expr(f"count_if(fault = '{CUT_LINE}') AS cut_lines"),
         F.expr(f"count_if(fault = '{FIELD_COUNT}') AS rejected"),
     )
-    beaten = rivals.repeated.groupBy(*TABLE_KEY).agg(F.expr("sum(n_versions - 1) AS superseded"))
     return (
         definitions.drop("by_name")
         .join(read, list(TABLE_KEY), "left")
-        .join(beaten, list(TABLE_KEY), "left")
+        .join(rivals.superseded(), list(TABLE_KEY), "left")
         .fillna(0)
         .withColumn("loaded", F.expr("tuples - rejected - superseded"))
         .withColumn("version", F.lit(version.name))

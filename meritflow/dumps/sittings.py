@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meritflow.concurrency import run_together
+from meritflow.dumps.keys import PRIMARY_KEYS, Replay, enforces_all, with_keys
 from meritflow.dumps.outline import outline, table_definitions
 from meritflow.dumps.tuples import Rivals, checked_tuples, quarantined, typed_rows
 from meritflow.exam import Exam, ExamSource, as_roster
@@ -24,53 +25,56 @@ from meritflow.storage.versions import Version, Versions, replace_table
 
 
 def dump_typed_table(
-    spark: SparkSession, source: ExamSource, output: str | None = None
+    spark: SparkSession, source: ExamSource, output: str | None = None, *, keys: str = PRIMARY_KEYS
 ) -> DataFrame:
     """The roster of every dump as typed columns, whatever order the dump gives them in.
 
     A value that does not fit its column is null. Cut lines, and tuples with the wrong number of
-    fields, go to ``<output>/dump_quarantine``.
+    fields, go to ``<output>/dump_quarantine``. ``keys`` is as for ``dump_replace_latest``.
     """
-    return _exam_table(_load_with_quarantine(spark, source, output, "students"), "students")
+    return _load_with_quarantine(spark, source, output, "students", keys).table("students")
 
 
 def dump_replace_latest(
-    spark: SparkSession, source: ExamSource, output: str | None = None
+    spark: SparkSession, source: ExamSource, output: str | None = None, *, keys: str = PRIMARY_KEYS
 ) -> DataFrame:
     """Each candidate's marks row after a dump's inserts and replacements have been applied.
 
     A replacement supersedes the whole row, also the columns that it does not list. ``line_no`` says
     where the surviving tuple stands and ``n_versions`` how many competed. Faulty lines and tuples
     go to ``<output>/dump_quarantine``.
+
+    Only the primary key decides, unless ``keys`` is ``all``. Then unique keys refuse inserts and
+    let replacements remove further rows, as in ``replay_dump_with_keys``.
     """
-    checked = _load_with_quarantine(spark, source, output, "marks")
+    tuples = _load_with_quarantine(spark, source, output, "marks", keys)
     origin = ["line_no", "n_versions"]
-    return _exam_table(checked, "marks", origin).select("dump_file", *TABLES["marks"], *origin)
+    return tuples.table("marks", origin).select("dump_file", *TABLES["marks"], *origin)
 
 
 def results_from_dump(
-    spark: SparkSession, source: ExamSource, output: str | None = None
+    spark: SparkSession, source: ExamSource, output: str | None = None, *, keys: str = PRIMARY_KEYS
 ) -> DataFrame:
     """Go from dumps to final results, standardising and ranking each sitting on its own.
 
     All sittings go through one plan. The run becomes a new version under ``<output>/sittings``. It
     holds the four input tables and ``final_results``, each with a folder per dump, and a
-    ``quarantine``.
+    ``quarantine``. ``keys`` is as for ``dump_replace_latest``.
     """
     exam, cohort = Exam.open(spark, source), ["dump_file"]
     lines, scheme = run_together(spark, lambda: exam.table("dump_lines"), lambda: exam.scheme)
     versions = Versions(spark, f"{output_folder(spark, output)}/sittings")
     version = versions.begin()
     with scratch_scope(spark):
-        checked = _exam_tuples(lines, INPUT_TABLES)
+        tuples = _ExamTuples(lines, INPUT_TABLES, keys)
 
         def store_input(table: str) -> DataFrame:
-            return _store_by_dump(version, table, _exam_table(checked, table))
+            return _store_by_dump(version, table, tuples.table(table))
 
         students, marks, *_ = run_together(
             spark,
             *(partial(store_input, table) for table in INPUT_TABLES),
-            lambda: version.store("quarantine", quarantined(checked)),
+            lambda: version.store("quarantine", tuples.quarantined()),
         )
         joined = candidate_marks(as_roster(students), marks, ["district_id_ranking"], cohort=cohort)
         scored = results_by_cohort(materialize(joined), scheme, cohort)
@@ -82,8 +86,8 @@ def results_from_dump(
 def dumped_candidates(exam: Exam) -> DataFrame:
     """The students of every dumped sitting with their marks, as by ``candidate_marks``."""
     tables = ("students", "marks")
-    checked = _exam_tuples(exam.table("dump_lines"), tables)
-    students, marks = run_together(exam.spark, *(partial(_exam_table, checked, t) for t in tables))
+    tuples = _ExamTuples(exam.table("dump_lines"), tables, PRIMARY_KEYS)
+    students, marks = run_together(exam.spark, *(partial(tuples.table, t) for t in tables))
     return candidate_marks(as_roster(students), marks, cohort=["dump_file"])
 
 
@@ -97,21 +101,33 @@ def _store_by_dump(version: Version, table: str, rows: DataFrame) -> DataFrame:
 
 
 def _load_with_quarantine(
-    spark: SparkSession, source: ExamSource, output: str | None, table: str
-) -> DataFrame:
-    checked = _exam_tuples(Exam.open(spark, source).table("dump_lines"), [table])
-    replace_table(quarantined(checked), f"{output_folder(spark, output)}/dump_quarantine")
-    return checked
-
-
-def _exam_tuples(lines: DataFrame, tables: Sequence[str]) -> DataFrame:
-    structure = outline(lines)
-    columns = {DATABASE_PREFIX + table: list(TABLES[table]) for table in tables}
-    wanted = lookup("table_name", columns, "array<string>")
-    definitions = materialize(table_definitions(structure))
-    return materialize(checked_tuples(lines, structure, definitions, wanted))
-
-
-def _exam_table(checked: DataFrame, table: str, extra: Sequence[str] = ()) -> DataFrame:
-    tuples = checked.where(F.col("table_name") == DATABASE_PREFIX + table)
-    return typed_rows(Rivals(tuples).survivors(tuples), TABLES[table], keep=["dump_file", *extra])
+    spark: SparkSession, source: ExamSource, output: str | None, table: str, keys: str
+) -> _ExamTuples:
+    tuples = _ExamTuples(Exam.open(spark, source).table("dump_lines"), [table], keys)
+    replace_table(tuples.quarantined(), f"{output_folder(spark, output)}/dump_quarantine")
+    return tuples
+
+
+class _ExamTuples:
+    """The stored tuples of some of the exam's ``tables`` in all dumps."""
+
+    def __init__(self, lines: DataFrame, tables: Sequence[str], keys: str) -> None:
+        all_keys, structure = enforces_all(keys), outline(lines)
+        columns = {DATABASE_PREFIX + table: list(TABLES[table]) for table in tables}
+        wanted = lookup("table_name", columns, "array<string>")
+        declared = table_definitions(structure)
+        definitions = materialize(with_keys(declared, structure) if all_keys else declared)
+        self._checked = materialize(checked_tuples(lines, structure, definitions, wanted))
+        self._replay = Replay(self._checked) if all_keys else None
+
+    def quarantined(self) -> DataFrame:
+        return quarantined(self._replay.set_aside(self._checked) if self._replay else self._checked)
+
+    def table(self, table: str, extra: Sequence[str] = ()) -> DataFrame:
+        tuples = self._checked.where(F.col("table_name") == DATABASE_PREFIX + table)
+        rivals = Rivals(tuples)
+        if self._replay:
+            kept = rivals.with_versions(self._replay.survivors(tuples))
+        else:
+            kept = rivals.survivors(tuples)
+        return typed_rows(kept, TABLES[table], keep=["dump_file", *extra])

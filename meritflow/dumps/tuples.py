@@ -14,7 +14,14 @@ from meritflow.dumps.outline import (
     TUPLE_LINE,
     statements,
 )
-from meritflow.functions.mysql import fields_of, folded, literal_text, tuples_of, typed_value
+from meritflow.functions.mysql import (
+    comparable_value,
+    fields_of,
+    folded,
+    literal_text,
+    tuples_of,
+    typed_value,
+)
 from meritflow.operators.fill import fill_forward
 from meritflow.operators.joins import lookup_join, measured_bytes
 from meritflow.storage.scratch import materialize
@@ -71,10 +78,15 @@ def checked_tuples(
     pass over a table. Each tuple gets those fields as ``literals``, null for a column that its
     statement omits, and its primary ``key``. Names are matched once per statement, not per tuple.
     The ``carried`` columns of ``definitions`` are passed on.
+
+    If ``definitions`` has ``keys``, a tuple also gets its ``key_values`` for each of them, and
+    keeps its ``text`` in case it is refused.
     """
+    keys = ["keys"] if "keys" in definitions.columns else []
     tables = definitions.select(
         *TABLE_KEY,
         *carried,
+        *keys,
         F.transform("columns.name", folded).alias("declared"),
         F.transform("primary_key", folded).alias("primary_key"),
         F.transform(wanted, folded).alias("wanted"),
@@ -83,36 +95,37 @@ def checked_tuples(
     headers = (
         lookup_join(statements(structure), tables, TABLE_KEY, "left")
         .withColumn("named", named)
+        .withColumns({"keys": F.transform("keys", _key_parts)} if keys else {})
         .selectExpr(
             "dump_file",
             "line_no",
             "table_name",
             "verb",
             *carried,
+            *keys,
             "if(declared IS NULL, NULL, size(named)) AS width",
             "transform(wanted, name -> int(array_position(named, name)) - 1) AS places",
             "transform(primary_key, name -> int(array_position(named, name)) - 1) AS key_places",
         )
     )
-    return (
-        split_tuples(lines, structure, headers)
-        .where("places IS NOT NULL OR width IS NULL")
-        .selectExpr(
-            *TABLE_KEY,
-            "line_no",
-            "tuple_no",
-            "verb",
-            *carried,
-            f"""CASE WHEN fault IS NOT NULL THEN fault
-                     WHEN width IS NULL THEN '{UNKNOWN_TABLE}'
-                     WHEN size(fields) != width THEN '{FIELD_COUNT}' END AS fault""",
-            "if(size(fields) = width, NULL, if(fault IS NULL, '(' || text, text)) AS text",
-            "transform(places, place -> get(fields, place)) AS literals",
-            # 7 and 007 are one key.
-            """transform(key_places, place -> coalesce(
-                   string(try_cast(get(fields, place) AS bigint)),
-                   nullif(get(fields, place), 'NULL'))) AS key""",
-        )
+    tuples = split_tuples(lines, structure, headers).where("places IS NOT NULL OR width IS NULL")
+    needs_no_text = "size(fields) = width" + (" AND verb = 'REPLACE'" if keys else "")
+    return (_with_key_values(tuples) if keys else tuples).selectExpr(
+        *TABLE_KEY,
+        "line_no",
+        "tuple_no",
+        "verb",
+        *carried,
+        *(["key_values"] if keys else []),
+        f"""CASE WHEN fault IS NOT NULL THEN fault
+                 WHEN width IS NULL THEN '{UNKNOWN_TABLE}'
+                 WHEN size(fields) != width THEN '{FIELD_COUNT}' END AS fault""",
+        f"if({needs_no_text}, NULL, if(fault IS NULL, '(' || text, text)) AS text",
+        "transform(places, place -> get(fields, place)) AS literals",
+        # 7 and 007 are one key.
+        """transform(key_places, place -> coalesce(
+               string(try_cast(get(fields, place) AS bigint)),
+               nullif(get(fields, place), 'NULL'))) AS key""",
     )
 
 
@@ -149,12 +162,17 @@ class Rivals:
     def survivors(self, checked: DataFrame) -> DataFrame:
         """Those of the tuples that a table ends up with. All without a complete key are kept."""
         sound = checked.where("fault IS NULL")
-        return (
-            lookup_join(sound, self.repeated, self._KEY, "left", known_bytes=self._bytes)
-            .where(f"winner IS NULL OR winner = {self._PRECEDENCE}")
-            .select(*TABLE_KEY, "line_no", "tuple_no", "literals", "n_versions")
-            .fillna(1, ["n_versions"])
-        )
+        winners = self.with_versions(sound).where(f"winner IS NULL OR winner = {self._PRECEDENCE}")
+        return winners.select(*TABLE_KEY, "line_no", "tuple_no", "literals", "n_versions")
+
+    def superseded(self) -> DataFrame:
+        """For each table that has any, how many tuples lost to a rival."""
+        return self.repeated.groupBy(*TABLE_KEY).agg(F.expr("sum(n_versions - 1) AS superseded"))
+
+    def with_versions(self, tuples: DataFrame) -> DataFrame:
+        """Add the ``n_versions`` of each tuple's key, whether or not that tuple wins."""
+        joined = lookup_join(tuples, self.repeated, self._KEY, "left", known_bytes=self._bytes)
+        return joined.fillna(1, ["n_versions"])
 
 
 def typed_rows(tuples: DataFrame, columns: Mapping[str, str], keep: Sequence[str]) -> DataFrame:
@@ -167,6 +185,30 @@ def typed_rows(tuples: DataFrame, columns: Mapping[str, str], keep: Sequence[str
     return decoded.select(*keep, *typed).toDF(*keep, *columns)
 
 
+def _key_parts(key: Column) -> Column:
+    """The ``place`` of each of a key's columns among those ``named``, with its ``type``."""
+
+    def part(name: Column, kind: Column) -> Column:
+        place = F.array_position("named", folded(name)).cast("int") - 1
+        return F.struct(place.alias("place"), kind.alias("type"))
+
+    return F.zip_with(key["key_columns"], key["types"], part)
+
+
+def _with_key_values(tuples: DataFrame) -> DataFrame:
+    def filled(part: Column) -> Column:
+        literal = F.get("fields", part["place"])
+        return F.struct(
+            literal.alias("literal"), literal_text(literal).alias("text"), part.type.alias("type")
+        )
+
+    value = comparable_value("part.literal", "part.text", "part.type")
+    written = tuples.withColumn("keys", F.transform("keys", lambda key: F.transform(key, filled)))
+    return written.selectExpr(
+        "*", f"transform(keys, parts -> transform(parts, part -> {value})) AS key_values"
+    )
+
+
 def _data_lines(lines: DataFrame, structure: DataFrame, starts: DataFrame) -> DataFrame:
     """The lines that hold data, each with its ``statement``.
 

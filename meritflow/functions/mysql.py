@@ -123,12 +123,6 @@ def literal_text(literal: Column) -> Column:
     )
 
 
-def canonical_number(text: Column) -> Column:
-    """A number's text without a plus sign or idle zeros, so that ``007`` and ``7.0`` are ``7``."""
-    sign_whole_fraction = r"\A\s*+(?:\+|(-))?(?:0(?=\d))*+(\d++)(?:\.0*+|(\.(?:0*+[1-9])++)0*+)?"
-    return F.regexp_replace(text, rf"{sign_whole_fraction}\s*+\z", "$1$2$3")
-
-
 def default_literal(default: Column, now: str) -> Column:
     """A column's declared default as a literal that a tuple could hold; null if there is none."""
     return (
@@ -142,18 +136,19 @@ def default_literal(default: Column, now: str) -> Column:
 
 def typed_value(literal: str, text: str, target: str) -> Column:
     """A literal, given with its :func:`literal_text`, as type ``target``; null if it is unfit."""
-    if (digits := re.fullmatch(_DECIMAL_DIGITS, target)) and int(digits[1]) > _MAX_DECIMAL_DIGITS:
-        fits = _has_whole_digits_within(text, int(digits[1]) - int(digits[2]))
-        return F.expr(f"if({fits}, trim({text}), NULL)")
-    cast = f"try_cast({text} AS {target})"
-    exact = f"try_cast({text} AS decimal(38, 18))"
-    forms = {
-        "bigint": f"coalesce({cast}, if({exact} % 1 = 0, try_cast({exact} AS bigint), NULL))",
-        "double": f"if({text} RLIKE r'{_NUMBER}' AND abs({cast}) < double('inf'), {cast}, NULL)",
-        "binary": f"if({literal} RLIKE r'{_HEX}', unhex(substring({literal}, 3)), {cast})",
-        **dict.fromkeys(("date", "timestamp_ntz"), f"if({text} RLIKE r'{_DATE}', {cast}, NULL)"),
-    }
-    return F.expr(forms.get(target, cast))
+    return F.expr(_conversion(literal, text, target))
+
+
+def comparable_value(literal: str, text: str, target: str) -> str:
+    """SQL for a text that is equal just where :func:`typed_value` is, so that 7 equals '007'.
+
+    Here ``target`` is an expression too, which lets one plan serve tables of any design.
+    """
+    forms = {kind: f"string({_conversion(literal, text, kind)})" for kind in _DECLARED_TYPES}
+    forms["binary"] = f"hex({_conversion(literal, text, 'binary')})"
+    forms["string"] = text
+    cases = " ".join(f"WHEN '{kind}' THEN {form}" for kind, form in forms.items())
+    return f"CASE {target} {cases} ELSE string(try_cast({text} AS decimal(38, 18))) END"
 
 
 def target_type(declared: str, digits: str) -> Column:
@@ -173,6 +168,21 @@ def storable_type(target: Column) -> Column:
     return F.when(precision > _MAX_DECIMAL_DIGITS, "string").otherwise(target)
 
 
+def _conversion(literal: str, text: str, target: str) -> str:
+    if (digits := re.fullmatch(_DECIMAL_DIGITS, target)) and int(digits[1]) > _MAX_DECIMAL_DIGITS:
+        fits = _has_whole_digits_within(text, int(digits[1]) - int(digits[2]))
+        return f"if({fits}, trim({text}), NULL)"
+    cast = f"try_cast({text} AS {target})"
+    exact = f"try_cast({text} AS decimal(38, 18))"
+    forms = {
+        "bigint": f"coalesce({cast}, if({exact} % 1 = 0, try_cast({exact} AS bigint), NULL))",
+        "double": f"if({text} RLIKE r'{_NUMBER}' AND abs({cast}) < double('inf'), {cast}, NULL)",
+        "binary": f"if({literal} RLIKE r'{_HEX}', unhex(substring({literal}, 3)), {cast})",
+        **dict.fromkeys(("date", "timestamp_ntz"), f"if({text} RLIKE r'{_DATE}', {cast}, NULL)"),
+    }
+    return forms.get(target, cast)
+
+
 def _has_whole_digits_within(text: str, digits: int) -> str:
     """Whether a text is a number with at most that many digits before the point."""
     plain = rf"\A *+[+-]?(?=\.?\d)0*+\d{{0,{digits}}}+(?:\.\d*+)? *+\z"

@@ -39,6 +39,9 @@ RESULT_COLUMNS = ("index_no", "zscore", *LABELLED_GRADES, *RANK_COLUMNS)
 INPUT_TABLES = ("students", "marks", "exam_centres", "exam_districts")
 DATABASE_PREFIX = "tbl_"
 
+# The lines of the dumps of other sittings, and of those of the registration offices.
+DUMP_TABLES = ("dump_lines", "registry_dump_lines")
+
 TABLES = {
     "students": {
         "index_no": "bigint",
@@ -69,7 +72,7 @@ TABLES = {
         "entered_at": "timestamp_ntz",
         "received_at": "timestamp_ntz",
     },
-    "dump_lines": {"dump_file": "string", "line_no": "bigint", "line": "string"},
+    **dict.fromkeys(DUMP_TABLES, {"dump_file": "string", "line_no": "bigint", "line": "string"}),
     "exam_centres": {"centre_id": "bigint", "centre_name": "string", "district_id": "bigint"},
     "exam_districts": {"district_id": "bigint", "district": "string", "telephone": "string"},
     "stream_rules": {
