@@ -25,14 +25,9 @@ from meritflow.analysis.subjects import (
 from meritflow.corrections.audit import mark_history, rekeying_mismatches, results_as_of
 from meritflow.corrections.merging import merge_mark_entries, rerank_after_corrections
 from meritflow.corrections.reissue import reissue_release
-from meritflow.dumps.contents import (
-    dump_key_violations,
-    dump_literals,
-    dump_rows,
-    dump_schema,
-    dump_unescape,
-)
+from meritflow.dumps.contents import dump_literals, dump_rows, dump_schema, dump_unescape
 from meritflow.dumps.importing import import_sql_dump
+from meritflow.dumps.replaying import dump_key_violations, replay_dump_with_keys
 from meritflow.dumps.restoring import restore_dump_files
 from meritflow.dumps.sittings import dump_replace_latest, dump_typed_table, results_from_dump
 from meritflow.models.fail_risk import predict_fail_risk
@@ -45,6 +40,7 @@ from meritflow.quality.progress import (
 )
 from meritflow.quality.tables import check_unique_keys, scan_tables
 from meritflow.quality.validation import validate_marks, validate_roster
+from meritflow.ranking.catalog import publish_results_catalog
 from meritflow.ranking.database import rebuild_results_in_database
 from meritflow.ranking.questions import sql_over_stages
 from meritflow.ranking.quotas import cutoff_versus_quota, cutoffs_from_quotas, grade_by_quota
@@ -71,6 +67,7 @@ from meritflow.reports.directory import (
     report_directory,
     slug_labels,
 )
+from meritflow.reports.districts import export_district_sheets
 from meritflow.reports.extracts import export_results_csv, export_stage_json
 from meritflow.reports.papers import (
     export_all_papers,
@@ -86,6 +83,7 @@ from meritflow.reports.results import (
     report_top_district,
     report_top_national,
 )
+from meritflow.reports.script import export_database_script
 from meritflow.reports.summary import report_grade_summary
 from meritflow.streaming.intake import (
     streaming_correction_alerts,
@@ -125,6 +123,8 @@ __all__ = [
     "equate_sittings",
     "estimate_missing_paper",
     "export_all_papers",
+    "export_database_script",
+    "export_district_sheets",
     "export_results_csv",
     "export_stage_json",
     "final_marks",
@@ -141,11 +141,13 @@ __all__ = [
     "pass_rate_cube",
     "predict_fail_risk",
     "publish_results",
+    "publish_results_catalog",
     "rank_shift_by_truncation",
     "rebuild_results_in_database",
     "recheck_sample",
     "reissue_release",
     "rekeying_mismatches",
+    "replay_dump_with_keys",
     "report_centre_sheets",
     "report_directory",
     "report_district_results",
