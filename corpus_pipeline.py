@@ -23,27 +23,50 @@ from meritflow.storage.scratch import output_folder
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short or repeat themselves."""
+    """Drop the documents that are too short or repeat themselves.
+
+    Null and empty texts are too short. Every row is judged alone and whole, so repeated rows stay
+    or go together. Other columns and their nulls are carried along, and no rows give no rows.
+    """
     return drop_low_quality(docs)
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of the documents that differ only in white space."""
+    """Keep one of the documents that differ only in white space.
+
+    The longest stays, then the smallest id, with a null id last; of repeated rows, one. Null and
+    empty texts are equal, and long ones are compared whole. Other columns are carried along, and no
+    rows give no rows.
+    """
     return drop_exact_duplicates(docs)
 
 
 def simhash_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id in each group of near duplicates."""
+    """Keep the document with the smallest id in each group of near duplicates.
+
+    A null id comes last, and of repeated rows one stays. Null and empty texts are one group, and
+    long ones are read whole. Other columns are carried along, and no rows give no rows.
+    """
     return drop_near_duplicates(docs, SimHash(shingle_words=4, max_distance=4))
 
 
 def suffix_array_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages of 200 bytes or more that still occur twice, and count what is left."""
+    """Cut out the passages of 200 bytes or more that still occur twice, and count what is left.
+
+    Texts of any length are searched whole. A row of which nothing is left goes, as do repeated rows
+    of that length. Null and empty texts, null ids and other columns pass unchanged, and no rows
+    give no rows.
+    """
     return remove_repeats(docs, Repeats(min_length=200), length_column="n_chars")
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and place their pieces, with ids and checksum, in sequences."""
+    """Tokenize the documents and place their pieces, with ids and checksum, in sequences.
+
+    A null or empty text is just the end id, and a long one is cut into several pieces. Repeated
+    rows get different places, and null ids stay null. Other columns are ignored, and no rows give
+    no rows.
+    """
     pieces = cut_documents(docs, load_vocabulary(TOKENIZER_FILE), end_id=END_OF_DOCUMENT)
     return pack_pieces(pieces).selectExpr(
         "doc_id",
