@@ -2,63 +2,29 @@
 
 import re
 from dataclasses import replace
-from datetime import datetime
 
 import pytest
 
 from meritflow import STANDARD_SCHEME, Exam, InputError, jobs
-from meritflow.schemas import INPUT_TABLES, RANK_COLUMNS, RESULT_COLUMNS
 from meritflow.scheme import Curriculum, Stream
 from meritflow.sinks import catalog
 from meritflow.sinks.catalog import Relation, StoredTable, publish_relations
-from tests.compare import assert_same_rows, connect, defined_rows
-
-
-def expected_relations(exam: str) -> dict[str, tuple[list[str], list[dict]]]:
-    """The columns and rows of every name, from the SQL definitions."""
-    tables = {f"tbl_{t}": connect(exam).table(t).to_arrow_table().to_pylist() for t in INPUT_TABLES}
-    tables["final_marks"] = defined_rows(exam, "final_marks")
-    tables["tbl_final_results"] = defined_rows(exam, "final_results")
-    relations = {name: (list(rows[0]), rows) for name, rows in tables.items()}
-    subjects, streams = STANDARD_SCHEME.codes, STANDARD_SCHEME.curriculum.with_result
-    for prefix, stage, key, values, columns in (
-        ("final_marks", "subject_marks", "subject", subjects, ["part1", "part2", "total"]),
-        ("zscore", "subject_scores", "subject", subjects, ["zscore", "result"]),
-        ("zscore_final", "stream_scores", "stream", streams, RESULT_COLUMNS[1:-2]),
-        ("stream_ranking", "stream_ranks", "stream", streams, RANK_COLUMNS),
-    ):
-        rows = defined_rows(exam, stage)
-        for value in values:
-            name = f"{prefix}_{re.sub('[ ()]', '_', value.lower())}"
-            relations[name] = ["index_no", *columns], [row for row in rows if row[key] == value]
-    return relations
-
-
-def control_total(values: list) -> float | None:
-    if any(isinstance(value, datetime) for value in values):
-        return None
-    return sum(len(value) if isinstance(value, str) else abs(value) for value in values)
+from tests.compare import assert_as_defined, assert_same_rows, defined_rows
 
 
 @pytest.fixture(scope="module")
-def published(spark, awkward_exam, empty_exam, tmp_path_factory) -> list:
+def published(spark, awkward_exam, empty_exam, tmp_path_factory):
     """The figures of a run that took the place of an empty one."""
     output = str(tmp_path_factory.mktemp("catalog") / "office's files")
     first = jobs.publish_results_catalog(spark, empty_exam, output, database_name="office")
     assert {(row.n_rows, row.control_total) for row in first.collect()} == {(0, 0), (0, None)}
     second = jobs.publish_results_catalog(spark, awkward_exam, output, database_name="office")
     assert first.count() == second.count()
-    return second.collect()
+    return second
 
 
 def test_every_name_has_the_rows_of_its_definition(awkward_exam, published):
-    expected = []
-    for name, (columns, rows) in expected_relations(awkward_exam).items():
-        for column in columns:
-            values = [row[column] for row in rows if row[column] is not None]
-            nulls = len(rows) - len(values)
-            expected.append((name, column, len(rows), nulls, control_total(values)))
-    assert_same_rows(published, expected)
+    assert_as_defined(published, awkward_exam, "publish_results_catalog")
 
 
 def test_another_session_joins_names_in_plain_sql_and_scans_only_what_they_show(
@@ -68,9 +34,9 @@ def test_another_session_joins_names_in_plain_sql_and_scans_only_what_they_show(
         """SELECT index_no, island_rank, result FROM office.stream_ranking_ict__maths_
            JOIN office.zscore_ict USING (index_no)"""
     )
-    relations = expected_relations(awkward_exam)
-    grades = {row["index_no"]: row["result"] for row in relations["zscore_ict"][1]}
-    ranks = {r["index_no"]: r["island_rank"] for r in relations["stream_ranking_ict__maths_"][1]}
+    scores, ranked = (defined_rows(awkward_exam, n) for n in ("subject_scores", "stream_ranks"))
+    grades = {row["index_no"]: row["result"] for row in scores if row["subject"] == "ict"}
+    ranks = {r["index_no"]: r["island_rank"] for r in ranked if r["stream"] == "ICT (MATHS)"}
     answer.explain("formatted")
     assert_same_rows(answer.collect(), [(key, rank, grades[key]) for key, rank in ranks.items()])
     plan = capsys.readouterr().out

@@ -12,8 +12,9 @@ from tests.compare import assert_as_defined
 DEFINED = [name for name in jobs.__all__ if name in defined_names()]
 DUMP_JOBS = [name for name in DEFINED if "dump" in name]
 
-# The streaming jobs meet their definitions in test_streaming.py, over many batches and a crash.
-BATCH_JOBS = [name for name in DEFINED if not re.search("dump|sittings|streaming", name)]
+# The streaming jobs meet their definitions in test_streaming.py, over many batches and a crash, and
+# the catalog in test_catalog.py.
+BATCH_JOBS = [name for name in DEFINED if not re.search("dump|sittings|streaming|catalog", name)]
 
 
 @pytest.fixture(scope="module")
