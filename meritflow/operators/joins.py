@@ -64,13 +64,18 @@ def salted_join(
 
 def measured_bytes(table: DataFrame) -> int:
     """The size of a table in memory, counted from its rows and not estimated from its files."""
+    return table.selectExpr(f"coalesce(sum({row_bytes(table)}), 0)").first()[0]
+
+
+def row_bytes(table: DataFrame) -> str:
+    """An SQL expression for the size in memory of one of the table's rows."""
     sizes = [f"{_BYTES_PER_ROW + _BYTES_PER_VALUE * len(table.columns)}L"]
     for field in table.schema:
         if isinstance(field.dataType, (T.StringType, T.BinaryType)):
             sizes.append(f"coalesce(octet_length({field.name}), 0)")
         elif not isinstance(field.dataType, T.AtomicType):
             sizes.append(f"coalesce(4L * octet_length(to_json({field.name})), 0)")
-    return table.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0]
+    return " + ".join(sizes)
 
 
 def _join(

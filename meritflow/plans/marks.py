@@ -26,7 +26,7 @@ from meritflow.schemas import (
 )
 from meritflow.scheme import Curriculum
 
-_SCRIPT_OWNER = ("index_no", "name", "stream", "centre_id")
+SCRIPT_OWNER = ("index_no", "name", "stream", "centre_id")
 
 
 def settle_marks(
@@ -70,10 +70,12 @@ def settle_marks(
     )
 
 
-def conflicting_rows(marks: DataFrame, settled: DataFrame) -> DataFrame:
+def conflicting_rows(
+    marks: DataFrame, settled: DataFrame, known_bytes: int | None = None
+) -> DataFrame:
     """Every stored row of the candidates whom the materialized ``settled`` flags as conflicting."""
     flagged = settled.where("conflicting").select("index_no")
-    return lookup_join(marks, flagged, ["index_no"], "semi")
+    return lookup_join(marks, flagged, ["index_no"], "semi", known_bytes=known_bytes)
 
 
 def candidate_marks(
@@ -166,13 +168,16 @@ def by_stored_paper(marks: DataFrame, curriculum: Curriculum) -> DataFrame:
     )
 
 
-def paper_versions(marks: DataFrame, candidates: DataFrame, curriculum: Curriculum) -> DataFrame:
+def paper_versions(
+    marks: DataFrame, candidates: DataFrame, curriculum: Curriculum, known_bytes: int | None = None
+) -> DataFrame:
     """The distinct rows of :func:`by_stored_paper` for the students whose marks rows differ.
 
     ``candidates`` are stored rows of :func:`candidate_marks` with name, centre and entry times.
     """
-    owners = candidates.where("varies").select(*_SCRIPT_OWNER)
-    return by_stored_paper(lookup_join(marks, owners, ["index_no"]), curriculum).distinct()
+    owners = candidates.where("varies").select(*SCRIPT_OWNER)
+    owned = lookup_join(marks, owners, ["index_no"], known_bytes=known_bytes)
+    return by_stored_paper(owned, curriculum).distinct()
 
 
 def distinct_papers(
@@ -183,5 +188,5 @@ def distinct_papers(
     Nearly all students have one version of their marks row, and their papers cannot repeat. Leaving
     them out of the deduplication spares a shuffle of six rows per student.
     """
-    others = candidates.where("NOT varies").select(*_SCRIPT_OWNER, *MARK_COLUMNS, *TIME_COLUMNS)
+    others = candidates.where("NOT varies").select(*SCRIPT_OWNER, *MARK_COLUMNS, *TIME_COLUMNS)
     return by_stored_paper(others, curriculum).unionByName(versions)

@@ -32,7 +32,14 @@ from meritflow.exam import Exam, ExamSource
 from meritflow.fingerprints import ColumnsByTable, Fingerprints
 from meritflow.functions.checksums import checksum, merged_checksum, partial_checksum
 from meritflow.functions.marks import DIVISIONS
-from meritflow.plans.marks import candidate_marks, conflicting_rows, paper_versions, with_totals
+from meritflow.operators.joins import row_bytes
+from meritflow.plans.marks import (
+    SCRIPT_OWNER,
+    candidate_marks,
+    conflicting_rows,
+    paper_versions,
+    with_totals,
+)
 from meritflow.plans.scoring import Scoring
 from meritflow.plans.summaries import result_changes
 from meritflow.schemas import (
@@ -169,13 +176,15 @@ def rank_exam(
     joined, observation = _observed_candidates(roster, marks, watched, for_release)
     candidates = version.store("candidate_marks", joined)
     seen = {name: figures.asDict() for name, figures in observation.get.items()}
-    scoring = Scoring(candidates, scheme, division)
+    scoring, sizes = Scoring(candidates, scheme, division), seen["sizes"]
     plans = {
         "final_results": partial(_results_by_rank, scoring),
-        "conflicting_marks": partial(conflicting_rows, marks, candidates),
+        "conflicting_marks": partial(conflicting_rows, marks, candidates, sizes["conflicting"]),
     }
     if for_release:
-        plans["paper_versions"] = partial(paper_versions, marks, candidates, scheme.curriculum)
+        plans["paper_versions"] = partial(
+            paper_versions, marks, candidates, scheme.curriculum, sizes["varies"]
+        )
 
     def store(table: str) -> DataFrame:
         return version.store(table, plans[table](), ["stream"] if table == "final_results" else [])
@@ -257,7 +266,10 @@ def _versions(spark: SparkSession, output: str) -> Versions:
 def _observed_candidates(
     roster: DataFrame, marks: DataFrame, watched: Mapping[str, ColumnsByTable], for_release: bool
 ) -> tuple[DataFrame, Observation]:
-    """Roster and marks joined, and what writing them will tell: ``counts`` and checksums.
+    """Roster and marks joined, and what writing them will tell.
+
+    That is the ``counts``, the checksums of the ``watched`` input, and the ``sizes`` of the lookups
+    by which the stored rows of flagged candidates are fetched.
 
     All is observed after the join, to which marks bring partial checksums. Spark counts a task of
     that last stage once, but one before a shuffle again if its executor is lost.
@@ -273,6 +285,12 @@ def _observed_candidates(
     joined = candidate_marks(
         roster, marks, attributes, orphans=True, entry_times=for_release, figures=partials
     )
+    sizes = (
+        F.expr(f"sum(if({flag}, {row_bytes(joined.select(*columns))}, 0)) AS {flag}")
+        for flag, columns in (("conflicting", ["index_no"]), ("varies", SCRIPT_OWNER))
+        if flag in joined.columns
+    )
+    metrics.append(F.struct(*sizes).alias("sizes"))
     observation = Observation()
     return joined.observe(observation, *metrics).drop(*partials), observation
 
