@@ -216,13 +216,14 @@ def _import(
             if audit:
                 audit(layout, version)
 
+        with_hex = checked.where("may_hold_hex")
         designs = definitions.groupBy("layout").agg(F.expr("min(columns) AS declared"))
         ledger, *_ = run_together(
             spark,
             lambda: version.store("ledger", _count_tuples(definitions, checked, rivals, version)),
             lambda: for_each(spark, load, designs.where("size(declared) > 0").toLocalIterator()),
             lambda: _store_faults(checked, rivals, version),
-            lambda: _report_shortened(rivals.survivors(checked), definitions, version),
+            lambda: _report_shortened(rivals.survivors(with_hex), definitions, version),
         )
     imports.commit(version, {"all_keys": all_keys})
     return ledger

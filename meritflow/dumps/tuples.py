@@ -122,6 +122,7 @@ def checked_tuples(
                  WHEN size(fields) != width THEN '{FIELD_COUNT}' END AS fault""",
         f"if({needs_no_text}, NULL, if(fault IS NULL, '(' || text, text)) AS text",
         "transform(places, place -> get(fields, place)) AS literals",
+        "contains(text, '0x') AS may_hold_hex",
         # 7 and 007 are one key.
         """transform(key_places, place -> coalesce(
                string(try_cast(get(fields, place) AS bigint)),
