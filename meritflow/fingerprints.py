@@ -9,6 +9,7 @@ files. While those stay as they are, no row is read.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from contextlib import suppress
 from functools import reduce
 from hashlib import sha256
 
@@ -51,7 +52,9 @@ class Fingerprints:
         for table, note in self._notes(wanted).items():
             if not self._memory.exists(note):
                 record = {"table": table, "columns": wanted[table], "checksum": checksums[table]}
-                self._memory.write_json(note, record)
+                # Another job may have noted the same checksum just now.
+                with suppress(OSError):
+                    self._memory.write_json(note, record)
 
     def _notes(self, wanted: ColumnsByTable) -> dict[str, str]:
         """The file for each checksum. A table that is not made of files has none."""

@@ -65,6 +65,8 @@ def publish_relations(
     """
     require_plain_names([database])
     require_plain_names(relation.name for relation in relations)
+    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        logger.warning("this catalog ends with the application; configure a metastore to keep it")
     store, run = f"`{database}_runs`", uuid4().hex[:12]
     for needed in (f"`{database}`", store):
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {needed}")
