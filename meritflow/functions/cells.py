@@ -1,6 +1,6 @@
 """How values print in exported sheets."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,6 +8,8 @@ from pyspark.sql import types as T
 
 UNRANKED = "-"
 
+# A cell is quoted if it holds one of these, and for nothing else.
+_QUOTED_FOR = ',"\r'
 _NEVER_QUOTED = (T.NumericType, T.BooleanType, T.DateType, T.TimestampNTZType, T.TimestampType)
 _CELL = r'(?:"[^"]*+"|[^,"]++)*+'
 
@@ -19,54 +21,25 @@ def rank_text(rank: str) -> Column:
 
 def plain_number(number: str) -> Column:
     """A floating number in its shortest form without exponent: 65, 66.5, 0.0001, 20000000."""
-    text = f"CAST({number} AS string)"
-    exponent = f"CAST(substring_index({text}, 'E', -1) AS int)"
-    digits = f"translate(substring_index({text}, 'E', 1), '-.', '')"
-    tiny = f"concat('0.', repeat('0', -1 - {exponent}), {digits})"
-    huge = f"concat(rpad({digits}, {exponent} + 1, '0'), '.', substring({digits}, {exponent} + 2))"
-    expanded = f"concat(if({number} < 0, '-', ''), if({exponent} < 0, {tiny}, {huge}))"
-    return F.expr(
-        f"""CASE WHEN {number} = rint({number}) AND abs({number}) < 1e15
-                 THEN CAST(CAST({number} AS bigint) AS string)
-                 WHEN abs({number}) >= 1e-3 AND abs({number}) < 1e7 OR NOT contains({text}, 'E')
-                 THEN {text}
-                 ELSE {_without_trailing_zeros(expanded)} END"""
-    )
+    return F.expr(_plain_number(number))
 
 
-def cell_text(value: str, kind: T.DataType) -> Column:
-    """A value of any type as the text of one cell. Line feeds go, so a record is one line."""
-    if isinstance(kind, (T.DoubleType, T.FloatType)):
-        return plain_number(value)
-    if isinstance(kind, T.DecimalType) and kind.scale > 0:
-        return F.expr(_without_trailing_zeros(f"CAST({value} AS string)"))
-    if isinstance(kind, T.StringType):
-        return F.expr(f"replace({value}, char(10))")
-    if isinstance(kind, T.BinaryType):
-        return F.expr(f"hex({value})")
-    if isinstance(kind, (T.ArrayType, T.MapType, T.StructType)):
-        return F.expr(f"to_json({value})")
-    return F.expr(f"CAST({value} AS string)")
-
+def csv_record(columns: Mapping[str, T.DataType]) -> Column:
+    """Columns of any types as one line of a sheet. Null prints as nothing, and line feeds go."""
+    cells = (f"coalesce({_cell(name, kind)}, '')" for name, kind in columns.items())
+    return F.expr(f"concat_ws(',', {', '.join(cells)})")
 
-def quoted_if_needed(text: Column) -> Column:
-    """A cell is quoted for a comma, a double quote or a carriage return, and for nothing else."""
-    quote = F.lit('"')
-    quoted = F.concat(quote, F.replace(text, quote, F.lit('""')), quote)
-    is_needed = text.contains(",") | text.contains('"') | text.contains("\r")
-    return F.when(is_needed, quoted).otherwise(text)
 
+def csv_heading(headings: Iterable[str | Column]) -> Column:
+    """The first line of a sheet. A heading that is an expression is taken as it is."""
 
-def csv_cell(value: str, kind: T.DataType) -> Column:
-    """:func:`cell_text` as it stands in a record."""
-    text = cell_text(value, kind)
-    return text if isinstance(kind, _NEVER_QUOTED) else quoted_if_needed(text)
+    def cell(heading: str | Column) -> Column:
+        if isinstance(heading, Column):
+            return heading
+        text = heading.replace("\n", "")
+        return F.lit('"{}"'.format(text.replace('"', '""')) if {*text} & {*_QUOTED_FOR} else text)
 
-
-def csv_record(cells: Iterable[Column]) -> Column:
-    """One line of a sheet, in which null prints as nothing."""
-    nothing = F.lit("")
-    return F.concat_ws(",", *(F.coalesce(cell, nothing) for cell in cells))
+    return F.concat_ws(",", *map(cell, headings))
 
 
 def cell_at(record: str, place: int) -> Column:
@@ -74,5 +47,41 @@ def cell_at(record: str, place: int) -> Column:
     return F.regexp_extract(record, rf"\A(?:{_CELL},){{{place}}}({_CELL})", 1)
 
 
+def _cell(value: str, kind: T.DataType) -> str:
+    text = _text(value, kind)
+    if isinstance(kind, _NEVER_QUOTED):
+        return text
+    needs_quotes = " OR ".join(f"contains({text}, char({ord(sign)}))" for sign in _QUOTED_FOR)
+    return f"""if({needs_quotes}, '"' || replace({text}, '"', '""') || '"', {text})"""
+
+
+def _text(value: str, kind: T.DataType) -> str:
+    if isinstance(kind, (T.DoubleType, T.FloatType)):
+        return _plain_number(value)
+    if isinstance(kind, T.DecimalType) and kind.scale > 0:
+        return _without_trailing_zeros(f"CAST({value} AS string)")
+    if isinstance(kind, T.StringType):
+        return f"replace({value}, char(10))"
+    if isinstance(kind, T.BinaryType):
+        return f"hex({value})"
+    if isinstance(kind, (T.ArrayType, T.MapType, T.StructType)):
+        return f"to_json({value})"
+    return f"CAST({value} AS string)"
+
+
+def _plain_number(number: str) -> str:
+    text = f"CAST({number} AS string)"
+    exponent = f"CAST(substring_index({text}, 'E', -1) AS int)"
+    digits = f"translate(substring_index({text}, 'E', 1), '-.', '')"
+    tiny = f"concat('0.', repeat('0', -1 - {exponent}), {digits})"
+    huge = f"concat(rpad({digits}, {exponent} + 1, '0'), '.', substring({digits}, {exponent} + 2))"
+    expanded = f"concat(if({number} < 0, '-', ''), if({exponent} < 0, {tiny}, {huge}))"
+    return f"""CASE WHEN {number} = rint({number}) AND abs({number}) < 1e15
+                    THEN CAST(CAST({number} AS bigint) AS string)
+                    WHEN abs({number}) >= 1e-3 AND abs({number}) < 1e7 OR NOT contains({text}, 'E')
+                    THEN {text}
+                    ELSE {_without_trailing_zeros(expanded)} END"""
+
+
 def _without_trailing_zeros(decimal_text: str) -> str:
     return f"trim(TRAILING '.' FROM trim(TRAILING '0' FROM {decimal_text}))"

@@ -62,26 +62,27 @@ class SheetPath:
         """
         unfit = _UNFIT if unicode_names else f"{_UNFIT}|{_NOT_ASCII}"
 
-        def stored(field: str) -> Column:
+        def stored(field: str) -> str:
             label = self._label(field)
-            readable = F.regexp_replace(F.substring(label, 1, _READABLE_CHARACTERS), unfit, "-")
-            changed = F.concat_ws("~", readable, F.substring(F.sha2(label, 256), 1, _DIGEST_DIGITS))
-            fits = F.octet_length(label).between(1, _MAX_NAME_BYTES) & ~label.rlike(unfit)
-            return F.when(fits, label).otherwise(changed)
+            readable = f"regexp_replace(left({label}, {_READABLE_CHARACTERS}), r'{unfit}', '-')"
+            changed = f"{readable} || '~' || left(sha2({label}, 256), {_DIGEST_DIGITS})"
+            fits = f"{label} != '' AND octet_length({label}) <= {_MAX_NAME_BYTES}"
+            return f"if({fits} AND {label} NOT RLIKE r'{unfit}', {label}, {changed})"
 
         return self._filled(stored)
 
-    def _label(self, field: str) -> Column:
+    def _label(self, field: str) -> str:
         if not self.escaped:
-            return F.col(field).cast("string")
+            return f"string({field})"
         needs_escape = f"c RLIKE r'{_ESCAPED}' OR i = 0 AND c IN ('.', '_')"
         spelt = f"(c, i) -> if({needs_escape}, '%' || hex(c), c)"
-        return F.expr(f"array_join(transform(split({field}, ''), {spelt}), '')")
+        return f"array_join(transform(split({field}, ''), {spelt}), '')"
 
     def _parts(self) -> list[tuple[str, str | None]]:
         parsed = Formatter().parse(self.template + self.extension)
         return [(text, field) for text, field, _, _ in parsed]
 
-    def _filled(self, value_of: Callable[[str], Column]) -> Column:
+    def _filled(self, value_of: Callable[[str], str]) -> Column:
         pattern = "".join(text + ("%s" if field else "") for text, field in self._parts())
-        return F.format_string(pattern, *(value_of(field) for _, field in self._parts() if field))
+        values = (F.expr(value_of(field)) for _, field in self._parts() if field)
+        return F.format_string(pattern, *values)
