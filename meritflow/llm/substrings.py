@@ -24,7 +24,7 @@ from meritflow.errors import require_positive
 from meritflow.llm.anchors import anchored_segments, core_length_for
 from meritflow.llm.batches import block_ranges, flat_bytes, owners_of, row_blocks, whole_groups
 from meritflow.llm.run_index import long_matches
-from meritflow.llm.tables import document_key, self_cleaning, text_or_empty, unused_name
+from meritflow.llm.tables import document_key, self_cleaning, set_apart, text_or_empty, unused_name
 from meritflow.operators.joins import lookup_join, measured_bytes
 from meritflow.storage.scratch import materialize
 
@@ -78,19 +78,20 @@ def remove_repeats(
     ``length_column`` if ``docs`` has it. Rows without repeats, null texts included, are unchanged.
     """
     key, spans = unused_name(docs, "doc"), unused_name(docs, "spans")
-    found = _repeated_spans(docs, repeats).toDF(key, spans)
+    found = _repeated_spans(docs, repeats)
+    untouched, others = set_apart(docs, found)
     rest = _without(F.col("text"), F.col(spans), whole_characters=True).cast("string")
     all_cut = F.col(spans)[0]["end"] - F.col(spans)[0]["start"] == F.octet_length("text")
     cut = (
-        docs.withColumn(key, document_key())
-        .join(found, key, "left")
+        others.withColumn(key, document_key())
+        .join(found.toDF(key, spans), key, "left")
         .where(F.isnull(spans) | ~all_cut)
         .withColumn("text", rest)
     )
     if length_column in docs.columns:
         length = F.when(F.isnull(spans), F.col(length_column)).otherwise(F.length("text"))
         cut = cut.withColumn(length_column, length)
-    return cut.drop(key, spans)
+    return untouched.union(cut.drop(key, spans))
 
 
 @self_cleaning

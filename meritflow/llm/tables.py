@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from meritflow.functions.constants import constant
 from meritflow.operators.joins import lookup_join
-from meritflow.settings import MAX_TASK_ROWS
+from meritflow.settings import BROADCAST_BYTES, MAX_TASK_ROWS
 from meritflow.storage.scratch import materialize, scratch_scope
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -22,6 +22,9 @@ _switching = Lock()
 # Slices reach their tasks by hash, so each task needs several. Many would only add to their counts.
 _SLICES_PER_TASK = 8
 
+_KEYS_PER_CELL = 4
+_BYTES_PER_BROADCAST_CELL = 48
+
 
 def text_or_empty() -> Column:
     """A document's text, with null read as empty."""
@@ -52,20 +55,48 @@ def row_order(rows: DataFrame, leave_out: Sequence[str] = ()) -> Column:
     return F.xxhash64(F.struct(F.lit(0), *(f"`{name}`" for name in names)).cast("string"))
 
 
+def set_apart(docs: DataFrame, keyed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose :func:`document_key` is no ``doc`` of the stored ``keyed``, and the others.
+
+    Neither is shuffled. A Bloom filter tells them apart, so the others include a few rows too many:
+    the more, the further ``keyed`` outgrows the size up to which a filter may be broadcast.
+    """
+    most_cells = BROADCAST_BYTES.of(docs.sparkSession) // _BYTES_PER_BROADCAST_CELL
+    n_cells = 1 + min(keyed.count() // _KEYS_PER_CELL, most_cells)
+    mark, cell, bits = (unused_name(docs, name) for name in ("mark", "cell", "bits"))
+    own_cell = F.expr(f"pmod(shiftright({mark}, 18), {n_cells})")
+    own_bits = " | ".join(f"shiftleft(1L, int(shiftright({mark}, {at}) & 63))" for at in (0, 6, 12))
+    cells = (
+        keyed.select(F.xxhash64("doc").alias(mark))
+        .groupBy(own_cell.alias(cell))
+        .agg(F.expr(f"bit_or({own_bits}) AS {bits}"))
+    )
+    marked = docs.withColumn(mark, F.xxhash64(document_key())).withColumn(cell, own_cell)
+    probed = marked.join(F.broadcast(cells), marked[cell] == cells[cell], "left")
+    passes = F.expr(f"(({own_bits}) & ~{bits}) <=> 0")
+    return tuple(probed.where(test).drop(mark, cell, bits) for test in (~passes, passes))
+
+
 def keep_documents(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """One row of ``docs`` for each :func:`document_key` that is a ``kept`` decision's ``doc``.
 
-    Repeated rows collapse before the one shuffle of the texts.
+    Every row has a decision. Only the rows that are dropped or repeated are shuffled for this.
     """
+    affected = materialize(
+        decisions.groupBy("doc")
+        .agg(F.expr("any(kept) AS kept"), F.expr("count(1) AS copies"))
+        .where("copies > 1 OR NOT kept")
+    )
+    untouched, others = set_apart(docs, affected)
     key, copy = unused_name(docs, "doc"), unused_name(docs, "copy")
     copies = Window.partitionBy(key).orderBy(row_order(docs, leave_out=["text"]))
-    kept = decisions.where("kept").select(F.col("doc").alias(key))
+    dropped = affected.where("NOT kept").select(F.col("doc").alias(key))
     # A stored key's fields are nullable. Left to the join, that cast would cost a second shuffle.
-    return (
-        docs.withColumn(key, document_key().cast(kept.schema[key].dataType))
+    return untouched.union(
+        others.withColumn(key, document_key().cast(dropped.schema[key].dataType))
         .withColumn(copy, F.row_number().over(copies))
         .where(F.col(copy) == 1)
-        .join(kept, key, "semi")
+        .join(dropped, key, "anti")
         .drop(key, copy)
     )
 

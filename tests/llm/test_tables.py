@@ -1,6 +1,6 @@
 """How decisions are applied to documents."""
 
-from meritflow.llm.tables import document_key, keep_documents
+from meritflow.llm.tables import document_key, keep_documents, set_apart
 from meritflow.storage.scratch import materialize
 from tests.llm.corpora import assert_carries_columns, frame, plan_of
 
@@ -10,5 +10,13 @@ def test_keeping_documents_shuffles_their_texts_once(spark, as_if_large):
     judged = docs.select(document_key().alias("doc"), (~docs.text.eqNullSafe("b")).alias("kept"))
     kept = keep_documents(docs, materialize(judged))
     # One exchange is for the documents, and one for the keys of the decisions.
-    assert plan_of(kept).count("Exchange") == 2
+    assert plan_of(kept).count("Exchange hashpartitioning(doc") == 2
     assert_carries_columns(kept, [(1, "a"), (None, None)])
+
+
+def test_documents_that_no_key_names_are_set_apart_with_few_mistakes(spark):
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "string(id) AS text")
+    keyed = materialize(docs.where("doc_id % 10 = 0").select(document_key().alias("doc")))
+    untouched, others = ({row.doc_id for row in rows.collect()} for rows in set_apart(docs, keyed))
+    assert untouched ^ others == set(range(20_000))
+    assert others >= set(range(0, 20_000, 10)) and len(others) < 2400
