@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from meritflow import InputError
-from meritflow.llm import tokens
+from meritflow.llm import batches, tokens
 from meritflow.llm.batches import bounds_of
 from meritflow.llm.bpe import PrefixEncoder
 from meritflow.llm.tokens import decode, encode, load_vocabulary, round_trip
@@ -65,7 +65,7 @@ def test_the_prefix_table_gives_what_merging_gives_for_any_merges(seed):
 @pytest.mark.parametrize("file", FILES)
 def test_garbled_text_is_coded_as_by_the_library(file, monkeypatch):
     monkeypatch.setattr(tokens, "_BLOCK_BYTES", 20_000)
-    monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 30_000)
+    monkeypatch.setattr(batches, "_REMEMBERED_BYTES", 30_000)
     rng, vocabulary = random.Random(4), load_vocabulary(file)
     texts = ["".join(rng.choices(FRAGMENTS, k=rng.randrange(30))) for _ in range(4000)]
     texts += ["a" * 30_001, "".join(map(chr, range(0xD800))), None]
