@@ -41,7 +41,9 @@ def export_district_sheets(
         within = F.substr("path", F.lit(len(f"{directory.PATH.root}/") + 1))
         return sheets.withColumn("path", within).selectExpr("'report_directory' AS report", "*")
 
-    return DataFrame.union(*run_together(spark, result_lists, contact_lists))
+    listed = run_together(spark, result_lists, contact_lists)
+    require_faultless(export.reconcile().where("path IS NULL"))
+    return DataFrame.union(*listed)
 
 
 def _sheets_found(export: Export, folder: str, columns: Sequence[str]) -> DataFrame:

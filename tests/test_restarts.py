@@ -121,6 +121,13 @@ def test_a_stray_or_a_partial_sheet_fails_the_run_and_is_left_alone(spark, golde
         assert Path(output, "r/directory", name).read_text() == "index_no\n"
 
 
+def test_a_stray_sheet_anywhere_in_the_run_fails_the_district_export(spark, awkward_exam, exported):
+    Path(exported, "untidy").mkdir()
+    Path(exported, "untidy/north.csv").write_text("index_no\n")
+    with pytest.raises(IncompleteRunError, match="north.csv is in no manifest"):
+        jobs.export_district_sheets(spark, awkward_exam, exported, run_id="untidy")
+
+
 def test_an_edit_that_keeps_a_sheets_size_is_found_on_reading_back(spark, awkward_exam, exported):
     sheet = Path(exported, "whole/results/BIO/capital.csv")
     whole = sheet.read_bytes()
