@@ -167,6 +167,22 @@ def test_each_stage_of_the_pipeline_acts_on_what_the_last_one_kept(spark, tmp_pa
     assert_well_packed(pieces, 2048)
 
 
+@pytest.mark.parametrize(
+    ("name", "dropped"),
+    [
+        ("exact_dedup", [1, 2, None, 6, 2**40]),
+        ("simhash_dedup", [2, 3, None, 6, 2**40]),
+        ("suffix_array_dedup", [6, 6, -8, 2**40]),
+        ("packing", []),
+    ],
+)
+def test_a_later_stage_takes_odd_rows_on_its_own(spark, name, dropped):
+    result = dict(corpus_pipeline.STAGES)[name](spark, frame(spark, odd_documents()), "")
+    kept = (result.where("start = 0") if name == "packing" else result).select("doc_id").collect()
+    given = Counter(doc_id for doc_id, _ in odd_documents())
+    assert Counter(row.doc_id for row in kept) == given - Counter(dropped)
+
+
 def test_the_pipeline_takes_an_empty_table(spark, tmp_path):
     frame(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
