@@ -159,7 +159,7 @@ def _word_gains(words: DataFrame, gains: DataFrame, max_ngram: int) -> DataFrame
         # A row without a language counts the known n-grams of a word.
         counters = ngrams.selectExpr("ngram", "NULL", "1").distinct()
         means = (
-            lookup_join(_with_ngrams(unscored, n), materialize(ngrams.union(counters)), ["ngram"])
+            salted_join(materialize(_with_ngrams(unscored, n)), ngrams.union(counters), ["ngram"])
             .groupBy("feature", "lang")
             .agg(F.sum("gain").alias("gain"))
             .withColumn("known", F.expr("sum(nvl2(lang, 0, gain)) OVER (PARTITION BY feature)"))
