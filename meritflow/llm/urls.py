@@ -234,17 +234,17 @@ def _with_rule(urls: DataFrame, rules: Rules) -> DataFrame:
         .agg(F.expr(f"max({fitting}) AS best"))
         .select("host", "path", "best.rule", "best.verdict")
     )
-    return salted_join(urls, materialize(deciding), ["host", "path"], "left")
+    return salted_join(urls, materialize(deciding).hint("merge"), ["host", "path"], "left")
 
 
 def _bounded_sample(labelled: DataFrame, size: int) -> DataFrame:
     """The ``size`` distinct examples with the lowest hashes."""
+    # Filtering first would have Catalyst work out a costly label several times.
     distinct = materialize(
-        labelled.where("blocked IS NOT NULL")
-        .selectExpr("url", "double(blocked) AS label")
+        labelled.selectExpr("url", "double(blocked) AS label")
         .distinct()
         .withColumn("lot", F.expr(f"0.5 + xxhash64(url, label) / {2.0**64}D"))
-    )
+    ).where("label IS NOT NULL")
     # Thinning first keeps the tasks from each sending their own lowest to the final one.
     enough = (2 * size + 100) / max(distinct.count(), 1)
     return distinct.where(F.col("lot") <= enough).orderBy("lot").limit(size)
