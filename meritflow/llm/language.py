@@ -149,25 +149,28 @@ def _commonest(words: DataFrame, max_bytes: int) -> pa.Table:
 def _word_gains(words: DataFrame, gains: DataFrame, max_ngram: int) -> DataFrame:
     """The ``gain`` by ``lang`` of each word: its own, or else the mean of its longest n-grams."""
     known = gains.where(F.col("n") == WHOLE_WORD).drop("n")
-    looked_up = materialize(words.join(known, "feature", "left"))
-    scored = [looked_up.where("lang IS NOT NULL")]
-    unscored = looked_up.where("lang IS NULL").select("feature")
+    # An n-gram carries the number of its word, as a long word would be copied for each of them.
+    numbers = {"word": F.monotonically_increasing_id()}
+    attempts = [materialize(words.join(known, "feature", "left").withColumns(numbers))]
     for n in range(max_ngram, 0, -1):
+        unscored = attempts[-1].where("lang IS NULL").select("word", "feature")
         if unscored.isEmpty():
             break
         ngrams = gains.where(F.col("n") == n).selectExpr("feature AS ngram", "lang", "gain")
         # A row without a language counts the known n-grams of a word.
         counters = ngrams.selectExpr("ngram", "NULL", "1").distinct()
+        wanted = materialize(_with_ngrams(unscored, n).drop("feature"))
         means = (
-            salted_join(materialize(_with_ngrams(unscored, n)), ngrams.union(counters), ["ngram"])
-            .groupBy("feature", "lang")
+            salted_join(wanted, ngrams.union(counters), ["ngram"])
+            .groupBy("word", "lang")
             .agg(F.sum("gain").alias("gain"))
-            .withColumn("known", F.expr("sum(nvl2(lang, 0, gain)) OVER (PARTITION BY feature)"))
+            .withColumn("known", F.expr("sum(nvl2(lang, 0, gain)) OVER (PARTITION BY word)"))
             .where("lang IS NOT NULL")
+            .selectExpr("word", "lang", "gain div known AS gain")
         )
-        scored.append(materialize(means.selectExpr("feature", "lang", "gain div known AS gain")))
-        unscored = materialize(unscored.join(scored[-1], "feature", "anti"))
-    return reduce(DataFrame.union, scored)
+        attempts.append(materialize(unscored.join(means, "word", "left")))
+    scored = reduce(DataFrame.unionByName, attempts).where("lang IS NOT NULL")
+    return scored.select("feature", "lang", "gain")
 
 
 def _with_ngrams(words: DataFrame, n: int) -> DataFrame:
