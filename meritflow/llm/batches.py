@@ -97,6 +97,16 @@ def gathered(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa
         yield pa.concat_batches(waiting)
 
 
+def releasing_memory(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """Make a task give Arrow's freed memory back, which an idle worker would keep."""
+
+    def run(batches: Iterator) -> Iterator:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+
+    return run
+
+
 def whole_groups(
     batches: Iterable[pa.RecordBatch], keys: Sequence[str]
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from meritflow.errors import InputError, require_positive
 from meritflow.functions.constants import constant_table
-from meritflow.llm.batches import flat_bytes, from_flat_bytes, ranges
+from meritflow.llm.batches import flat_bytes, from_flat_bytes, ranges, releasing_memory, row_blocks
 from meritflow.llm.packing_plan import Layout, plan_layouts
 from meritflow.llm.tables import group_sizes, row_order, with_place
 from meritflow.llm.tokens import ID_TYPE, Vocabulary
@@ -22,6 +22,8 @@ from meritflow.storage.scratch import materialize
 
 WINDOW = 2048
 
+_BLOCK_BYTES = 2**21
+
 
 def cut_documents(
     docs: DataFrame, vocabulary: Vocabulary, *, end_id: int, window: int = WINDOW
@@ -35,9 +37,10 @@ def cut_documents(
     """
     require_positive(window=window)
 
+    @releasing_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = vocabulary.task_encoder()
-        for batch in batches:
+        for batch in row_blocks(batches, _BLOCK_BYTES):
             doc_ids = batch["doc_id"]
             for encoded in encode(batch["text"]):
                 yield _pieces(doc_ids[: len(encoded)], encoded, end_id, window)
