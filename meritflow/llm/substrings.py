@@ -79,7 +79,7 @@ def remove_repeats(
     """
     key, spans = unused_name(docs, "doc"), unused_name(docs, "spans")
     found = _repeated_spans(docs, repeats)
-    untouched, others = set_apart(docs, found)
+    untouched, others = set_apart(docs, document_key(), found.select("doc"))
     rest = _without(F.col("text"), F.col(spans), whole_characters=True).cast("string")
     all_cut = F.col(spans)[0]["end"] - F.col(spans)[0]["start"] == F.octet_length("text")
     cut = (

@@ -55,28 +55,33 @@ def row_order(rows: DataFrame, leave_out: Sequence[str] = ()) -> Column:
     return F.xxhash64(F.struct(F.lit(0), *(f"`{name}`" for name in names)).cast("string"))
 
 
-def set_apart(docs: DataFrame, keyed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows whose :func:`document_key` is no ``doc`` of the stored ``keyed``, and the others.
+def set_apart(rows: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` is not in the stored one-column table ``keys``, and the others.
 
     Neither is shuffled. A Bloom filter tells them apart, so the others include a few rows too many:
-    the more, the further ``keyed`` outgrows the size up to which a filter may be broadcast.
+    the more, the further ``keys`` outgrows the size up to which a filter may be broadcast.
     """
-    most_cells = BROADCAST_BYTES.of(docs.sparkSession) // _BYTES_PER_BROADCAST_CELL
-    n_cells = 1 + min(keyed.count() // _KEYS_PER_CELL, most_cells)
-    mark, cell, bits = (unused_name(docs, name) for name in ("mark", "cell", "bits"))
+    most_cells = BROADCAST_BYTES.of(rows.sparkSession) // _BYTES_PER_BROADCAST_CELL
+    n_cells = 1 + min(keys.count() // _KEYS_PER_CELL, most_cells)
+    mark, cell, bits = (unused_name(rows, name) for name in ("mark", "cell", "bits"))
     own_cell = F.expr(f"pmod(shiftright({mark}, 18), {n_cells})")
     own_bits = " | ".join(f"shiftleft(1L, int(shiftright({mark}, {at}) & 63))" for at in (0, 6, 12))
     cells = (
-        keyed.select(F.xxhash64("doc").alias(mark))
+        keys.select(F.xxhash64(*keys.columns).alias(mark))
         .groupBy(own_cell.alias(cell))
         .agg(F.expr(f"bit_or({own_bits}) AS {bits}"))
     )
-    marked = docs.withColumn(mark, F.xxhash64(document_key())).withColumn(cell, own_cell)
+    marked = rows.withColumn(mark, F.xxhash64(key)).withColumn(cell, own_cell)
     probed = marked.join(F.broadcast(cells), marked[cell] == cells[cell], "left")
     passes = F.expr(f"(({own_bits}) & ~{bits}) <=> 0")
     return tuple(probed.where(test).drop(mark, cell, bits) for test in (~passes, passes))
 
 
+def possibly_in(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """All rows whose ``key`` occurs in ``stored`` and a few more, found by :func:`set_apart`."""
+    return set_apart(rows, F.col(key), stored.select(key))[1]
+
+
 def keep_documents(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """One row of ``docs`` for each :func:`document_key` that is a ``kept`` decision's ``doc``.
 
@@ -87,7 +92,7 @@ def keep_documents(docs: DataFrame, decisions: DataFrame) -> DataFrame:
         .agg(F.expr("any(kept) AS kept"), F.expr("count(1) AS copies"))
         .where("copies > 1 OR NOT kept")
     )
-    untouched, others = set_apart(docs, affected)
+    untouched, others = set_apart(docs, document_key(), affected.select("doc"))
     key, copy = unused_name(docs, "doc"), unused_name(docs, "copy")
     copies = Window.partitionBy(key).orderBy(row_order(docs, leave_out=["text"]))
     dropped = affected.where("NOT kept").select(F.col("doc").alias(key))

@@ -17,6 +17,7 @@ def test_keeping_documents_shuffles_their_texts_once(spark, as_if_large):
 def test_documents_that_no_key_names_are_set_apart_with_few_mistakes(spark):
     docs = spark.range(20_000).selectExpr("id AS doc_id", "string(id) AS text")
     keyed = materialize(docs.where("doc_id % 10 = 0").select(document_key().alias("doc")))
-    untouched, others = ({row.doc_id for row in rows.collect()} for rows in set_apart(docs, keyed))
+    parts = set_apart(docs, document_key(), keyed)
+    untouched, others = ({row.doc_id for row in rows.collect()} for rows in parts)
     assert untouched ^ others == set(range(20_000))
     assert others >= set(range(0, 20_000, 10)) and len(others) < 2400
