@@ -1,8 +1,9 @@
 """Exact deduplication by chunk recipes, in built-in Spark functions only.
 
 A text is cut where its own bytes say so, which gives shared content the same chunks wherever it
-stands. Chunks cross the network once, to be deduplicated and verified. From then on a document is
-its *recipe*, the list of its chunks' identifiers, which is about a hundredth of its size.
+stands. Only chunks whose hash occurs more than once cross the network, to be deduplicated and
+verified. Otherwise a document is its *recipe*, the list of its chunks' identifiers, which is about
+a hundredth of its size.
 """
 
 from dataclasses import dataclass
@@ -13,7 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meritflow.errors import InputError
-from meritflow.llm.tables import document_key, keep_documents, self_cleaning, text_or_empty
+from meritflow.llm.tables import (
+    document_key,
+    keep_documents,
+    possibly_in,
+    self_cleaning,
+    text_or_empty,
+)
 from meritflow.operators.joins import lookup_join
 from meritflow.storage.scratch import materialize
 
@@ -76,21 +83,16 @@ def drop_exact_duplicates(docs: DataFrame, chunking: Chunking = Chunking()) -> D
 
 @self_cleaning
 def _decisions(docs: DataFrame, chunking: Chunking) -> DataFrame:
-    squeezed = reduce(F.replace, map(F.lit, WHITE_SPACE), text_or_empty())
-    texts = docs.select(
-        document_key().alias("doc"),
-        F.length(text_or_empty()).alias("n_chars"),
-        squeezed.alias("text"),
-    )
-    recipes = materialize(_recipes(texts, chunking))
+    texts = docs.select(document_key().alias("doc"), text_or_empty().alias("text"))
+    recipes = _recipes(texts, chunking)
     groups = recipes.groupBy("recipe").agg(F.count("*").alias("size"), F.min("claim").alias("best"))
-    # With both sides stored, adaptive execution can split the rows of a much-copied recipe.
-    grouped = recipes.join(materialize(groups), "recipe")
-    return grouped.selectExpr(
+    # With the groups stored, adaptive execution can split the rows of a much-copied recipe.
+    grouped = recipes.join(materialize(groups.where("size > 1")), "recipe", "left")
+    return grouped.withColumn("best", F.coalesce("best", "claim")).selectExpr(
         "claim.doc AS doc",
         "claim.doc.doc_id AS doc_id",
         "best.doc.doc_id AS keep_id",
-        "size AS group_size",
+        "coalesce(size, 1) AS group_size",
         "claim.row_id = best.row_id AS kept",
         "text_sha256",
         "size(recipe) AS n_chunks",
@@ -103,33 +105,52 @@ def _recipes(texts: DataFrame, chunking: Chunking) -> DataFrame:
     A chunk's identifier is its hash and its *variant*: its place among the different chunks with
     that hash. Equal recipes therefore prove equal texts, however poor the hash.
     """
-    chunks = chunking.chunks(F.col("text"))
-    placed = texts.select("doc", F.posexplode(chunks).alias("position", "chunk"))
-    placed = placed.withColumn("hash", chunking.hash(F.col("chunk")))
+    claim = "struct(-length(text) AS shortness, doc, monotonically_increasing_id() AS row_id)"
+    hashed = materialize(
+        texts.select(F.expr(claim).alias("claim"), _squeezed().alias("text")).select(
+            "claim",
+            F.sha2("text", 256).alias("text_sha256"),
+            F.transform(chunking.chunks(F.col("text")), chunking.hash).alias("hashes"),
+        )
+    ).withColumn("doc", F.col("claim.doc"))
+    variants = _variants(_doubtful_chunks(texts, hashed, chunking))
+    identifier = "struct(hash AS hash, coalesce(try_element_at(variants, position), 0) AS variant)"
+    return hashed.join(variants, "doc", "left").selectExpr(
+        "claim", "text_sha256", f"transform(hashes, (hash, position) -> {identifier}) AS recipe"
+    )
+
+
+def _doubtful_chunks(texts: DataFrame, hashed: DataFrame, chunking: Chunking) -> DataFrame:
+    """At least every ``chunk`` whose ``hash`` occurs twice, with its ``doc`` and ``position``.
+
+    A hash that occurs once can only name one chunk, so texts with none but such are not cut again.
+    """
+    uses = hashed.select("doc", F.explode("hashes").alias("hash"))
+    shared = materialize(uses.groupBy("hash").count().where("count > 1").select("hash"))
+    holders = materialize(possibly_in(uses, shared, "hash").select("doc").distinct())
+    chunks = F.posexplode(chunking.chunks(_squeezed())).alias("position", "chunk")
+    placed = possibly_in(texts, holders, "doc").select("doc", chunks)
+    return possibly_in(placed.withColumn("hash", chunking.hash(F.col("chunk"))), shared, "hash")
+
+
+def _variants(placed: DataFrame) -> DataFrame:
+    """Store each ``doc`` that has chunks of a variant above 0, with those ``variants`` by place."""
     dictionary = (
         placed.groupBy("hash")
         .agg(F.array_sort(F.collect_set("chunk")).alias("different"))
         .select("hash", F.posexplode("different").alias("variant", "chunk"))
     )
-    # Only variants above 0 need looking up. Where there are none, Spark drops this whole branch.
+    # Where there are no collisions, Spark drops the join and reads no text for it.
     collisions = materialize(dictionary.where("variant > 0"))
-    variants = (
+    return materialize(
         lookup_join(placed, collisions, ["hash", "chunk"])
         .groupBy("doc")
         .agg(F.expr("map_from_entries(collect_set(struct(position, variant))) AS variants"))
     )
-    hashed = texts.select(
-        "doc",
-        "n_chars",
-        F.sha2("text", 256).alias("text_sha256"),
-        F.transform(chunks, chunking.hash).alias("hashes"),
-    )
-    identifier = "struct(hash AS hash, coalesce(try_element_at(variants, position), 0) AS variant)"
-    return hashed.join(variants, "doc", "left").selectExpr(
-        "struct(-n_chars AS shortness, doc, monotonically_increasing_id() AS row_id) AS claim",
-        "text_sha256",
-        f"transform(hashes, (hash, position) -> {identifier}) AS recipe",
-    )
+
+
+def _squeezed() -> Column:
+    return reduce(F.replace, map(F.lit, WHITE_SPACE), F.col("text"))
 
 
 def _half_of_all_bytes(seed: int) -> str:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meritflow import InputError
+from meritflow.llm import exact
 from meritflow.llm.exact import Chunking, drop_exact_duplicates, exact_duplicate_groups
 from tests.llm.corpora import assert_carries_columns, frame, in_any_order, odd_documents, prose
 
@@ -56,6 +57,25 @@ def test_verification_keeps_texts_apart_whose_chunks_collide(spark, as_if_large)
     assert in_any_order(found.collect()) == in_any_order(expected)
 
 
+def test_collisions_are_found_among_chunks_of_which_most_need_no_verifying(spark):
+    documents = [(i, f"short {i % 400}") for i in range(420)]
+    found = exact_duplicate_groups(frame(spark, documents), Chunking(hash_bits=10))
+    expected = [row[:-1] for row in plain_groups(documents)]
+    assert in_any_order(found.drop("n_chunks").collect()) == in_any_order(expected)
+
+
+def test_hardly_any_chunk_that_occurs_once_is_sent_to_be_verified(spark, monkeypatch):
+    sent, verify = set(), exact._variants
+
+    def noting_documents(placed):
+        sent.update(row.doc.doc_id for row in placed.collect())
+        return verify(placed)
+
+    monkeypatch.setattr(exact, "_variants", noting_documents)
+    exact_duplicate_groups(frame(spark, [(i, prose(i % 290, 500)) for i in range(300)]))
+    assert sent >= {*range(10), *range(290, 300)} and len(sent) < 40
+
+
 def test_the_filter_keeps_one_row_of_each_group(spark):
     documents = [*odd_documents(), *COPIES]
     staying = [(doc_id, text) for doc_id, _, _, kept, _, text in plain_groups(documents) if kept]
