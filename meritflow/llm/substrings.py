@@ -24,7 +24,14 @@ from meritflow.errors import require_positive
 from meritflow.llm.anchors import anchored_segments, core_length_for
 from meritflow.llm.batches import block_ranges, flat_bytes, owners_of, row_blocks, whole_groups
 from meritflow.llm.run_index import long_matches
-from meritflow.llm.tables import document_key, self_cleaning, set_apart, text_or_empty, unused_name
+from meritflow.llm.tables import (
+    document_key,
+    possibly_in,
+    self_cleaning,
+    set_apart,
+    text_or_empty,
+    unused_name,
+)
 from meritflow.operators.joins import lookup_join, measured_bytes
 from meritflow.storage.scratch import materialize
 
@@ -59,12 +66,17 @@ def find_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     A null text is empty, and texts may have any length. Repeated rows repeat each other, and null
     ids stay null. Other columns are ignored, and no rows give no rows.
     """
+    found = _repeated_spans(docs, repeats)
     texts = docs.select(document_key().alias("doc"), text_or_empty().alias("text"))
-    return texts.join(_repeated_spans(docs, repeats), "doc", "left").select(
+    untouched, others = set_apart(texts, F.col("doc"), found.select("doc"))
+    rest = _without(F.col("text"), F.col("spans"), whole_characters=False)
+    cut = others.join(found, "doc", "left").withColumn("rest", rest)
+    whole = untouched.withColumn("rest", F.col("text").cast("binary"))
+    return cut.unionByName(whole, allowMissingColumns=True).select(
         "doc.doc_id",
         F.octet_length("text").cast("bigint").alias("n_bytes"),
         F.coalesce("spans", F.array()).alias("spans"),
-        _without(F.col("text"), F.col("spans"), whole_characters=False).alias("rest"),
+        "rest",
     )
 
 
@@ -113,14 +125,17 @@ def _shared_segments(texts: DataFrame, repeats: Repeats) -> DataFrame:
     columns = ", ".join([texts.select("doc").schema.toDDL(), *(f"{c} bigint" for c in _PLACE)])
     copies = F.expr("if(overhang > 0, 2L, 1L)")
     places = materialize(texts.mapInArrow(partial(_places, window=repeats.min_length), columns))
-    shared = places.groupBy("anchor").agg(F.sum(copies).alias("copies")).where("copies > 1")
+    counts = places.groupBy("anchor").agg(F.sum(copies).alias("copies"))
+    shared = materialize(counts.where("copies > 1").select("anchor"))
     # With both sides stored, adaptive execution can split the rows of a frequent anchor.
-    wanted = (
-        places.join(materialize(shared.select("anchor")), "anchor", "semi")
+    wanted = materialize(
+        possibly_in(places, shared, "anchor")
+        .join(shared, "anchor", "semi")
         .groupBy("doc")
         .agg(F.collect_set(F.struct(*_PLACE)).alias("places"))
     )
-    fetched = texts.join(wanted, "doc").mapInArrow(_fetch, f"{columns}, segment binary")
+    holders = possibly_in(texts, wanted, "doc").join(wanted, "doc")
+    fetched = holders.mapInArrow(_fetch, f"{columns}, segment binary")
     return fetched.withColumns({"copies": copies, "digest": F.expr(_DIGEST)})
 
 
