@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import combinations, repeat
+from math import comb, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,12 @@ from meritflow.storage.scratch import materialize
 _BITS = 64
 _BLOCK_BYTES = 2**20
 
+# A key of one block would be so short that a whole crowd of near copies shares it.
+_FEWEST_KEY_BLOCKS = 2
+
+# In a trie a row costs about the square root of its bucket's size, and filing it this much.
+_FILING_COST = 8
+
 
 @dataclass(frozen=True)
 class SimHash:
@@ -45,24 +52,35 @@ class SimHash:
     ``max_distance`` bits.
 
     The other fields never change a result. Fingerprints are cut into ``max_distance + key_blocks``
-    blocks and filed under every choice of ``key_blocks`` of them; the defaults give 15 buckets of
-    about 21 bits each. A bucket of more than ``bucket_rows`` is filed again by further bits.
+    blocks and filed under every choice of ``key_blocks`` of them. Unless it is given, that number
+    follows the size of the corpus: from 15 keys of 21 bits for millions of fingerprints to 70 keys
+    of 32 bits for a hundred billion. A bucket of more than ``bucket_rows`` is filed again by
+    further bits.
     """
 
     shingle_words: int = 4
     max_distance: int = 4
     seed: int = 42
-    key_blocks: int = 2
+    key_blocks: int | None = None
     bucket_rows: int = 50_000
 
     def __post_init__(self) -> None:
+        blocks = _FEWEST_KEY_BLOCKS if self.key_blocks is None else self.key_blocks
         require_positive(
-            shingle_words=self.shingle_words,
-            key_blocks=self.key_blocks,
-            bucket_rows=self.bucket_rows,
+            shingle_words=self.shingle_words, key_blocks=blocks, bucket_rows=self.bucket_rows
         )
-        if not 0 <= self.max_distance <= _BITS - self.key_blocks:
-            raise InputError(f"max_distance must be from 0 to {_BITS - self.key_blocks}")
+        if not 0 <= self.max_distance <= _BITS - blocks:
+            raise InputError(f"max_distance must be from 0 to {_BITS - blocks}")
+
+    def cheapest_key_blocks(self, n_fingerprints: int) -> int:
+        """Weigh the smaller tries of longer keys against the further copies that those need."""
+
+        def cost(key_blocks: int) -> float:
+            blocks = self.max_distance + key_blocks
+            bucket_size = n_fingerprints / 2 ** (_BITS * key_blocks / blocks)
+            return comb(blocks, key_blocks) * (_FILING_COST + sqrt(bucket_size))
+
+        return min(range(_FEWEST_KEY_BLOCKS, _BITS - self.max_distance + 1), key=cost)
 
 
 def near_duplicate_groups(docs: DataFrame, method: SimHash = SimHash()) -> DataFrame:
@@ -134,7 +152,8 @@ def _decisions(docs: DataFrame, method: SimHash) -> DataFrame:
 def _filed(fingerprints: DataFrame, method: SimHash) -> DataFrame:
     """Rows ``(mask, bucket, fingerprint)`` in buckets of bounded size that part no close pair."""
     key, columns = ["mask", "bucket"], ("mask", "fingerprint & mask AS bucket", "fingerprint")
-    masks = constant(_finer_masks(0, method.max_distance, method.key_blocks), "array<bigint>")
+    key_blocks = method.key_blocks or method.cheapest_key_blocks(fingerprints.count())
+    masks = constant(_finer_masks(0, method.max_distance, key_blocks), "array<bigint>")
     filed = fingerprints.withColumn("mask", F.explode(masks)).selectExpr(*columns)
     # With fewer free bits than that, a bucket is tiny and all its pairs are close.
     can_split = f"bit_count(~mask) > {method.max_distance}"

@@ -84,11 +84,21 @@ def test_a_dense_crowd_needs_no_more_links_than_members():
     assert len(trie.spanning_links(4)) == len(crowd) - 1 > 40_000
 
 
-def test_splitting_crowded_buckets_loses_no_link(spark):
+def test_keys_grow_with_the_corpus_so_that_buckets_stay_small():
+    sizes = [0, *(10**power for power in range(3, 13))]
+    chosen = [SimHash().cheapest_key_blocks(size) for size in sizes]
+    assert chosen == sorted(chosen) and (chosen[0], chosen[-2]) == (2, 4)
+    assert all(size < 200 * 2 ** (64 * k / (4 + k)) for size, k in zip(sizes, chosen))
+
+
+@pytest.mark.parametrize(
+    "method", [SimHash(bucket_rows=40), SimHash(key_blocks=3), SimHash(key_blocks=5)]
+)
+def test_neither_split_buckets_nor_longer_keys_lose_a_link(spark, method):
     values = clustered_values(5, 400)
     signed = np.array(values, np.uint64).view(np.int64).tolist()
     rows = spark.createDataFrame([(value,) for value in signed], "fingerprint bigint")
-    found = close_links(rows, SimHash(bucket_rows=40)).collect()
+    found = close_links(rows, method).collect()
     links = [(a % 2**64, b % 2**64) for a, b in found]
     assert components(values, links) == components(values, close_pairs(values, 4))
 
