@@ -129,8 +129,7 @@ def _shared_segments(texts: DataFrame, repeats: Repeats) -> DataFrame:
     shared = materialize(counts.where("copies > 1").select("anchor"))
     # With both sides stored, adaptive execution can split the rows of a frequent anchor.
     wanted = materialize(
-        possibly_in(places, shared, "anchor")
-        .join(shared, "anchor", "semi")
+        places.join(shared, "anchor", "semi")
         .groupBy("doc")
         .agg(F.collect_set(F.struct(*_PLACE)).alias("places"))
     )
