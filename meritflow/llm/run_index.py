@@ -3,7 +3,8 @@
 The index keeps a few numbers for each run of equal symbols in the transform and nothing for each
 byte, so copies of a string lengthen its runs without enlarging it. See Gagie, Navarro and Prezza,
 "Fully Functional Suffix Trees and Optimal Text Searching in BWT-Runs Bounded Space", 2020, and
-Boucher et al., "PHONI: Streamed Matching Statistics with Multi-Genome References", 2021.
+Boucher et al., "PHONI: Streamed Matching Statistics with Multi-Genome References", 2021. Runs link
+to runs as in Nishimoto and Tabei, "Optimal-Time Queries on BWT-Runs Compressed Indexes", 2021.
 """
 
 from collections.abc import Iterator
@@ -17,13 +18,17 @@ _SEPARATOR = 1
 _SYMBOL_BITS = 9
 _GRAM = 7
 
+# Most rows lie within this many runs of the one that their link names.
+_RUNS_WALKED = 3
+
 
 class RunLengthIndex:
     """The index of the strings ``data[bounds[i]:bounds[i + 1]]``, each taken ``copies[i]`` times.
 
-    A *row* is a suffix in sorted order. For each run the index holds the row at which it starts
-    and the row to which that one leads when its suffix is extended to the left. The suffixes at
-    both ends of each run are sampled to learn how far, once extended, they match their neighbours.
+    A *row* is a suffix in sorted order. For each run the index holds the row at which it starts,
+    and the row and the run to which that one leads when its suffix is extended to the left. The
+    suffixes at both ends of each run are sampled to learn how far, once extended, they match their
+    neighbours.
     """
 
     def __init__(self, data: np.ndarray, bounds: np.ndarray, copies: np.ndarray) -> None:
@@ -39,8 +44,9 @@ class RunLengthIndex:
         tails = np.append(heads[1:], len(text)) - 1
         self._first_rows = np.append(rows[heads], rows[-1])
         by_symbol = np.argsort(transform[heads], kind="stable")
-        self._targets = np.empty(len(heads), np.int64)
-        self._targets[by_symbol] = bounds_of(np.diff(self._first_rows)[by_symbol])[:-1]
+        targets = bounds_of(np.diff(self._first_rows)[by_symbol])[:-1]
+        self._targets, self._target_runs = np.empty((2, len(heads)), np.int64)
+        self._targets[by_symbol], self._target_runs[by_symbol] = targets, self._runs_of(targets)
 
         # Once extended, the tail of a run lands just above the head of the next by symbol.
         upper, lower = by_symbol[:-1], by_symbol[1:]
@@ -65,19 +71,32 @@ class RunLengthIndex:
         """
         strings = np.argsort(-self._lengths, kind="stable")
         lengths, rows = self._lengths[strings], self._end_rows[strings]
+        runs = self._runs_of(rows)
         above = below = np.zeros(len(strings), np.int64)
         for step in range(1, lengths.max(initial=0) + 1):
             active = np.count_nonzero(lengths >= step)
             rows, above, below = rows[:active], above[:active], below[:active]
-            runs = np.searchsorted(self._first_rows, rows, "right") - 1
+            runs = self._walk(runs[:active], rows)
             depth = rows - self._first_rows[runs]
             at_tail = rows + 1 == self._first_rows[runs + 1]
             above = np.where(depth == 0, self._match_at_head[runs], above + 1)
             below = np.where(at_tail, self._match_at_tail[runs], below + 1)
-            rows = self._targets[runs] + depth
+            rows, runs = self._targets[runs] + depth, self._target_runs[runs]
             longest = np.minimum(np.maximum(above, below), step)
             yield strings[:active], lengths[:active] - step, longest
 
+    def _walk(self, runs: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """The run of each row, given one that does not lie beyond it."""
+        end_rows = self._first_rows[1:]
+        for _ in range(_RUNS_WALKED):
+            runs = runs + (end_rows[runs] <= rows)
+        far = np.flatnonzero(end_rows[runs] <= rows)
+        runs[far] = self._runs_of(rows[far])
+        return runs
+
+    def _runs_of(self, rows: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self._first_rows, rows, "right") - 1
+
 
 def long_matches(
     data: np.ndarray, bounds: np.ndarray, copies: np.ndarray, min_length: int
@@ -107,17 +126,18 @@ def _suffix_array(keys: np.ndarray) -> np.ndarray:
     """Sort suffixes by their first gram, then those still tied by the ranks of what follows."""
     size, width = len(keys), _GRAM
     rank_bits = size.bit_length()
-    order, tied_rows, ranks = np.arange(size), np.arange(size), np.zeros(size + 1, np.int64)
+    order, ranks = np.empty(size, np.int64), np.zeros(size + 1, np.int32)
+    tied_rows = suffixes = np.arange(size)
     while len(tied_rows):
         by_key = np.argsort(keys)
-        order[tied_rows] = suffixes = order[tied_rows][by_key]
+        order[tied_rows] = suffixes = suffixes[by_key]
         opens = opens_run(keys[by_key])
-        ranks[suffixes] = 1 + np.maximum.accumulate(tied_rows * opens)
-        tied = ~(opens & np.append(opens[1:], True))
-        tied_rows, suffixes = tied_rows[tied], suffixes[tied]
-        keys = np.zeros(len(suffixes), np.int64)
-        for part in range(63 // rank_bits):
-            keys = keys << rank_bits | ranks[np.minimum(suffixes + part * width, size)]
+        ranks[suffixes] = keys = 1 + np.maximum.accumulate(tied_rows * opens)
+        tied = np.flatnonzero(~(opens & np.append(opens[1:], True)))
+        tied_rows, suffixes, keys = tied_rows[tied], suffixes[tied], keys[tied]
+        for part in range(1, 63 // rank_bits):
+            keys <<= rank_bits
+            keys |= ranks[min(part * width, size) :].take(suffixes, mode="clip")
         width *= 63 // rank_bits
     return order
 
