@@ -208,6 +208,8 @@ def _import(
         tuples = checked_tuples(lines, structure, keyed, F.col("by_name.name"), ["layout"])
         checked = materialize(tuples, partition_by=["layout"])
         rivals = Replay(checked) if all_keys else Rivals(checked)
+        if all_keys:
+            checked = materialize(rivals.with_outcome(checked.drop("key")), partition_by=["layout"])
 
         def load(design: Row) -> None:
             kept = rivals.survivors(checked.where(F.col("layout") == design.layout))
@@ -263,7 +265,7 @@ def _write_layout(layout: Layout, declared: list[Row], version: Version) -> None
 
 def _store_faults(checked: DataFrame, rivals: Rivals | Replay, version: Version) -> None:
     if isinstance(rivals, Replay):
-        outcomes = rivals.with_outcome(checked).select(
+        outcomes = checked.where("tuple_no IS NOT NULL").select(
             "dump_file", "line_no", "tuple_no", "table_name", "outcome", "by_line_no", "by_tuple_no"
         )
         version.store("outcomes", outcomes)

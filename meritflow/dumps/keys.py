@@ -9,7 +9,7 @@ from meritflow.dumps.outline import TABLE_KEY, key_lines
 from meritflow.errors import require_known
 from meritflow.functions.mysql import folded
 from meritflow.operators.conflicts import Conflicts
-from meritflow.operators.joins import lookup_join, measured_bytes
+from meritflow.operators.joins import lookup_join
 from meritflow.storage.scratch import materialize
 
 # Which keys a load enforces.
@@ -73,33 +73,35 @@ class Replay:
                 *TABLE_KEY, *self._place_of("turn", ""), *self._place_of("displaced_by", "by_")
             )
         )
-        self._bytes = measured_bytes(self._losers)
 
     def with_outcome(self, checked: DataFrame) -> DataFrame:
-        """Each tuple with its ``outcome``, and if displaced ``by_line_no`` and ``by_tuple_no``."""
-        tuples = checked.where("tuple_no IS NOT NULL")
+        """Each row with its ``outcome``, and if displaced ``by_line_no`` and ``by_tuple_no``.
+
+        This is the only join of the tuples to the losers, so its result should be stored for all
+        later steps. A tuple keeps its ``text`` only if it is set aside.
+        """
         losers = self._losers.selectExpr("* EXCEPT (table_name)", "true AS lost")
         outcome = """CASE WHEN fault IS NOT NULL THEN 'rejected' WHEN lost IS NULL THEN 'loaded'
                           WHEN by_line_no IS NULL THEN 'refused' ELSE 'displaced' END"""
-        joined = lookup_join(tuples, losers, self._PLACE, "left", known_bytes=self._bytes)
-        return joined.withColumn("outcome", F.expr(outcome)).drop("lost")
+        return (
+            lookup_join(checked.drop("key_values"), losers, self._PLACE, "left")
+            .withColumn("outcome", F.expr(outcome))
+            .withColumn("text", F.expr("if(outcome IN ('rejected', 'refused'), text, NULL)"))
+            .drop("lost")
+        )
 
-    def survivors(self, checked: DataFrame) -> DataFrame:
-        """Those of the tuples that a table ends up with."""
-        sound = checked.where("fault IS NULL")
-        return lookup_join(sound, self._losers, self._PLACE, "anti", known_bytes=self._bytes)
+    def survivors(self, judged: DataFrame) -> DataFrame:
+        """Those rows of :meth:`with_outcome` that a table ends up with."""
+        return judged.where("outcome = 'loaded'")
 
     def superseded(self) -> DataFrame:
         """For each table that has any, how many tuples were refused or displaced."""
         return self._losers.groupBy(*TABLE_KEY).agg(F.expr("count(1) AS superseded"))
 
-    def set_aside(self, checked: DataFrame) -> DataFrame:
-        """The tuples with a ``fault`` also for the refused ones."""
-        refused = self._losers.where("by_line_no IS NULL").selectExpr(
-            *self._PLACE, f"'{DUPLICATE_KEY}' AS refusal"
-        )
-        joined = lookup_join(checked, refused, self._PLACE, "left", known_bytes=self._bytes)
-        return joined.withColumn("fault", F.coalesce("fault", "refusal")).drop("refusal")
+    def set_aside(self, judged: DataFrame) -> DataFrame:
+        """The rows of :meth:`with_outcome` with a ``fault`` also for the refused ones."""
+        fault = f"if(outcome = 'refused', '{DUPLICATE_KEY}', fault)"
+        return judged.withColumn("fault", F.expr(fault))
 
     def clashes(self) -> DataFrame:
         """The table, ``turn`` and ``value`` of those :attr:`claims` that met a present row."""

@@ -53,7 +53,7 @@ def dump_key_violations(spark: SparkSession, source: ExamSource) -> DataFrame:
     no_columns = F.array().cast("array<string>")
     tuples = checked_tuples(lines, structure, definitions, no_columns)
     replay = Replay(materialize(tuples.drop("key", "text", "literals")))
-    clashes = replay.clashes().withColumn("refused", F.lit(True))
+    clashes = replay.clashes().withColumn("refused", F.lit(True)).hint("merge")
     violations = (
         replay.claims.join(clashes, [*TABLE_KEY, "turn", "value"], "left")
         .groupBy(*TABLE_KEY, "key_no", "key_values")

@@ -119,6 +119,8 @@ class _ExamTuples:
         definitions = materialize(with_keys(declared, structure) if all_keys else declared)
         self._checked = materialize(checked_tuples(lines, structure, definitions, wanted))
         self._replay = Replay(self._checked) if all_keys else None
+        if self._replay:
+            self._checked = materialize(self._replay.with_outcome(self._checked))
 
     def quarantined(self) -> DataFrame:
         return quarantined(self._replay.set_aside(self._checked) if self._replay else self._checked)

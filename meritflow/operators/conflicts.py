@@ -81,7 +81,7 @@ class Conflicts:
         return screened.selectExpr(*self.scope, "turn", "explode(taken) AS value")
 
     def _judged(self) -> DataFrame:
-        refused = self.refused.withColumn("refused", F.lit(True))
+        refused = self.refused.withColumn("refused", F.lit(True)).hint("merge")
         return self.lives.join(refused, [*self.scope, "turn"], "left").fillna(False, ["refused"])
 
 

@@ -35,7 +35,8 @@ def lookup_join(
     size = measured_bytes(lookup) if known_bytes is None else known_bytes
     if size <= BROADCAST_BYTES.of(facts.sparkSession):
         return _join(facts, F.broadcast(lookup), keys, how, nulls_match)
-    return salted_join(facts, lookup, keys, how, nulls_match=nulls_match)
+    # Left to itself, Spark would still broadcast a table whose compressed files are small.
+    return salted_join(facts, lookup.hint("merge"), keys, how, nulls_match=nulls_match)
 
 
 def salted_join(

@@ -8,6 +8,7 @@ from meritflow import STANDARD_SCHEME, Exam, jobs
 from meritflow.operators.joins import lookup_join
 from meritflow.plans.scoring import Scoring
 from meritflow.settings import BROADCAST_BYTES
+from meritflow.storage.scratch import materialize
 
 
 @pytest.fixture
@@ -55,6 +56,14 @@ def test_a_lookup_is_broadcast_only_within_the_size_limit(spark, as_if_large, pl
         assert ("Broadcast" in plan_of(lookup_join(facts, names, ["id"]))) == is_broadcast
 
 
+def test_a_large_lookup_is_not_broadcast_for_having_small_files(spark, as_if_large, plan_of):
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    names = materialize(spark.range(1000).selectExpr("id", "repeat('x', 100) AS name"))
+    for key in ("id", "least(id, 7)"):
+        facts = spark.range(1000).selectExpr(f"{key} AS id")
+        assert "Broadcast" not in plan_of(lookup_join(facts, names, ["id"], "left"))
+
+
 def test_tables_bucketed_by_index_number_are_joined_without_a_shuffle(
     spark, golden_exam, as_if_large, plan_of
 ):

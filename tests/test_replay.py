@@ -9,6 +9,7 @@ from typing import NamedTuple
 import pytest
 
 from meritflow import InputError, jobs
+from meritflow.dumps import keys
 from meritflow.dumps.importing import imported_table
 from meritflow.operators.running import with_earlier_max
 from meritflow.settings import REPLAY_ROWS
@@ -147,6 +148,17 @@ def test_chains_too_long_for_one_task_give_the_same_outcomes(spark, dumped, as_i
     assert sorted(outcomes) == outcome_rows(dumped[1])
 
 
+def test_tuples_meet_the_losers_once_for_all_outputs(spark, dumped, monkeypatch):
+    def noting_joins(*arguments, **options):
+        joins.append(arguments)
+        return join(*arguments, **options)
+
+    joins, join = [], keys.lookup_join
+    monkeypatch.setattr(keys, "lookup_join", noting_joins)
+    assert sorted(jobs.replay_dump_with_keys(spark, dumped[0]).collect()) == outcome_rows(dumped[1])
+    assert len(joins) == 1
+
+
 def test_violations_are_the_refusals_of_a_replay(spark, dumped):
     found = {
         (row.dump_file, (tuple(row.key_columns), tuple(row.key_values))): row.n_refused
