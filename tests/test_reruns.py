@@ -1,6 +1,7 @@
 """Using one output folder again after the input has changed: archives, merges and reissues."""
 
 import json
+import time
 from collections import Counter
 from pathlib import Path
 
@@ -125,3 +126,26 @@ def test_a_stopped_reissue_is_completed_and_accounts_for_every_change(
         ("added", 4, 80),
         ("withdrawn", 4, 30),
     ]
+
+
+def test_a_reissue_does_not_keep_the_shuffles_of_finished_steps(spark, corrected_exam):
+    def shuffle_files() -> set[Path]:
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager()
+    folders = list(blocks.diskBlockManager().localDirsString())
+    earlier, settings = shuffle_files(), spark.conf.getAll
+    jobs.reissue_release(spark, corrected_exam)
+    deadline = time.monotonic() + 5
+    while (kept := shuffle_files() - earlier) and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not kept
+    assert spark.conf.getAll == settings
+
+
+def test_a_candidate_with_most_of_the_rows_is_compared_exactly(spark, as_if_large):
+    rows = spark.range(900).selectExpr("least(id, 50) AS index_no", "nullif(id, 99) AS mark")
+    old, new = rows.where("NOT mark <=> 7"), rows.where("NOT mark <=> 700")
+    sizes, changes = reissue._compare(old.union(old), new)
+    assert sizes == {"old_rows": 1798, "new_rows": 899}
+    assert sorted(changes.collect()) == [("added", 7, 7, 1), ("withdrawn", 50, 700, 2)]
