@@ -13,6 +13,9 @@ _QUOTED_FOR = ',"\r'
 _NEVER_QUOTED = (T.NumericType, T.BooleanType, T.DateType, T.TimestampNTZType, T.TimestampType)
 _CELL = r'(?:"[^"]*+"|[^,"]++)*+'
 
+# No floating number has more decimal places in its shortest form.
+_MAX_DECIMALS = 340
+
 
 def rank_text(rank: str) -> Column:
     """A rank in decimal digits, or a dash for a candidate without one."""
@@ -51,7 +54,8 @@ def _cell(value: str, kind: T.DataType) -> str:
     text = _text(value, kind)
     if isinstance(kind, _NEVER_QUOTED):
         return text
-    needs_quotes = " OR ".join(f"contains({text}, char({ord(sign)}))" for sign in _QUOTED_FOR)
+    searched = value if isinstance(kind, T.StringType) else text
+    needs_quotes = " OR ".join(f"contains({searched}, char({ord(sign)}))" for sign in _QUOTED_FOR)
     return f"""if({needs_quotes}, '"' || replace({text}, '"', '""') || '"', {text})"""
 
 
@@ -61,7 +65,8 @@ def _text(value: str, kind: T.DataType) -> str:
     if isinstance(kind, T.DecimalType) and kind.scale > 0:
         return _without_trailing_zeros(f"CAST({value} AS string)")
     if isinstance(kind, T.StringType):
-        return f"replace({value}, char(10))"
+        # Searching is much cheaper than a replacement that finds nothing.
+        return f"if(contains({value}, char(10)), replace({value}, char(10)), {value})"
     if isinstance(kind, T.BinaryType):
         return f"hex({value})"
     if isinstance(kind, (T.ArrayType, T.MapType, T.StructType)):
@@ -71,16 +76,11 @@ def _text(value: str, kind: T.DataType) -> str:
 
 def _plain_number(number: str) -> str:
     text = f"CAST({number} AS string)"
-    exponent = f"CAST(substring_index({text}, 'E', -1) AS int)"
-    digits = f"translate(substring_index({text}, 'E', 1), '-.', '')"
-    tiny = f"concat('0.', repeat('0', -1 - {exponent}), {digits})"
-    huge = f"concat(rpad({digits}, {exponent} + 1, '0'), '.', substring({digits}, {exponent} + 2))"
-    expanded = f"concat(if({number} < 0, '-', ''), if({exponent} < 0, {tiny}, {huge}))"
     return f"""CASE WHEN {number} = rint({number}) AND abs({number}) < 1e15
                     THEN CAST(CAST({number} AS bigint) AS string)
                     WHEN abs({number}) >= 1e-3 AND abs({number}) < 1e7 OR NOT contains({text}, 'E')
                     THEN {text}
-                    ELSE {_without_trailing_zeros(expanded)} END"""
+                    ELSE format_number(double({text}), '0.' || repeat('#', {_MAX_DECIMALS})) END"""
 
 
 def _without_trailing_zeros(decimal_text: str) -> str:

@@ -11,15 +11,16 @@ stray one fails the run and is left for a person to look at.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from meritflow.errors import IncompleteRunError, InputError
-from meritflow.functions.checksums import checksum
+from meritflow.functions.checksums import merged_checksum, partial_checksum
 from meritflow.functions.constants import constant_table
 from meritflow.operators.joins import lookup_join
 from meritflow.operators.skew import TASK, Slicing, task_share
@@ -59,6 +60,10 @@ class _Intent:
         return cls(f"{version.path}/{table}", record["large"], Slicing.from_record(record["cuts"]))
 
     def with_task(self, lines: DataFrame) -> DataFrame:
+        if self.large:
+            # A generator starts a new method in generated code. Rendering and slicing in one
+            # would be too long for the JIT compiler, and run several times slower.
+            lines = lines.selectExpr("inline(array(struct(*)))")
         sliced = self.slicing.apply(_flagged(lines, self.large), "if(_is_large, line, NULL)")
         return sliced.select(*lines.columns, TASK)
 
@@ -90,7 +95,7 @@ class RunFolder:
         """Write or complete a document for each path among ``rows``, and return their manifest.
 
         Args:
-            rows: these are read twice, so they should be stored.
+            rows: these are read more than once, so they should be stored.
             line: the text of a row.
             heading: what every file opens with. It may depend on the fields of ``place``.
             order: SQL expressions that sort a document ascending, nulls first.
@@ -100,23 +105,29 @@ class RunFolder:
         fixed = {field: F.lit(label) for field, label in (labels or {}).items()}
         key = F.xxhash64(F.lit(0), *(fixed.get(field, field) for field in place.fields))
         terms = [F.expr(term).alias(f"_order{i}") for i, term in enumerate(order)]
-        lines = rows.select(key.alias("_document"), *terms, line.alias("line"))
         fields = [field for field in place.fields if field not in fixed]
-        location = place.location(self.folder.takes_unicode_names())
-        asked = (
-            _measured(rows.select(*fields, line.alias("line")), fields)
-            .withColumns(fixed)
-            .withColumns({"_document": key, "heading": heading, "path": place.spelt_out()})
-            .withColumns({"location": location, "file": location, TASK: F.lit(0)})
-            .transform(_with_heading)
-        )
+        labelled = rows.select(*fields, key.alias("_document"), *terms, line.alias("line"))
+        lines, location = labelled.drop(*fields), place.location(self.folder.takes_unicode_names())
+
+        def describe(tallies: DataFrame) -> DataFrame:
+            return (
+                _measured(tallies, fields)
+                .withColumns(fixed)
+                .withColumns({"_document": key, "heading": heading, "path": place.spelt_out()})
+                .withColumns({"location": location, "file": location, TASK: F.lit(0)})
+                .transform(_with_heading)
+            )
 
         versions = Versions(self.spark, self.folder.path(f"{_MANIFESTS}/{place.slug}"))
+        record = partial(self._record, versions, fields, describe, place.extension)
         if versions.latest():
-            asked = materialize(asked)
+            asked = materialize(describe(_tallied(labelled, fields)))
+            new = self._unrecorded(versions, asked)
+            if not new.isEmpty():
+                record(lookup_join(labelled, materialize(new), ["_document"], "semi"))
             self._complete(versions, asked, lines, place)
             return asked.select(*_MANIFEST_COLUMNS)
-        documents, intent = self._record(versions, asked, lines, place)
+        documents, intent = record(labelled)
         if intent:
             self._deliver(intent, self._files([intent]), intent.with_task(lines))
         return documents.select(*_MANIFEST_COLUMNS)
@@ -138,22 +149,22 @@ class RunFolder:
         """
         return self._held_against_intents(self._listing(under), under)
 
-    def _complete(
-        self, versions: Versions, asked: DataFrame, lines: DataFrame, place: SheetPath
-    ) -> None:
-        """Finish what earlier attempts intended of the ``asked`` documents, and add the others."""
-        intents = _intents(versions)
-        recorded = self._files(intents).selectExpr("_document", "checksum AS recorded")
+    def _unrecorded(self, versions: Versions, asked: DataFrame) -> DataFrame:
+        """The keys of the ``asked`` documents that no intent has. The others must be unchanged."""
+        recorded = self._files(_intents(versions)).selectExpr("_document", "checksum AS recorded")
         if changed := asked.join(recorded, "_document").where("checksum != recorded").first():
             raise InputError(
                 f"run {self.run_id} already has {changed.path} with other rows or columns; "
                 "use a new run id"
             )
-        new = asked.join(recorded, "_document", "anti")
-        if not new.isEmpty():
-            intents.append(self._record(versions, new, lines, place)[1])
+        return asked.join(recorded, "_document", "anti").select("_document")
+
+    def _complete(
+        self, versions: Versions, asked: DataFrame, lines: DataFrame, place: SheetPath
+    ) -> None:
+        """Write those intended files of the ``asked`` documents that are missing."""
         stored = self._listing(place.root)
-        for intent in intents:
+        for intent in _intents(versions):
             wanted = self._files([intent]).join(asked, "_document", "semi")
             due = materialize(_with_fault(wanted, stored, "left").where("fault IS NOT NULL"))
             if not due.isEmpty():
@@ -163,29 +174,48 @@ class RunFolder:
                 self._deliver(intent, due, missing)
 
     def _record(
-        self, versions: Versions, asked: DataFrame, lines: DataFrame, place: SheetPath
+        self,
+        versions: Versions,
+        fields: Sequence[str],
+        describe: Callable[[DataFrame], DataFrame],
+        extension: str,
+        lines: DataFrame,
     ) -> tuple[DataFrame, _Intent | None]:
-        """Store the documents and, unless there are none, commit the intent to write them."""
-        version, sizes = versions.begin(), Observation()
-        figures = F.sum("n_rows").alias("total"), F.max("n_rows").alias("most")
-        documents = version.store("documents", asked.observe(sizes, *figures))
-        if (total := sizes.get["total"]) is None:
+        """Store the documents and, unless there are none, commit the intent to write them.
+
+        Lines are rendered once for this: a cut document's figures are added up from its parts'.
+        """
+        version = versions.begin()
+        total, record = self._plan_cuts(version, lines)
+        intent = _Intent.of(version, record)
+        if intent.large:
+            by_file = _tallied(intent.with_task(lines), ["_document", TASK, *fields])
+            tallies = version.store("tallies", by_file)
+            documents = describe(tallies)
+            version.store("parts", _parts(documents, tallies, extension))
+        else:
+            documents = version.store("documents", describe(_tallied(lines, fields)))
+        if fields and not total:
             return documents, None
+        versions.commit(version, record)
+        return documents, intent
+
+    def _plan_cuts(self, version: Version, lines: DataFrame) -> tuple[int, dict]:
+        """Count the lines and settle where to cut large documents, without rendering any line."""
+        counted, sizes = lines.groupBy("_document").count(), Observation()
+        figures = F.sum("count").alias("total"), F.max("count").alias("most")
+        counted = version.store("sizes", counted.observe(sizes, *figures))
+        total, most = sizes.get["total"] or 0, sizes.get["most"] or 0
         file_rows = max(SINGLE_FILE_ROWS.of(self.spark), task_share(self.spark, total))
         large, slicing = [], Slicing(["_document"], [], [], {})
-        if sizes.get["most"] > file_rows:
+        if most > file_rows:
             # A large document fills a task, so there are fewer of them than tasks.
-            oversized = documents.where(F.col("n_rows") > file_rows).select("_document")
+            oversized = counted.where(F.col("count") > file_rows).select("_document")
             large = [key for (key,) in oversized.collect()]
             terms = [f"if(_is_large, {term}, NULL)" for term in _order_of(lines)]
             bounds = {"total_rows": total, "piece_rows": file_rows}
             slicing = Slicing.plan(_flagged(lines, large), ["_document"], terms, **bounds)
-        record = {"large": large, "cuts": slicing.to_record()}
-        intent = _Intent.of(version, record)
-        if large:
-            version.store("parts", _parts(documents, intent.with_task(lines), place.extension))
-        versions.commit(version, record)
-        return documents, intent
+        return total, {"large": large, "cuts": slicing.to_record()}
 
     def _deliver(self, intent: _Intent, files: DataFrame, lines: DataFrame) -> None:
         """Send each file's lines to one task, behind a row that has its heading and its name."""
@@ -256,12 +286,23 @@ def _flagged(lines: DataFrame, large: list[int]) -> DataFrame:
     return lines.withColumn("_is_large", F.col("_document").isin(large))
 
 
-def _measured(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return lines.groupBy(*keys).agg(
-        F.expr("count(1) AS n_rows"),
-        F.expr("coalesce(sum(octet_length(line) + 1), 0) AS n_bytes"),
-        F.expr("coalesce(bit_xor(xxhash64(line)), 0) AS line_hash"),
-        checksum(["line"]).alias("checksum"),
+def _tallied(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Figures of the lines with equal ``keys``, which :func:`_measured` can add up."""
+    figures = {
+        "n_rows": "count(1)",
+        "n_bytes": "sum(octet_length(line) + 1)",
+        "line_hash": "bit_xor(xxhash64(line))",
+        **partial_checksum(["line"], "_line"),
+    }
+    return lines.groupBy(*keys).agg(*(F.expr(figures[name]).alias(name) for name in figures))
+
+
+def _measured(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return tallies.groupBy(*keys).agg(
+        F.expr("sum(n_rows) AS n_rows"),
+        F.expr("coalesce(sum(n_bytes), 0) AS n_bytes"),
+        F.expr("coalesce(bit_xor(line_hash), 0) AS line_hash"),
+        merged_checksum("_line").alias("checksum"),
     )
 
 
@@ -274,7 +315,7 @@ def _with_heading(measured: DataFrame) -> DataFrame:
     )
 
 
-def _parts(documents: DataFrame, lines: DataFrame, extension: str) -> DataFrame:
+def _parts(documents: DataFrame, tallies: DataFrame, extension: str) -> DataFrame:
     """The files of documents of which some are cut. A part's name tells how many there are."""
     number = F.expr(f"row_number() OVER (PARTITION BY _document ORDER BY {TASK})")
     count = F.expr("count(1) OVER (PARTITION BY _document)")
@@ -283,7 +324,7 @@ def _parts(documents: DataFrame, lines: DataFrame, extension: str) -> DataFrame:
         "_document", "path", "location", "heading", "checksum AS whole"
     )
     return (
-        _with_heading(_measured(lines, ["_document", TASK]).join(described, "_document"))
+        _with_heading(_measured(tallies, ["_document", TASK]).join(described, "_document"))
         .withColumn("file", F.when(count > 1, name).otherwise(F.col("location")))
         .selectExpr("* EXCEPT (checksum, whole)", "whole AS checksum")
     )

@@ -1,5 +1,7 @@
 """The CSV sink: cell rules, file names, order, splitting and restarts."""
 
+import re
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -45,6 +47,17 @@ def test_numbers_print_in_their_shortest_plain_form(spark):
     assert printed == [*texts, "0", "1" + "0" * 21]
 
 
+def test_the_smallest_and_largest_numbers_print_with_all_their_digits(spark):
+    extremes = {
+        "double": ["4.9E-324", "-2.2250738585072014E-308", "1.7976931348623157E308"],
+        "float": ["1.4E-45", "-1.5E-4", "3.4028235E38"],
+    }
+    for kind, texts in extremes.items():
+        numbers = spark.range(1).select(F.explode(F.lit(texts).cast(f"array<{kind}>")).alias("n"))
+        printed = [row[0] for row in numbers.select(plain_number("n")).collect()]
+        assert printed == [f"{Decimal(text):f}" for text in texts]
+
+
 def test_other_types_print_plainly(spark, output):
     row = spark.sql(
         """SELECT TIMESTAMP_NTZ '2025-03-09 02:30:00' AS a, 88.50BD AS b, true AS c,
@@ -112,6 +125,29 @@ def test_only_a_large_sheet_is_split_and_its_parts_are_in_order(
     assert found == [number for number in reversed(range(3000)) if number % 40]
 
 
+def test_a_split_sheet_is_rendered_once_to_measure_and_once_to_write(spark, output, as_if_large):
+    renderings = spark.sparkContext.accumulator(0)
+    line = F.udf(lambda number: renderings.add(1) or str(number))("id")
+    layout = {"line": line, "heading": F.lit("id"), "order": ["id"]}
+    Export(spark, output, "r").publish(spark.range(600), SheetPath("all"), **layout)
+    assert Path(output, "r/all.csv").is_dir()
+    assert renderings.value == 2 * 600
+
+
+def test_the_code_for_a_split_sheet_is_short_enough_to_be_compiled(
+    spark, output, as_if_large, monkeypatch, capsys
+):
+    def explain(lines, *_) -> None:
+        lines.collect()
+        lines.explain("codegen")
+
+    marks = (f"nullif(id, {i}) / 2 AS mark{i}" for i in range(3))
+    rows = spark.range(3000).selectExpr("id", "string(id) AS name", *marks)
+    monkeypatch.setattr(runs, "deliver", explain)
+    Export(spark, output, "r").write(rows, "all", columns=rows.columns, order=["-mark2", "id"])
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_a_restart_writes_only_the_missing_sheets(spark, output, either_route, monkeypatch):
     def files() -> dict:
         return {path: path.stat().st_mtime_ns for path in Path(output).rglob("*.csv")}
