@@ -20,7 +20,8 @@ def published(spark, awkward_exam, empty_exam, tmp_path_factory):
     assert {(row.n_rows, row.control_total) for row in first.collect()} == {(0, 0), (0, None)}
     second = jobs.publish_results_catalog(spark, awkward_exam, output, database_name="office")
     assert first.count() == second.count()
-    return second
+    yield second
+    spark.sql("DROP DATABASE office CASCADE")
 
 
 def test_every_name_has_the_rows_of_its_definition(awkward_exam, published):
