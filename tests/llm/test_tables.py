@@ -1,6 +1,8 @@
 """How decisions are applied to documents."""
 
-from meritflow.llm.tables import document_key, keep_documents, set_apart
+import pytest
+
+from meritflow.llm.tables import document_key, keep_documents, self_cleaning, set_apart
 from meritflow.storage.scratch import materialize
 from tests.llm.corpora import assert_carries_columns, frame, plan_of
 
@@ -21,3 +23,19 @@ def test_documents_that_no_key_names_are_set_apart_with_few_mistakes(spark):
     untouched, others = ({row.doc_id for row in rows.collect()} for rows in parts)
     assert untouched ^ others == set(range(20_000))
     assert others >= set(range(0, 20_000, 10)) and len(others) < 2400
+
+
+@pytest.mark.parametrize("choice", [None, "false", "true"])
+def test_self_cleaning_steps_leave_the_shuffle_setting_as_they_found_it(spark, choice):
+    session, key = spark.newSession(), "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    if choice is not None:
+        session.conf.set(key, choice)
+
+    @self_cleaning
+    def nested(rows):
+        stored = self_cleaning(lambda inner: inner)(rows)
+        assert session.conf.get(key) == "true"
+        return stored
+
+    assert nested(session.range(3)).count() == 3
+    assert session.conf.get(key, None) == choice
